@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstrata.feed import OBSERVATION_RULES, OBSERVATION_TYPES, QUARTERS
-from feedstrata.functions.numbers import finite, rounded
+from feedstrata.functions.numbers import finite, rounded, to_double
 from feedstrata.functions.periods import quarter_index
 from feedstrata.operators.cleaning import with_types
 from feedstrata.operators.ranking import leaders
@@ -48,7 +48,10 @@ def figures_of_both_files(current_lines: DataFrame, history_lines: DataFrame) ->
 
 def newest_figures(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One figure per key, with ``value``, its precedence and the ``keep`` columns."""
-    return newest(figures(lines).select(*KEY, "value", *PRECEDENCE, *keep), KEY, PRECEDENCE)
+    # Most lines lose, so a value is only parsed once it has won.
+    unparsed = figures(lines.withColumn("text", F.trim("value")))
+    winners = newest(unparsed.select(*KEY, "text", *PRECEDENCE, *keep), KEY, PRECEDENCE)
+    return winners.withColumn("value", finite(to_double(F.col("text")))).drop("text")
 
 
 def newest_where(condition: Column) -> Column:

@@ -15,21 +15,38 @@ from feedstrata.storage.tables import materialize
 RESTARTS = 3
 MAX_ITERATIONS = 50
 
+# Among fewer points than this, a seeding step may add only a single starting centre.
+FEW_POINTS = 100
 
-def cluster_vectors(rows: DataFrame, clusters: int, tolerance: float = 1e-2) -> DataFrame:
+
+def cluster_vectors(rows: DataFrame, clusters: int, tolerance: float = 0.02) -> DataFrame:
     """Add the ``cluster`` of each ``vector`` and its ``squared_distance`` to that cluster's mean.
 
     Copies of a vector are fitted as one weighted point, so that they cannot take up several
     starting centres. Of a few runs the tightest is kept. A run ends when no centre moves by
     more than ``tolerance``.
     """
-    rows = materialize(rows, "vectors")
-    if rows.isEmpty():
-        return rows.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
-    distinct = rows.groupBy(signature("vector").alias("vector")).count()
-    model = _best_fit(distinct.withColumn("features", array_to_vector("vector")), clusters, tolerance)
+    features = array_to_vector("vector").alias("features")
+    stored = materialize(rows, "vectors")
+    points = stored.groupBy(signature("vector").alias("vector")).count().select(features, "count")
+    points.persist()
+    try:
+        distinct = points.count()
+        if distinct < 2:
+            return stored.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
+        kmeans = KMeans(
+            k=min(clusters, distinct),
+            weightCol="count",
+            predictionCol="cluster",
+            initSteps=clusters if distinct < FEW_POINTS else 3,
+            maxIter=MAX_ITERATIONS,
+            tol=tolerance,
+        )
+        model = _best_fit(kmeans, points)
+    finally:
+        points.unpersist()
 
-    assigned = model.transform(rows.withColumn("features", array_to_vector("vector")))
+    assigned = model.transform(stored.select("*", features))
     means = assigned.groupBy("cluster").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     )
@@ -39,23 +56,13 @@ def cluster_vectors(rows: DataFrame, clusters: int, tolerance: float = 1e-2) ->
     )
 
 
-def _best_fit(points: DataFrame, clusters: int, tolerance: float) -> KMeansModel:
+def _best_fit(kmeans: KMeans, points: DataFrame) -> KMeansModel:
+    """Of several runs, the one with the fewest empty clusters and then the lowest cost."""
+
     def fit(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(
-            k=clusters,
-            seed=seed,
-            weightCol="count",
-            predictionCol="cluster",
-            initSteps=3,
-            maxIter=MAX_ITERATIONS,
-            tol=tolerance,
-        ).fit(points)
+        model = kmeans.fit(points, {kmeans.seed: seed})
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, model
 
-    points.persist()
-    try:
-        fits = run_together(points.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
-    finally:
-        points.unpersist()
+    fits = run_together(points.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
     *_, model = min(fits, key=lambda outcome: outcome[:2])
     return model

@@ -30,15 +30,18 @@ def frequent_items(rows: DataFrame, min_share: float) -> DataFrame:
         for at in range(len(sketches))
     ]
     leaders = [F.call_function("approx_top_k_estimate", sketch, candidates) for sketch in merged]
+    is_frequent = F.col("row_estimate") >= 0.9 * min_share * F.col("rows")
     return (
         rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
         .agg(F.count("*").alias("rows"), *sketches)
+        # Spark cannot combine zero sketches; with a key, no input gives no group.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("rows").alias("rows"),
             F.map_from_arrays(F.lit(rows.columns), F.array(*leaders)).alias("leaders"),
         )
         .select("rows", F.explode("leaders").alias("column_name", "items"))
         .select("rows", "column_name", F.inline("items").alias("item", "row_estimate"))
-        .where(F.col("item").isNotNull() & (F.col("row_estimate") >= 0.9 * min_share * F.col("rows")))
+        .where(F.col("item").isNotNull() & is_frequent)
         .drop("rows")
     )

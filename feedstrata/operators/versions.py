@@ -12,9 +12,9 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     Each task reduces its own rows first, so a hot key sends one row per task to the shuffle.
     All columns are carried along; select those that are needed beforehand.
     """
-    rest = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*rest), F.struct(*order))
-    return rows.groupBy(*key).agg(winner.alias("_winner")).select(*key, "_winner.*")
+    rest = [name for name in rows.columns if name not in (*key, *order)]
+    winner = F.max(F.struct(*order, *rest)).alias("_winner")
+    return rows.groupBy(*key).agg(winner).select(*key, "_winner.*").select(*rows.columns)
 
 
 def numbered_changes(

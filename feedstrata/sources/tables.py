@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstrata.storage.tables import FILES_PER_BATCH, stream_parquet
+from feedstrata.storage.folders import is_file
+from feedstrata.storage.tables import FILES_PER_BATCH, column_names, stream_parquet
 
 _REQUEST = (
     "fetch_id bigint, source_id bigint, run_no int, url string, status int, fetched_at timestamp"
@@ -44,21 +45,22 @@ LINE_AUDIT_COLUMNS = ("line_id", "source_file", "release_no", "released_at", "in
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns."""
-    reader = spark.read.schema(SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return rows.select(*column_names(SCHEMAS[name]))
 
 
 def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with every column that any of its files has, declared or not."""
-    return spark.read.parquet(
-        f"{data_dir}/{name}.parquet", mergeSchema=True, recursiveFileLookup=True
-    )
+    return spark.read.parquet(f"{data_dir}/{name}.parquet", mergeSchema=True)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream."""
-    # A stream takes a plain path for a folder; written as a pattern it may also be one file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return stream_parquet(spark, pattern, SCHEMAS[name], files_per_batch)
+    path = f"{data_dir}/{name}.parquet"
+    if is_file(spark, path):
+        # A stream takes a plain path for a folder, so a single file is named by a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    rows = stream_parquet(spark, path, SCHEMAS[name], files_per_batch)
+    return rows.select(*column_names(SCHEMAS[name]))

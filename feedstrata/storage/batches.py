@@ -27,8 +27,8 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        markers = matching_paths(self.spark, f"{self.folder}/batch-*/_SUCCESS")
-        return [int(dirname(marker).rpartition("-")[2]) for marker in markers]
+        markers = matching_paths(self.spark, f"{self.folder}/batch=*/_SUCCESS")
+        return [int(dirname(marker).rpartition("=")[2]) for marker in markers]
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
@@ -56,9 +56,9 @@ class BatchTable:
 
     def stream(self) -> DataFrame:
         """The table as a stream. Its writer must have finished, or rows could be read twice."""
-        if len(matching_paths(self.spark, f"{self.folder}/batch-*")) != len(self.batches()):
+        if len(matching_paths(self.spark, f"{self.folder}/batch=*")) != len(self.batches()):
             raise RuntimeError(f"{self.folder} has an unfinished batch; run its writer again first.")
-        return stream_parquet(self.spark, f"{self.folder}/batch-*", self.schema())
+        return stream_parquet(self.spark, f"{self.folder}/batch=*", self.schema())
 
     def _path(self, batch: int) -> str:
-        return f"{self.folder}/batch-{batch:09d}"
+        return f"{self.folder}/batch={batch:09d}"

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, as opposed to a folder or nothing, at this location."""
+    file_system, path = _open(spark, location)
+    return file_system.isFile(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as Spark spells it: absolute, with its scheme and without a closing slash."""
     file_system, path = _open(spark, location)

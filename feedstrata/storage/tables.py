@@ -12,6 +12,11 @@ FILES_PER_BATCH = 10_000
 ANY_FILE_AGE = "100000d"
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a schema that is written as text."""
+    return StructType.fromDDL(schema).names
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from feedstrata.storage.keyed import KeyedTable
+from feedstrata.storage.tables import column_names
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def fold_stream(
         if after_merge:
             after_merge(table.read(touched))
 
-    for_each_batch(rows.select(*StructType.fromDDL(table.schema).names), table.folder, merge)
+    for_each_batch(rows.select(*column_names(table.schema)), table.folder, merge)
 
 
 def _catch_up(writer: DataStreamWriter, folder: str) -> None:

@@ -2,11 +2,16 @@
 
 import json
 import math
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedstrata.sources.tables import SCHEMAS
 
@@ -19,8 +24,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            table = Path(data_dir, f"{name}.parquet")
-            files = table / "**" / "*.parquet" if table.is_dir() else table
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "**" / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
@@ -31,6 +36,31 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_rank(value) for value in row])
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable) -> list:
+    """The value of a column expression for each of the texts."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return [row[0] for row in rows.select(expression(rows["text"])).collect()]
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, built without starting Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """The modification time of each file under a folder, to tell whether any was touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
     found = actual.toArrow()
