@@ -12,7 +12,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstrata.jobs import JOBS
-from feedstrata.layers.catalog import register_raw_tables
 from feedstrata.layers.clean import CleanLayer
 from feedstrata.layers.raw import RawLayer
 from feedstrata.layers.reports import ReportLayer, ReportSettings
@@ -72,8 +71,8 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         ReportLayer(spark, options.reports, settings),
     )
     layers.refresh(LandingArea(spark, options.landing))
-    if options.database:
-        register_raw_tables(layers.raw, options.database)
+    if options.register:
+        layers.register(options.register)
     return 0
 
 
@@ -95,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, **folders: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         for name, meaning in folders.items():
             sub.add_argument(f"--{name}", required=True, metavar="PATH", help=meaning)
@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     add(export, landing=area, files="folder to create")
 
     sub = add(refresh, landing=area, raw="raw layer", clean="clean layer", reports="report layer")
-    sub.add_argument("--database", help="catalog database to register the raw tables in")
+    sub.add_argument("--register", metavar="PREFIX", help="offer the layers as catalog databases")
     sub.add_argument("--first-year", type=int, default=ReportSettings.first_year)
     sub.add_argument("--last-year", type=int, default=ReportSettings.last_year)
     sub.add_argument("--series", default=ReportSettings.series_id)

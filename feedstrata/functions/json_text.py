@@ -11,7 +11,7 @@
 The variant type is no way out: it sorts keys, rejects repeated ones and prints 1.0 as 1.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,12 +46,7 @@ def member(document: Column, key: str) -> Column:
     """The marked value under a top-level key; null unless the document is one valid object."""
     schema = ArrayType(_marked_fields([key]).add("seal", "boolean"))
     parsed = F.from_json(_as_array(mark(document), F.lit(',{"seal":true}')), schema, _STRICT)
-
-    def sealed_value(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["seal"], F.get(pair, 0)[_MARK + key])
-
-    # Passing through a lambda lets the parsed pair be read twice while it is parsed once.
-    return F.transform(F.array(parsed), sealed_value)[0]
+    return _let(parsed, lambda pair: F.when(F.get(pair, 1)["seal"], F.get(pair, 0)[_MARK + key]))
 
 
 def members(value: Column) -> Column:
@@ -60,35 +55,34 @@ def members(value: Column) -> Column:
     Of a repeated key the last counts.
     """
 
-    def last_of_each_key(entries: Column) -> Column:
+    def first_of_each_key(entries: Column) -> Column:
         keys = entries["key"]
         firsts = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(firsts)
 
+    def with_plain_key(entry: Column) -> Column:
+        return entry.withField("key", _characters(entry["key"]))
+
     backwards = F.reverse(F.map_entries(F.from_json(value, "map<string,string>", _STRICT)))
-    return F.transform(
-        F.reverse(F.transform(F.array(backwards), last_of_each_key)[0]),
-        lambda entry: F.struct(_characters(entry["key"]).alias("key"), entry["value"].alias("value")),
-    )
+    return F.transform(F.reverse(_let(backwards, first_of_each_key)), with_plain_key)
 
 
-def objects(value: Column) -> Column:
-    """The objects in a marked array, as marked values. A lone object counts as an array of one."""
-    elements = F.from_json(value, "array<string>", _STRICT)
+def elements(value: Column) -> Column:
+    """The marked values in a marked array. A lone object counts as an array of one."""
     return F.when(value.startswith("{"), F.array(value)).when(
-        value.startswith("["), F.filter(elements, lambda element: element.startswith("{"))
+        value.startswith("["), F.from_json(value, "array<string>", _STRICT)
     )
 
 
 def records(value: Column, keys: Sequence[str]) -> Column:
-    """Like :func:`objects`, with each object as a struct of the marked values under ``keys``.
+    """Each of the :func:`elements` as a struct of the marked values under ``keys``.
 
     An array is parsed in one go. Only if something in it is no object is it taken apart first.
     """
     schema = _marked_fields(keys)
     return F.coalesce(
-        F.array_compact(F.from_json(value, ArrayType(schema), _STRICT)),
-        F.transform(objects(value), lambda element: F.from_json(element, schema, _STRICT)),
+        F.from_json(value, ArrayType(schema), _STRICT),
+        F.transform(elements(value), lambda element: F.from_json(element, schema, _STRICT)),
     )
 
 
@@ -126,6 +120,11 @@ def as_truncated_bigint(value: Column) -> Column:
     return value.try_cast("decimal(38,18)").try_cast("bigint")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value parsed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _marked_fields(keys: Sequence[str]) -> StructType:
     return StructType([StructField(_MARK + key, StringType()) for key in keys])
 

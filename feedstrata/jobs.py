@@ -44,6 +44,8 @@ _JOBS = (
     gold.gold_best_year_labelled_in_sql,
     gold.gold_series_yearly_population_in_sql,
     medallion.medallion_refresh,
+    medallion.medallion_best_year_all_labels,
+    medallion.medallion_population_stats,
     medallion.medallion_resume,
     medallion.land_then_refresh,
     file_checks.landed_file_manifest,

@@ -1,61 +1,101 @@
-"""Making the raw tables known to the session's catalog, so that they can be queried in SQL."""
+"""Making the layers known to the session's catalog, so that they can be queried in SQL.
+
+All tables are external: dropping one from the catalog leaves its files alone. Registering again
+after a refresh adds the tables and columns that have appeared since.
+"""
 
 import hashlib
 import re
+from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedstrata.functions.paths import file_name
 from feedstrata.functions.text import quoted
+from feedstrata.layers.clean import LINEAGE_SCHEMA, SUPERSEDED, CleanLayer
+from feedstrata.layers.columns import LINEAGE_COLUMNS
 from feedstrata.layers.raw import RawLayer
+from feedstrata.layers.reports import REPORTS, ReportLayer
 from feedstrata.session import run_together
 
 
 def register_raw_tables(raw: RawLayer, database: str) -> dict[str, str]:
-    """Register each raw table as an external table with a comment and properties.
-
-    Registering again adds the columns that have appeared since. Returns the catalog's name for
-    each table name.
-    """
-    spark = raw.spark
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
-        {"database": database, "folder": raw.folder},
-    )
+    """Register each raw table of lines, and return the catalog's name for each table name."""
+    catalog = _Database.create(raw.spark, database, raw.folder, "raw")
     names = raw.table_names()
     loaded = raw.log.read().where(F.col("table_name").isin(*names))
     source_files = dict(loaded.groupBy("table_name").agg(F.max(file_name("source_file"))).collect())
-    identifiers = {name: f"{database}.{_identifier(name)}" for name in names}
-    run_together(
-        spark,
-        [partial(_register, raw, name, identifiers[name], source_files[name]) for name in names],
+
+    def register(name: str) -> str:
+        table = raw.table(name)
+        comment = f"Lines of the landed files named {source_files[name]}, every value as text."
+        return catalog.add(_identifier(name), table.folder, table.schema(), comment, nested=True)
+
+    identifiers = run_together(raw.spark, [partial(register, name) for name in names])
+    return dict(zip(names, identifiers, strict=True))
+
+
+def register_clean_tables(clean: CleanLayer, database: str) -> None:
+    """Register each clean table as ``<name>_versions``, and its rows in force as a view."""
+    spark = clean.spark
+    catalog = _Database.create(spark, database, clean.folder, "clean")
+    superseded = catalog.add(
+        SUPERSEDED,
+        clean.path(SUPERSEDED),
+        StructType.fromDDL(LINEAGE_SCHEMA),
+        "File versions that have been replaced or removed.",
     )
-    return identifiers
-
-
-def _register(raw: RawLayer, name: str, identifier: str, source_file: str) -> None:
-    spark, table = raw.spark, raw.table(name)
-    schema = table.schema()
-    if spark.catalog.tableExists(identifier):
-        registered = spark.table(identifier).columns
-        added = [f"{quoted(column)} string" for column in schema.names if column not in registered]
-        if added:
-            spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({', '.join(added)})")
-    else:
-        spark.catalog.createTable(
-            identifier,
-            path=table.folder,
-            source="parquet",
-            schema=schema,
-            description=f"Lines of the landed files named {source_file}, every value as text.",
-            recursiveFileLookup="true",
+    for name in clean.table_names():
+        schema = spark.read.parquet(clean.path(name), mergeSchema=True).schema
+        comment = f"Clean {name} rows from every version of every file."
+        versions = catalog.add(f"{name}_versions", clean.path(name), schema, comment)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{name} COMMENT :comment AS "
+            f"SELECT * FROM {versions} ANTI JOIN {superseded} USING ({', '.join(LINEAGE_COLUMNS)})",
+            {"comment": f"Clean {name} rows from the files that are held now."},
         )
-    spark.sql(
-        f"ALTER TABLE {identifier} SET TBLPROPERTIES "
-        "('feedstrata.layer' = 'raw', 'feedstrata.source_file' = :source_file)",
-        {"source_file": source_file},
-    )
+
+
+def register_reports(reports: ReportLayer, database: str) -> None:
+    """Register each report under its own name."""
+    catalog = _Database.create(reports.spark, database, reports.folder, "report")
+    for name, comment in REPORTS.items():
+        catalog.add(name, reports.path(name), reports.read(name).schema, comment)
+
+
+@dataclass(frozen=True)
+class _Database:
+    spark: SparkSession
+    name: str
+    layer: str
+
+    @classmethod
+    def create(cls, spark: SparkSession, name: str, folder: str, layer: str) -> "_Database":
+        # A folder of its own, because dropping a database deletes its folder.
+        spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+            {"name": name, "folder": f"{folder}/catalog"},
+        )
+        return cls(spark, name, layer)
+
+    def add(
+        self, table: str, path: str, schema: StructType, comment: str, nested: bool = False
+    ) -> str:
+        spark, identifier = self.spark, f"{self.name}.{table}"
+        if spark.catalog.tableExists(identifier):
+            known = spark.table(identifier).columns
+            for column in (field for field in schema if field.name not in known):
+                definition = f"{quoted(column.name)} {column.dataType.simpleString()}"
+                spark.sql(f"ALTER TABLE {identifier} ADD COLUMN {definition}")
+        else:
+            spark.catalog.createTable(
+                identifier, path, "parquet", schema, comment, recursiveFileLookup=str(nested)
+            )
+        spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES (feedstrata.layer = '{self.layer}')")
+        return identifier
 
 
 def _identifier(name: str) -> str:

@@ -21,11 +21,13 @@ from feedstrata.model.population import RECORD_SCHEMA, RECORDS_KEY, flatten_reco
 from feedstrata.operators.cleaning import trim_text, with_types
 from feedstrata.operators.rules import enforce, keep_valid
 from feedstrata.session import run_together
-from feedstrata.storage.folders import exists
+from feedstrata.storage.folders import exists, matching_paths
 from feedstrata.storage.tables import no_rows, read_stored, replace_table
 from feedstrata.streaming.runs import append_stream
 
-_LINEAGE = "source_file string, delivery bigint"
+LINEAGE_SCHEMA = "source_file string, delivery bigint"
+SUPERSEDED = "superseded"
+
 _OBSERVATIONS = ", ".join(f"{name} {kind}" for name, kind in feed.OBSERVATION_TYPES.items())
 
 
@@ -53,21 +55,28 @@ class CleanLayer:
         steps += [partial(self._append_population, raw), partial(self._list_superseded, raw)]
         run_together(self.spark, steps)
 
+    def path(self, table: str) -> str:
+        """Where a table's Parquet files lie, superseded rows included."""
+        return f"{self.folder}/{table}/data"
+
+    def table_names(self) -> list[str]:
+        """The names of the clean tables that have been written, sorted."""
+        names = [path.split("/")[-2] for path in matching_paths(self.spark, self.path("*"))]
+        return [name for name in names if name != SUPERSEDED]
+
     def observations(self, name: str = feed.CURRENT_FILE) -> DataFrame:
         """The observations of the files with exactly this name."""
-        rows = read_stored(self.spark, self._path(table_of(name)), f"{_LINEAGE}, {_OBSERVATIONS}")
-        return self._in_force(rows).where(file_name("source_file") == name)
+        return self._typed(table_of(name), _OBSERVATIONS).where(file_name("source_file") == name)
 
     def population(self) -> DataFrame:
         """The yearly records of the population documents."""
-        rows = read_stored(self.spark, self._path("population"), f"{_LINEAGE}, {RECORD_SCHEMA}")
-        return self._in_force(rows)
+        return self._typed("population", RECORD_SCHEMA)
 
     def text_table(self, table: str) -> DataFrame:
         """The series table or a pass-through table, with all columns that its files have had."""
-        if not exists(self.spark, self._path(table)):
-            return no_rows(self.spark, _LINEAGE)
-        return self._in_force(self.spark.read.parquet(self._path(table), mergeSchema=True))
+        if not exists(self.spark, self.path(table)):
+            return no_rows(self.spark, LINEAGE_SCHEMA)
+        return self._in_force(self.spark.read.parquet(self.path(table), mergeSchema=True))
 
     def text_columns(self, name: str, header_names: Sequence[str]) -> DataFrame:
         """Some columns of the series or pass-through files with exactly this name."""
@@ -86,7 +95,7 @@ class CleanLayer:
     def _replace_series(self, raw: RawLayer, table: str) -> None:
         lines = with_header_column(raw.table(table).read(), "series_id")
         trimmed = trim_text(lines, LINEAGE_COLUMNS)
-        replace_table(keep_valid(trimmed, feed.SERIES_RULES), self._path(table))
+        replace_table(keep_valid(trimmed, feed.SERIES_RULES), self.path(table))
 
     def _append_population(self, raw: RawLayer) -> None:
         data = json_text.mark(F.try_element_at("fields", F.lit(RECORDS_KEY)))
@@ -96,11 +105,15 @@ class CleanLayer:
     def _list_superseded(self, raw: RawLayer) -> None:
         versions = raw.log.read().select(*LINEAGE_COLUMNS)
         last = versions.groupBy("source_file").agg(F.max("delivery").alias("delivery"))
-        replace_table(versions.join(last, list(LINEAGE_COLUMNS), "anti"), self._path("superseded"))
+        superseded = versions.join(last, list(LINEAGE_COLUMNS), "anti")
+        # The list only grows. As long as it does not exist, readers are spared a join.
+        if not superseded.isEmpty():
+            replace_table(superseded, self.path(SUPERSEDED))
+
+    def _typed(self, table: str, columns: str) -> DataFrame:
+        schema = f"{LINEAGE_SCHEMA}, {columns}"
+        return self._in_force(read_stored(self.spark, self.path(table), schema))
 
     def _in_force(self, rows: DataFrame) -> DataFrame:
-        superseded = read_stored(self.spark, self._path("superseded"), _LINEAGE)
+        superseded = read_stored(self.spark, self.path(SUPERSEDED), LINEAGE_SCHEMA)
         return rows.join(superseded, list(LINEAGE_COLUMNS), "anti")
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}/data"

@@ -16,6 +16,13 @@ from feedstrata.operators.lookups import Lookup, with_labels
 from feedstrata.session import run_together
 from feedstrata.storage.tables import publish
 
+REPORTS = {
+    "population_stats": "Mean and sample standard deviation of each volume's yearly population.",
+    "best_year": "The years in which each series of each current file sums highest.",
+    "best_year_labelled": "The best years, with the codes of their series spelled out.",
+    "yearly_population": "One series and period by year, beside its volume's population.",
+}
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -59,15 +66,19 @@ def yearly_population(
 
 @dataclass(frozen=True)
 class ReportLayer:
-    """The tables population_stats, best_year, best_year_labelled and yearly_population."""
+    """One Parquet table for each of the :data:`REPORTS`."""
 
     spark: SparkSession
     folder: str
     settings: ReportSettings = ReportSettings()
 
+    def path(self, report: str) -> str:
+        """Where a report is stored."""
+        return f"{self.folder}/{report}"
+
     def read(self, report: str) -> DataFrame:
         """A stored report."""
-        return self.spark.read.parquet(f"{self.folder}/{report}")
+        return self.spark.read.parquet(self.path(report))
 
     def build(self, clean: CleanLayer) -> None:
         """Replace every report, reading nothing but the clean layer."""
@@ -101,8 +112,8 @@ class ReportLayer:
             entries = clean.text_columns(file, [code, label])
             return entries.select(folder, F.col(code).alias("code"), F.col(label).alias("label"))
 
-        series_columns = ["series_id", *feed.SERIES_CODES]
-        series = clean.text_columns(feed.SERIES_FILE, series_columns).select(folder, *series_columns)
+        columns = ["series_id", *feed.SERIES_CODES]
+        series = clean.text_columns(feed.SERIES_FILE, columns).select(folder, *columns)
         described = best.select(folder, "*").join(series, ["folder", "series_id"], "left")
         labelled = with_labels(described, self.settings.labels, code_list, within=["folder"])
         labels = [lookup.label_column for lookup in self.settings.labels]

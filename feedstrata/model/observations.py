@@ -90,4 +90,4 @@ def yearly_sums(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def best_years(sums: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Of yearly sums, the greatest of each series, ties kept, with the year as ``best_year``."""
     best = leaders(sums.withColumn("value", rounded("value")), [*within, "series_id"], "value")
-    return best.select(*within, "series_id", F.col("year").alias("best_year"), "value", "line_count")
+    return best.withColumnRenamed("year", "best_year").drop("place")

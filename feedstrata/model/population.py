@@ -60,7 +60,7 @@ def landed_records(files: DataFrame) -> DataFrame:
 
 
 def fetched_records(responses: DataFrame) -> DataFrame:
-    """The records of successful responses that meet the rules and name a nation, by ``fetch_id``."""
+    """The valid records of successful responses that name a nation, with their ``fetch_id``."""
     data = json_text.member(F.col("body"), RECORDS_KEY)
     records = flatten_records(responses.where(succeeded()), data, "fetch_id")
     return keep_valid(records, POPULATION_RULES).dropna(subset=["nation_id"]).drop("nation")

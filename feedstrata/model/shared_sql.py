@@ -70,14 +70,16 @@ best AS (
 
 def _record_steps(prefix: str, documents: str, key: str, text: str) -> str:
     return f"""
-{prefix}_fields AS (
-    SELECT DISTINCT ON (d.{key}, element.id, member.key)
-           d.{key}, element.id AS element_no, member.key AS name, member.value::VARCHAR AS json
+{prefix}_elements AS (
+    SELECT d.{key}, element.id AS element_no, if(type = 'OBJECT', value, NULL) AS object
     FROM (SELECT {key}, {strict_json(text)} -> '$.data' AS data FROM {documents}) d,
          json_each(CASE json_type(data) WHEN 'OBJECT' THEN json_array(data)
-                                        WHEN 'ARRAY' THEN data END) element,
-         json_each(element.value) member
-    WHERE element.type = 'OBJECT'
+                                        WHEN 'ARRAY' THEN data END) element
+),
+{prefix}_fields AS (
+    SELECT DISTINCT ON (e.{key}, element_no, member.key)
+           e.{key}, element_no, member.key AS name, member.value::VARCHAR AS json
+    FROM {prefix}_elements e, json_each(object) member
     ORDER BY member.id DESC
 ),
 {prefix}_typed_records AS (
@@ -88,7 +90,7 @@ def _record_steps(prefix: str, documents: str, key: str, text: str) -> str:
         SELECT {key}, element_no,
                max(json) FILTER (name = 'Nation ID') AS id, max(json) FILTER (name = 'Nation') AS n,
                max(json) FILTER (name = 'Year') AS y, max(json) FILTER (name = 'Population') AS p
-        FROM {prefix}_fields GROUP BY ALL
+        FROM {prefix}_elements LEFT JOIN {prefix}_fields USING ({key}, element_no) GROUP BY ALL
     )
 ),
 {prefix}_records AS (FROM {prefix}_typed_records WHERE year IS NOT NULL AND population IS NOT NULL)
@@ -175,9 +177,11 @@ anchors AS (
     )
 ),
 links AS (
-    SELECT fetch_id, (row_number() OVER (PARTITION BY fetch_id ORDER BY tag_no))::INTEGER AS link_no,
+    SELECT fetch_id,
+           (row_number() OVER (PARTITION BY fetch_id ORDER BY tag_no))::INTEGER AS link_no,
            array_to_string([
-               CASE WHEN x = '&amp;' THEN '&' WHEN x LIKE '&#%;' THEN chr(x[3:-2]::INTEGER) ELSE x END
+               CASE WHEN x = '&amp;' THEN '&'
+                    WHEN x LIKE '&#%;' THEN chr(x[3:-2]::INTEGER) ELSE x END
                FOR x IN regexp_extract_all(written, '(?s)&amp;|&#\d+;|.')], '') AS href
     FROM (
         SELECT *, trim(regexp_extract(

@@ -15,7 +15,7 @@ BISECTIONS = 64
 
 
 def median_line(times: Column, values: Column) -> Column:
-    """``intercept``, ``slope`` and ``mean_abs_error`` for two arrays with rising, distinct times."""
+    """``intercept``, ``slope`` and ``mean_abs_error`` for arrays of rising times and values."""
     fit = F.pandas_udf(_fit_rows, "intercept double, slope double, mean_abs_error double")
     return fit(times, values)
 

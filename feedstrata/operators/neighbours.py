@@ -70,7 +70,9 @@ def nearest_neighbours(
     return _best(_search_cells(queries, filed, count, tile_rows), count)
 
 
-def top_scores(queries: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _top_scores(
+    queries: np.ndarray, others: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the positions and values of its greatest inner products, in no order."""
     count = min(count, len(others))
     positions, values = [], []
@@ -103,7 +105,7 @@ def _nearest_cells(vectors: DataFrame, pivots: np.ndarray, cells: np.ndarray, co
 
     def nearest(batch: pd.Series) -> pd.Series:
         all_pivots, all_cells = shared.value
-        positions, _ = top_scores(np.stack(batch.values), all_pivots, count)
+        positions, _ = _top_scores(np.stack(batch.values), all_pivots, count)
         return pd.Series(list(all_cells[positions]))
 
     return F.pandas_udf(nearest, "array<int>")("vector")
@@ -173,8 +175,10 @@ def _search_cells(queries: DataFrame, filed: DataFrame, count: int, tile_rows: i
     return paired.applyInPandas(search, f"{_MATCHES}, cell int").drop("cell")
 
 
-def _matches(ids: np.ndarray, queries: np.ndarray, offered: pd.DataFrame, count: int) -> pd.DataFrame:
-    positions, similarities = top_scores(queries, np.stack(offered["vector"].values), count + 1)
+def _matches(
+    ids: np.ndarray, queries: np.ndarray, offered: pd.DataFrame, count: int
+) -> pd.DataFrame:
+    positions, similarities = _top_scores(queries, np.stack(offered["vector"].values), count + 1)
     matches = pd.DataFrame(
         {
             "id": np.repeat(ids, positions.shape[1]),

@@ -3,13 +3,13 @@
 The headline series is in every file, and one file or source can dwarf the rest. Adaptive
 execution splits such a key only when both sides come straight from a shuffle, which is not so
 after an aggregation on the join key. These joins count the keys first. The rows of a hot key are
-then dealt over several slices by a hash, so that a retried task deals them alike, and its
-partners on the other side are copied to each slice. Other keys are joined as usual, and Spark
-still broadcasts a side that it finds small enough.
+then dealt over several slices, and its partners on the other side are copied to each slice.
+Other keys are joined as usual, and Spark still broadcasts a side that it finds small enough.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,65 +18,92 @@ from pyspark.sql import functions as F
 MAX_SLICED_KEYS = 256
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that fill over half a shuffle partition, by hash, and the slices each needs.
+
+    They only steer the balance of a join, never its result. So they may be found on any cheaper
+    table in which the join keys, or some of their columns, are about as frequent.
+    """
+
+    key_hash: Column
+    slices: dict[int, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str], count: str | None = None) -> "HotKeys":
+        """Count a table's keys, or add up its ``count`` column if it is counted already."""
+        types = dict(rows.dtypes)
+        key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in key])
+        largest = dict(
+            rows.dropna(subset=list(key))
+            .withColumn("_key", key_hash)
+            .rollup("_key")
+            .agg(F.sum(count or F.lit(1)).alias("rows"))
+            .orderBy(F.desc("rows"), "_key")
+            .take(MAX_SLICED_KEYS + 1)
+        )
+        total = largest.pop(None, 0)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = max(total / (2 * partitions), 1)
+        return cls(key_hash, {hot: math.ceil(n / limit) for hot, n in largest.items() if n > limit})
+
+    def slice_count(self) -> Column:
+        """The number of slices for a row's key."""
+        if not self.slices:
+            return F.lit(1)
+        entries = ", ".join(f"{hot}L, {count}" for hot, count in self.slices.items())
+        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self.key_hash), F.lit(1))
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Put each row into one ``_slice`` of its key.
+
+        The partition number parts even exact copies and, unlike a random salt, survives a retry.
+        """
+        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), self.slice_count())
+        return rows.withColumn("_slice", dealt.cast("int"))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put each row into every ``_slice`` of its key."""
+        return rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), self.slice_count() - 1)))
+
+
 def join_skewed_left(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    *,
     condition: Column | None = None,
-    key_counts_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join whose left side has the hot keys.
 
     ``spread_by`` are left columns that vary within a key, and ``condition`` is a further
-    requirement on matching rows. If ``left`` is costly to compute, give ``key_counts_from``: a
-    cheaper table in which the keys, or some of their columns, are about as frequent.
+    requirement on matching rows. Without ``hot``, the left side is read once more to find them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the copied rows of the right side.")
-    slices = _slice_count(left if key_counts_from is None else key_counts_from, on)
-    keys = [*on, "_slice"]
-    partners = _copy_to_slices(right, slices).withColumnsRenamed({k: f"_right_{k}" for k in keys})
-    matches = [F.col(key) == F.col(f"_right_{key}") for key in keys]
+    hot = hot or HotKeys.find(left, on)
+    keys = list(on)
+    if hot.slices:
+        left, right, keys = hot.deal(left, spread_by), hot.copy(right), [*on, "_slice"]
+    right_keys = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key) == F.col(right_key) for key, right_key in right_keys.items()]
     if condition is not None:
         matches.append(condition)
-    joined = _deal_to_slices(left, slices, spread_by).join(partners, matches, how)
-    return joined.drop("_slice", *[f"_right_{key}" for key in keys])
+    joined = left.join(right.withColumnsRenamed(right_keys), matches, how)
+    return joined.drop("_slice", *right_keys.values())
 
 
 def join_skewed_right(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """A left join whose right side has the hot keys; ``spread_by`` are right columns."""
-    slices = _slice_count(right, on)
-    partners = _deal_to_slices(right, slices, spread_by).withColumn("_matched", F.lit(True))
-    joined = _copy_to_slices(left, slices).join(partners, [*on, "_slice"], "left")
+    hot = HotKeys.find(right, on)
+    if not hot.slices:
+        return left.join(right, list(on), "left")
+    partners = hot.deal(right, spread_by).withColumn("_matched", F.lit(True))
+    joined = hot.copy(left).join(partners, [*on, "_slice"], "left")
     # A hot key has partners in some slice, so its unmatched copies stand for nothing.
-    return joined.where(F.col("_matched") | (slices == 1)).drop("_slice", "_matched")
-
-
-def _slice_count(rows: DataFrame, on: Sequence[str]) -> Column:
-    """The number of slices that brings a row's key down to half a shuffle partition."""
-    types = dict(rows.dtypes)
-    keys = [key for key in on if key in types]
-    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    counts = rows.dropna(subset=keys).select(key_hash.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").take(MAX_SLICED_KEYS + 1))
-    total = largest.pop(None, 0)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(total / (2 * partitions), 1)
-    hot = {key: math.ceil(n / slice_rows) for key, n in largest.items() if n > slice_rows}
-    if not hot:
-        return F.lit(1)
-    by_hash = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
-    return F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
-
-
-def _deal_to_slices(rows: DataFrame, slices: Column, spread_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices).cast("int"))
-
-
-def _copy_to_slices(rows: DataFrame, slices: Column) -> DataFrame:
-    return rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return joined.where(F.col("_matched") | (hot.slice_count() == 1)).drop("_slice", "_matched")

@@ -16,8 +16,8 @@ columns AS (
     FROM file_headers WHERE in_feed_folder AND is_strictly_sound
 ),
 comments AS (
-    SELECT table_name,
-           'Lines of the landed files named ' || max(file_name) || ', every value as text.' AS comment
+    SELECT table_name, 'Lines of the landed files named ' || max(file_name)
+                       || ', every value as text.' AS comment
     FROM named_files WHERE in_feed_folder GROUP BY ALL
 )
 SELECT c.table_name, lower(name) AS column_name, count(DISTINCT path) AS file_count,

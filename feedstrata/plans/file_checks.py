@@ -118,7 +118,7 @@ def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "api_responses")
         .where(succeeded())
         .withColumn("data", json_text.member(F.col("body"), RECORDS_KEY))
-        .withColumn("record", F.explode(json_text.objects(F.col("data"))))
+        .withColumn("record", F.explode(json_text.elements(F.col("data"))))
         .select("fetch_id", "fetched_at", F.inline(json_text.members(F.col("record"))))
         .groupBy(
             F.col("key").alias("field_name"), json_text.type_of(F.col("value")).alias("json_type")

@@ -113,8 +113,9 @@ def gold_series_yearly_population(
     )
     current = observations(read_table(spark, data_dir, "obs_current"))
     report = yearly_population(current, nation, series_id, period)
-    # There are few years; the second sort key lets Spark spread each over many tasks.
-    return publish(report, "yearly_population", folder).orderBy("year", "value")
+    stored = publish(report, "yearly_population", folder)
+    # There are few years; the further sort keys let Spark spread each over many tasks.
+    return stored.orderBy("year", "value", "_metadata.row_index")
 
 
 def gold_population_stats_in_sql(

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from feedstrata.functions.json_text import normal_form
 from feedstrata.functions.text import fingerprint
+from feedstrata.operators.skew import join_skewed_left
 from feedstrata.operators.versions import newest
 from feedstrata.sources.landing_area import LandingArea
 from feedstrata.sources.listings import listed_files, succeeded
 from feedstrata.sources.tables import REQUEST_TABLES, read_table
 from feedstrata.storage.folders import new_folder
+from feedstrata.storage.tables import gathered_by
 
 logger = logging.getLogger(__name__)
 
@@ -44,15 +46,19 @@ def website_actions(sources: DataFrame, logs: RequestLogs, manifest: DataFrame)
     A source whose newest listing failed or names no file gets no actions: an outage must not
     look like a directory that was emptied.
     """
-    listed = _listed_paths(sources.where(F.col("source_type") == WEBSITE), logs.listings)
-    landed = _landed_under(listed.select("source_id", "target_path").distinct(), manifest)
-    downloads = newest(
-        logs.downloads.select(
-            F.col("url").alias("file_url"), "fetch_id", *_offer(F.when(succeeded(), F.col("content")))
-        ),
-        ["file_url"],
-        ["fetch_id"],
+    websites = sources.where(F.col("source_type") == WEBSITE)
+    listed = _listed_paths(websites, logs.listings)
+    landed = join_skewed_left(
+        _by_target_path(manifest, websites),
+        listed.select("source_id", "target_path").distinct(),
+        ["target_path"],
+        spread_by=["path"],
+        how="inner",
     )
+    offers = logs.downloads.select(
+        F.col("url").alias("file_url"), "fetch_id", *_offer(F.when(succeeded(), F.col("content")))
+    )
+    downloads = newest(offers, ["file_url"], ["fetch_id"])
     files = listed.join(downloads, "file_url", "left").join(landed, ["source_id", "path"], "full")
     return _decide(files, WEBSITE, F.col("sha256"), is_gone=F.col("file_url").isNull())
 
@@ -88,10 +94,11 @@ def apply_actions(area: LandingArea, actions: DataFrame, logs: RequestLogs) -> D
 
     action = F.col("action")
     claim = F.when(action == "removed", 0).when(action == "failed", 1).otherwise(2)
-    decided = newest(logged.withColumn("claim", claim), ["path"], ["claim", "fetch_id", "source_id"])
+    claims = logged.withColumn("claim", claim)
+    decided = newest(claims, ["path"], ["claim", "fetch_id", "source_id"])
     changes = decided.where(action.isin("added", "changed", "removed"))
     if not changes.isEmpty():
-        area.deliver(_with_content(changes, logs))
+        area.deliver(gathered_by(_with_content(changes, logs), "path"))
     return logged
 
 
@@ -113,15 +120,15 @@ def mirror_files(area: LandingArea, files: DataFrame) -> None:
     if files.isEmpty():
         return
     held = area.manifest().select("path", "sha256")
-    saves = files.withColumn("sha256", fingerprint("content")).join(held, ["path", "sha256"], "anti")
+    saves = files.withColumn("sha256", fingerprint("content")).join(held, held.columns, "anti")
     removals = held.join(files, "path", "anti").withColumn("modified_at", F.current_timestamp())
     changes = saves.unionByName(removals, allowMissingColumns=True)
     if not changes.isEmpty():
-        area.deliver(changes)
+        area.deliver(gathered_by(changes, "path"))
 
 
 def restored_area(spark: SparkSession, data_dir: str, folder: str | None = None) -> LandingArea:
-    """The landing area in ``folder``. If it is new, it starts with the files of ``landed_files``."""
+    """The landing area in ``folder``. A new one starts with the files of ``landed_files``."""
     area = LandingArea(spark, folder or new_folder(spark, "landing"))
     area.deliver(read_table(spark, data_dir, "landed_files"), delivery=0)
     return area
@@ -152,25 +159,23 @@ def land_all_sources(spark: SparkSession, data_dir: str, folder: str | None = No
 
 def _listed_paths(websites: DataFrame, listings: DataFrame) -> DataFrame:
     pages = newest(listings.select("url", "fetch_id", "status", "html"), ["url"], ["fetch_id"])
-    own_pages = websites.withColumnRenamed("source_url", "url").join(pages.where(succeeded()), "url")
+    own_pages = websites.join(pages.where(succeeded()), F.col("source_url") == F.col("url"))
     return listed_files(own_pages).select(
         "source_id", "target_path", F.concat("target_path", "file_name").alias("path"), "file_url"
     )
 
 
-def _landed_under(targets: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The landed files whose path starts with a target path.
+def _by_target_path(manifest: DataFrame, sources: DataFrame) -> DataFrame:
+    """The landed files, once for each start of their path that could be a ``target_path``.
 
-    Cutting each path to the few lengths that target paths have turns that into an equi-join.
+    Cutting paths to the few lengths that target paths have makes "starts with" an equi-join.
     """
-    lengths = targets.agg(F.collect_set(F.length("target_path"))).scalar()
+    lengths = sources.agg(F.collect_set(F.length("target_path"))).scalar()
     return (
         manifest.withColumn("lengths", lengths)
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("path"))
-        .withColumn("target_path", F.left("path", "length"))
-        .join(targets, "target_path")
-        .select("source_id", "path", "sha256", "size_bytes")
+        .select(F.left("path", "length").alias("target_path"), "path", "sha256", "size_bytes")
     )
 
 
@@ -181,7 +186,9 @@ def _offer(content: Column) -> list[Column]:
     ]
 
 
-def _decide(files: DataFrame, source_type: str, landed_sha256: Column, is_gone: Column) -> DataFrame:
+def _decide(
+    files: DataFrame, source_type: str, landed_sha256: Column, is_gone: Column
+) -> DataFrame:
     action = (
         F.when(is_gone, "removed")
         .when(F.col("offered_sha256").isNull(), "failed")

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstrata.layers import catalog
 from feedstrata.layers.clean import CleanLayer
 from feedstrata.layers.raw import RawLayer
 from feedstrata.layers.reports import ReportLayer, ReportSettings
@@ -43,13 +44,31 @@ class Medallion:
         self.clean.load(self.raw)
         self.reports.build(self.clean)
 
+    def register(self, prefix: str) -> None:
+        """Offer the layers as the databases ``<prefix>_raw``, ``_clean`` and ``_reports``."""
+        catalog.register_raw_tables(self.raw, f"{prefix}_raw")
+        catalog.register_clean_tables(self.clean, f"{prefix}_clean")
+        catalog.register_reports(self.reports, f"{prefix}_reports")
+
 
 def medallion_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Take all landed files through the three layers and return each folder's best years."""
-    folder = folder or new_folder(spark, "medallion")
-    layers = Medallion.in_folder(spark, folder, ReportSettings(labels=(SECTOR, MEASURE)))
-    layers.refresh(restored_area(spark, data_dir, f"{folder}/landing"))
-    return layers.reports.read("best_year_labelled")
+    """Take all landed files through the layers; return the best years with sector and measure."""
+    settings = ReportSettings(labels=(SECTOR, MEASURE))
+    return _refreshed_reports(spark, data_dir, folder, settings).read("best_year_labelled")
+
+
+def medallion_best_year_all_labels(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Take all landed files through the layers; return the best years with all six labels."""
+    return _refreshed_reports(spark, data_dir, folder).read("best_year_labelled")
+
+
+def medallion_population_stats(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Take all landed files through the layers; return each volume's population statistics."""
+    return _refreshed_reports(spark, data_dir, folder).read("population_stats")
 
 
 def medallion_resume(
@@ -81,3 +100,12 @@ def land_then_refresh(spark: SparkSession, data_dir: str, folder: str | None = N
     apply_actions(area, website_actions(sources, logs, area.manifest()), logs)
     layers.refresh(area)
     return layers.reports.read("best_year").withColumnRenamed("source_file", "path")
+
+
+def _refreshed_reports(
+    spark: SparkSession, data_dir: str, folder: str | None, settings: ReportSettings | None = None
+) -> ReportLayer:
+    folder = folder or new_folder(spark, "medallion")
+    layers = Medallion.in_folder(spark, folder, settings)
+    layers.refresh(restored_area(spark, data_dir, f"{folder}/landing"))
+    return layers.reports

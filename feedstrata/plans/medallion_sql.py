@@ -1,5 +1,6 @@
 """The reports of a layered run as DuckDB SQL, straight from the landed files."""
 
+from feedstrata.feed import SERIES_CODES
 from feedstrata.model.shared_sql import (
     FILE_OBSERVATIONS,
     LANDED_LINES,
@@ -25,6 +26,30 @@ LEFT JOIN {_file("pr.sector", "sector_code", "sector_name")} USING (folder, sect
 LEFT JOIN {_file("pr.measure", "measure_code", "measure_text")} USING (folder, measure_code)
 """
 
+FULLY_LABELLED_BEST_YEARS_BY_FOLDER = f"""
+WITH {LANDED_LINES}, {FILE_OBSERVATIONS}, {best_year_step("file_observations", "folder, series_id")}
+SELECT best.folder, series_id, best_year, value, sector_name, measure_text,
+       ifnull(footnote_text, 'Unknown') AS footnote, class_text, duration_text,
+       ifnull(Seasonal_text, 'Unknown') AS seasonal
+FROM best
+LEFT JOIN {_file("pr.series", "series_id", *SERIES_CODES)} USING (folder, series_id)
+LEFT JOIN {_file("pr.sector", "sector_code", "sector_name")} USING (folder, sector_code)
+LEFT JOIN {_file("pr.measure", "measure_code", "measure_text")} USING (folder, measure_code)
+LEFT JOIN {_file("pr.class", "class_code", "class_text")} USING (folder, class_code)
+LEFT JOIN {_file("pr.duration", "duration_code", "duration_text")} USING (folder, duration_code)
+LEFT JOIN {_file("pr.footnote", "footnote_code", "footnote_text")} notes
+    ON notes.folder = best.folder AND footnote_code = footnote_codes
+LEFT JOIN {_file("pr.seasonal", "Seasonal_code", "Seasonal_text")} seasons
+    ON seasons.folder = best.folder AND seasons.Seasonal_code = sector_code
+"""
+
+POPULATION_STATS_BY_VOLUME = f"""
+WITH {LANDED_RECORDS}
+SELECT split_part(path, '/', 1) AS volume, mean(population) AS mean_population,
+       sqrt(var_samp(population)) AS stddev_population
+FROM landed_records WHERE year >= 2013 AND year <= 2018 GROUP BY ALL
+"""
+
 YEARLY_POPULATION_BY_VOLUME = f"""
 WITH {LANDED_LINES}, {FILE_OBSERVATIONS}, {LANDED_RECORDS}
 SELECT volume, o.year, value, ifnull(population::VARCHAR, 'not available') AS population

@@ -1,5 +1,7 @@
 """How the daily requests and loads are doing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ _DAILY_LOADS = (
 def daily_loads(lines: DataFrame) -> DataFrame:
     """Files, rows, redeliveries and delay from publication, per ``dataset`` and UTC day of load."""
     delay = (F.unix_micros("ingested_at") - F.unix_micros("released_at")) / 1e6
-    by_file = lines.groupBy("dataset", utc_date("ingested_at").alias("load_date"), "source_file").agg(
+    load_date = utc_date("ingested_at").alias("load_date")
+    by_file = lines.groupBy("dataset", load_date, "source_file").agg(
         F.count("*").alias("rows"),
         F.count_distinct("line_id").alias("lines"),
         F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
@@ -42,10 +45,7 @@ def daily_loads(lines: DataFrame) -> DataFrame:
 
 def load_run_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Update the monitoring table of daily loads. Days no longer in the raw tables stay in it."""
-    lines = stack_tables(
-        {name: read_table(spark, data_dir, name).select(*LINE_AUDIT_COLUMNS) for name in LINE_TABLES},
-        "dataset",
-    )
+    lines = _stacked(spark, data_dir, LINE_TABLES, LINE_AUDIT_COLUMNS)
     key = ["dataset", "load_date"]
     table = KeyedTable(spark, folder or new_folder(spark, "loads"), _DAILY_LOADS, key, buckets=1)
     table.upsert(daily_loads(lines), key)
@@ -55,9 +55,7 @@ def load_run_metrics(spark: SparkSession, data_dir: str, folder: str | None = No
 def source_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source's failed requests, and alert if it never or no longer succeeds."""
     columns = ("source_id", "fetch_id", "status", "fetched_at")
-    requests = stack_tables(
-        {name: read_table(spark, data_dir, name).select(*columns) for name in REQUEST_TABLES}, "log"
-    )
+    requests = _stacked(spark, data_dir, REQUEST_TABLES, columns)
     totals = requests.groupBy("source_id").agg(
         F.count("*").alias("request_count"),
         F.count_if(~succeeded()).alias("failure_count"),
@@ -79,3 +77,10 @@ def source_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0)
         .withColumn("alert", never_succeeded | keeps_failing)
     )
+
+
+def _stacked(
+    spark: SparkSession, data_dir: str, names: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    tables = {name: read_table(spark, data_dir, name).select(*columns) for name in names}
+    return stack_tables(tables, "dataset")

@@ -7,7 +7,7 @@ from feedstrata import feed
 from feedstrata.functions.paths import volume_of
 from feedstrata.model.observations import KEY, points
 from feedstrata.model.population import landed_records, newest_populations
-from feedstrata.operators.skew import join_skewed_left
+from feedstrata.operators.skew import HotKeys, join_skewed_left
 from feedstrata.sources.tables import read_table
 
 LONGEST_FILLED_GAP = 10
@@ -100,17 +100,16 @@ def series_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("volume", "year")
         .agg(F.try_sum("population").alias("population"))
     )
-    lines = read_table(spark, data_dir, "obs_current").withColumn("volume", volume_of("source_file"))
-    paired = join_skewed_left(
-        points(lines, keep=["volume"]),
-        areas,
-        ["volume", "year"],
-        spread_by=["series_id"],
-        key_counts_from=lines.select("volume"),
-    )
+    lines = read_table(spark, data_dir, "obs_current")
+    lines = lines.withColumn("volume", volume_of("source_file"))
+    hot = HotKeys.find(lines, ["volume"])
+    located = points(lines, keep=["volume"])
+    paired = join_skewed_left(located, areas, ["volume", "year"], ["series_id"], hot=hot)
     population = F.col("population")
     per_million = F.when(population > 0, F.col("value") * 1_000_000 / population)
-    return paired.select(*KEY, "volume", "value", population, per_million.alias("value_per_million"))
+    return paired.select(
+        *KEY, "volume", "value", population, per_million.alias("value_per_million")
+    )
 
 
 def series_population_correlation(

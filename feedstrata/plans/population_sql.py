@@ -40,7 +40,9 @@ nations AS (
     SELECT split_part(path, '/', 1) AS volume, year, nation_id, max(population) AS figure
     FROM landed_records WHERE nation_id IS NOT NULL GROUP BY ALL
 ),
-areas AS (SELECT volume, year, try_cast(sum(figure) AS BIGINT) AS population FROM nations GROUP BY ALL)
+areas AS (
+    SELECT volume, year, try_cast(sum(figure) AS BIGINT) AS population FROM nations GROUP BY ALL
+)
 SELECT series_id, year, period, volume, value, population,
        if(population > 0, value * 1000000 / population, NULL) AS value_per_million
 FROM (SELECT *, split_part(source_file, '/', 1) AS volume FROM current_points)

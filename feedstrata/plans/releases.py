@@ -9,9 +9,9 @@ from feedstrata.feed import OBSERVATION_TYPES, SERIES_CODES, UNKNOWN
 from feedstrata.functions.numbers import rounded
 from feedstrata.model.observations import KEY, PRECEDENCE, figures, newest_where, observations
 from feedstrata.model.series import codes_by_release, series_codes
-from feedstrata.operators.skew import join_skewed_left
+from feedstrata.operators.skew import HotKeys, join_skewed_left
 from feedstrata.sources.tables import read_table
-from feedstrata.storage.tables import publish
+from feedstrata.storage.tables import materialize, publish
 
 DEFAULT_MOMENT = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -24,12 +24,10 @@ def latest_release_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", *_RELEASE, *OBSERVATION_TYPES
     )
     landed = read_table(spark, data_dir, "landed_files").select(F.col("path").alias("source_file"))
-    newest_releases = (
-        lines.groupBy("source_file")
-        .agg(F.max("release_no").alias("release_no"))
-        .join(landed, "source_file")
-    )
-    snapshot = join_skewed_left(lines, newest_releases, _RELEASE, ["line_id"], "semi")
+    releases = _releases(lines)
+    wanted = releases.where(F.col("release_after").isNull()).join(landed, "source_file", "semi")
+    hot = HotKeys.find(releases, _RELEASE, "rows")
+    snapshot = join_skewed_left(lines, wanted, _RELEASE, ["line_id"], "semi", hot=hot)
     return observations(snapshot).distinct()
 
 
@@ -40,23 +38,14 @@ def release_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     update if it differs from the file's previous release, and it is deleted by the file's next
     release if the key does not recur there.
     """
-    lines = read_table(spark, data_dir, "obs_current")
-    stated = figures(lines)
-    of_file = Window.partitionBy("source_file").orderBy("release_no")
-    releases = stated.select(*_RELEASE).distinct()
-    releases = releases.withColumns(
-        {
-            "release_before": F.lag("release_no").over(of_file),
-            "release_after": F.lead("release_no").over(of_file),
-        }
-    )
+    stated = figures(read_table(spark, data_dir, "obs_current"))
+    releases = _releases(stated)
+    hot = HotKeys.find(releases, _RELEASE, "rows")
     per_release = stated.groupBy(*_RELEASE, *KEY).agg(F.max_by("value", "line_id").alias("value"))
 
     of_key = Window.partitionBy("source_file", *KEY).orderBy("release_no")
     release, before, after = F.col("release_no"), F.col("release_before"), F.col("release_after")
-    history = join_skewed_left(
-        per_release, releases, _RELEASE, spread_by=KEY, how="inner", key_counts_from=lines
-    ).withColumns(
+    history = join_skewed_left(per_release, releases, _RELEASE, KEY, hot=hot).withColumns(
         {
             "was_there": F.lag(release).over(of_key).eqNullSafe(before),
             "stays": F.lead(release).over(of_key).eqNullSafe(after),
@@ -100,12 +89,13 @@ def observations_as_of(
 def revision_size_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how far first-published numbers were revised, per sector and year."""
     precedence = F.struct(*PRECEDENCE)
+    last_minus_first = F.max_by("value", precedence) - F.min_by("value", precedence)
     revisions = (
         figures(read_table(spark, data_dir, "obs_current"))
         .where(F.col("value").isNotNull())
         .groupBy(*KEY)
         .agg(
-            rounded(F.max_by("value", precedence) - F.min_by("value", precedence)).alias("revision"),
+            rounded(last_minus_first).alias("revision"),
             (F.min("release_no") < F.max("release_no")).alias("republished"),
         )
         .where("republished")
@@ -146,7 +136,23 @@ def series_dimension_history(
     return publish(history, "series_history", folder)
 
 
-def _change(kind: str, older: Column, newer: Column, old_value: Column, new_value: Column) -> Column:
+def _releases(lines: DataFrame) -> DataFrame:
+    """Each release of each file, with its ``rows`` and the releases before and after it.
+
+    Stored, so that Spark knows its size and spares the lines a shuffle while it is small.
+    """
+    of_file = Window.partitionBy("source_file").orderBy("release_no")
+    releases = lines.groupBy(*_RELEASE).agg(
+        F.count("*").alias("rows"),
+        F.lag("release_no").over(of_file).alias("release_before"),
+        F.lead("release_no").over(of_file).alias("release_after"),
+    )
+    return materialize(releases, "releases")
+
+
+def _change(
+    kind: str, older: Column, newer: Column, old_value: Column, new_value: Column
+) -> Column:
     return F.struct(
         newer.alias("release_no"),
         older.alias("previous_release_no"),

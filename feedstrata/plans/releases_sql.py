@@ -48,8 +48,9 @@ FROM known JOIN current_newest newest USING (series_id, year, period)
 REVISION_SIZES = f"""
 WITH {CURRENT}, {SERIES},
 revisions AS (
-    SELECT series_id, year, period, round(last(value ORDER BY release_no, line_id)
-                                          - first(value ORDER BY release_no, line_id), 6) AS revision
+    SELECT series_id, year, period,
+           round(last(value ORDER BY release_no, line_id)
+                 - first(value ORDER BY release_no, line_id), 6) AS revision
     FROM current_figures WHERE value IS NOT NULL
     GROUP BY ALL HAVING count(DISTINCT release_no) >= 2
 )

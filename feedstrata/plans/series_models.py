@@ -54,7 +54,8 @@ def series_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns(raw_effects)
         .withColumn("seasonal_effect", own_effect - sum(map(F.col, QUARTERS)) / 4)
         .where(F.col("seasonal_effect").isNotNull())
-        .select(*KEY, value, "seasonal_effect", (value - F.col("seasonal_effect")).alias("adjusted"))
+        .select(*KEY, value, "seasonal_effect")
+        .withColumn("adjusted", value - F.col("seasonal_effect"))
     )
 
 

@@ -55,8 +55,10 @@ seasons AS (
     WINDOW series AS (PARTITION BY series_id) QUALIFY count(*) OVER series = 4
 )
 SELECT series_id, count(*) AS point_count, max(slope) AS slope,
-       max(level) FILTER (period = 'Q01') AS level_q1, max(level) FILTER (period = 'Q02') AS level_q2,
-       max(level) FILTER (period = 'Q03') AS level_q3, max(level) FILTER (period = 'Q04') AS level_q4,
+       max(level) FILTER (period = 'Q01') AS level_q1,
+       max(level) FILTER (period = 'Q02') AS level_q2,
+       max(level) FILTER (period = 'Q03') AS level_q3,
+       max(level) FILTER (period = 'Q04') AS level_q4,
        sqrt(avg((value - slope * x - level) ** 2)) AS rmse
 FROM timed JOIN seasons USING (series_id, period) GROUP BY series_id
 """

@@ -20,6 +20,7 @@ from feedstrata.model.population import unchecked_landed_records
 from feedstrata.model.series import descriptions
 from feedstrata.operators.cleaning import trim_text, with_types
 from feedstrata.operators.rules import rejected, rule_metrics
+from feedstrata.operators.skew import HotKeys, join_skewed_left
 from feedstrata.operators.stacking import stack_columns, stack_tables
 from feedstrata.session import run_together
 from feedstrata.sources.tables import read_table
@@ -123,13 +124,15 @@ def observation_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = figures(read_table(spark, data_dir, "obs_alldata"))
     # Conflicts are rare. A pass over key hashes finds them, and only those are counted in full.
     hashed = lines.withColumn("key_hash", F.xxhash64(*key))
-    suspects = (
+    suspects = materialize(
         hashed.groupBy("key_hash")
-        .agg((F.min("line_id") < F.max("line_id")).alias("has_several_lines"))
-        .where("has_several_lines")
+        .agg(F.count("*").alias("rows"), (F.min("line_id") < F.max("line_id")).alias("is_suspect"))
+        .where("is_suspect"),
+        "suspects",
     )
+    hot = HotKeys.find(suspects, ["key_hash"], "rows")
     return (
-        hashed.join(materialize(suspects, "suspects"), "key_hash", "semi")
+        join_skewed_left(hashed, suspects, ["key_hash"], ["line_id"], "semi", hot=hot)
         .groupBy(*key)
         .agg(
             F.count_distinct("line_id").alias("line_count"),

@@ -90,7 +90,9 @@ WRONG_ANNUAL_MEANS = f"""
 WITH {HISTORY}
 SELECT series_id, year, value AS published, round(mean, 6) AS computed,
        round(value - mean, 6) AS difference
-FROM (SELECT series_id, year, avg(value) AS mean FROM history_points GROUP BY ALL HAVING count(*) = 4)
+FROM (
+    SELECT series_id, year, avg(value) AS mean FROM history_points GROUP BY ALL HAVING count(*) = 4
+)
 JOIN history_newest USING (series_id, year)
 WHERE period = 'Q05' AND abs(difference) > 0.1
 """

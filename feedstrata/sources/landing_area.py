@@ -51,7 +51,7 @@ class LandingArea:
         """
         if delivery is None:
             delivery = self.deliveries.next_batch()
-        bundle = files.hint("rebalance", "path").select(
+        bundle = files.select(
             "path",
             F.lit(delivery).cast("bigint").alias("delivery"),
             "modified_at",

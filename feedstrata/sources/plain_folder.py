@@ -59,8 +59,8 @@ def export_files(files: DataFrame, folder: str) -> int:
                     file.write(content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = files.select("path", F.col("content").cast("binary")).mapInArrow(write, "files bigint")
-    count = written.agg(F.zeroifnull(F.sum("files"))).first()[0]
+    contents = files.select("path", F.col("content").cast("binary"))
+    count = contents.mapInArrow(write, "files bigint").agg(F.zeroifnull(F.sum("files"))).first()[0]
     touch(files.sparkSession, f"{folder}/_SUCCESS")
     return count
 

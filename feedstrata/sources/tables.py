@@ -55,9 +55,13 @@ def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream."""
+    """An input table as a stream.
+
+    With ``files_per_batch=None`` a run takes its whole backlog at once. That suits jobs which
+    rewrite or reread stored rows for each batch.
+    """
     path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):
         # A stream takes a plain path for a folder, so a single file is named by a pattern.

@@ -53,7 +53,7 @@ class WebClient:
             raise ValueError("The contact must be an e-mail address.")
 
     def get(self, url: str) -> Answer:
-        """Request a URL, pausing ever longer before each retry. A failure is returned, not raised."""
+        """Request a URL, pausing longer before each retry. A failure is returned, not raised."""
         status, body = self._request(url)
         for retry in range(self.attempts - 1):
             if status is not None and status not in RETRIED_STATUSES:
@@ -67,9 +67,8 @@ class WebClient:
             # URLs come from data, and must not be able to name a file on an executor.
             if urlsplit(url).scheme not in ("http", "https"):
                 return None, b""
-            request = Request(
-                quote(url, safe="%/:?&=@+,;#"), headers={"User-Agent": f"feedstrata ({self.contact})"}
-            )
+            headers = {"User-Agent": f"feedstrata ({self.contact})"}
+            request = Request(quote(url, safe="%/:?&=@+,;#"), headers=headers)
             try:
                 response = self.send(request, timeout=self.timeout_seconds)
             except HTTPError as refusal:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedstrata.storage.folders import exists, matching_paths
-from feedstrata.storage.tables import no_rows, stream_parquet
+from feedstrata.storage.tables import FILES_PER_BATCH, no_rows, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,8 @@ class BatchTable:
     def stream(self) -> DataFrame:
         """The table as a stream. Its writer must have finished, or rows could be read twice."""
         if len(matching_paths(self.spark, f"{self.folder}/batch=*")) != len(self.batches()):
-            raise RuntimeError(f"{self.folder} has an unfinished batch; run its writer again first.")
-        return stream_parquet(self.spark, f"{self.folder}/batch=*", self.schema())
+            raise RuntimeError(f"{self.folder} has an unfinished batch; rerun its writer first.")
+        return stream_parquet(self.spark, f"{self.folder}/batch=*", self.schema(), FILES_PER_BATCH)
 
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch:09d}"

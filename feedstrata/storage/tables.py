@@ -30,14 +30,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def stream_parquet(
-    spark: SparkSession,
-    pattern: str,
-    schema: StructType | str,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, pattern: str, schema: StructType | str, files_per_batch: int | None
 ) -> DataFrame:
     """Every present and future Parquet file under a path or glob pattern, each read once."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.schema(schema).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -61,9 +60,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return replace_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """The rows arranged for files of a good size: small groups together, large ones split."""
+    return rows.hint("rebalance", column)
+
+
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, mode: str) -> None:
-    writer = rows.write
-    if partition_by:
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
+    writer = rows.write.option("partitionOverwriteMode", mode)
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)

@@ -18,7 +18,7 @@ from feedstrata.sources.tables import stream_table
 from feedstrata.storage.batches import BatchTable
 from feedstrata.storage.folders import new_folder
 from feedstrata.storage.keyed import DEFAULT_BUCKETS, KeyedTable
-from feedstrata.storage.tables import read_stored, replace_partitions
+from feedstrata.storage.tables import gathered_by, read_stored, replace_partitions
 from feedstrata.streaming.runs import for_each_batch
 
 _DOWNLOAD = "fetch_id bigint, fetched_at timestamp, size_bytes bigint, sha256 string"
@@ -27,7 +27,7 @@ _MATCHES = "listing_fetch_id bigint, file_url string, attempt_count bigint, down
 
 
 def archived_contents(spark: SparkSession, folder: str) -> BatchTable:
-    """The ``content`` of every archived version by its ``sha256``, stored once however often used."""
+    """The ``content`` of every archived version by its ``sha256``; equal ones are stored once."""
     return BatchTable(spark, f"{folder}/contents", "sha256 string, content string")
 
 
@@ -91,7 +91,9 @@ def attempts_within_an_hour(events: DataFrame) -> DataFrame:
         )
         .where(is_listing)
         .groupBy("listing_fetch_id", "file_url", "day")
-        .agg(F.sum("attempts").alias("attempt_count"), F.min("first_success").alias("downloaded_at"))
+        .agg(
+            F.sum("attempts").alias("attempt_count"), F.min("first_success").alias("downloaded_at")
+        )
     )
 
 
@@ -108,7 +110,8 @@ def match_downloads(pages: DataFrame, fetches: DataFrame, folder: str) -> DataFr
         touched = [row[0] for row in log.read(batch).select(days).distinct().collect()]
         needed = {*touched, *(touched_day + timedelta(days=1) for touched_day in touched)}
         matches = attempts_within_an_hour(log.read().where(day.isin(*needed)))
-        replace_partitions(matches.where(day.isin(*touched)), f"{folder}/matches", "day")
+        renewed = gathered_by(matches.where(day.isin(*touched)), "day")
+        replace_partitions(renewed, f"{folder}/matches", "day")
 
     listed = listed_files(pages.where(succeeded())).select(
         "file_url", "fetched_at", F.col("fetch_id").alias("listing_fetch_id")
@@ -123,11 +126,11 @@ def match_downloads(pages: DataFrame, fetches: DataFrame, folder: str) -> DataFr
 
 
 def stream_file_versions(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Archive a numbered version of each file whenever a download shows that it changed."""
-    fetches = stream_table(spark, data_dir, "file_fetches")
-    return archive_versions(fetches, folder or new_folder(spark, "versions"))
+    fetches = stream_table(spark, data_dir, "file_fetches", files_per_batch=None)
+    return archive_versions(fetches, folder or new_folder(spark, "versions"), buckets)
 
 
 def stream_listing_fetch_match(

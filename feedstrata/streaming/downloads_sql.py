@@ -20,7 +20,7 @@ SELECT page.fetch_id AS listing_fetch_id, file_url, count(d.fetch_id) AS attempt
        min(d.fetched_at) FILTER (d.status = 200) AS downloaded_at
 FROM listing_pages page
 JOIN listed_files USING (fetch_id)
-LEFT JOIN file_fetches d
-    ON d.url = file_url AND d.fetched_at BETWEEN page.fetched_at AND page.fetched_at + INTERVAL 1 HOUR
+LEFT JOIN file_fetches d ON d.url = file_url
+    AND d.fetched_at BETWEEN page.fetched_at AND page.fetched_at + INTERVAL 1 HOUR
 GROUP BY ALL
 """

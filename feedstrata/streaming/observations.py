@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from feedstrata.feed import OBSERVATION_RULES, OBSERVATION_TYPES
 from feedstrata.model.observations import best_years, observations
 from feedstrata.model.series import MEASURE, SECTOR, codes_by_release, newest_entries
-from feedstrata.operators.cleaning import with_types
+from feedstrata.operators.cleaning import trim_text, with_types
 from feedstrata.operators.lookups import with_labels
 from feedstrata.operators.rules import meets, meets_all
-from feedstrata.operators.skew import join_skewed_left
+from feedstrata.operators.skew import HotKeys, join_skewed_left
 from feedstrata.sources.tables import SCHEMAS, read_table, stream_table
 from feedstrata.storage.batches import BatchTable
 from feedstrata.storage.folders import new_folder
 from feedstrata.storage.keyed import DEFAULT_BUCKETS, KeyedTable
-from feedstrata.storage.tables import publish
+from feedstrata.storage.tables import column_names, publish
 from feedstrata.streaming.runs import fold_stream, for_each_batch
 
 ALERT_ABOVE_PERCENT = 1
@@ -75,7 +75,7 @@ def track_best_years(lines: DataFrame, folder: str, buckets: int = DEFAULT_BUCKE
 
 
 def label_periods(series_lines: DataFrame, code_labels: DataFrame) -> DataFrame:
-    """The labels of each series from ``described_release`` up to, not including, ``next_release``."""
+    """The labels of each series from ``described_release`` until just before ``next_release``."""
     described = codes_by_release(series_lines, [SECTOR.code_column, MEASURE.code_column])
     by_release = Window.partitionBy("series_id").orderBy("release_no")
     return with_labels(described, [SECTOR, MEASURE], newest_entries(code_labels)).select(
@@ -97,11 +97,13 @@ def append_labelled(lines: DataFrame, periods: DataFrame, folder: str) -> DataFr
     )
 
     def append(arrived: DataFrame, batch: int) -> None:
-        labelled = join_skewed_left(arrived, periods, ["series_id"], ["line_id"], condition=in_force)
-        table.append(labelled.select(*table.schema().names), batch)
+        hot = HotKeys.find(trim_text(arrived.select("series_id")), ["series_id"])
+        labelled = join_skewed_left(
+            observations(arrived), periods, ["series_id"], ["line_id"], condition=in_force, hot=hot
+        )
+        table.append(labelled.select(*column_names(_LABELLED)), batch)
 
-    typed = observations(lines).select("line_id", "series_id", "year", "period", "value", release)
-    for_each_batch(typed, folder, append)
+    for_each_batch(lines.select("line_id", "release_no", *OBSERVATION_TYPES), folder, append)
     return table.read()
 
 
@@ -131,15 +133,17 @@ def track_rule_failures(lines: DataFrame, folder: str, buckets: int = DEFAULT_BU
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn the redelivering stream of full-history lines into a table with each line once."""
-    lines = stream_table(spark, data_dir, "obs_alldata")
+    lines = stream_table(spark, data_dir, "obs_alldata", files_per_batch=None)
     stored = append_unseen_lines(lines, folder or new_folder(spark, "lines"))
     return stored.select("line_id", "source_file", "release_no", *OBSERVATION_TYPES)
 
 
-def stream_best_year(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_best_year(
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep each series' best year current without reading earlier lines again."""
-    lines = stream_table(spark, data_dir, "obs_current")
-    return track_best_years(lines, folder or new_folder(spark, "best-years"))
+    lines = stream_table(spark, data_dir, "obs_current", files_per_batch=None)
+    return track_best_years(lines, folder or new_folder(spark, "best-years"), buckets)
 
 
 def stream_labelled_observations(
@@ -154,8 +158,8 @@ def stream_labelled_observations(
 
 
 def stream_quality_alerts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Count rule failures per file and day of publication, and flag days that lose too much."""
     lines = stream_table(spark, data_dir, "obs_current")
-    return track_rule_failures(lines, folder or new_folder(spark, "quality"))
+    return track_rule_failures(lines, folder or new_folder(spark, "quality"), buckets)

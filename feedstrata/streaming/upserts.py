@@ -70,13 +70,17 @@ def upsert_populations(
     return table.read().drop("first_fetch_id")
 
 
-def observations_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def observations_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep a table of the newest figure per series, year and period from the raw stream."""
-    lines = stream_table(spark, data_dir, "obs_current")
-    return upsert_figures(lines, folder or new_folder(spark, "figures"))
+    lines = stream_table(spark, data_dir, "obs_current", files_per_batch=None)
+    return upsert_figures(lines, folder or new_folder(spark, "figures"), buckets)
 
 
-def population_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def population_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep a table of the current population per nation and year from the API responses."""
-    responses = stream_table(spark, data_dir, "api_responses")
-    return upsert_populations(responses, folder or new_folder(spark, "populations"))
+    responses = stream_table(spark, data_dir, "api_responses", files_per_batch=None)
+    return upsert_populations(responses, folder or new_folder(spark, "populations"), buckets)

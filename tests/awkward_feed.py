@@ -17,9 +17,10 @@ from tests.feed_rows import (
 HEADLINE = "PRS30006032"
 HOST = "https://stats.example.org"
 EARLY = datetime(2025, 4, 9, 23, 59, tzinfo=UTC)
+SECTORS = "sector_code\tsector_name\n30\t Works \n30\tAgain\n\tNo code\n"
 
-ODD_IDS = [None, "", "   ", "idx0", "IDX0 ", "IDX0\t", "島"]
-ODD_YEARS = [None, "", "n/a", "2013.5", "+2015", "02016", "2016\t", "1e3", "2147483648", "２０１５"]
+ODD_IDS = [None, "", "   ", "idx0", "IDX0\xa0", "IDX0\t", "島"]
+ODD_YEARS = [None, "", "n/a", "2013.5", "+2015", "02016", "2016\t", "1e3", "2147483648", "５"]
 ODD_PERIODS = [None, "", "q01", "Q1", " Q02 ", "Q05", "Q06"]
 ODD_VALUES = [None, " ", "-", "1,5", "NaN", "Infinity", "1.5E0", ".5", "5.", "-0.0", "1.5d", "\t1"]
 
@@ -39,7 +40,7 @@ ODD_DOCUMENTS = [
     '{"data": 5}',
     "{}",
     '"text"',
-    '\n {"data":\n {"Nation ID": " N2 ", "Nation": "Lon\\u00e9", "Year": 2014, "Population": 9.9}}\n',
+    '\n{"data":\n{"Nation ID": " N2 ", "Nation": "Lon\\u00e9", "Year": 2014, "Population": 9.9}}\n',
     """{"data": [1, null, "x", [{"Year": 2015, "Population": 1}],
         {"Nation ID": "N3", "Nation": "@ \\"quoted\\" \\\\", "Year": 2015, "Population": -3.9},
         {"Nation ID": "N3", "Year": "2016", "Population": 1},
@@ -138,7 +139,7 @@ def _code_labels() -> list[dict]:
         code_label("sector", "40", None),
         code_label("sector", None, "No code"),
         code_label("sector", None, "No code"),
-        code_label("measure", "03", "Yield "),
+        code_label("measure", "03", "Yield\xa0"),
         code_label("class", "6", "Staff"),
         code_label("class", "6", "Staff"),
         code_label("duration", "3", "Index"),
@@ -171,8 +172,9 @@ def _population(nation_id: str, figures: dict[int, int]) -> str:
 
 def _landed_files() -> list[dict]:
     current = (
-        "\n \t \r\n series_id \tyear \tperiod\t value\tfootnote_codes\r\n"
-        f"{HEADLINE} \t2014\tQ01\t 1.5\t\r\n{HEADLINE}\t2014\tQ01\t2.5\n\t\t\n{HEADLINE}\t2030\tQ01\n"
+        "\n \t\xa0\r\n series_id \tyear\xa0\tperiod\t value\tfootnote_codes\r\n"
+        f"{HEADLINE} \t2014\tQ01\t 1.5\t\r\n{HEADLINE}\t2014\tQ01\t2.5\n"
+        f"\t\t\n{HEADLINE}\t2030\tQ01\n"
         f"{HEADLINE}\t2015\tQ01\t4\tP\textra\t\nIDX0\t2014\tQ01\tNaN\t\t\nIDX0\t2013.5\tQ01\t1\n"
         '\t2014\tQ01\t1\n"quoted\t2014\t\t1e999\nIDX1\t2015\tQ02\t7\rstray'
     )
@@ -181,9 +183,10 @@ def _landed_files() -> list[dict]:
         landed("v1/pr/pr.data.1.AllData", f"{DATA_HEADER}IDX0\t1999\tQ01\t1\t\n"),
         landed(
             "v1/pr/pr.series",
-            f"sector_code\tseries_id\tmeasure_code\n30\t{HEADLINE}\t03\n30 \t{HEADLINE}\n\tIDX0\n9\t\n",
+            "sector_code\tseries_id\tmeasure_code\n"
+            f"30\t{HEADLINE}\t03\n30 \t{HEADLINE}\n\tIDX0\n9\t\n",
         ),
-        landed("v1/pr/pr.sector", "sector_code\tsector_name\n30\t Works \n30\tAgain\n\tNo code\n"),
+        landed("v1/pr/pr.sector", SECTORS),
         landed("v1/pr/PR.Sector", "SECTOR_CODE\tsector_name\n30\tShouted\n", EARLY),
         landed("v1/pr/pr.measure", "measure_text\tmeasure_code\tsort no. (new)\n  \t03\t1\n"),
         landed("v1/pr/pr.txt", "  Guide, ed. 2 {a=b}; `x`\n\n\tSee also:\n plain \n", EARLY),
@@ -194,7 +197,10 @@ def _landed_files() -> list[dict]:
         landed("v1/population.json", _population("N000000000", {2014: 100, 2015: 0, 2018: 140})),
         landed("v1/deep/population.json", _population("N000000000", {2014: 120}), EARLY),
         landed("v1/population.json.bak", _population("N000000000", {2014: 999})),
-        landed("v2/pr/pr.data.0.Current", f"value\tperiod\tyear\tseries_id\t\n9\tQ01\t2014\t{HEADLINE}\tx"),
+        landed(
+            "v2/pr/pr.data.0.Current",
+            f"value\tperiod\tyear\tseries_id\t\n9\tQ01\t2014\t{HEADLINE}\tx",
+        ),
         landed("v2/pr/PR.DATA.0.CURRENT", f"{DATA_HEADER}{HEADLINE}\t2016\tQ01\t99\t\n", EARLY),
         landed("v2/pr/pr.series", f"SERIES_ID\tsector_code\n{HEADLINE}\t30\n", EARLY),
         landed("v2/pr/pr.sector", "sector_code\tsector_name\n30\tOther works"),
@@ -213,9 +219,9 @@ def _landed_files() -> list[dict]:
 
 def _sources_and_requests() -> dict[str, list[dict]]:
     home = {2013: 90, 2014: 100, 2016: 130, 2017: 131, 2018: 140, 2021: 150, 2032: 170, 2044: 200}
-    landed_home = _population("N000000000", {2014: 100, 2015: 0, 2018: 140})
+    respelled = _population("N000000000", {2014: 100, 2015: 0, 2018: 140}).replace("é", "\\u00E9")
     documents = {
-        10: ("v1/population.json", [_population("N000000000", home), landed_home.replace("é", "\\u00E9")]),
+        10: ("v1/population.json", [_population("N000000000", home), respelled]),
         11: ("population.json", [_population("N7", {2013: 5}).replace("5}", "5.0}")]),
         12: ("new/population.json", [_population("N9", dict.fromkeys(range(2013, 2019), 70))]),
         13: ("never/population.json", []),
@@ -223,7 +229,8 @@ def _sources_and_requests() -> dict[str, list[dict]]:
         **{20 + n: (f"d{n}/population.json", [text]) for n, text in enumerate(ODD_DOCUMENTS)},
     }
     v1 = f"{HOST}/v1/pr/"
-    names = ["pr.data.0.Current", "pr.sector", "pr.sector", "pr&#46;txt", "pr.series", "new", "late"]
+    names = ["pr.data.0.Current", "pr.sector", "pr.sector", "pr&#46;txt", "pr.series"]
+    names += ["new", "late"]
     listing = (
         links(*[f"/v1/pr/{name}" for name in names], "/v1/pr/a/", "/v1/", "", "pr.measure")
         + f'<!-- <a href="/v1/pr/hidden"> --><A title="a > b" HREF = /v1/pr/a/x ><a href="{v1}far">'
@@ -258,7 +265,7 @@ def _sources_and_requests() -> dict[str, list[dict]]:
             request(f"{v1}pr.data.0.Current", "", minutes=90),
             request(f"{v1}pr.data.0.Current", "first", minutes=90),
             request(f"{v1}pr.data.0.Current", f"{DATA_HEADER}É\t2020\tQ01\t1\t\n", minutes=90.001),
-            request(f"{v1}pr.sector", "sector_code\tsector_name\n30\t Works \n30\tAgain\n\tNo code\n"),
+            request(f"{v1}pr.sector", SECTORS),
             request(f"{v1}pr.txt", "served once", minutes=61),
             request(f"{v1}pr.txt", "", None, minutes=62),
             request(f"{v1}new", "", minutes=31),

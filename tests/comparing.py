@@ -61,9 +61,9 @@ def file_states(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _columns(found) == _columns(wanted)
     found_rows, wanted_rows = _sorted_rows(found), _sorted_rows(wanted)

@@ -42,6 +42,8 @@ JOB_SQL = {
     "gold_best_year_labelled_in_sql": gold_sql.LABELLED_BEST_YEARS,
     "gold_series_yearly_population_in_sql": gold_sql.YEARLY_POPULATION,
     "medallion_refresh": medallion_sql.BEST_YEARS_BY_FOLDER,
+    "medallion_best_year_all_labels": medallion_sql.FULLY_LABELLED_BEST_YEARS_BY_FOLDER,
+    "medallion_population_stats": medallion_sql.POPULATION_STATS_BY_VOLUME,
     "medallion_resume": medallion_sql.YEARLY_POPULATION_BY_VOLUME,
     "land_then_refresh": medallion_sql.BEST_YEARS_AFTER_LANDING,
     "landed_file_manifest": file_checks_sql.MANIFEST,

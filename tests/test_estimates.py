@@ -101,7 +101,8 @@ def test_forecasts_cover_complete_series_and_beat_last_year(spark, feed):
         WITH {HISTORY}
         SELECT series_id, period, max(value) FILTER (year = 2022), max(value) FILTER (year = 2023)
         FROM (FROM history_points
-              QUALIFY count(*) FILTER (year BETWEEN 2020 AND 2022) OVER (PARTITION BY series_id) = 12)
+              QUALIFY count(*) FILTER (year BETWEEN 2020 AND 2022)
+                      OVER (PARTITION BY series_id) = 12)
         GROUP BY ALL ORDER BY ALL
         """,
         feed,

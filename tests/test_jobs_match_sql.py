@@ -1,5 +1,7 @@
 """Every job with one right answer returns what its DuckDB SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedstrata.jobs import JOBS
@@ -17,13 +19,26 @@ ESTIMATING_JOBS = {
 }
 
 
-@pytest.mark.parametrize("feed", ["sample_feed", "awkward_feed", "empty_feed"])
+@pytest.fixture(scope="module", params=["sample_feed", "awkward_feed", "empty_feed"])
+def feed(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, feed, request):
+    """The selected jobs, run a few at a time because one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, feed).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOB_SQL)
-def test_job_matches_its_sql(spark, request, name, feed):
-    data_dir = request.getfixturevalue(feed)
-    expected = run_sql(JOB_SQL[name], data_dir)
-    assert expected.num_rows > 0 or feed == "empty_feed"
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+def test_job_matches_its_sql(results, feed, empty_feed, name):
+    expected = run_sql(JOB_SQL[name], feed)
+    assert expected.num_rows > 0 or feed == empty_feed
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_only_estimating_jobs_go_without_sql():

@@ -15,7 +15,8 @@ from tests.comparing import evaluate, rows_of, table
 def test_only_one_whole_value_is_valid(spark):
     valid = ["{}", " [1]\n", "null", '"text"', "0", '{"a": 1, "a": 2}']
     # Broken on purpose.
-    invalid = ["", " ", "{} x", "{}{}", "1,2", "1]", "[1,]", "{'a': 1}", "NaN", "01", '"a\tb"', None]
+    invalid = [None, "", " ", "{} x", "{}{}", "1,2", "1]"]
+    invalid += ["[1,]", "{'a': 1}", "NaN", "01", '"a\tb"']
     assert evaluate(spark, json_text.is_json, valid) == [True] * len(valid)
     assert evaluate(spark, json_text.is_json, invalid) == [False] * len(invalid)
 
@@ -69,7 +70,7 @@ values = st.recursive(
 @given(st.lists(values, min_size=20, max_size=20), st.booleans())
 def test_any_value_survives_marking(spark, members, escaped):
     documents = [json.dumps({"data": value}, ensure_ascii=escaped, indent=1) for value in members]
-    found = evaluate(spark, lambda text: json_text.as_json(json_text.member(text, "data")), documents)
+    found = evaluate(spark, lambda doc: json_text.as_json(json_text.member(doc, "data")), documents)
     assert [json.dumps(json.loads(text or "null")) for text in found] == [*map(json.dumps, members)]
 
 

@@ -7,7 +7,7 @@ import pytest
 from feedstrata.layers.catalog import register_raw_tables
 from feedstrata.layers.clean import CleanLayer
 from feedstrata.layers.raw import RawLayer
-from feedstrata.layers.reports import ReportLayer, ReportSettings
+from feedstrata.layers.reports import REPORTS, ReportLayer, ReportSettings
 from feedstrata.plans.bronze import load_feed_folders, raw_records
 from feedstrata.plans.medallion import Medallion
 from feedstrata.sources.landing_area import LandingArea
@@ -16,7 +16,6 @@ from feedstrata.storage.batches import BatchTable
 from tests.comparing import file_states, rows_of, table
 from tests.feed_rows import DATA_HEADER, START
 
-REPORTS = ("population_stats", "best_year", "best_year_labelled", "yearly_population")
 SETTINGS = ReportSettings(series_id="A")
 
 
@@ -102,7 +101,8 @@ def test_a_batch_that_stopped_between_tables_is_completed_without_repeats(area,
 
 def test_raw_documents_keep_values_as_text_and_rescue_broken_ones(area, raw):
     # The second document is cut off on purpose.
-    deliver(area, {"a/population.json": '{"n": 1.0,\n"s": "1", "data": [{}]}', "population.json": "{"})
+    document = '{"n": 1.0,\n"s": "1", "data": [{}]}'
+    deliver(area, {"a/population.json": document, "population.json": "{"})
     raw.load(area.stream())
     stored = raw.documents.read().orderBy("source_file").select("fields", "rescued_data")
     assert stored.collect() == [({"n": "1.0", "s": '"1"', "data": "[{}]"}, None), (None, "{")]
@@ -120,7 +120,7 @@ def test_the_raw_layer_streams_from_a_plain_folder(spark, tmp_path, raw):
     ]
 
 
-def test_a_refresh_labels_with_all_six_lists_and_a_second_one_changes_nothing(spark, tmp_path, area):
+def test_a_refresh_uses_all_six_code_lists_and_a_second_changes_nothing(spark, tmp_path, area):
     codes = "series_id\tsector_code\tclass_code\tmeasure_code\tduration_code\tfootnote_codes\n"
     lines = "A\t2013\tQ01\t1\nA\t2013\tQ02\t2\nA\t2020\tQ01\t3\nB\t2013\tQ01\t-\nB\tn/a\tQ01\t9\n"
     deliver(
@@ -180,6 +180,9 @@ def test_replaced_and_removed_files_leave_the_reports_but_stay_in_the_raw_layer(
     first = {current(volume): original for volume in ["kept", "edited", "gone", "spoilt", "back"]}
     deliver(area, first | {"edited/population.json": population({2014: 1})})
     layers.refresh(area)
+    layers.register("daily")
+    assert spark.table("daily_clean.pr_data_0_current").count() == 5
+    assert spark.table("daily_reports.best_year").count() == 5
 
     deliver(
         area,
@@ -201,3 +204,7 @@ def test_replaced_and_removed_files_leave_the_reports_but_stay_in_the_raw_layer(
     ]
     loads = layers.raw.table("pr_data_0_current").read().groupBy("delivery").count()
     assert rows_of(loads) == [(0, 5), (1, 1), (2, 1)]
+
+    layers.register("daily")
+    assert rows_of(spark.table("daily_clean.pr_data_0_current"), "value") == [(2,), (9,), (9,)]
+    assert rows_of(spark.table("daily_reports.best_year"), "value") == [(2,), (9,), (9,)]

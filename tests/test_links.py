@@ -31,8 +31,8 @@ ENTITIES = {
     "&amp;lt; &#38;#46;": "&lt; &#46;",
     "?a=1&copy=2&copyright&copy.": "?a=1&copy=2&copyright©.",
     "&unknown; & &# &#x; &&amp;": "&unknown; & &# &#x; &&",
-    "&#128512;&#150;&#xFEFF;": "😀–﻿",
-    "&#0;&#xD800;&#99999999999999999999;&#xFFFFFFFFFFFFFFFFFF;": "�" * 4,
+    "&#128512;&#150;&#xFEFF;": "😀–\ufeff",
+    "&#0;&#xD800;&#99999999999999999999;&#xFFFFFFFFFFFFFFFFFF;": "\ufffd" * 4,
 }
 
 

@@ -65,7 +65,12 @@ def test_newest_keeps_the_winning_row_whole(spark):
 
 
 def test_leaders_keep_ties_and_rank_nan_highest_and_null_lowest(spark):
-    scores = {"tie": [5.0, 5.0, 1.0], "nan": [9.0, math.nan], "mix": [None, -1.0], "none": [None] * 2}
+    scores = {
+        "tie": [5.0, 5.0, 1.0],
+        "nan": [9.0, math.nan],
+        "mix": [None, -1.0],
+        "none": [None, None],
+    }
     rows = [(group, at, score) for group in scores for at, score in enumerate(scores[group])]
     best = leaders(table(spark, "key string, at int, score double", rows), ["key"], "score")
     expected = [("mix", 1), ("nan", 1), ("none", 0), ("none", 1), ("tie", 0), ("tie", 1)]
@@ -76,7 +81,8 @@ def test_labels_keep_unmatched_rows_and_multiply_by_repeated_codes(spark):
     rows = table(spark, "kind string", [("a",), ("b",), ("unlisted",), (None,)])
     entries = table(spark, "code string, label string", [("a", "A"), ("a", "AA"), ("b", None)])
     labelled = with_labels(rows, [Lookup("kinds", "kind", "name", "?")], {"kinds": entries}.get)
-    assert rows_of(labelled) == [(None, "?"), ("a", "A"), ("a", "AA"), ("b", "?"), ("unlisted", "?")]
+    expected = [(None, "?"), ("a", "A"), ("a", "AA"), ("b", "?"), ("unlisted", "?")]
+    assert rows_of(labelled) == expected
 
 
 def test_columns_of_delimited_files_are_found_by_name(spark):

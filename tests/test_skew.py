@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedstrata.operators.skew import join_skewed_left, join_skewed_right
+from feedstrata.operators.skew import HotKeys, join_skewed_left, join_skewed_right
 from tests.comparing import assert_same_rows, table
 
 ROWS = 6_000
@@ -52,7 +52,7 @@ def test_hot_right_side_even_if_slices_stay_empty(facts, names, spread_by):
 
 
 def test_wrong_key_counts_cost_nothing_but_balance(facts, names):
-    joined = join_skewed_left(facts, names, ["key"], ["id"], key_counts_from=names)
+    joined = join_skewed_left(facts, names, ["key"], ["id"], hot=HotKeys.find(names, ["key"]))
     assert_same_rows(joined, facts.join(names, "key", "left"))
 
 
@@ -62,6 +62,11 @@ def test_no_task_gets_the_whole_hot_key(facts, names):
     assert largest_task_share(join_skewed_right(names, facts, ["key"], ["id"])) < 0.3
 
 
+def test_exact_copies_are_spread_too(spark, names):
+    copies = spark.range(ROWS, numPartitions=16).select((F.col("id") * 0).alias("key"))
+    assert largest_task_share(join_skewed_left(copies, names, ["key"], ["key"])) < 0.4
+
+
 def test_joins_that_keep_the_copied_side_are_refused(facts, names):
     with pytest.raises(ValueError, match="full"):
         join_skewed_left(facts, names, ["key"], ["id"], "full")

@@ -47,7 +47,8 @@ def test_yearly_population_takes_parameters_and_is_sorted(spark, awkward_feed):
         (2016, 100.0, "50"),
         (2017, 100.0, "-1"),
     }
-    assert_same_rows(report, gold.gold_series_yearly_population_in_sql(spark, awkward_feed, **chosen))
+    from_sql = gold.gold_series_yearly_population_in_sql(spark, awkward_feed, **chosen)
+    assert_same_rows(report, from_sql)
 
 
 def test_the_series_table_passes_new_source_columns_through(spark, tmp_path):
