@@ -57,7 +57,7 @@ def mirror(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def export(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write the files of the landing area into a new folder as ordinary files."""
-    count = export_files(LandingArea(spark, options.landing).files(), options.files)
+    count = export_files(_existing_area(spark, options.landing).files(), options.files)
     print(f"{count} files written")
     return 0
 
@@ -70,7 +70,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         CleanLayer(spark, options.clean),
         ReportLayer(spark, options.reports, settings),
     )
-    layers.refresh(LandingArea(spark, options.landing))
+    layers.refresh(_existing_area(spark, options.landing))
     if options.register:
         layers.register(options.register)
     return 0
@@ -154,6 +154,13 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _existing_area(spark: SparkSession, folder: str) -> LandingArea:
+    area = LandingArea(spark, folder)
+    if not area.deliveries.batches():
+        raise SystemExit(f"Nothing has been landed in {folder}.")
+    return area
+
+
 def _read_sources(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS["source_list"])
     if path.endswith(".csv"):

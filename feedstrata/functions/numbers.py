@@ -1,4 +1,4 @@
-"""Reading numbers from text without failing, whether or not ANSI mode is on.
+"""Reading numbers from text without failing, in or out of ANSI mode, and adding them up.
 
 Each cast stands behind a pattern, because Spark alone also reads ``1.5d``, ``0x1p3`` and
 numbers wrapped in tabs, none of which is a figure in this feed.
@@ -20,7 +20,9 @@ def is_integer(text: Column) -> Column:
 
 def to_int(text: Column) -> Column:
     """The text as a 32-bit integer; null if it is none or too large."""
-    return F.when(is_integer(text), text.try_cast("int"))
+    number = text.try_cast("int")
+    # Nearly all text prints back as itself, which is quicker to see than a match of the pattern.
+    return F.when((number.cast("string") == text) | is_integer(text), number)
 
 
 def to_double(text: Column) -> Column:
@@ -36,3 +38,14 @@ def finite(number: Column) -> Column:
 def rounded(number: Column | str) -> Column:
     """The number at report precision, where the order of summing can no longer break a tie."""
     return F.round(number, REPORT_DECIMALS)
+
+
+def steady_sum(number: Column) -> Column:
+    """Aggregate: a sum that does not drift however many rows it has, or in what order.
+
+    Over the millions of rows of a hot series, a plain sum is off by more than the report precision.
+    Here whole millionths are added, which is exact, and only what is left over as a double.
+    """
+    scale = 10.0**REPORT_DECIMALS
+    steps = F.when(F.abs(number) < 2**53 / scale, F.rint(number * scale)).otherwise(0.0)
+    return F.sum(steps) / scale + F.sum(number - steps / scale)

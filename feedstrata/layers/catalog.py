@@ -20,6 +20,7 @@ from feedstrata.layers.columns import LINEAGE_COLUMNS
 from feedstrata.layers.raw import RawLayer
 from feedstrata.layers.reports import REPORTS, ReportLayer
 from feedstrata.session import run_together
+from feedstrata.storage.folders import touch
 
 
 def register_raw_tables(raw: RawLayer, database: str) -> dict[str, str]:
@@ -42,6 +43,8 @@ def register_clean_tables(clean: CleanLayer, database: str) -> None:
     """Register each clean table as ``<name>_versions``, and its rows in force as a view."""
     spark = clean.spark
     catalog = _Database.create(spark, database, clean.folder, "clean")
+    # The views need this table's folder even while nothing has been superseded.
+    touch(spark, f"{clean.path(SUPERSEDED)}/_SUCCESS")
     superseded = catalog.add(
         SUPERSEDED,
         clean.path(SUPERSEDED),

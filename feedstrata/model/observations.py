@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstrata.feed import OBSERVATION_RULES, OBSERVATION_TYPES, QUARTERS
-from feedstrata.functions.numbers import finite, rounded, to_double
+from feedstrata.functions.numbers import finite, rounded, steady_sum, to_double
 from feedstrata.functions.periods import quarter_index
 from feedstrata.operators.cleaning import with_types
 from feedstrata.operators.ranking import leaders
@@ -83,7 +83,7 @@ def value_in(period: str) -> Column:
 def yearly_sums(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The sum ``value`` and the ``line_count`` of each series and year."""
     return rows.groupBy(*within, "series_id", "year").agg(
-        F.sum("value").alias("value"), F.count("*").alias("line_count")
+        steady_sum(F.col("value")).alias("value"), F.count("*").alias("line_count")
     )
 
 

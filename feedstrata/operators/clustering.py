@@ -28,23 +28,19 @@ def cluster_vectors(rows: DataFrame, clusters: int, tolerance: float = 0.02) ->
     """
     features = array_to_vector("vector").alias("features")
     stored = materialize(rows, "vectors")
-    points = stored.groupBy(signature("vector").alias("vector")).count().select(features, "count")
-    points.persist()
-    try:
-        distinct = points.count()
-        if distinct < 2:
-            return stored.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
-        kmeans = KMeans(
-            k=min(clusters, distinct),
-            weightCol="count",
-            predictionCol="cluster",
-            initSteps=clusters if distinct < FEW_POINTS else 3,
-            maxIter=MAX_ITERATIONS,
-            tol=tolerance,
-        )
-        model = _best_fit(kmeans, points)
-    finally:
-        points.unpersist()
+    points = materialize(stored.groupBy(signature("vector").alias("vector")).count(), "points")
+    distinct = points.count()
+    if distinct < 2:
+        return stored.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
+    kmeans = KMeans(
+        k=min(clusters, distinct),
+        weightCol="count",
+        predictionCol="cluster",
+        initSteps=clusters if distinct < FEW_POINTS else 3,
+        maxIter=MAX_ITERATIONS,
+        tol=tolerance,
+    )
+    model = _best_fit(kmeans, points.select(features, "count"))
 
     assigned = model.transform(stored.select("*", features))
     means = assigned.groupBy("cluster").agg(

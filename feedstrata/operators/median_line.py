@@ -1,14 +1,13 @@
 """The line of least absolute deviations through the points of each row."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from feedstrata.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # Enough halvings to take any interval down to the precision of a double.
 BISECTIONS = 64

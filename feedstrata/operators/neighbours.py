@@ -7,19 +7,19 @@ in one pass, and the search probes as many cells as that sample needs to reach t
 """
 
 import math
-import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedstrata.functions.vectors import signature
+from feedstrata.session import send_with_tasks
 from feedstrata.storage.tables import materialize, no_rows
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 # These two bound all that is collected or broadcast, whatever the size of the table.
 MAX_CELLS = 65_536
@@ -31,124 +31,109 @@ TILE_ROWS = 20_000
 # Similarities held in memory at a time by one task.
 SCORES_AT_ONCE = 4_000_000
 
-_MATCHES = "id string, neighbour_id string, similarity double"
+_MATCHES = "id string, neighbour_id string, similarity double, cell int"
 
 
 def nearest_neighbours(
-    vectors: DataFrame,
-    count: int,
-    tolerance: float,
-    recall: float,
-    tile_rows: int = TILE_ROWS,
+    vectors: DataFrame, count: int, tolerance: float, recall: float, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """For each ``id`` and unit ``vector``, ``count`` others by ``place``, with true ``similarity``.
 
     About ``recall`` of the matches are at most ``tolerance`` below the similarity of the query's
     true last-placed neighbour.
     """
-    vectors = materialize(vectors, "vectors")
-    candidates = _without_surplus_copies(vectors, count + 1).persist()
-    try:
+    queries = materialize(vectors, "vectors")
+    if queries.isEmpty():
+        matches = no_rows(queries.sparkSession, _MATCHES)
+    else:
+        index = _Index.build(queries, count)
+        needed = index.probes_needed(_sample(queries, TRIAL_QUERIES), tolerance, recall)
+        # No cell is empty, so one more cell than neighbours always yields enough of them.
+        matches = index.search(queries, max(needed, count + 1), tile_rows)
+    return _best(matches, count).drop("cell")
+
+
+@dataclass(frozen=True)
+class _Index:
+    """Candidates ``filed`` by cell, and the pivot of each cell that is not empty."""
+
+    filed: DataFrame
+    pivots: pd.Series
+    count: int
+
+    @classmethod
+    def build(cls, vectors: DataFrame, count: int) -> "_Index":
+        # Equal vectors tie for every query, so more than count + 1 of them are never needed.
+        among_equals = Window.partitionBy(F.xxhash64(signature("vector"))).orderBy("id")
+        numbered = vectors.withColumn("copy_no", F.row_number().over(among_equals))
+        candidates = materialize(numbered.where(F.col("copy_no") <= count + 1), "candidates")
+
         originals = candidates.where(F.col("copy_no") == 1)
-        distinct = originals.count()
-        if distinct == 0:
-            return _best(no_rows(vectors.sparkSession, _MATCHES), count)
-        _, pivots = _sample(originals, distinct, min(2 * math.isqrt(distinct), MAX_CELLS))
-        home = _nearest_cells(vectors, pivots, np.arange(len(pivots)), 1)[0]
+        pivots = _sample(originals, min(2 * math.isqrt(originals.count()), MAX_CELLS))["vector"]
+        home = _nearest_cells(candidates, pivots, 1)[0]
         filed = materialize(candidates.select("id", "vector", home.alias("cell")), "cells")
-    finally:
-        candidates.unpersist()
-
-    cells = np.array(sorted(row.cell for row in filed.select("cell").distinct().collect()))
-    pivots = pivots[cells]
-    needed = _probes_needed(vectors, filed, pivots, cells, count, tolerance, recall)
-    # No probed cell is empty, so one more cell than neighbours always yields enough of them.
-    probed = _nearest_cells(vectors, pivots, cells, max(needed, count + 1))
-    queries = materialize(vectors.withColumn("cells", probed), "probes").select(
-        "id", "vector", F.explode("cells").alias("cell")
+        used = sorted(row.cell for row in filed.select("cell").distinct().collect())
+        return cls(filed, pivots.loc[used], count)
+
+    def probes_needed(self, trial: pd.DataFrame, tolerance: float, recall: float) -> int:
+        """How many cells the trial queries must probe for ``recall`` of the matches to be good."""
+        vector_of = dict(zip(trial["id"], trial["vector"], strict=True))
+        pivots = np.stack(self.pivots.values)
+        probes = [1]
+        for query, matches in self._exact_matches(trial, 4 * self.count).groupby("id"):
+            bar = matches["similarity"].nlargest(self.count).min() - tolerance
+            cells = self.pivots.index.get_indexer(matches["cell"][matches["similarity"] >= bar])
+            nearness = pivots @ vector_of[query]
+            probes += sorted((nearness >= nearness[cell]).sum() for cell in cells)[: self.count]
+        return int(np.quantile(probes, recall, method="higher"))
+
+    def search(self, queries: DataFrame, probes: int, tile_rows: int) -> DataFrame:
+        """The best matches of each query within each tile of the cells that it probes."""
+        probing = queries.withColumn("cell", _nearest_cells(queries, self.pivots, probes))
+        probing = materialize(probing, "probes").withColumn("cell", F.explode("cell"))
+        count = self.count
+
+        def search_tile(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+            is_idle = asking.empty or offered.empty
+            return pd.DataFrame() if is_idle else _matches(asking, offered, count)
+
+        query_tiles, candidate_tiles = _tiles(probing, self.filed, tile_rows)
+        return query_tiles.cogroup(candidate_tiles).applyInPandas(search_tile, _MATCHES)
+
+    def _exact_matches(self, trial: pd.DataFrame, count: int) -> pd.DataFrame:
+        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            best = None
+            for batch in batches:
+                found = pd.concat([best, _matches(trial, batch, count)])
+                best = found.sort_values("similarity").groupby("id").tail(count)
+            if best is not None:
+                yield best
+
+        return _best(self.filed.mapInPandas(scan, _MATCHES), count).toPandas()
+
+
+def _sample(vectors: DataFrame, size: int) -> pd.DataFrame:
+    """About ``size`` random rows, and never more."""
+    thinned = vectors.sample(fraction=min(1.0, (2 * size + 100) / vectors.count()), seed=0)
+    drawn = thinned.orderBy(F.xxhash64("id", F.lit(size))).limit(size)
+    return drawn.select("id", "vector").toPandas()
+
+
+def _nearest_cells(vectors: DataFrame, pivots: pd.Series, count: int) -> Column:
+    shared = vectors.sparkSession.sparkContext.broadcast(
+        (np.stack(pivots.values), pivots.index.to_numpy(np.int32))
     )
-    return _best(_search_cells(queries, filed, count, tile_rows), count)
-
 
-def _top_scores(
-    queries: np.ndarray, others: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the positions and values of its greatest inner products, in no order."""
-    count = min(count, len(others))
-    positions, values = [], []
-    for chunk in np.array_split(queries, math.ceil(len(queries) * len(others) / SCORES_AT_ONCE)):
-        scores = chunk @ others.T
-        positions.append(np.argpartition(scores, -count)[:, -count:].copy())
-        values.append(np.take_along_axis(scores, positions[-1], axis=1))
-    return np.vstack(positions), np.vstack(values)
-
-
-def _without_surplus_copies(vectors: DataFrame, copies: int) -> DataFrame:
-    """Equal vectors tie for every query, so those beyond the first few can never be needed."""
-    among_equals = Window.partitionBy("signature").orderBy("id")
-    return (
-        vectors.withColumn("signature", F.xxhash64(signature("vector")))
-        .withColumn("copy_no", F.row_number().over(among_equals))
-        .where(F.col("copy_no") <= copies)
-    )
-
-
-def _sample(vectors: DataFrame, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of about ``size`` of the ``rows`` rows, and never more."""
-    thinned = vectors.sample(fraction=min(1.0, (2 * size + 100) / rows), seed=0)
-    drawn = thinned.orderBy(F.xxhash64("id", F.lit(size))).take(size)
-    return np.array([row.id for row in drawn], object), np.array([row.vector for row in drawn])
+    def nearest(batch: pd.Series) -> pd.Series:
+        all_pivots, cells = shared.value
+        positions, _ = _top_scores(np.stack(batch.values), all_pivots, count)
+        return pd.Series(list(cells[positions]))
 
+    return F.pandas_udf(nearest, "array<int>")(vectors["vector"])
 
-def _nearest_cells(vectors: DataFrame, pivots: np.ndarray, cells: np.ndarray, count: int) -> Column:
-    shared = vectors.sparkSession.sparkContext.broadcast((pivots, cells.astype(np.int32)))
 
-    def nearest(batch: pd.Series) -> pd.Series:
-        all_pivots, all_cells = shared.value
-        positions, _ = _top_scores(np.stack(batch.values), all_pivots, count)
-        return pd.Series(list(all_cells[positions]))
-
-    return F.pandas_udf(nearest, "array<int>")("vector")
-
-
-def _probes_needed(
-    vectors: DataFrame,
-    filed: DataFrame,
-    pivots: np.ndarray,
-    cells: np.ndarray,
-    count: int,
-    tolerance: float,
-    recall: float,
-) -> int:
-    """How many cells the trial queries must probe for ``recall`` of their matches to be good."""
-    ids, trial = _sample(vectors, vectors.count(), TRIAL_QUERIES)
-    closeness = dict(zip(ids, trial, strict=True))
-    exact = _exact_matches(ids, trial, filed, 4 * count).toPandas()
-    probes = [1]
-    for query, matches in exact.groupby("id"):
-        bar = matches["similarity"].nlargest(count).min() - tolerance
-        good_cells = np.searchsorted(cells, matches["cell"][matches["similarity"] >= bar])
-        to_pivots = pivots @ closeness[query]
-        probes += sorted(int((to_pivots >= to_pivots[cell]).sum()) for cell in good_cells)[:count]
-    return int(np.quantile(probes, recall, method="higher"))
-
-
-def _exact_matches(ids: np.ndarray, trial: np.ndarray, filed: DataFrame, count: int) -> DataFrame:
-    """The true best matches of a few queries, with their cells, from one pass over all cells."""
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = None
-        for batch in batches:
-            found = pd.concat([best, _matches(ids, trial, batch, count)])
-            best = found.sort_values("similarity").groupby("id").tail(count)
-        if best is not None:
-            yield best
-
-    return _best(filed.mapInPandas(scan, f"{_MATCHES}, cell int"), count)
-
-
-def _search_cells(queries: DataFrame, filed: DataFrame, count: int, tile_rows: int) -> DataFrame:
-    """The best matches of each query within each tile of the cells that it probes."""
+def _tiles(queries: DataFrame, filed: DataFrame, tile_rows: int) -> tuple[GroupedData, GroupedData]:
+    """Both sides of each cell cut into parts, and grouped so that every two parts meet once."""
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
@@ -156,7 +141,7 @@ def _search_cells(queries: DataFrame, filed: DataFrame, count: int, tile_rows: i
     # One row per cell, of which there are at most MAX_CELLS.
     tiling = F.broadcast(parts(queries, "query_part").join(parts(filed, "filed_part"), "cell"))
 
-    def tiles(rows: DataFrame, own: str, other: str):
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.join(tiling, "cell")
             .withColumn(own, F.pmod(F.xxhash64("id"), own))
@@ -164,24 +149,16 @@ def _search_cells(queries: DataFrame, filed: DataFrame, count: int, tile_rows: i
             .groupBy("cell", "query_part", "filed_part")
         )
 
-    def search(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        return _matches(asking["id"].values, np.stack(asking["vector"].values), offered, count)
-
-    paired = tiles(queries, "query_part", "filed_part").cogroup(
-        tiles(filed, "filed_part", "query_part")
-    )
-    return paired.applyInPandas(search, f"{_MATCHES}, cell int").drop("cell")
+    return grouped(queries, "query_part", "filed_part"), grouped(filed, "filed_part", "query_part")
 
 
-def _matches(
-    ids: np.ndarray, queries: np.ndarray, offered: pd.DataFrame, count: int
-) -> pd.DataFrame:
-    positions, similarities = _top_scores(queries, np.stack(offered["vector"].values), count + 1)
+def _matches(asking: pd.DataFrame, offered: pd.DataFrame, count: int) -> pd.DataFrame:
+    positions, similarities = _top_scores(
+        np.stack(asking["vector"].values), np.stack(offered["vector"].values), count + 1
+    )
     matches = pd.DataFrame(
         {
-            "id": np.repeat(ids, positions.shape[1]),
+            "id": np.repeat(asking["id"].values, positions.shape[1]),
             "neighbour_id": offered["id"].values[positions.ravel()],
             "similarity": similarities.ravel().clip(-1, 1),
             "cell": offered["cell"].values[positions.ravel()],
@@ -190,6 +167,19 @@ def _matches(
     return matches[matches["id"] != matches["neighbour_id"]]
 
 
+def _top_scores(
+    queries: np.ndarray, others: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the positions and values of its greatest inner products, in no order."""
+    count = min(count, len(others))
+    positions, values = [], []
+    for chunk in np.array_split(queries, math.ceil(len(queries) * len(others) / SCORES_AT_ONCE)):
+        scores = chunk @ others.T
+        positions.append(np.argpartition(scores, -count)[:, -count:].copy())
+        values.append(np.take_along_axis(scores, positions[-1], axis=1))
+    return np.vstack(positions), np.vstack(values)
+
+
 def _best(matches: DataFrame, count: int) -> DataFrame:
     most_similar_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id")
     placed = matches.withColumn("place", F.row_number().over(most_similar_first))

@@ -6,12 +6,10 @@ the history becomes an example: twelve scaled quarters in, four out. A ridge reg
 (index or growth rate, seasonally adjusted or not) is fitted to all examples in one pass.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +17,11 @@ from feedstrata import feed
 from feedstrata.functions.numbers import finite
 from feedstrata.model.observations import points, value_in
 from feedstrata.model.series import series_codes
+from feedstrata.session import send_with_tasks
 from feedstrata.sources.tables import read_table
 from feedstrata.storage.tables import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
 FORECAST_YEAR = 2023
 YEARS_SEEN = 3

@@ -97,8 +97,9 @@ def apply_actions(area: LandingArea, actions: DataFrame, logs: RequestLogs) -> D
     claims = logged.withColumn("claim", claim)
     decided = newest(claims, ["path"], ["claim", "fetch_id", "source_id"])
     changes = decided.where(action.isin("added", "changed", "removed"))
-    if not changes.isEmpty():
-        area.deliver(gathered_by(_with_content(changes, logs), "path"))
+    oldest_needed = dict(changes.groupBy("source_type").agg(F.min("fetch_id")).collect())
+    if oldest_needed:
+        area.deliver(gathered_by(_with_content(changes, logs, oldest_needed), "path"))
     return logged
 
 
@@ -209,10 +210,13 @@ def _decide(
     )
 
 
-def _with_content(changes: DataFrame, logs: RequestLogs) -> DataFrame:
+def _with_content(changes: DataFrame, logs: RequestLogs, oldest: dict[str, int]) -> DataFrame:
+    """The changes as a delivery. The ``oldest`` fetch of each type lets the scan skip old runs."""
+
     def saved(source_type: str, requests: DataFrame, content: Column) -> DataFrame:
         own = changes.where(F.col("source_type") == source_type).select("fetch_id", "path")
-        return requests.join(own, "fetch_id").select("path", "fetched_at", content)
+        recent = requests.where(F.col("fetch_id") >= oldest.get(source_type))
+        return recent.join(own, "fetch_id").select("path", "fetched_at", content)
 
     removed = changes.where(F.col("action") == "removed").select("path", "logged_at", F.lit(None))
     return (

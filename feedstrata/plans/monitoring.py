@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstrata.functions.periods import SECONDS_PER_DAY, utc_date
-from feedstrata.operators.skew import join_skewed_left
+from feedstrata.operators.skew import HotKeys, join_skewed_left
 from feedstrata.operators.stacking import stack_tables
 from feedstrata.sources.listings import succeeded
 from feedstrata.sources.tables import LINE_AUDIT_COLUMNS, LINE_TABLES, REQUEST_TABLES, read_table
 from feedstrata.storage.folders import new_folder
 from feedstrata.storage.keyed import KeyedTable
+from feedstrata.storage.tables import materialize
 
 LATE_AFTER_SECONDS = 7 * SECONDS_PER_DAY
 FAILURES_BEFORE_ALERT = 2
@@ -61,9 +62,11 @@ def source_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~succeeded()).alias("failure_count"),
         F.max(F.when(succeeded(), F.col("fetched_at"))).alias("last_success_at"),
     )
+    totals = materialize(totals, "request-totals")
+    hot = HotKeys.find(totals, ["source_id"], "failure_count")
     never_succeeded = F.col("last_success_at").isNull()
     recent_failures = (
-        join_skewed_left(requests.where(~succeeded()), totals, ["source_id"], ["fetch_id"])
+        join_skewed_left(requests.where(~succeeded()), totals, ["source_id"], ["fetch_id"], hot=hot)
         .where(never_succeeded | (F.col("fetched_at") > F.col("last_success_at")))
         .groupBy("source_id")
         .agg(F.count("*").alias("failures_since_success"))

@@ -107,12 +107,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     key = ["dimension", "key_value"]
-    known = _dimension_rows(spark, data_dir).groupBy(*key).agg(F.count("*").alias("entries"))
-    # Spark would push an anti join below the counting, where hot keys still have all their rows.
+    known = _dimension_rows(spark, data_dir).select(*key).distinct()
     return (
         stack_tables({table: usage(table) for table in FOREIGN_KEYS}, "table_name")
-        .join(known, key, "left")
-        .where(F.col("entries").isNull())
+        .join(known, key, "anti")
         .withColumnRenamed("key_value", "missing_value")
         .select("table_name", "column_name", "missing_value", "row_count", "file_count")
     )

@@ -1,10 +1,11 @@
-"""Starting a Spark session, and running independent Spark actions side by side."""
+"""Starting a Spark session and handing work to it."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -18,7 +19,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One value can be a whole file, and 4096 of those would overflow a column vector.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -35,6 +36,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's code travel inside the tasks that use it, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that small tables do not leave the cluster idle.
 

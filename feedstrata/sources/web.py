@@ -1,6 +1,5 @@
 """Downloading the URLs of a table, spread over the cluster."""
 
-import sys
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,12 +11,13 @@ from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from feedstrata.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # Answers that ask the client to come back later.
 RETRIED_STATUSES = frozenset({429, 500, 502, 503, 504})

@@ -41,10 +41,8 @@ def archive_versions(fetches: DataFrame, folder: str, buckets: int = DEFAULT_BUC
     )
 
     def archive(arrived: DataFrame, batch: int) -> None:
-        known = contents.read().select("sha256", F.lit(True).alias("known"))
         distinct = arrived.select("sha256", "content").dropDuplicates(["sha256"])
-        unknown = distinct.join(known, "sha256", "left").where(F.col("known").isNull())
-        contents.append(unknown.drop("known"), batch)
+        contents.append(distinct.join(contents.read(), "sha256", "anti"), batch)
         log.append(arrived.drop("content"), batch)
 
         history = versions.in_buckets(log.read(), versions.buckets_of(log.read(batch)))

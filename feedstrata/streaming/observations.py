@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedstrata.feed import OBSERVATION_RULES, OBSERVATION_TYPES
+from feedstrata.functions.numbers import steady_sum
 from feedstrata.model.observations import best_years, observations
 from feedstrata.model.series import MEASURE, SECTOR, codes_by_release, newest_entries
 from feedstrata.operators.cleaning import trim_text, with_types
@@ -40,14 +41,12 @@ def append_unseen_lines(lines: DataFrame, folder: str) -> DataFrame:
     table = BatchTable(lines.sparkSession, f"{folder}/data", SCHEMAS["obs_alldata"])
 
     def append(arrived: DataFrame, batch: int) -> None:
-        fresh = arrived.distinct()
+        fresh = arrived.dropDuplicates(["line_id"])
         if table.batches():
             # Bounding the ids lets Parquet statistics skip most of what is stored.
             low, high = arrived.agg(F.min("line_id"), F.max("line_id")).first()
             near = table.read().where(F.col("line_id").between(low, high))
-            # Spark would push an anti join below distinct, where a line still has all its copies.
-            seen = near.select("line_id", F.lit(True).alias("seen"))
-            fresh = fresh.join(seen, "line_id", "left").where(F.col("seen").isNull()).drop("seen")
+            fresh = fresh.join(near, "line_id", "anti")
         table.append(fresh, batch)
 
     for_each_batch(lines, folder, append)
@@ -62,7 +61,7 @@ def track_best_years(lines: DataFrame, folder: str, buckets: int = DEFAULT_BUCKE
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("series_id", "year").agg(
-            F.sum("value").alias("value"), F.sum("line_count").alias("line_count")
+            steady_sum(F.col("value")).alias("value"), F.sum("line_count").alias("line_count")
         )
 
     fold_stream(

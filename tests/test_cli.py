@@ -28,6 +28,13 @@ def test_a_file_overwritten_in_a_plain_folder_reaches_the_reports(spark, tmp_pat
     assert (tmp_path / "copy" / "v" / "pr" / current.name).read_text() == current.read_text()
 
 
+def test_a_mistyped_landing_folder_does_not_yield_empty_reports(tmp_path):
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("landing", "raw", "clean", "reports")]
+    with pytest.raises(SystemExit, match="Nothing has been landed"):
+        main(["refresh", *folders])
+    assert not (tmp_path / "reports").exists()
+
+
 def test_landing_fails_for_an_unknown_source_type_after_landing_the_rest(tmp_path, capsys):
     feed = write_feed(tmp_path / "feed", api_responses=[request("u", "{}")])
     sources = tmp_path / "sources.csv"

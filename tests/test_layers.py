@@ -66,6 +66,17 @@ def test_raw_tables_load_each_file_once_and_gain_columns_in_the_catalog_too(spar
     assert properties["feedstrata.layer"] == "raw"
 
 
+def test_pass_through_tables_resume_and_gain_columns(spark, tmp_path, area, raw):
+    clean = CleanLayer(spark, str(tmp_path / "clean"))
+    for volume, content in {"a": "code\n 1 \tsurplus\n", "b": "no. [x]\tcode\n  \t2\n"}.items():
+        deliver(area, {f"{volume}/pr/pr.period": content})
+        raw.load(area.stream())
+        clean.load(raw)
+    stored = clean.text_table("pr_period").drop("source_file", "delivery")
+    assert stored.columns == ["code", "no. [x]"]
+    assert rows_of(stored) == [("1", None), ("2", "")]
+
+
 def test_rejected_files_are_reported_and_do_not_stop_the_load(area, raw, caplog):
     headers = {"good": "a\tb", "twice": "a\t A", "unnamed": "a\t\tb", "none": " \n"}
     deliver(area, {f"pr/{name}": f"{header}\n" for name, header in headers.items()})

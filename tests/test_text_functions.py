@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedstrata.functions import paths, periods
-from feedstrata.functions.numbers import finite, to_double, to_int
+from feedstrata.functions.numbers import finite, steady_sum, to_double, to_int
 from feedstrata.functions.text import is_blank, strip_white_space
 from tests.comparing import evaluate
 
@@ -20,7 +20,8 @@ def assert_maps(spark, expression, expected: dict) -> None:
 def test_an_int_is_a_sign_and_digits(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     readable = {"2013": 2013, "+7": 7, "-007": -7, "2147483647": 2**31 - 1}
-    unreadable = ["", "x", "2013.5", "2013.", "1e3", "2_000", "0x1F", "7\t", "7\n", "2147483648", None]
+    unreadable = ["", "x", "2013.5", "2013.", "1e3", "2_000", "0x1F", "7\t", "7\n"]
+    unreadable += ["2147483648", None]
     assert_maps(spark, to_int, readable | dict.fromkeys(unreadable))
 
 
@@ -38,6 +39,17 @@ def test_finite_keeps_only_real_numbers(spark):
     assert_maps(spark, lambda text: finite(to_double(text)), expected)
 
 
+def test_a_steady_sum_of_millions_of_rows_is_exact(spark):
+    values = spark.range(3_000_000, numPartitions=2).select(F.lit(100.1).alias("value"))
+    plain, steady = values.agg(F.sum("value"), steady_sum(F.col("value"))).first()
+    assert round(plain, 6) != steady == 300_300_000
+
+
+def test_a_steady_sum_keeps_tiny_huge_and_missing_values(spark):
+    for text, total in {"1e-9": 2e-9, "1e305": 2e305, "-Infinity": -math.inf, "-": None}.items():
+        assert evaluate(spark, lambda cell: steady_sum(to_double(cell)), [text] * 2) == [total]
+
+
 def test_white_space_includes_tabs_and_no_break_spaces(spark):
     assert_maps(spark, strip_white_space, {"\xa0\t a  b \r": "a  b", " ": "", "a": "a"})
     assert_maps(spark, is_blank, {"": True, " \t\xa0\r": True, " . ": False})
