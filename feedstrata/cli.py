@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +80,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one job on the tables of a data folder, and show or store its result."""
     job = JOBS[options.job]
-    settings = {name: getattr(options, name) for name in _optional_parameters(job)}
+    settings = {each.name: getattr(options, each.name) for each in _optional_parameters(job)}
     result = job(spark, options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
@@ -129,24 +130,23 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         sub = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         sub.add_argument("--data", required=True, metavar="PATH", help="folder of the input tables")
         sub.add_argument("--output", metavar="PATH", help="new folder to store the result in")
-        for parameter, default in _optional_parameters(job).items():
+        for parameter in _optional_parameters(job):
             sub.add_argument(
-                f"--{parameter.replace('_', '-')}",
-                type=_reader_for(default),
-                default=default,
+                f"--{parameter.name.replace('_', '-')}",
+                type=_reader_for(parameter),
+                default=parameter.default,
                 help="default: %(default)s",
             )
 
 
-def _optional_parameters(job: Callable) -> dict[str, object]:
+def _optional_parameters(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}
+    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
 
 
-def _reader_for(default: object) -> Callable[[str], object]:
-    if isinstance(default, datetime):
-        return _instant
-    return str if default is None else type(default)
+def _reader_for(parameter: inspect.Parameter) -> Callable[[str], object]:
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    return _instant if kind is datetime else kind
 
 
 def _instant(text: str) -> datetime:

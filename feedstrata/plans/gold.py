@@ -105,6 +105,7 @@ def gold_series_yearly_population(
     nation_id: str = feed.HOME_NATION,
 ) -> DataFrame:
     """Report one series and period by year, beside one nation's greatest figure for that year."""
+    # One row per year. Adaptive execution sees that and broadcasts it, so no year becomes hot.
     nation = (
         landed_records(read_table(spark, data_dir, "landed_files"))
         .where(F.col("nation_id") == nation_id)

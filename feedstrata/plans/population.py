@@ -119,6 +119,7 @@ def series_population_correlation(
     period: str = feed.HEADLINE_PERIOD,
 ) -> DataFrame:
     """Correlate each series' points of one quarter with one nation's population over the years."""
+    # One row per year. Adaptive execution sees that and broadcasts it, so no year becomes hot.
     nation = newest_populations(read_table(spark, data_dir, "api_responses")).where(
         F.col("nation_id") == nation_id
     )

@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One value can be a whole file, and 4096 of those would overflow a column vector.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A stream killed while it logs its first offset leaves a stray file, which this check takes
+    # for another query's and refuses to start on. No two streams here share a checkpoint.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

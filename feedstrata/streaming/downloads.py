@@ -17,7 +17,7 @@ from feedstrata.sources.listings import listed_files, succeeded
 from feedstrata.sources.tables import stream_table
 from feedstrata.storage.batches import BatchTable
 from feedstrata.storage.folders import new_folder
-from feedstrata.storage.keyed import DEFAULT_BUCKETS, KeyedTable
+from feedstrata.storage.keyed import KeyedTable
 from feedstrata.storage.tables import gathered_by, read_stored, replace_partitions
 from feedstrata.streaming.runs import for_each_batch
 
@@ -31,7 +31,7 @@ def archived_contents(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/contents", "sha256 string, content string")
 
 
-def archive_versions(fetches: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def archive_versions(fetches: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
     """Archive the content of a stream of downloads, and return each URL's numbered versions."""
     spark = fetches.sparkSession
     contents = archived_contents(spark, folder)
@@ -124,7 +124,7 @@ def match_downloads(pages: DataFrame, fetches: DataFrame, folder: str) -> DataFr
 
 
 def stream_file_versions(
-    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Archive a numbered version of each file whenever a download shows that it changed."""
     fetches = stream_table(spark, data_dir, "file_fetches", files_per_batch=None)

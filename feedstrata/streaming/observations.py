@@ -18,7 +18,7 @@ from feedstrata.operators.skew import HotKeys, join_skewed_left
 from feedstrata.sources.tables import SCHEMAS, read_table, stream_table
 from feedstrata.storage.batches import BatchTable
 from feedstrata.storage.folders import new_folder
-from feedstrata.storage.keyed import DEFAULT_BUCKETS, KeyedTable
+from feedstrata.storage.keyed import KeyedTable
 from feedstrata.storage.tables import column_names, publish
 from feedstrata.streaming.runs import fold_stream, for_each_batch
 
@@ -53,7 +53,7 @@ def append_unseen_lines(lines: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
-def track_best_years(lines: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def track_best_years(lines: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
     """Add each batch to stored yearly sums, rank the touched series anew, and return the report."""
     spark = lines.sparkSession
     sums = KeyedTable(spark, f"{folder}/sums", _SUMS, ["series_id"], buckets)
@@ -106,7 +106,7 @@ def append_labelled(lines: DataFrame, periods: DataFrame, folder: str) -> DataFr
     return table.read()
 
 
-def track_rule_failures(lines: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def track_rule_failures(lines: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
     """Add each batch to stored counts of failures per file and day of release; return those."""
     table = KeyedTable(lines.sparkSession, folder, _QUALITY, ["window_start"], buckets)
     counted = {
@@ -138,7 +138,7 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def stream_best_year(
-    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Keep each series' best year current without reading earlier lines again."""
     lines = stream_table(spark, data_dir, "obs_current", files_per_batch=None)
@@ -157,7 +157,7 @@ def stream_labelled_observations(
 
 
 def stream_quality_alerts(
-    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Count rule failures per file and day of publication, and flag days that lose too much."""
     lines = stream_table(spark, data_dir, "obs_current")

@@ -50,8 +50,9 @@ def _catch_up(writer: DataStreamWriter, folder: str) -> None:
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
-    finally:
+    except KeyboardInterrupt:
         query.stop()
+        raise
     if logger.isEnabledFor(logging.INFO):
         for progress in query.recentProgress:
             observed = {name: row.asDict() for name, row in progress.observedMetrics.items()}

@@ -12,7 +12,7 @@ from feedstrata.model.observations import KEY, PRECEDENCE, figures
 from feedstrata.model.population import fetched_records
 from feedstrata.sources.tables import stream_table
 from feedstrata.storage.folders import new_folder
-from feedstrata.storage.keyed import DEFAULT_BUCKETS, KeyedTable
+from feedstrata.storage.keyed import KeyedTable
 from feedstrata.streaming.runs import fold_stream
 
 _FIGURES = (
@@ -25,7 +25,7 @@ _POPULATIONS = (
 )
 
 
-def upsert_figures(lines: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def upsert_figures(lines: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
     """Merge a stream of raw lines into a table of the newest figure per key, and return that."""
     table = KeyedTable(lines.sparkSession, folder, _FIGURES, ["series_id"], buckets)
     winner = F.max_by(F.struct("value", "footnote_codes", *PRECEDENCE), F.struct(*PRECEDENCE))
@@ -42,7 +42,7 @@ def upsert_figures(lines: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
 
 
 def upsert_populations(
-    responses: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
+    responses: DataFrame, folder: str, buckets: int | None = None
 ) -> DataFrame:
     """Merge a stream of API responses into a table by nation and year, and return that."""
     table = KeyedTable(responses.sparkSession, folder, _POPULATIONS, ["nation_id"], buckets)
@@ -71,7 +71,7 @@ def upsert_populations(
 
 
 def observations_upsert(
-    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Keep a table of the newest figure per series, year and period from the raw stream."""
     lines = stream_table(spark, data_dir, "obs_current", files_per_batch=None)
@@ -79,7 +79,7 @@ def observations_upsert(
 
 
 def population_upsert(
-    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Keep a table of the current population per nation and year from the API responses."""
     responses = stream_table(spark, data_dir, "api_responses", files_per_batch=None)

@@ -112,6 +112,7 @@ def test_a_merge_that_stopped_between_buckets_is_finished_by_the_replay(counts,
     assert rows_of(counts.read()) == [(key, 2) for key in range(20)]
 
 
-def test_the_bucket_count_cannot_change(spark, counts):
+def test_the_bucket_count_is_remembered_and_cannot_change(spark, counts):
+    assert KeyedTable(spark, counts.folder, COUNTS, ["key"]).buckets == 4
     with pytest.raises(ValueError, match="4 buckets"):
         KeyedTable(spark, counts.folder, COUNTS, ["key"], buckets=8)
