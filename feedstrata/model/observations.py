@@ -59,14 +59,16 @@ def newest_where(condition: Column) -> Column:
     return F.max_by(F.struct("value", "release_no"), F.when(condition, F.struct(*PRECEDENCE)))
 
 
-def points(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The points in raw lines: the key, ``value``, the index ``quarter`` and ``keep``."""
+def points_among(in_force: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The points in a table with one figure per key: key, ``value``, ``quarter`` and ``keep``."""
     quarter = quarter_index(F.col("year"), F.col("period"))
-    return (
-        newest_figures(lines.where(F.trim("period").isin(*QUARTERS)), keep)
-        .where(F.col("value").isNotNull())
-        .select(*KEY, "value", quarter.alias("quarter"), *keep)
-    )
+    usable = in_force.where(F.col("period").isin(*QUARTERS) & F.col("value").isNotNull())
+    return usable.select(*KEY, "value", quarter.alias("quarter"), *keep)
+
+
+def points(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The points in raw lines."""
+    return points_among(newest_figures(lines, keep), keep)
 
 
 def value_at(offset: int) -> Column:

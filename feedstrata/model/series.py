@@ -1,6 +1,6 @@
 """Series descriptions and the code lists that explain them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedstrata.feed import SERIES_CODES, SERIES_RULES, UNKNOWN
 from feedstrata.model.observations import PRECEDENCE
 from feedstrata.operators.cleaning import trim_text
-from feedstrata.operators.lookups import Lookup
+from feedstrata.operators.lookups import CodeLists, Lookup
 from feedstrata.operators.rules import keep_valid
 from feedstrata.operators.versions import newest
 
@@ -49,18 +49,13 @@ def codes_by_release(lines: DataFrame, codes: Sequence[str] = SERIES_CODES) -> D
     return newest(rows, ["series_id", "release_no"], ["line_id"]).drop("line_id")
 
 
-def series_with_code(lines: DataFrame, code_column: str, code: str) -> DataFrame:
-    """The ``series_id`` of each series whose newest description has this code."""
-    return series_codes(lines, [code_column]).where(F.col(code_column) == code).select("series_id")
-
-
-def all_entries(code_labels: DataFrame) -> Callable[[str], DataFrame]:
+def all_entries(code_labels: DataFrame) -> CodeLists:
     """The trimmed code lists by name, with repeated codes left in."""
     entries = trim_text(code_labels)
     return lambda name: entries.where(F.col("list_name") == name)
 
 
-def newest_entries(code_labels: DataFrame) -> Callable[[str], DataFrame]:
+def newest_entries(code_labels: DataFrame) -> CodeLists:
     """The trimmed code lists by name, with only the last entry of each code."""
     entries = newest(trim_text(code_labels), ["list_name", "code"], ["line_id"])
     return lambda name: entries.where(F.col("list_name") == name)

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Returns a code list by its name, with the columns ``code`` and ``label``.
+CodeLists = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -18,19 +21,15 @@ class Lookup:
 
 
 def with_labels(
-    rows: DataFrame,
-    lookups: Sequence[Lookup],
-    code_list: Callable[[str], DataFrame],
-    within: Sequence[str] = (),
+    rows: DataFrame, lookups: Sequence[Lookup], code_lists: CodeLists, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add one label column per lookup.
+    """Add one label column per lookup, from the entries that also match on ``within``.
 
-    ``code_list`` returns a list by name, as ``code``, ``label`` and the ``within`` columns, which
-    must match too. No row is lost: a null or unknown code gets the lookup's default. A code that
-    is listed twice doubles its rows. Spark broadcasts a list if its size allows.
+    No row is lost: a null or unknown code gets the lookup's default. A code that is listed twice
+    doubles its rows. Spark broadcasts a list if its size allows.
     """
     for lookup in lookups:
-        entries = code_list(lookup.list_name).select(
+        entries = code_lists(lookup.list_name).select(
             *within,
             F.col("code").alias(lookup.code_column),
             F.col("label").alias(lookup.label_column),

@@ -1,7 +1,7 @@
-"""The jobs, by subject.
+"""The batch jobs, by subject.
 
-A module holds transformations from DataFrames to DataFrames and, below them, jobs that take
-``(spark, data_dir)``. Jobs that store tables also take ``folder``; without it they use a new
-folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside it states the same results
-as DuckDB SQL, which the tests compare them with.
+A module holds transformations from DataFrames to DataFrames and, below them, the jobs that apply
+these to the tables of a data folder. Jobs take ``(spark, data_dir)``. Those that store tables also
+take ``folder``; without it they use a new folder under ``spark.checkpoint.dir``. The ``*_sql``
+module beside each states the same results as DuckDB SQL, which the tests compare them with.
 """

@@ -16,10 +16,11 @@ from feedstrata.sources.tables import read_table
 from feedstrata.storage.tables import materialize, publish
 
 
-def landed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each landed file with its size, fingerprint, identical copies and name clashes."""
+def inventory(landed: DataFrame) -> DataFrame:
+    """Each file with its fingerprint, its number of copies, and whether its table name clashes."""
+    # Stored, so that the contents are read and hashed only once.
     files = materialize(
-        read_table(spark, data_dir, "landed_files").select(
+        landed.select(
             "path",
             file_name("path").alias("file_name"),
             table_name("path").alias("table_name"),
@@ -35,16 +36,15 @@ def landed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report header names that are missing, repeated or not registered for their file name."""
+def header_drift(landed: DataFrame, column_specs: DataFrame) -> DataFrame:
+    """The columns in which a header departs from the specs, and whether that blocks a load."""
     registered = (
-        read_table(spark, data_dir, "column_specs")
-        .groupBy("file_name", "column_name")
+        column_specs.groupBy("file_name", "column_name")
         .agg(F.bool_or("required").alias("required"))
         .groupBy("file_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "required"))).alias("specs"))
     )
-    headers = read_table(spark, data_dir, "landed_files").select(
+    headers = landed.select(
         "path", file_name("path").alias("file_name"), delimited.header().alias("header")
     )
     times_named = F.size("header") - F.size(F.array_remove("header", F.col("column_name")))
@@ -63,15 +63,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def landed_value_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per landed file and registered column, the empty and the mistyped values."""
+def value_faults(landed: DataFrame, column_specs: DataFrame) -> DataFrame:
+    """Per file and spec, the lines with an empty or mistyped value, and whether the file passes."""
     spec = F.struct("spec_id", "column_name", "data_type", "required")
-    specs = read_table(spark, data_dir, "column_specs").groupBy("file_name")
-    files = delimited.unambiguous_files(
-        read_table(spark, data_dir, "landed_files")
-        .withColumn("file_name", file_name("path"))
-        .join(specs.agg(F.collect_list(spec).alias("specs")), "file_name")
-    )
+    specs = column_specs.groupBy("file_name").agg(F.collect_list(spec).alias("specs"))
+    named = landed.withColumn("file_name", file_name("path"))
+    files = delimited.unambiguous_files(named.join(specs, "file_name"))
     cells = delimited.data_lines(files).select("path", "header", "fields", F.inline("specs"))
     value = F.col("value")
     is_mistyped = F.when(F.col("data_type") == "int", to_int(value).isNull()).when(
@@ -96,11 +93,10 @@ def landed_value_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ragged_line_rescue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Save the lines that have more or fewer fields than their header, with any surplus text."""
-    files = read_table(spark, data_dir, "landed_files").where(in_folder_named("path", FEED_FOLDER))
+def ragged_lines(files: DataFrame) -> DataFrame:
+    """The lines that have more or fewer fields than their header, with any surplus text."""
     lines = delimited.data_lines(files.withColumn("header", delimited.header()))
-    ragged = lines.where(F.size("fields") != F.size("header")).select(
+    return lines.where(F.size("fields") != F.size("header")).select(
         "path",
         "line_no",
         F.size("header").alias("expected_fields"),
@@ -108,15 +104,13 @@ def ragged_line_rescue(spark: SparkSession, data_dir: str, folder: str | None =
         "line",
         delimited.surplus_text().alias("surplus"),
     )
-    return publish(ragged, "rescued_lines", folder)
 
 
-def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields and JSON types that the population API sends, declared or not."""
+def record_fields(responses: DataFrame) -> DataFrame:
+    """Each field name and JSON type in the records of successful responses, with its counts."""
     declared = [f"{kind}:{name}" for name, kinds in DECLARED_TYPES.items() for kind in kinds]
     return (
-        read_table(spark, data_dir, "api_responses")
-        .where(succeeded())
+        responses.where(succeeded())
         .withColumn("data", json_text.member(F.col("body"), RECORDS_KEY))
         .withColumn("record", F.explode(json_text.elements(F.col("data"))))
         .select("fetch_id", "fetched_at", F.inline(json_text.members(F.col("record"))))
@@ -130,3 +124,31 @@ def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("declared", F.concat_ws(":", "json_type", "field_name").isin(*declared))
     )
+
+
+def landed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each landed file with its size, fingerprint, identical copies and name clashes."""
+    return inventory(read_table(spark, data_dir, "landed_files"))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report header names that are missing, repeated or not registered for their file name."""
+    specs = read_table(spark, data_dir, "column_specs")
+    return header_drift(read_table(spark, data_dir, "landed_files"), specs)
+
+
+def landed_value_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the values of the landed files against the registered types and required flags."""
+    specs = read_table(spark, data_dir, "column_specs")
+    return value_faults(read_table(spark, data_dir, "landed_files"), specs)
+
+
+def ragged_line_rescue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Save the lines that do not fit their header, with the text that loading would lose."""
+    files = read_table(spark, data_dir, "landed_files").where(in_folder_named("path", FEED_FOLDER))
+    return publish(ragged_lines(files), "rescued_lines", folder)
+
+
+def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fields and JSON types that the population API sends, declared or not."""
+    return record_fields(read_table(spark, data_dir, "api_responses"))

@@ -39,15 +39,10 @@ RIDGE = 5.0
 STEPS_PER_UNIT = 1024
 
 
-def series_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
-    """Forecast a year's quarters from earlier years only, beside last year's and the real value."""
-    runs = materialize(
-        _runs_of_years(
-            points(read_table(spark, data_dir, "obs_alldata")).where(F.col("year") <= year),
-            series_codes(read_table(spark, data_dir, "series_raw")),
-        ),
-        "examples",
-    )
+def forecasts(series_points: DataFrame, codes: DataFrame, year: int) -> DataFrame:
+    """The four quarters of a year, for each series that is complete in the years before it."""
+    until_then = series_points.where(F.col("year") <= year)
+    runs = materialize(_runs_of_years(until_then, codes), "examples")
     is_complete = F.size(F.array_compact("outcome")) == 4
     weights = _fit(runs.where((F.col("last_year") < year - 1) & is_complete))
     baseline = F.get("seen", F.col("at") + 4 * (YEARS_SEEN - 1))
@@ -64,6 +59,12 @@ def series_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEA
     )
 
 
+def series_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
+    """Forecast a year's quarters from earlier years only, beside last year's and the real value."""
+    history = points(read_table(spark, data_dir, "obs_alldata"))
+    return forecasts(history, series_codes(read_table(spark, data_dir, "series_raw")), year)
+
+
 def _runs_of_years(series_points: DataFrame, codes: DataFrame) -> DataFrame:
     """Each complete run of years ``seen`` up to ``last_year``, with the next year's ``outcome``."""
     by_year = Window.partitionBy("series_id").orderBy("year")

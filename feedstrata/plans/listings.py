@@ -11,16 +11,14 @@ from feedstrata.sources.listings import linked_folders, listed_files, succeeded
 from feedstrata.sources.tables import read_table
 
 
-def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every link target of the pages that were served, numbered in document order."""
-    pages = read_table(spark, data_dir, "listing_pages").where(succeeded())
+def page_links(pages: DataFrame) -> DataFrame:
+    """One row per link of each page, numbered from 1 in document order."""
     links = pages.select("fetch_id", F.posexplode(anchor_hrefs("html")).alias("at", "href"))
     return links.select("fetch_id", (F.col("at") + 1).alias("link_no"), "href")
 
 
-def listing_file_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each file that a directory has offered: its URL, when, and whether it still does."""
-    pages = read_table(spark, data_dir, "listing_pages").where(succeeded())
+def offered_files(pages: DataFrame) -> DataFrame:
+    """One row per directory and file it has listed: how often, when, and whether it still does."""
     last_pages = pages.groupBy("url").agg(F.max("fetch_id").alias("last_page"))
     files = (
         listed_files(pages)
@@ -43,17 +41,34 @@ def listing_file_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listing_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many folder links lead from the nearest website source to each directory page."""
-    served = read_table(spark, data_dir, "listing_pages").where(succeeded())
-    pages = newest(served.select("url", "fetch_id", "html"), ["url"], ["fetch_id"])
-    sources = read_table(spark, data_dir, "source_list")
+def crawl_depths(pages: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each URL's distance from the nearest website source, by the links of its newest page."""
+    last_pages = newest(pages.select("url", "fetch_id", "html"), ["url"], ["fetch_id"])
     roots = sources.where(F.col("source_type") == WEBSITE).select(F.col("source_url").alias("node"))
     # A root or link without a page leads nowhere, and drops out in the last join.
-    reached = distances_from(roots, linked_folders(pages).toDF("node", "target"))
+    reached = distances_from(roots, linked_folders(last_pages).toDF("node", "target"))
     return (
-        served.select("url")
+        pages.select("url")
         .distinct()
         .join(reached.withColumnsRenamed({"node": "url", "root": "root_url"}), "url", "left")
         .select("url", "depth", "root_url")
     )
+
+
+def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every link target of the pages that were served, numbered in document order."""
+    return page_links(_served_pages(spark, data_dir))
+
+
+def listing_file_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the directory pages into a download list that tells when each file was offered."""
+    return offered_files(_served_pages(spark, data_dir))
+
+
+def listing_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many folder links lead from the nearest website source to each directory page."""
+    return crawl_depths(_served_pages(spark, data_dir), read_table(spark, data_dir, "source_list"))
+
+
+def _served_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listing_pages").where(succeeded())

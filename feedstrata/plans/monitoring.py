@@ -44,19 +44,8 @@ def daily_loads(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_run_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Update the monitoring table of daily loads. Days no longer in the raw tables stay in it."""
-    lines = _stacked(spark, data_dir, LINE_TABLES, LINE_AUDIT_COLUMNS)
-    key = ["dataset", "load_date"]
-    table = KeyedTable(spark, folder or new_folder(spark, "loads"), _DAILY_LOADS, key, buckets=1)
-    table.upsert(daily_loads(lines), key)
-    return table.read()
-
-
-def source_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each source's failed requests, and alert if it never or no longer succeeds."""
-    columns = ("source_id", "fetch_id", "status", "fetched_at")
-    requests = _stacked(spark, data_dir, REQUEST_TABLES, columns)
+def source_health(sources: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each source's requests and failures, its last success, and whether it needs an alert."""
     totals = requests.groupBy("source_id").agg(
         F.count("*").alias("request_count"),
         F.count_if(~succeeded()).alias("failure_count"),
@@ -73,8 +62,7 @@ def source_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keeps_failing = F.col("failures_since_success") >= FAILURES_BEFORE_ALERT
     return (
-        read_table(spark, data_dir, "source_list")
-        .select("source_id")
+        sources.select("source_id")
         .join(totals, "source_id", "left")
         .join(recent_failures, "source_id", "left")
         .fillna(0)
@@ -82,6 +70,22 @@ def source_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_run_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Update the monitoring table of daily loads. Days no longer in the raw tables stay in it."""
+    lines = _stacked(spark, data_dir, LINE_TABLES, LINE_AUDIT_COLUMNS)
+    key = ["dataset", "load_date"]
+    table = KeyedTable(spark, folder or new_folder(spark, "loads"), _DAILY_LOADS, key, buckets=1)
+    table.upsert(daily_loads(lines), key)
+    return table.read()
+
+
+def source_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each source's failed requests, and alert if it never or no longer succeeds."""
+    columns = ("source_id", "fetch_id", "status", "fetched_at")
+    requests = _stacked(spark, data_dir, REQUEST_TABLES, columns)
+    return source_health(read_table(spark, data_dir, "source_list"), requests)
+
+
 def _stacked(
     spark: SparkSession, data_dir: str, names: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

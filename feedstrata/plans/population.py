@@ -15,17 +15,11 @@ PROJECTED_YEARS = 3
 MIN_YEARS_TO_FIT = 5
 
 
-def population_stats_by_nation(
-    spark: SparkSession,
-    data_dir: str,
-    first_year: int = feed.FIRST_REPORT_YEAR,
-    last_year: int = feed.LAST_REPORT_YEAR,
-) -> DataFrame:
-    """Report each nation's mean, spread and growth over a range of years, from newest figures."""
+def nation_stats(populations: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Each nation's mean, sample deviation and growth over a range of years, ends included."""
     growth = F.try_subtract(F.max_by("population", "year"), F.min_by("population", "year"))
     return (
-        newest_populations(read_table(spark, data_dir, "api_responses"))
-        .where(F.col("year").between(first_year, last_year))
+        populations.where(F.col("year").between(first_year, last_year))
         .groupBy("nation_id")
         .agg(
             F.count("*").cast("int").alias("year_count"),
@@ -36,21 +30,17 @@ def population_stats_by_nation(
     )
 
 
-def population_gap_fill(
-    spark: SparkSession, data_dir: str, longest_gap: int = LONGEST_FILLED_GAP
-) -> DataFrame:
-    """Fill short runs of missing years on the straight line between their neighbours."""
+def with_gaps_filled(populations: DataFrame, longest_gap: int = LONGEST_FILLED_GAP) -> DataFrame:
+    """The known years of each nation, and those of short gaps on a straight line between them."""
     by_year = Window.partitionBy("nation_id").orderBy("year")
     population, span, step = F.col("population").cast("double"), F.col("span"), F.col("step")
+    to_next = {
+        "span": F.lead("year").over(by_year).cast("bigint") - F.col("year"),
+        "rise": F.lead(population).over(by_year) - population,
+    }
     missing_years = F.when(span - 1 <= longest_gap, span - 1).otherwise(0).cast("int")
     return (
-        newest_populations(read_table(spark, data_dir, "api_responses"))
-        .withColumns(
-            {
-                "span": F.lead("year").over(by_year).cast("bigint") - F.col("year"),
-                "rise": F.lead(population).over(by_year) - population,
-            }
-        )
+        populations.withColumns(to_next)
         .withColumn("step", F.explode(F.sequence(F.lit(0), missing_years)))
         .select(
             "nation_id",
@@ -61,13 +51,12 @@ def population_gap_fill(
     )
 
 
-def population_projection(
-    spark: SparkSession, data_dir: str, years_ahead: int = PROJECTED_YEARS
-) -> DataFrame:
-    """Fit a constant growth rate to each nation and continue it past its last year."""
+def projections(populations: DataFrame, years_ahead: int = PROJECTED_YEARS) -> DataFrame:
+    """The years after each nation's last, on the least-squares line of its logarithms."""
+    if years_ahead < 1:
+        raise ValueError("A projection needs at least one year ahead.")
     fits = (
-        newest_populations(read_table(spark, data_dir, "api_responses"))
-        .where(F.col("population") > 0)
+        populations.where(F.col("population") > 0)
         .withColumn("log", F.ln("population"))
         .groupBy("nation_id")
         .agg(
@@ -90,21 +79,23 @@ def population_projection(
     )
 
 
-def series_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express each point per million people living in its own reporting area that year."""
-    areas = (
-        landed_records(read_table(spark, data_dir, "landed_files"))
-        .dropna(subset=["nation_id"])
+def volume_populations(records: DataFrame) -> DataFrame:
+    """The population of each volume and year: the greatest figures of its nations, added up."""
+    return (
+        records.dropna(subset=["nation_id"])
         .groupBy(volume_of("path").alias("volume"), "year", "nation_id")
         .agg(F.max("population").alias("population"))
         .groupBy("volume", "year")
         .agg(F.try_sum("population").alias("population"))
     )
-    lines = read_table(spark, data_dir, "obs_current")
+
+
+def per_capita(lines: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The points in raw lines per million people of the volume that each was published in."""
     lines = lines.withColumn("volume", volume_of("source_file"))
     hot = HotKeys.find(lines, ["volume"])
     located = points(lines, keep=["volume"])
-    paired = join_skewed_left(located, areas, ["volume", "year"], ["series_id"], hot=hot)
+    paired = join_skewed_left(located, volumes, ["volume", "year"], ["series_id"], hot=hot)
     population = F.col("population")
     per_million = F.when(population > 0, F.col("value") * 1_000_000 / population)
     return paired.select(
@@ -112,26 +103,16 @@ def series_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_population_correlation(
-    spark: SparkSession,
-    data_dir: str,
-    nation_id: str = feed.HOME_NATION,
-    period: str = feed.HEADLINE_PERIOD,
-) -> DataFrame:
-    """Correlate each series' points of one quarter with one nation's population over the years."""
-    # One row per year. Adaptive execution sees that and broadcasts it, so no year becomes hot.
-    nation = newest_populations(read_table(spark, data_dir, "api_responses")).where(
-        F.col("nation_id") == nation_id
-    )
+def correlations(series_points: DataFrame, nation: DataFrame) -> DataFrame:
+    """How each series correlates with one nation's population; null if either is constant."""
     both_vary = (F.min("value") < F.max("value")) & (F.min("population") < F.max("population"))
     # Spelled out because, in ANSI mode, corr raises an error for a constant series.
     correlation = F.try_divide(
         F.covar_pop("value", "population"), F.stddev_pop("value") * F.stddev_pop("population")
     )
     return (
-        points(read_table(spark, data_dir, "obs_current"))
-        .where(F.col("period") == period)
-        .join(nation, "year")
+        # A nation has one row per year. Adaptive execution broadcasts it, so no year becomes hot.
+        series_points.join(nation, "year")
         .groupBy("series_id")
         .agg(
             F.count("*").cast("int").alias("year_count"),
@@ -139,3 +120,50 @@ def series_population_correlation(
         )
         .where(F.col("year_count") >= MIN_YEARS_TO_FIT)
     )
+
+
+def population_stats_by_nation(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = feed.FIRST_REPORT_YEAR,
+    last_year: int = feed.LAST_REPORT_YEAR,
+) -> DataFrame:
+    """Report each nation's mean, spread and growth over a range of years, from newest figures."""
+    return nation_stats(_populations(spark, data_dir), first_year, last_year)
+
+
+def population_gap_fill(
+    spark: SparkSession, data_dir: str, longest_gap: int = LONGEST_FILLED_GAP
+) -> DataFrame:
+    """Fill short runs of missing years, so that yearly reports need no placeholder."""
+    return with_gaps_filled(_populations(spark, data_dir), longest_gap)
+
+
+def population_projection(
+    spark: SparkSession, data_dir: str, years_ahead: int = PROJECTED_YEARS
+) -> DataFrame:
+    """Fit a constant growth rate to each nation and continue it past its last year."""
+    return projections(_populations(spark, data_dir), years_ahead)
+
+
+def series_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Express each point per million people living in its own reporting area that year."""
+    volumes = volume_populations(landed_records(read_table(spark, data_dir, "landed_files")))
+    return per_capita(read_table(spark, data_dir, "obs_current"), volumes)
+
+
+def series_population_correlation(
+    spark: SparkSession,
+    data_dir: str,
+    nation_id: str = feed.HOME_NATION,
+    period: str = feed.HEADLINE_PERIOD,
+) -> DataFrame:
+    """Correlate each series' points of one quarter with one nation's population over the years."""
+    return correlations(
+        points(read_table(spark, data_dir, "obs_current")).where(F.col("period") == period),
+        _populations(spark, data_dir).where(F.col("nation_id") == nation_id),
+    )
+
+
+def _populations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return newest_populations(read_table(spark, data_dir, "api_responses"))

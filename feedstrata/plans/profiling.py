@@ -50,16 +50,10 @@ def text_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of the line tables, to choose types and rules by."""
-    profiles = {name: text_profile(read_all_columns(spark, data_dir, name)) for name in LINE_TABLES}
-    return stack_tables(profiles, "table_name")
-
-
-def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct series and figures of the full history, per year and overall."""
+def distinct_estimates(lines: DataFrame) -> DataFrame:
+    """Rows, and estimates of distinct series and keys, per year and merged over ``all`` years."""
     years = (
-        figures(read_table(spark, data_dir, "obs_alldata"))
+        figures(lines)
         .groupBy("year")
         .agg(
             F.count("*").alias("rows"),
@@ -82,14 +76,12 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the 5th, 50th and 95th percentile of the points per kind of series and year."""
-    durations = series_codes(read_table(spark, data_dir, "series_raw"), ["duration_code"])
+def quantile_estimates(series_points: DataFrame, durations: DataFrame) -> DataFrame:
+    """The number of points and three of their percentiles, per ``duration_code`` and year."""
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     quantiles = F.percentile_approx("value", list(shares.values()), QUANTILE_ACCURACY)
     return (
-        points(read_table(spark, data_dir, "obs_alldata"))
-        .join(durations, "series_id", "left")
+        series_points.join(durations, "series_id", "left")
         .fillna({"duration_code": UNKNOWN})
         .groupBy("duration_code", "year")
         .agg(
@@ -99,6 +91,23 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every text column of the line tables, to choose types and rules by."""
+    profiles = {name: text_profile(read_all_columns(spark, data_dir, name)) for name in LINE_TABLES}
+    return stack_tables(profiles, "table_name")
+
+
+def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distinct series and figures of the full history, per year and overall."""
+    return distinct_estimates(read_table(spark, data_dir, "obs_alldata"))
+
+
+def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the 5th, 50th and 95th percentile of the points per kind of series and year."""
+    durations = series_codes(read_table(spark, data_dir, "series_raw"), ["duration_code"])
+    return quantile_estimates(points(read_table(spark, data_dir, "obs_alldata")), durations)
+
+
 def approx_heavy_values(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find the values that fill at least a given share of a raw observation column."""
     lines = read_table(spark, data_dir, "obs_alldata").select(*OBSERVATION_TYPES)

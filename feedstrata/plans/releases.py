@@ -18,27 +18,25 @@ DEFAULT_MOMENT = datetime(2025, 1, 1, tzinfo=UTC)
 _RELEASE = ["source_file", "release_no"]
 
 
-def latest_release_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the observations in the newest release of each file that is still landed."""
-    lines = read_table(spark, data_dir, "obs_current").select(
-        "line_id", *_RELEASE, *OBSERVATION_TYPES
-    )
-    landed = read_table(spark, data_dir, "landed_files").select(F.col("path").alias("source_file"))
+def newest_releases(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """The observations in the newest release of each landed file, each line once."""
+    lines = lines.select("line_id", *_RELEASE, *OBSERVATION_TYPES)
+    landed = landed_files.select(F.col("path").alias("source_file"))
     releases = _releases(lines)
     wanted = releases.where(F.col("release_after").isNull()).join(landed, "source_file", "semi")
     hot = HotKeys.find(releases, _RELEASE, "rows")
     snapshot = join_skewed_left(lines, wanted, _RELEASE, ["line_id"], "semi", hot=hot)
-    return observations(snapshot).distinct()
+    return observations(snapshot.distinct())
 
 
-def release_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the inserts, updates and deletes that lead from each release of a file to the next.
+def release_changes(lines: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that lead from each release of a file to the next.
 
     Every figure is compared with its neighbours in the history of its own key. It is an insert or
     update if it differs from the file's previous release, and it is deleted by the file's next
     release if the key does not recur there.
     """
-    stated = figures(read_table(spark, data_dir, "obs_current"))
+    stated = figures(lines)
     releases = _releases(stated)
     hot = HotKeys.find(releases, _RELEASE, "rows")
     per_release = stated.groupBy(*_RELEASE, *KEY).agg(F.max_by("value", "line_id").alias("value"))
@@ -64,12 +62,10 @@ def release_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def observations_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
-) -> DataFrame:
-    """Return each figure as it had been loaded before a moment, beside what is known now."""
+def known_at(lines: DataFrame, moment: datetime) -> DataFrame:
+    """Per key, the newest figure loaded before a moment and the newest of all."""
     return (
-        figures(read_table(spark, data_dir, "obs_current"))
+        figures(lines)
         .groupBy(*KEY)
         .agg(
             newest_where(F.col("ingested_at") < moment).alias("then"),
@@ -86,12 +82,12 @@ def observations_as_of(
     )
 
 
-def revision_size_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often and how far first-published numbers were revised, per sector and year."""
+def revision_sizes(lines: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per sector and year, how the last numbers of republished keys differ from the first."""
     precedence = F.struct(*PRECEDENCE)
     last_minus_first = F.max_by("value", precedence) - F.min_by("value", precedence)
     revisions = (
-        figures(read_table(spark, data_dir, "obs_current"))
+        figures(lines)
         .where(F.col("value").isNotNull())
         .groupBy(*KEY)
         .agg(
@@ -100,7 +96,6 @@ def revision_size_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("republished")
     )
-    sectors = series_codes(read_table(spark, data_dir, "series_raw"), ["sector_code"])
     return (
         revisions.join(sectors, "series_id", "left")
         .fillna({"sector_code": UNKNOWN})
@@ -115,14 +110,12 @@ def revision_size_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_dimension_history(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
-    """Store the versions of each series' codes, each with the releases that it is valid for."""
+def series_versions(series_lines: DataFrame) -> DataFrame:
+    """Each stretch of releases in which a series kept its codes; ``to_release`` is exclusive."""
     by_release = Window.partitionBy("series_id").orderBy("release_no")
     codes = F.struct(*SERIES_CODES)
-    history = (
-        codes_by_release(read_table(spark, data_dir, "series_raw"))
+    return (
+        codes_by_release(series_lines)
         .withColumn("is_unchanged", F.lag(codes).over(by_release).eqNullSafe(codes))
         .where(~F.col("is_unchanged"))
         .select(
@@ -133,6 +126,37 @@ def series_dimension_history(
             F.lead("release_no").over(by_release).alias("to_release"),
         )
     )
+
+
+def latest_release_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the append-only lines as a snapshot: the newest release of each file still landed."""
+    lines = read_table(spark, data_dir, "obs_current")
+    return newest_releases(lines, read_table(spark, data_dir, "landed_files"))
+
+
+def release_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the inserts, updates and deletes between consecutive releases of each file."""
+    return release_changes(read_table(spark, data_dir, "obs_current"))
+
+
+def observations_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
+) -> DataFrame:
+    """Return each figure as it was known at a past moment, beside what is known now."""
+    return known_at(read_table(spark, data_dir, "obs_current"), moment)
+
+
+def revision_size_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often and how far first-published numbers were revised, per sector and year."""
+    sectors = series_codes(read_table(spark, data_dir, "series_raw"), ["sector_code"])
+    return revision_sizes(read_table(spark, data_dir, "obs_current"), sectors)
+
+
+def series_dimension_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store the versions of each series' codes, each with the releases that it is valid for."""
+    history = series_versions(read_table(spark, data_dir, "series_raw"))
     return publish(history, "series_history", folder)
 
 

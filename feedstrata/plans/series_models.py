@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedstrata.feed import QUARTERS, UNADJUSTED
 from feedstrata.functions.numbers import rounded
 from feedstrata.model.observations import KEY, points, value_at
-from feedstrata.model.series import series_with_code
+from feedstrata.model.series import series_codes
 from feedstrata.operators.median_line import median_line
 from feedstrata.sources.tables import read_table
 
@@ -19,15 +19,12 @@ SMOOTHING_WEIGHT = 0.3
 TIME_ORIGIN = 2010
 
 
-def series_outliers(
-    spark: SparkSession, data_dir: str, deviations: float = OUTLIER_DEVIATIONS
-) -> DataFrame:
-    """Flag the points that lie many median deviations away from the median of their series."""
+def outliers(series_points: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
+    """The points that lie more than so many median deviations from the median of their series."""
     series = Window.partitionBy("series_id")
     deviation = F.abs(F.col("value") - F.col("median_value"))
     return (
-        points(read_table(spark, data_dir, "obs_alldata"))
-        .withColumns(
+        series_points.withColumns(
             {"points": F.count("*").over(series), "median_value": F.median("value").over(series)}
         )
         .where(F.col("points") >= MIN_POINTS)
@@ -37,8 +34,11 @@ def series_outliers(
     )
 
 
-def series_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtract from each unadjusted series its usual quarterly departure from a moving trend."""
+def seasonally_adjusted(series_points: DataFrame) -> DataFrame:
+    """The points less their quarter's usual departure from a centred moving trend.
+
+    A series is left out unless each of the four quarters has a trend at least once.
+    """
     series, value = Window.partitionBy("series_id"), F.col("value")
     trend = (value_at(-2) + 2 * value_at(-1) + 2 * value + 2 * value_at(1) + value_at(2)) / 8
     raw_effects = {
@@ -46,11 +46,8 @@ def series_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
         for period in QUARTERS
     }
     own_effect = F.coalesce(*[F.when(F.col("period") == name, F.col(name)) for name in QUARTERS])
-    descriptions = read_table(spark, data_dir, "series_raw")
     return (
-        points(read_table(spark, data_dir, "obs_alldata"))
-        .join(series_with_code(descriptions, "seasonal_code", UNADJUSTED), "series_id")
-        .withColumn("departure", value - trend)
+        series_points.withColumn("departure", value - trend)
         .withColumns(raw_effects)
         .withColumn("seasonal_effect", own_effect - sum(map(F.col, QUARTERS)) / 4)
         .where(F.col("seasonal_effect").isNotNull())
@@ -59,10 +56,8 @@ def series_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_exponential_smoothing(
-    spark: SparkSession, data_dir: str, weight: float = SMOOTHING_WEIGHT
-) -> DataFrame:
-    """Carry a smoothed level along each series, and show how far each point departs from it."""
+def smoothed(series_points: DataFrame, weight: float = SMOOTHING_WEIGHT) -> DataFrame:
+    """The points with their exponentially smoothed level, and their departure from the last one."""
 
     def add_level(levels: Column, value: Column) -> Column:
         blended = weight * value + (1 - weight) * F.try_element_at(levels, F.lit(-1))
@@ -70,7 +65,7 @@ def series_exponential_smoothing(
 
     no_levels = F.array().cast("array<double>")
     return (
-        _paths(points(read_table(spark, data_dir, "obs_alldata")), "year", "period", "value")
+        _paths(series_points, "year", "period", "value")
         .withColumn("levels", F.aggregate("path.value", no_levels, add_level))
         .select("series_id", "levels", F.posexplode("path").alias("at", "point"))
         .select(
@@ -82,20 +77,19 @@ def series_exponential_smoothing(
     )
 
 
-def series_robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each series the line of least absolute error, which a few wrong figures cannot bend."""
-    line = median_line(F.col("path.time"), F.col("path.value"))
+def robust_trends(series_points: DataFrame) -> DataFrame:
+    """The line of least absolute error through each series that is long enough."""
     return (
-        _paths(_timed_points(spark, data_dir), "time", "value")
+        _paths(_with_time(series_points), "time", "value")
         .withColumn("point_count", F.size("path").cast("bigint"))
         .where(F.col("point_count") >= MIN_POINTS)
-        .withColumn("line", line)
+        .withColumn("line", median_line(F.col("path.time"), F.col("path.value")))
         .select("series_id", "point_count", "line.*")
     )
 
 
-def series_trend_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each series one slope and four quarterly levels by least squares.
+def trends_and_seasons(series_points: DataFrame) -> DataFrame:
+    """The least-squares slope and four quarterly levels of each series, with the error left.
 
     With a level of its own for each quarter, the slope is that of time and value measured from
     their means within the quarter, so no system of equations has to be solved.
@@ -107,7 +101,8 @@ def series_trend_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     level = F.col("mean_value") - F.col("slope") * F.col("mean_time")
     is_in = [F.col("period") == period for period in QUARTERS]
     return (
-        _timed_points(spark, data_dir)
+        _with_time(series_points)
+        # One shuffle then serves both windows and the aggregation.
         .repartition("series_id")
         .withColumns(
             {"mean_time": F.avg("time").over(season), "mean_value": F.avg("value").over(season)}
@@ -126,9 +121,40 @@ def series_trend_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _timed_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_outliers(
+    spark: SparkSession, data_dir: str, deviations: float = OUTLIER_DEVIATIONS
+) -> DataFrame:
+    """Flag the points far outside the usual range of their series, such as slipped decimals."""
+    return outliers(points(read_table(spark, data_dir, "obs_alldata")), deviations)
+
+
+def series_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the seasonal pattern out of the series that are published unadjusted."""
+    codes = series_codes(read_table(spark, data_dir, "series_raw"), ["seasonal_code"])
+    unadjusted = codes.where(F.col("seasonal_code") == UNADJUSTED)
     history = points(read_table(spark, data_dir, "obs_alldata"))
-    return history.withColumn("time", F.col("quarter") / 4 - TIME_ORIGIN)
+    return seasonally_adjusted(history.join(unadjusted, "series_id", "semi"))
+
+
+def series_exponential_smoothing(
+    spark: SparkSession, data_dir: str, weight: float = SMOOTHING_WEIGHT
+) -> DataFrame:
+    """Carry a smoothed level along each series, and show how far each point departs from it."""
+    return smoothed(points(read_table(spark, data_dir, "obs_alldata")), weight)
+
+
+def series_robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each series a trend line that a few wrong figures cannot bend."""
+    return robust_trends(points(read_table(spark, data_dir, "obs_alldata")))
+
+
+def series_trend_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each series one slope and four quarterly levels by least squares."""
+    return trends_and_seasons(points(read_table(spark, data_dir, "obs_alldata")))
+
+
+def _with_time(series_points: DataFrame) -> DataFrame:
+    return series_points.withColumn("time", F.col("quarter") / 4 - TIME_ORIGIN)
 
 
 def _paths(series_points: DataFrame, *fields: str) -> DataFrame:

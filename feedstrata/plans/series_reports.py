@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedstrata.feed import INDEX_DURATION, QUARTERS, UNKNOWN
 from feedstrata.functions.numbers import rounded
-from feedstrata.model.observations import best_years, points, value_at, value_in, yearly_sums
+from feedstrata.model.observations import KEY, best_years, points, value_at, value_in, yearly_sums
 from feedstrata.model.series import (
     CLASS,
     DURATION,
@@ -14,45 +14,39 @@ from feedstrata.model.series import (
     SECTOR,
     newest_entries,
     series_codes,
-    series_with_code,
 )
-from feedstrata.operators.lookups import Lookup, with_labels
+from feedstrata.operators.lookups import CodeLists, Lookup, with_labels
 from feedstrata.operators.ranking import leaders
 from feedstrata.sources.tables import read_table
 from feedstrata.storage.tables import publish
 
 BASE_YEAR = 2018
+LEADING_PLACES = 3
 
 
-def series_catalog_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each series once, with all its codes and each of its footnotes spelled out."""
-    code_list = newest_entries(read_table(spark, data_dir, "code_labels"))
+def labelled_series(codes: DataFrame, code_lists: CodeLists) -> DataFrame:
+    """The labels of each series; those of a list of footnotes are joined in written order."""
     lookups = (SECTOR, MEASURE, CLASS, DURATION, SEASONAL)
-    notes = (
-        series_codes(read_table(spark, data_dir, "series_raw"))
-        .select("*", F.posexplode_outer(F.split("footnote_codes", ",")).alias("at", "note_code"))
-        .withColumn("note_code", F.trim("note_code"))
-    )
+    listed = F.posexplode_outer(F.split("footnote_codes", ",")).alias("at", "note_code")
+    notes = codes.select("*", listed).withColumn("note_code", F.trim("note_code"))
     in_written_order = F.sort_array(F.collect_list(F.struct("at", "note")))["note"]
     footnote = F.when(F.count("note") > 0, F.array_join(in_written_order, "; ")).otherwise(UNKNOWN)
     series = (
-        with_labels(notes, [Lookup("footnote", "note_code", "note")], code_list)
+        with_labels(notes, [Lookup("footnote", "note_code", "note")], code_lists)
         .groupBy("series_id", *[lookup.code_column for lookup in lookups])
         .agg(footnote.alias("footnote"))
     )
     labels = [lookup.label_column for lookup in lookups]
-    return with_labels(series, lookups, code_list).select("series_id", *labels, "footnote")
+    return with_labels(series, lookups, code_lists).select("series_id", *labels, "footnote")
 
 
-def best_year_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each series' best year from its points alone, seasonal label by its own code."""
-    best = best_years(yearly_sums(points(read_table(spark, data_dir, "obs_current"))))
+def best_years_of_points(
+    series_points: DataFrame, codes: DataFrame, code_lists: CodeLists
+) -> DataFrame:
+    """The years in which the points of each series sum highest, with three of its labels."""
     lookups = (SECTOR, MEASURE, SEASONAL)
-    codes = series_codes(
-        read_table(spark, data_dir, "series_raw"), [lookup.code_column for lookup in lookups]
-    )
-    code_list = newest_entries(read_table(spark, data_dir, "code_labels"))
-    return with_labels(best.join(codes, "series_id", "left"), lookups, code_list).select(
+    best = best_years(yearly_sums(series_points)).join(codes, "series_id", "left")
+    return with_labels(best, lookups, code_lists).select(
         "series_id",
         "best_year",
         "value",
@@ -61,16 +55,16 @@ def best_year_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each series by year: four quarters, their total, its change and its rank."""
+def annual_summaries(series_points: DataFrame) -> DataFrame:
+    """Each series and year with its quarters, total, rank, and change between complete years."""
     series = Window.partitionBy("series_id")
     by_year = series.orderBy("year")
     full_total = F.when(F.col("quarters") == 4, F.col("total"))
     follows_directly = F.lag("year").over(by_year) == F.col("year").cast("bigint") - 1
     change = F.when(follows_directly, full_total - F.lag(full_total).over(by_year))
     return (
-        points(read_table(spark, data_dir, "obs_alldata"))
-        .repartition("series_id")
+        # One shuffle then serves the aggregation and both windows.
+        series_points.repartition("series_id")
         .groupBy("series_id", "year")
         .agg(
             *[value_in(period).alias(f"q{no}") for no, period in enumerate(QUARTERS, start=1)],
@@ -87,67 +81,59 @@ def series_annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_series_by_sector(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """Rank the leading index series of each sector and year by the total of a complete year."""
+def sector_leaders(
+    series_points: DataFrame, codes: DataFrame, code_lists: CodeLists, places: int = LEADING_PLACES
+) -> DataFrame:
+    """The index series with the greatest totals of a complete year, per sector and year."""
     totals = (
-        yearly_sums(points(read_table(spark, data_dir, "obs_current")))
+        yearly_sums(series_points)
         .where(F.col("line_count") == 4)
-        .join(_index_series(spark, data_dir).dropna(subset=["sector_code"]), "series_id")
+        .join(_index_series(codes).dropna(subset=["sector_code"]), "series_id")
         .withColumn("total", rounded("value"))
     )
     top = leaders(totals, ["sector_code", "year"], "total", places)
-    code_list = newest_entries(read_table(spark, data_dir, "code_labels"))
-    return with_labels(top, [SECTOR], code_list).select(
+    return with_labels(top, [SECTOR], code_lists).select(
         "sector_code", "year", "series_id", "sector_name", "total", "place"
     )
 
 
-def sector_measure_dashboard(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
-    """Store index levels by year, sector and measure, with subtotals for each and for the year."""
+def index_levels(series_points: DataFrame, codes: DataFrame) -> DataFrame:
+    """Counts, mean and range of the index series per year, at four levels of detail."""
     # One row per series and year makes the series of any group a plain count.
     series_years = (
-        points(read_table(spark, data_dir, "obs_current"))
-        .groupBy("series_id", "year")
+        series_points.groupBy("series_id", "year")
         .agg(
             F.count("*").alias("points"),
             F.sum("value").alias("total"),
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),
         )
-        .join(_index_series(spark, data_dir).fillna(UNKNOWN), "series_id")
+        .join(_index_series(codes).fillna(UNKNOWN), "series_id")
     )
     year, sector, measure = "year", "sector_code", "measure_code"
+    # In the order of their grouping ids.
     levels = {
         "detail": [year, sector, measure],
         "sector": [year, sector],
         "measure": [year, measure],
         "year": [year],
     }
-    dashboard = (
-        series_years.groupingSets(list(levels.values()), year, sector, measure)
-        .agg(
-            F.lit(list(levels))[F.grouping_id().cast("int")].alias("level"),
-            F.count("*").alias("series_count"),
-            F.sum("points").alias("point_count"),
-            (F.sum("total") / F.sum("points")).alias("mean_value"),
-            F.min("lowest").alias("min_value"),
-            F.max("highest").alias("max_value"),
-        )
-        .fillna("All")
+    groups = series_years.groupingSets(list(levels.values()), year, sector, measure).agg(
+        F.lit(list(levels))[F.grouping_id().cast("int")].alias("level"),
+        F.count("*").alias("series_count"),
+        F.sum("points").alias("point_count"),
+        (F.sum("total") / F.sum("points")).alias("mean_value"),
+        F.min("lowest").alias("min_value"),
+        F.max("highest").alias("max_value"),
     )
-    ordered = dashboard.select("level", *[name for name in dashboard.columns if name != "level"])
-    return publish(ordered, "sector_measure_dashboard", folder)
+    return groups.select("level", *groups.drop("level").columns).fillna("All")
 
 
-def series_quarter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each point its change on the quarter and on the year, and a four-quarter mean."""
+def quarter_changes(series_points: DataFrame) -> DataFrame:
+    """The points with their changes and moving mean, each null where a gap is in the way."""
     value = F.col("value")
-    return points(read_table(spark, data_dir, "obs_alldata")).select(
-        "series_id",
-        "year",
-        "period",
+    return series_points.select(
+        *KEY,
         value,
         rounded(value - value_at(-1)).alias("quarter_change"),
         rounded(value - value_at(-4)).alias("year_change"),
@@ -155,25 +141,72 @@ def series_quarter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_rebased_index(
-    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
-) -> DataFrame:
-    """Scale each index series so that the four positive quarters of a base year average 100."""
+def rebased(series_points: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+    """The points as a percentage of the base year, for series with four positive points in it."""
     series = Window.partitionBy("series_id")
     base_point = F.when((F.col("year") == base_year) & (F.col("value") > 0), F.col("value"))
     base = F.when(F.count(base_point).over(series) == 4, F.avg(base_point).over(series))
-    descriptions = read_table(spark, data_dir, "series_raw")
     return (
-        points(read_table(spark, data_dir, "obs_alldata"))
-        .join(series_with_code(descriptions, "duration_code", INDEX_DURATION), "series_id")
-        .withColumn("base_value", base)
+        series_points.withColumn("base_value", base)
         .dropna(subset=["base_value"])
         .withColumn("index_value", 100 * F.col("value") / F.col("base_value"))
-        .select("series_id", "year", "period", "base_value", "index_value")
+        .select(*KEY, "base_value", "index_value")
     )
 
 
-def _index_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    codes = ["duration_code", "sector_code", "measure_code"]
-    series = series_codes(read_table(spark, data_dir, "series_raw"), codes)
-    return series.where(F.col("duration_code") == INDEX_DURATION).drop("duration_code")
+def series_catalog_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each series once, with all its codes and each of its footnotes spelled out."""
+    return labelled_series(_codes(spark, data_dir), _code_lists(spark, data_dir))
+
+
+def best_year_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each series' best year from its points alone, seasonal label by its own code."""
+    current = points(read_table(spark, data_dir, "obs_current"))
+    return best_years_of_points(current, _codes(spark, data_dir), _code_lists(spark, data_dir))
+
+
+def series_annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out each series by year: four quarters, their total, its change and its rank."""
+    return annual_summaries(points(read_table(spark, data_dir, "obs_alldata")))
+
+
+def top_series_by_sector(
+    spark: SparkSession, data_dir: str, places: int = LEADING_PLACES
+) -> DataFrame:
+    """Rank the leading index series of each sector and year by the total of a complete year."""
+    current = points(read_table(spark, data_dir, "obs_current"))
+    return sector_leaders(current, _codes(spark, data_dir), _code_lists(spark, data_dir), places)
+
+
+def sector_measure_dashboard(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store index levels by year, sector and measure, with subtotals for each and for the year."""
+    current = points(read_table(spark, data_dir, "obs_current"))
+    return publish(index_levels(current, _codes(spark, data_dir)), "dashboard", folder)
+
+
+def series_quarter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each point its change on the quarter and on the year, and a four-quarter mean."""
+    return quarter_changes(points(read_table(spark, data_dir, "obs_alldata")))
+
+
+def series_rebased_index(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR
+) -> DataFrame:
+    """Scale each index series so that the quarters of a base year average 100."""
+    history = points(read_table(spark, data_dir, "obs_alldata"))
+    index_series = _index_series(_codes(spark, data_dir))
+    return rebased(history.join(index_series, "series_id", "semi"), base_year)
+
+
+def _index_series(codes: DataFrame) -> DataFrame:
+    return codes.where(F.col("duration_code") == INDEX_DURATION)
+
+
+def _codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_codes(read_table(spark, data_dir, "series_raw"))
+
+
+def _code_lists(spark: SparkSession, data_dir: str) -> CodeLists:
+    return newest_entries(read_table(spark, data_dir, "code_labels"))

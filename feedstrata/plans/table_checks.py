@@ -1,5 +1,7 @@
 """Checks of the raw tables: rule failures, keys, gaps and agreement between files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,85 +45,46 @@ FOREIGN_KEYS = {
 }
 
 
-def expectation_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Count the rows that each quality rule checks, fails and has dropped, per dataset."""
-
-    def observation_metrics(table: str) -> DataFrame:
-        typed = with_types(read_table(spark, data_dir, table), feed.OBSERVATION_TYPES)
-        return rule_metrics(typed, feed.OBSERVATION_RULES)
-
-    records = unchecked_landed_records(read_table(spark, data_dir, "landed_files"))
-    metrics = {
-        "obs_current": observation_metrics("obs_current"),
-        "obs_alldata": observation_metrics("obs_alldata"),
-        "series_raw": rule_metrics(read_table(spark, data_dir, "series_raw"), feed.SERIES_RULES),
-        "population": rule_metrics(records, feed.POPULATION_RULES),
-    }
-    return publish(stack_tables(metrics, "dataset"), "rule_metrics", folder)
-
-
-def observation_quarantine(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
-    """Split raw observations into a typed table and a quarantine, which is returned as raw text."""
-    folder = folder or new_folder(spark, "quarantine")
-    lines = read_table(spark, data_dir, "obs_current").select(
-        "line_id", "source_file", *feed.OBSERVATION_TYPES
+def dimension_rows(series_lines: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Every row of every dimension as ``dimension``, non-null ``key_value`` and ``content``."""
+    series = descriptions(series_lines).select(
+        F.lit("series_raw"), "series_id", F.array(*feed.SERIES_CODES)
     )
-    typed = with_types(lines.withColumn("raw", F.struct("*")), feed.OBSERVATION_TYPES)
-    failing = rejected(typed, feed.OBSERVATION_RULES).select("raw.*", "failed_rules")
-    _, quarantined = run_together(
-        spark,
-        [
-            lambda: publish(observations(lines), "accepted", folder),
-            lambda: publish(failing, "quarantined", folder),
-        ],
+    codes = trim_text(code_labels).select(
+        F.concat(F.lit("code_labels."), "list_name"), "code", F.array("label")
     )
-    return quarantined
+    return series.union(codes).toDF("dimension", "key_value", "content").dropna()
 
 
-def dimension_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the series ids and codes that are listed more than once, and so multiply joined rows."""
+def repeated_keys(dimensions: DataFrame) -> DataFrame:
+    """The keys with several dimension rows, and how many of those rows differ."""
     return (
-        _dimension_rows(spark, data_dir)
-        .groupBy("dimension", "key_value")
+        dimensions.groupBy("dimension", "key_value")
         .agg(F.count("*").alias("row_count"), F.count_distinct("content").alias("variant_count"))
         .where(F.col("row_count") > 1)
     )
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the series ids and codes that are in use but missing from their dimension."""
-
-    def usage(table: str) -> DataFrame:
-        targets = FOREIGN_KEYS[table]
-        dimension = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
-        return (
-            stack_columns(read_table(spark, data_dir, table), list(targets), keep=["source_file"])
-            .dropna(subset=["item"])
-            .groupBy("column_name", F.trim("item").alias("key_value"))
-            .agg(
-                F.count("*").alias("row_count"), F.count_distinct("source_file").alias("file_count")
-            )
-            .withColumn("dimension", dimension[F.col("column_name")])
-        )
-
+def orphans(lines: DataFrame, foreign_keys: Mapping[str, str], dimensions: DataFrame) -> DataFrame:
+    """The values of the foreign-key columns that their dimension lacks, with rows and files."""
+    target = F.map_from_arrays(F.lit(list(foreign_keys)), F.lit(list(foreign_keys.values())))
     key = ["dimension", "key_value"]
-    known = _dimension_rows(spark, data_dir).select(*key).distinct()
     return (
-        stack_tables({table: usage(table) for table in FOREIGN_KEYS}, "table_name")
-        .join(known, key, "anti")
-        .withColumnRenamed("key_value", "missing_value")
-        .select("table_name", "column_name", "missing_value", "row_count", "file_count")
+        stack_columns(lines, list(foreign_keys), keep=["source_file"])
+        .dropna(subset=["item"])
+        .groupBy("column_name", F.trim("item").alias("key_value"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
+        .withColumn("dimension", target[F.col("column_name")])
+        .join(dimensions.select(*key).distinct(), key, "anti")
+        .select("column_name", F.col("key_value").alias("missing_value"), "row_count", "file_count")
     )
 
 
-def observation_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the figures that one release of a file gives on several lines, and how they differ."""
+def key_conflicts(lines: DataFrame) -> DataFrame:
+    """The keys with several different lines in one release of a file, and the range of values."""
     key = ["source_file", "release_no", *KEY]
-    lines = figures(read_table(spark, data_dir, "obs_alldata"))
     # Conflicts are rare. A pass over key hashes finds them, and only those are counted in full.
-    hashed = lines.withColumn("key_hash", F.xxhash64(*key))
+    hashed = figures(lines).withColumn("key_hash", F.xxhash64(*key))
     suspects = materialize(
         hashed.groupBy("key_hash")
         .agg(F.count("*").alias("rows"), (F.min("line_id") < F.max("line_id")).alias("is_suspect"))
@@ -142,19 +105,13 @@ def observation_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_alldata_reconciliation(
-    spark: SparkSession, data_dir: str, first_year: int = CURRENT_FILE_START
-) -> DataFrame:
-    """Compare the newest figures of the current and the full-history files, series by series."""
-    both = figures_of_both_files(
-        read_table(spark, data_dir, "obs_current"), read_table(spark, data_dir, "obs_alldata")
-    )
+def reconciliation(both: DataFrame) -> DataFrame:
+    """Per series, the keys on which the figures of both files agree, differ or are one-sided."""
     current, history = F.col("current"), F.col("history")
     in_both = current.isNotNull() & history.isNotNull()
     agree = current["value"].eqNullSafe(history["value"])
     return (
-        both.where(F.col("year") >= first_year)
-        .groupBy(*KEY)
+        both.groupBy(*KEY)
         .agg(
             newest_where(F.col("is_current")).alias("current"),
             newest_where(~F.col("is_current")).alias("history"),
@@ -170,13 +127,12 @@ def current_alldata_reconciliation(
     )
 
 
-def series_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of quarters without a usable figure between two points of a series."""
+def coverage_gaps(series_points: DataFrame) -> DataFrame:
+    """Each run of quarters that is missing between two points of a series."""
     in_time_order = Window.partitionBy("series_id").orderBy("quarter")
     first, last = F.col("quarter") + 1, F.col("next_quarter") - 1
     return (
-        points(read_table(spark, data_dir, "obs_alldata"))
-        .withColumn("next_quarter", F.lead("quarter").over(in_time_order))
+        series_points.withColumn("next_quarter", F.lead("quarter").over(in_time_order))
         .where(first <= last)
         .select(
             "series_id",
@@ -189,13 +145,12 @@ def series_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def annual_average_check(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
-    """Find the years whose published mean is off the mean of their four quarters."""
+def wrong_annual_means(in_force: DataFrame, tolerance: float) -> DataFrame:
+    """The complete years, among newest figures, whose published mean is not the computed one."""
     published = value_in(feed.ANNUAL_MEAN)
     computed = sum(value_in(quarter) for quarter in feed.QUARTERS) / 4
     return (
-        newest_figures(read_table(spark, data_dir, "obs_alldata"))
-        .groupBy("series_id", "year")
+        in_force.groupBy("series_id", "year")
         .agg(
             published.alias("published"),
             rounded(computed).alias("computed"),
@@ -205,12 +160,84 @@ def annual_average_check(spark: SparkSession, data_dir: str, tolerance: float =
     )
 
 
-def _dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of every dimension as ``dimension``, non-null ``key_value`` and ``content``."""
-    series = descriptions(read_table(spark, data_dir, "series_raw")).select(
-        F.lit("series_raw"), "series_id", F.array(*feed.SERIES_CODES)
+def expectation_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Count the rows that each quality rule checks, fails and has dropped, per dataset."""
+
+    def observation_metrics(table: str) -> DataFrame:
+        typed = with_types(read_table(spark, data_dir, table), feed.OBSERVATION_TYPES)
+        return rule_metrics(typed, feed.OBSERVATION_RULES)
+
+    records = unchecked_landed_records(read_table(spark, data_dir, "landed_files"))
+    metrics = {
+        "obs_current": observation_metrics("obs_current"),
+        "obs_alldata": observation_metrics("obs_alldata"),
+        "series_raw": rule_metrics(read_table(spark, data_dir, "series_raw"), feed.SERIES_RULES),
+        "population": rule_metrics(records, feed.POPULATION_RULES),
+    }
+    return publish(stack_tables(metrics, "dataset"), "rule_metrics", folder)
+
+
+def observation_quarantine(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Split raw observations into a typed table and a quarantine, which is returned as raw text."""
+    folder = folder or new_folder(spark, "quarantine")
+    lines = read_table(spark, data_dir, "obs_current").select(
+        "line_id", "source_file", *feed.OBSERVATION_TYPES
     )
-    codes = trim_text(read_table(spark, data_dir, "code_labels")).select(
-        F.concat(F.lit("code_labels."), "list_name"), "code", F.array("label")
+    typed = with_types(lines.withColumn("raw", F.struct("*")), feed.OBSERVATION_TYPES)
+    failing = rejected(typed, feed.OBSERVATION_RULES).select("raw.*", "failed_rules")
+    _, quarantined = run_together(
+        spark,
+        [
+            lambda: publish(observations(lines), "accepted", folder),
+            lambda: publish(failing, "quarantined", folder),
+        ],
+    )
+    return quarantined
+
+
+def dimension_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the series ids and codes that are listed more than once, and so multiply joined rows."""
+    return repeated_keys(_dimensions(spark, data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the series ids and codes that are in use but missing from their dimension."""
+    dimensions = _dimensions(spark, data_dir)
+    found = {
+        table: orphans(read_table(spark, data_dir, table), foreign_keys, dimensions)
+        for table, foreign_keys in FOREIGN_KEYS.items()
+    }
+    return stack_tables(found, "table_name")
+
+
+def observation_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the figures that one release of a file gives on several lines, and how they differ."""
+    return key_conflicts(read_table(spark, data_dir, "obs_alldata"))
+
+
+def current_alldata_reconciliation(
+    spark: SparkSession, data_dir: str, first_year: int = CURRENT_FILE_START
+) -> DataFrame:
+    """Compare the newest figures of the current and the full-history files, series by series."""
+    both = figures_of_both_files(
+        read_table(spark, data_dir, "obs_current"), read_table(spark, data_dir, "obs_alldata")
+    )
+    return reconciliation(both.where(F.col("year") >= first_year))
+
+
+def series_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of quarters without a usable figure inside each series."""
+    return coverage_gaps(points(read_table(spark, data_dir, "obs_alldata")))
+
+
+def annual_average_check(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Find the years whose published mean is off the mean of their four quarters."""
+    return wrong_annual_means(newest_figures(read_table(spark, data_dir, "obs_alldata")), tolerance)
+
+
+def _dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimension_rows(
+        read_table(spark, data_dir, "series_raw"), read_table(spark, data_dir, "code_labels")
     )
-    return series.union(codes).toDF("dimension", "key_value", "content").dropna()
