@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from feedstrata.storage.folders import exists, qualified, touch
 from feedstrata.storage.tables import ANY_FILE_AGE
 
+# Spark 4.1 lists a whole batch again for each name in it that looks like a pattern, such as
+# "notes[1].txt". Small batches keep that from growing with the square of the folder.
+PLAIN_FILES_PER_BATCH = 5_000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder: ``path`` relative to it, ``modified_at`` and ``content``."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return files.select(
+    reader = _session_for_small_files(spark).read.format("binaryFile")
+    return reader.load(folder, recursiveFileLookup=True).select(
         _relative_path(spark, folder),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string"),
@@ -34,8 +38,9 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each path is read once, as its delivery 0. For a folder whose files are overwritten or
     removed, mirror it into a landing area instead.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return reader.load(folder, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).select(
+    reader = _session_for_small_files(spark).readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=PLAIN_FILES_PER_BATCH)
+    return reader.load(folder, recursiveFileLookup=True).select(
         _relative_path(spark, folder),
         F.lit(0).cast("bigint").alias("delivery"),
         F.col("content").cast("string"),
@@ -65,5 +70,22 @@ def export_files(files: DataFrame, folder: str) -> int:
     return count
 
 
+def _session_for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session that gives a task thousands of files to list or read.
+
+    By default a task lists one path and reads about thirty files, and a folder of small files
+    drowns in tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = spark.conf.getAll | {
+        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, settings):
+        session.conf.set(name, settings[name])
+    return session
+
+
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("path")

@@ -2,7 +2,7 @@
 
 Requests are logged in any order, and a late one can change an earlier answer. Each batch is
 therefore appended to a narrow log, from which the part of the result that it touches is derived
-again. Bodies are read once, when they arrive.
+again. Bodies are only read in the batch that brings them.
 """
 
 from datetime import timedelta
@@ -41,7 +41,8 @@ def archive_versions(fetches: DataFrame, folder: str, buckets: int | None = None
     )
 
     def archive(arrived: DataFrame, batch: int) -> None:
-        distinct = arrived.select("sha256", "content").dropDuplicates(["sha256"])
+        # Most downloads are repeats. Unlike dropDuplicates, distinct sheds them without a sort.
+        distinct = arrived.select("sha256", "content").distinct()
         contents.append(distinct.join(contents.read(), "sha256", "anti"), batch)
         log.append(arrived.drop("content"), batch)
 

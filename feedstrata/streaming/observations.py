@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedstrata.feed import OBSERVATION_RULES, OBSERVATION_TYPES
 from feedstrata.functions.numbers import steady_sum
+from feedstrata.functions.periods import utc_date
 from feedstrata.model.observations import best_years, observations
 from feedstrata.model.series import MEASURE, SECTOR, codes_by_release, newest_entries
 from feedstrata.operators.cleaning import trim_text, with_types
@@ -38,18 +39,18 @@ _QUALITY = (
 
 def append_unseen_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Append each line of a stream once, however often it is delivered, and return the table."""
-    table = BatchTable(lines.sparkSession, f"{folder}/data", SCHEMAS["obs_alldata"])
+    schema = f"{SCHEMAS['obs_alldata']}, load_date date"
+    table = BatchTable(lines.sparkSession, f"{folder}/data", schema)
 
     def append(arrived: DataFrame, batch: int) -> None:
         fresh = arrived.dropDuplicates(["line_id"])
         if table.batches():
-            # Bounding the ids lets Parquet statistics skip most of what is stored.
-            low, high = arrived.agg(F.min("line_id"), F.max("line_id")).first()
-            near = table.read().where(F.col("line_id").between(low, high))
-            fresh = fresh.join(near, "line_id", "anti")
+            # A repeat keeps its first load time, so only the batch's days need to be searched.
+            days = [row.load_date for row in arrived.select("load_date").distinct().collect()]
+            fresh = fresh.join(table.read().where(F.col("load_date").isin(days)), "line_id", "anti")
         table.append(fresh, batch)
 
-    for_each_batch(lines, folder, append)
+    for_each_batch(lines.withColumn("load_date", utc_date("ingested_at")), folder, append)
     return table.read()
 
 

@@ -60,7 +60,7 @@ def test_series_jobs_scan_once_and_shuffle_twice(spark, awkward_feed, name):
 def test_lines_are_reduced_before_the_shuffle_and_unused_columns_not_read(spark, awkward_feed):
     plan = physical_plan(points(read_table(spark, awkward_feed, "obs_alldata")))
     before_shuffle = plan.partition("Exchange")[2]
-    assert "partial_max" in before_shuffle
+    assert "partial_max" in before_shuffle and "IN (Q01,Q02,Q03,Q04)" in before_shuffle
     assert not re.findall("footnote_codes|source_file|ingested_at", before_shuffle)
 
 
