@@ -32,7 +32,7 @@ _LOG = f"{_PROVENANCE}, table_name string, header array<string>, outcome string,
 class RawLayer:
     """Append-only text tables: one per name of a tab-separated file, and one of documents.
 
-    Nothing is typed or trimmed here, so no content can fail a load. With ``strict_headers`` a
+    Nothing is typed or trimmed here, so no value can fail a load. With ``strict_headers`` a
     file is also rejected for a column without a name, or for names that differ only in case.
     """
 
@@ -70,9 +70,8 @@ class RawLayer:
         for_each_batch(self._classified(files), self.folder, self._load_batch)
 
     def _classified(self, files: DataFrame) -> DataFrame:
-        is_delimited = in_folder_named("path", feed.FEED_FOLDER) | file_name("path").isin(
-            *_FEED_FILES
-        )
+        is_known = file_name("path").isin(*_FEED_FILES)
+        is_delimited = is_known | in_folder_named("path", feed.FEED_FOLDER)
         is_present = F.col("content").isNotNull()
         outcome = (
             F.when(~is_present, "removed")

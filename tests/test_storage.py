@@ -1,6 +1,7 @@
 """Stored tables survive replays and stops."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
+def test_a_local_session_without_a_checkpoint_folder_is_given_one():
+    context = Mock(master="local[2]")
+    context.getCheckpointDir.side_effect = [None, "file:/scratch"]
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert new_folder(session, "job").startswith("file:/scratch/job-")
+    context.setCheckpointDir.assert_called_once()
+
+
 def test_publishing_replaces_the_table(tmp_path, ones):
     publish(ones, "report", str(tmp_path))
     assert rows_of(publish(ones.where("key = 3"), "report", str(tmp_path))) == [(3, 1)]

@@ -1,12 +1,14 @@
 """What jobs leave in storage besides the rows they return, and what their parameters do."""
 
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from feedstrata.jobs import JOBS
 from feedstrata.plans import gold, maintenance, monitoring, releases, silver, table_checks
 from feedstrata.sources.tables import read_table
+from feedstrata.storage import keyed
 from tests.comparing import assert_same_rows, file_states, rows_of, run_sql, table
 from tests.feed_rows import description, observation, write_feed
 from tests.job_sql import JOB_SQL
@@ -17,6 +19,7 @@ from tests.job_sql import JOB_SQL
     [
         "alldata_current_merge",
         "backfill_year_range",
+        "bronze_release_retention",
         "gold_best_year_labelled",
         "gold_population_stats",
         "gold_series_yearly_population",
@@ -79,6 +82,18 @@ def test_merging_the_same_files_again_changes_no_value(spark, awkward_feed, tmp_
     assert_same_rows(stored.read(), before)
 
 
+def test_a_merge_is_judged_against_the_stopped_one_before_it(spark, tmp_path, monkeypatch):
+    stored = maintenance.figure_table(spark, str(tmp_path))
+    one, two = (table(spark, stored.schema, [("A", 2020, "Q01", value)]) for value in (1.0, 2.0))
+    maintenance.merge_figures(stored, one)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(keyed, "replace_partitions", Mock(side_effect=ConnectionError))
+        maintenance.merge_figures(stored, two)
+
+    assert rows_of(maintenance.merge_figures(stored, one), "action") == [("updated",)]
+    assert rows_of(stored.read(), "value") == [(1.0,)]
+
+
 def test_a_backfill_replaces_its_years_whole_and_touches_no_other(spark, tmp_path):
     feed = write_feed(
         tmp_path / "feed",
@@ -100,10 +115,19 @@ def test_retention_stores_every_line_once_and_unchanged(spark, awkward_feed, tmp
     lines = read_table(spark, awkward_feed, "obs_alldata").distinct()
     is_old = (lines.source_file == "v1/pr/pr.data.1.AllData") & (lines.release_no < 9)
     for tier, expected in {"archive": lines.where(is_old), "compact": lines.where(~is_old)}.items():
-        stored = spark.read.parquet(str(tmp_path / "lines" / f"tier={tier}"))
+        stored = spark.read.parquet(str(tmp_path / tier))
         assert_same_rows(stored.select(*lines.columns), expected)
 
 
+def test_the_archive_keeps_lines_that_have_left_the_input(spark, tmp_path):
+    lines = [observation("A", "2020", "Q01", "1", release) for release in (1, 2, 3, 4)]
+    for name, held in {"before": lines[:3], "after": lines[1:]}.items():
+        feed = write_feed(tmp_path / name, obs_alldata=held)
+        maintenance.bronze_release_retention(spark, feed, str(tmp_path))
+    for tier, releases_held in {"archive": [(1,), (2,)], "compact": [(3,), (4,)]}.items():
+        assert rows_of(spark.read.parquet(str(tmp_path / tier)), "release_no") == releases_held
+
+
 def test_monitoring_replaces_recounted_days_and_keeps_expired_ones(spark, tmp_path):
     old, recent, extra = (observation("A", "2020", "Q01", "1", release) for release in (1, 2, 2))
     for name, lines in {"before": [old, recent], "after": [recent, recent, extra]}.items():
