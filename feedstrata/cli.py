@@ -40,7 +40,8 @@ def land(spark: SparkSession, options: argparse.Namespace) -> int:
     """Download the sources and land what changed. Fails if a source is of an unknown type."""
     sources = _read_sources(spark, options.sources)
     if options.contact:
-        logs = fetch_sources(sources, WebClient(options.contact), options.requests, options.tasks)
+        client = WebClient(options.contact, tasks_per_host=options.tasks_per_host)
+        logs = fetch_sources(sources, client, options.requests, options.tasks)
     else:
         logs = RequestLogs.read(spark, options.requests)
     outcomes = land_sources(LandingArea(spark, options.landing), sources, logs)
@@ -108,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--contact", metavar="E-MAIL", help="address to send with each request")
     mode.add_argument("--offline", action="store_true", help="land the requests logged so far")
     sub.add_argument("--tasks", type=int, help="tasks that download at once")
+    sub.add_argument("--tasks-per-host", type=int, default=WebClient.tasks_per_host)
 
     add(mirror, files="folder to read", landing=area)
     add(export, landing=area, files="folder to create")

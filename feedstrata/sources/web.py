@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedstrata.functions.paths import url_origin
 from feedstrata.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -46,6 +47,7 @@ class WebClient:
     attempts: int = 3
     backoff_seconds: float = 1.0
     connections_per_task: int = 4
+    tasks_per_host: int = 8
     send: Callable = urlopen
 
     def __post_init__(self) -> None:
@@ -82,8 +84,9 @@ class WebClient:
 def download(requests: DataFrame, client: WebClient, tasks: int) -> DataFrame:
     """Request the ``url`` of each row, adding ``status``, ``fetched_at`` and ``body``.
 
-    At most ``tasks * client.connections_per_task`` requests are open at once, and a task holds
-    only their bodies. Every action on the result downloads again, so write it out first.
+    The URLs of a host are spread over at most ``client.tasks_per_host`` of the tasks, so that a
+    large cluster does not overwhelm one server. A task holds only the bodies of its open requests.
+    Every action on the result downloads again, so write it out first.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +103,9 @@ def download(requests: DataFrame, client: WebClient, tasks: int) -> DataFrame:
                     )
 
     schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
+    lane = F.pmod(F.xxhash64("url"), F.lit(client.tasks_per_host))
     return (
-        requests.repartition(tasks, "url")
+        requests.repartition(tasks, url_origin("url"), lane)
         .mapInArrow(fetch, schema)
         .withColumns(
             {"fetched_at": F.timestamp_micros("fetched_at"), "body": F.col("body").cast("string")}

@@ -1,6 +1,7 @@
 """Downloading, against a made-up web that is a dictionary. No connection is opened."""
 
 import io
+from dataclasses import replace
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
@@ -11,7 +12,7 @@ from feedstrata.plans.fetching import fetch_sources, request_outcomes
 from feedstrata.plans.landing import RequestLogs, land_sources
 from feedstrata.sources.landing_area import LandingArea
 from feedstrata.sources.tables import SCHEMAS
-from feedstrata.sources.web import WebClient
+from feedstrata.sources.web import WebClient, download
 from feedstrata.streaming.downloads import stream_file_versions
 from tests.comparing import rows_of, table
 
@@ -60,6 +61,13 @@ def test_urls_cannot_reach_local_files(tmp_path):
     assert (answer.status, answer.body) == (None, b"")
 
 
+def test_one_host_is_asked_by_only_a_few_tasks(spark):
+    urls = table(spark, "url string", [(f"{HOST}/{n}",) for n in range(60)])
+    answers = download(urls, replace(client_for({}), tasks_per_host=3), tasks=16)
+    tasks = [row[0] for row in answers.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 60 and 1 < len(set(tasks)) <= 3
+
+
 def test_sources_are_downloaded_logged_and_landed_byte_for_byte(spark, tmp_path):
     listing = b'<a href="/pr/a b"><a href="/pr/empty"><a href="/pr/dead"><a href="/pr/sub/">'
     client = client_for(

@@ -67,6 +67,12 @@ def test_exact_copies_are_spread_too(spark, names):
     assert largest_task_share(join_skewed_left(copies, names, ["key"], ["key"])) < 0.4
 
 
+def test_a_retried_task_deals_its_rows_alike_in_whatever_order_it_gets_them(facts):
+    hot, shuffled = HotKeys.find(facts, ["key"]), facts.repartition(4, "id")
+    first, retry = (shuffled.sortWithinPartitions("id", ascending=up) for up in (True, False))
+    assert_same_rows(hot.deal(first, ["id"]), hot.deal(retry, ["id"]))
+
+
 def test_joins_that_keep_the_copied_side_are_refused(facts, names):
     with pytest.raises(ValueError, match="full"):
         join_skewed_left(facts, names, ["key"], ["id"], "full")
