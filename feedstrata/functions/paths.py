@@ -12,6 +12,12 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def is_named(path: Column | str, name: str) -> Column:
+    """Whether the file has exactly this name, in a form that Spark can push into a scan."""
+    path = F.col(path) if isinstance(path, str) else path
+    return (path == name) | path.endswith(f"/{name}")
+
+
 def folder_of(path: Column | str) -> Column:
     """The path through its last slash; empty for a file at the top."""
     return F.left(path, F.length(path) - F.length(file_name(path)))

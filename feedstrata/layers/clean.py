@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedstrata import feed
 from feedstrata.functions import json_text
-from feedstrata.functions.paths import file_name, table_of
+from feedstrata.functions.paths import is_named, table_of
 from feedstrata.layers.columns import (
     LINEAGE_COLUMNS,
     LOAD_COLUMNS,
@@ -66,7 +66,7 @@ class CleanLayer:
 
     def observations(self, name: str = feed.CURRENT_FILE) -> DataFrame:
         """The observations of the files with exactly this name."""
-        return self._typed(table_of(name), _OBSERVATIONS).where(file_name("source_file") == name)
+        return self._typed(table_of(name), _OBSERVATIONS).where(is_named("source_file", name))
 
     def population(self) -> DataFrame:
         """The yearly records of the population documents."""
@@ -81,7 +81,7 @@ class CleanLayer:
     def text_columns(self, name: str, header_names: Sequence[str]) -> DataFrame:
         """Some columns of the series or pass-through files with exactly this name."""
         rows = select_by_header(self.text_table(table_of(name)), header_names)
-        return rows.where(file_name("source_file") == name)
+        return rows.where(is_named("source_file", name))
 
     def _append_observations(self, raw: RawLayer, table: str) -> None:
         lines = select_by_header(raw.table(table).stream(), list(feed.OBSERVATION_TYPES))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedstrata.feed import POPULATION_FILE, POPULATION_RULES
 from feedstrata.functions import json_text
-from feedstrata.functions.paths import file_name
+from feedstrata.functions.paths import is_named
 from feedstrata.operators.rules import keep_valid
 from feedstrata.operators.versions import newest
 from feedstrata.sources.listings import succeeded
@@ -26,7 +26,7 @@ RECORD_SCHEMA = "nation_id string, year int, nation string, population bigint"
 
 def is_population_file(path: Column | str) -> Column:
     """Whether a landed path is a population document."""
-    return file_name(path) == POPULATION_FILE
+    return is_named(path, POPULATION_FILE)
 
 
 def flatten_records(rows: DataFrame, data: Column, *keep: str) -> DataFrame:

@@ -112,8 +112,9 @@ def gold_series_yearly_population(
         .groupBy("year")
         .agg(F.max("population").alias("population"))
     )
-    current = observations(read_table(spark, data_dir, "obs_current"))
-    report = yearly_population(current, nation, series_id, period)
+    # Equality after trimming cannot be pushed into the scan, but this weaker test can.
+    lines = read_table(spark, data_dir, "obs_current").where(F.col("series_id").contains(series_id))
+    report = yearly_population(observations(lines), nation, series_id, period)
     stored = publish(report, "yearly_population", folder)
     # There are few years; the further sort keys let Spark spread each over many tasks.
     return stored.orderBy("year", "value", "_metadata.row_index")

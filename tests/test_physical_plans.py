@@ -7,6 +7,7 @@ import pytest
 
 from feedstrata.jobs import JOBS
 from feedstrata.model.observations import points
+from feedstrata.model.population import landed_records
 from feedstrata.plans.landing import restored_area
 from feedstrata.sources.tables import read_table
 from tests.comparing import physical_plan
@@ -74,5 +75,10 @@ def test_failed_requests_are_skipped_in_the_scan(spark, awkward_feed):
     assert re.search(r"PushedFilters: \[.*status,200", plan)
 
 
+def test_files_are_picked_by_name_in_the_scan(spark, awkward_feed):
+    plan = physical_plan(landed_records(read_table(spark, awkward_feed, "landed_files")))
+    assert re.search(r"PushedFilters: \[.*StringEndsWith\(path,/population.json", plan)
+
+
 def test_the_manifest_does_not_read_file_contents(spark, awkward_feed):
     assert "content" not in physical_plan(restored_area(spark, awkward_feed).manifest())
