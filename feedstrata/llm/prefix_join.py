@@ -24,10 +24,6 @@ _SALTED, _CLOSING = b"\xfe", b"\xff"
 SAMPLES_PER_RANGE = 32
 MAX_BOUND_BYTES = 1024
 
-_SWEEP = (
-    Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-)
-
 
 def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> DataFrame:
     """Add ``stack``: all values of ``prefixes.prefix`` that ``key`` starts with, shortest first.
@@ -42,7 +38,8 @@ def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> D
     bounds = _range_bounds(probes.select("position").union(intervals.select("position")))
 
     edges = materialize(_edges(intervals, bounds), "interval-edges")
-    height = F.sum("step").over(_SWEEP).cast("int")
+    swept = Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    height = F.sum("step").over(swept).cast("int")
     deepest = edges.select(height.alias("height")).agg(F.max("height")).first()[0] or 1
 
     probes = probes.withColumns({"range": _range_of(F.col("position"), bounds), "step": F.lit(0)})
@@ -51,7 +48,7 @@ def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> D
         F.last(F.when((F.col("step") == 1) & (F.col("height") == level), F.col("prefix")), True)
         for level in range(1, deepest + 1)
     ]
-    stack = F.slice(F.array(*[level.over(_SWEEP) for level in levels]), 1, F.col("height"))
+    stack = F.slice(F.array(*[level.over(swept) for level in levels]), 1, F.col("height"))
     return events.withColumn("stack", stack).where(F.col("step") == 0).select("row.*", "stack")
 
 
