@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from feedstrata.llm import ragged
 from feedstrata.llm.byte_codec import ByteCodec
-from feedstrata.llm.chunks import PORTION_BYTES, ChunkEncoder, split_chunks
-from feedstrata.llm.corpus import whole_text
+from feedstrata.llm.chunks import PORTION_BYTES, REMEMBERED_CHUNKS, ChunkEncoder, split_chunks
+from feedstrata.llm.corpus import use_small_batches, whole_text
 from feedstrata.llm.lexicon import Lexicon
 from feedstrata.storage.folders import new_folder, write_bytes
 from feedstrata.storage.tables import materialize
@@ -43,6 +43,7 @@ class CorpusEncoder:
         There are at most ``1 / min_share`` of them, which bounds the lexicon.
         """
         spark = documents.sparkSession
+        use_small_batches(spark)
         words = pc.unique(codec.split(_frequent_chunks(documents, min_share))[0])
         entries = dict(zip(words.to_pylist(), codec.merge(words).to_pylist(), strict=True))
         entries |= {token: [number] for token, number in codec.special_ids.items()}
@@ -88,15 +89,23 @@ def decode_documents(encoded: DataFrame, codec: ByteCodec) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def _frequent_chunks(documents: DataFrame, min_share: float) -> pa.StringArray:
-    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = ragged.text_portions(batch["text"], PORTION_BYTES)
-            chunks = pa.chunked_array([split_chunks(part)[0] for part in parts], pa.string())
-            yield pa.record_batch(chunks.value_counts().flatten(), ["chunk", "uses"])
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts, added up over as many batches as a task can remember chunks for."""
+    counts = none = pa.schema({"chunk": pa.string(), "uses": pa.int64()}).empty_table()
+    for batch in batches:
+        for texts in ragged.text_portions(batch["text"], PORTION_BYTES):
+            more = pa.table(split_chunks(texts)[0].value_counts().flatten(), schema=none.schema)
+            both = pa.concat_tables([counts, more]).group_by("chunk", use_threads=False)
+            counts = both.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"})
+            if len(counts) > REMEMBERED_CHUNKS:
+                yield from counts.to_batches()
+                counts = none
+    yield from counts.to_batches()
+
 
+def _frequent_chunks(documents: DataFrame, min_share: float) -> pa.StringArray:
     texts = documents.select(whole_text().alias("text"))
-    partial = texts.mapInArrow(count_chunks, "chunk string, uses long")
+    partial = texts.mapInArrow(_count_chunks, "chunk string, uses long")
     short = partial.where(F.octet_length("chunk") <= MAX_LEXICON_WORD_BYTES)
     counts = materialize(short.groupBy("chunk").agg(F.sum("uses").alias("uses")), "word-counts")
     total = counts.agg(F.sum("uses")).first()[0] or 0

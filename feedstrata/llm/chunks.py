@@ -12,24 +12,24 @@ from feedstrata.llm import ragged
 PORTION_BYTES = 4 << 20
 REMEMBERED_CHUNKS = 1 << 20
 
-# The bytes with which a white-space character can start in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_WHITE_SPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+_MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
 _ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """Texts cut into chunks of about a word, and the offsets of each text's chunks.
 
-    A cut goes before the last blank or line feed ahead of a word, and between an ASCII letter and
-    a full stop or comma. Tokenizers that split at white space and between letters and punctuation
+    A cut goes before a blank or line feed that follows a word, and between an ASCII letter and a
+    full stop or comma. Tokenizers that split at white space and between letters and punctuation
     never join across such a place.
     """
     data, offsets = ragged.from_bytes(texts)
     before, after = data[:-1], data[1:]
-    blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
+    blanks = np.flatnonzero((after == ord(" ")) | (after == ord("\n")))
     stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[~_MAY_START_SPACE[after[blanks]]]] = True
+    is_cut[blanks[~_MAY_END_SPACE[before[blanks]]] + 1] = True
     is_cut[stops[_ASCII_LETTER[before[stops]]] + 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

@@ -18,7 +18,8 @@ from feedstrata.llm.learning import Adam, minibatches, sigmoid
 DIMENSIONS = 8
 FILTERS_PER_WIDTH = 8
 BATCH_TEXTS = 48
-LEARNING_RATE = 0.02
+LEARNING_RATE = 0.01
+EMBEDDING_RATE = 0.5
 PENALTY = 2e-4
 DROPOUT = 0.3
 
@@ -87,13 +88,20 @@ class ConvNet:
         return scores
 
     def train(self, texts: pa.ListArray, targets: np.ndarray, steps: int, seed: int) -> None:
-        """Lower the cross-entropy on the examples by back-propagation."""
+        """Lower the cross-entropy on the examples by back-propagation, at a falling pace.
+
+        Embeddings take plain gradient steps, so a hash moves in proportion to how often it matters
+        and rare ones cannot memorise their texts. Their first channel, the evidence, stays fixed.
+        """
         random = np.random.default_rng(seed)
-        optimiser = Adam(self.parameters(), LEARNING_RATE, PENALTY)
-        for batch in minibatches(len(texts), BATCH_TEXTS, steps, seed):
+        optimiser = Adam(self.parameters()[1:], LEARNING_RATE, PENALTY)
+        for step, batch in enumerate(minibatches(len(texts), BATCH_TEXTS, steps, seed)):
             kept = (random.random((len(batch), len(self.head))) >= DROPOUT) / (1 - DROPOUT)
             kept[:, 0] = 1
-            optimiser.step(self.gradients(texts.take(batch), targets[batch], kept))
+            by_embedding, *others = self.gradients(texts.take(batch), targets[batch], kept)
+            pace = 1 - step / steps
+            self.embeddings[:, 1:] -= pace * EMBEDDING_RATE * by_embedding[:, 1:]
+            optimiser.step(others, pace)
 
     def gradients(
         self, texts: pa.ListArray, targets: np.ndarray, kept: np.ndarray | float = 1.0

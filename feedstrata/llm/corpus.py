@@ -13,12 +13,24 @@ ROW_BYTES = 64
 # Hash slots of the filter in ``possibly_among``: at most 32 MB of numbers are broadcast.
 FILTER_SLOTS = 2**22
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have this session hand Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. With whole texts it costs each worker hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The column ``text``, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

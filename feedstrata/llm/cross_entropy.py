@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstrata.llm import ragged
-from feedstrata.llm.corpus import in_blocks, whole_text
+from feedstrata.llm.corpus import in_blocks, use_small_batches, whole_text
 from feedstrata.llm.expressions import matches_of
 from feedstrata.storage.tables import materialize
 
@@ -63,11 +63,13 @@ def cross_entropy_difference(
     """
     if not 1 <= order <= MAX_ORDER or prior_weight <= 0:
         raise ValueError(f"The order must be 1 to {MAX_ORDER}, and the prior weight positive.")
+    use_small_batches(documents.sparkSession)
     target = materialize(target.select(whole_text().alias("text")), "target-texts")
     vocabulary = _vocabulary(target)
     dealt, blocks = in_blocks(documents, block_bytes)
     target_bytes = target.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    steps = _Steps(order, prior_weight, blocks + target_bytes // block_bytes, block_bytes)
+    shards = blocks + target_bytes // block_bytes
+    steps = _Steps(order, prior_weight, len(vocabulary) + _UNKNOWN, shards, block_bytes)
 
     background = dealt.select("block", F.col("doc_id").cast("long"), *_encoded(vocabulary))
     by_block = background.groupBy("block")
@@ -118,6 +120,7 @@ class _Steps:
 
     order: int
     prior_weight: float
+    distinct_ids: int
     shards: int
     block_bytes: int
 
@@ -161,8 +164,8 @@ class _Steps:
         return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
     def _probabilities(self, counts_by_order: Iterator[np.ndarray]) -> np.ndarray:
-        """Dirichlet smoothing, order by order, down to a uniform choice among all possible ids."""
-        probabilities, shorter = 2.0**-_ID_BITS, next(counts_by_order)
+        """Dirichlet smoothing, order by order, down to a uniform choice among all ids."""
+        probabilities, shorter = 1 / self.distinct_ids, next(counts_by_order)
         for counts in counts_by_order:
             context = np.roll(shorter, 1) + self.prior_weight
             probabilities, shorter = (counts + self.prior_weight * probabilities) / context, counts

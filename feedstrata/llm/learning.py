@@ -27,10 +27,10 @@ class Adam:
         self._moments = [(np.zeros_like(value), np.zeros_like(value)) for value in parameters]
         self._steps = 0
 
-    def step(self, gradients: Sequence[np.ndarray]) -> None:
-        """Move each parameter against its gradient."""
+    def step(self, gradients: Sequence[np.ndarray], pace: float) -> None:
+        """Move each parameter against its gradient, at ``pace`` times the learning rate."""
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = pace * self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         state = zip(self._parameters, gradients, self._moments, strict=True)
         for value, gradient, (mean, square) in state:
             gradient = gradient + self._penalty * value

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedstrata.llm import quality_signals as signals
 from feedstrata.llm import ragged
-from feedstrata.llm.corpus import bounded_sample, whole_text
+from feedstrata.llm.corpus import bounded_sample, use_small_batches, whole_text
 from feedstrata.llm.label_model import LabelModel
 from feedstrata.llm.learning import Adam, minibatches, sigmoid
 
@@ -46,6 +46,7 @@ def fit_quality(
     ``max_example_bytes`` of whole texts so labelled, copies once. An empty table gives a model
     that keeps every text with words.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(whole_text().alias("text"))
     voted = texts.mapInArrow(_vote, "votes array<tinyint>")
     patterns = voted.groupBy("votes").count().toArrow()
@@ -73,6 +74,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
             scores.append(np.where(words.counts > 0, sigmoid(logits), 0))
         return pa.array(np.concatenate(scores))
 
+    use_small_batches(documents.sparkSession)
     scored = documents.withColumn("score", score(whole_text()))
     return scored.withColumn("keep", F.col("score") >= threshold)
 
@@ -107,12 +109,12 @@ def _train(labellers: LabelModel, examples: pa.Table, steps: int, seed: int) ->
     weights = np.zeros(1 << signals.FEATURE_BITS, np.float32)
     bias = np.full(1, np.log(labellers.good_share / (1 - labellers.good_share)))
     optimiser = Adam([weights, bias], LEARNING_RATE, PENALTY)
-    for batch in minibatches(len(examples), BATCH_TEXTS, steps, seed):
+    for step, batch in enumerate(minibatches(len(examples), BATCH_TEXTS, steps, seed)):
         buckets, offsets = ragged.from_lists(examples["buckets"].take(batch))
         shares, _ = ragged.from_lists(examples["shares"].take(batch))
         text = ragged.owners(offsets)
         logits = np.bincount(text, weights[buckets] * shares, len(batch)) + bias
         errors = (sigmoid(logits) - targets[batch]) / len(batch)
         by_weight = np.bincount(buckets, errors[text] * shares, len(weights))
-        optimiser.step([by_weight.astype(np.float32), errors.sum(keepdims=True)])
+        optimiser.step([by_weight.astype(np.float32), errors.sum(keepdims=True)], 1 - step / steps)
     return QualityModel(labellers, weights, float(bias[0]))

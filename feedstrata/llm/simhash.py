@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedstrata.llm import ragged
 from feedstrata.llm.components import connected_components, star_forest
+from feedstrata.llm.corpus import use_small_batches
 from feedstrata.llm.expressions import ascii_lower, matches_of
 from feedstrata.operators.skew import HotKeys, join_skewed_left
 from feedstrata.storage.tables import materialize
@@ -76,6 +77,7 @@ def simhashes(documents: DataFrame, key: Column, shingle_words: int = 4) -> Data
         rest = [F.get("words", at + step) for step in range(1, shingle_words)]
         return F.xxhash64(F.concat_ws(" ", first, *rest))
 
+    use_small_batches(documents.sparkSession)
     words = matches_of(ascii_lower(F.col("text")), WORD).alias("words")
     shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     hashes = F.transform(F.slice("words", 1, shingles), shingle_hash)

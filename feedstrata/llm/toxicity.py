@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstrata.llm.convnet import ConvNet
-from feedstrata.llm.corpus import bounded_sample, possibly_among, whole_text
+from feedstrata.llm.corpus import bounded_sample, possibly_among, use_small_batches, whole_text
 from feedstrata.llm.expressions import matches_of
 from feedstrata.llm.learning import sigmoid
 from feedstrata.storage.tables import materialize
@@ -31,8 +31,8 @@ DEFAULT_THRESHOLD = 0.3
 CANDIDATE_PERCENTS = (10, 90)
 MIN_CALIBRATION_LABELS = 20
 
-# Before counting, one hash in a thousand is taken to be telling: 95 % of its texts are toxic.
-_TELLING_ODDS, _TELLING_PRECISION = 1e-3, 0.95
+# Before counting, one hash in some thousands is taken to be telling: most of its texts are toxic.
+_TELLING_ODDS, _TELLING_PRECISION = 3e-4, 0.9
 
 # A hash gets an embedding if it may well be telling, or is common enough to serve as context.
 _MIN_LOG_ODDS, _MIN_CONTEXT_TEXTS = -4.0, 30
@@ -52,7 +52,7 @@ def fit_toxicity(
     max_examples: int = 20_000,
     max_example_bytes: int = 32 << 20,
     widths: Sequence[int] = (1, 2, 3),
-    steps: int = 300,
+    steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``, ``lang``) and ``labels`` (``doc_id``, ``toxic``).
@@ -61,6 +61,7 @@ def fit_toxicity(
     texts, copies once. Labels with a null are ignored, and an id that is labelled both ways counts
     as toxic. Without any label the model scores every text low and rejects nothing.
     """
+    use_small_batches(documents.sparkSession)
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -83,6 +84,7 @@ def flag_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     without known words. A score equal to the threshold is rejected. A null language, or one with
     too few labels, has the default threshold. Repeated rows stay.
     """
+    use_small_batches(documents.sparkSession)
     rows = documents.drop("score", "threshold", "rejected").select(F.struct("*").alias("row"))
     scored = rows.withColumn("score", toxicity_score(model.network, F.col("row.text")))
     matched = scored.join(model.thresholds, F.col("row.lang") == F.col("lang"), "left")
