@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstrata.llm import ragged
-from feedstrata.llm.corpus import in_blocks
+from feedstrata.llm.corpus import in_blocks, use_small_batches
 from feedstrata.llm.token_ids import ID_TYPE, packed_ids
 
 _NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_id", "worker")
@@ -59,6 +59,7 @@ def pack_documents(
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or workers < 1 or any(tiers[-1] % tier for tier in tiers):
         raise ValueError("Give at least one worker, and tiers that divide the longest one.")
+    use_small_batches(documents.sparkSession)
     pools, _ = in_blocks(documents, pool_bytes)
     ids = packed_ids(F.col("text"), tokenizer_file, end_id)
     tokenised = pools.select("block", F.col("doc_id").cast("long"), ids.alias("ids"))

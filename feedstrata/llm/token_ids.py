@@ -1,6 +1,7 @@
 """Token ids by the ``tokenizers`` library, computed once per distinct word."""
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -28,14 +29,15 @@ _CHUNKS_PER_CALL = 10_000
 def packed_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
     """A text's ids and then ``end_id``, as little-endian unsigned 32-bit integers.
 
-    The tokenizer must split texts at white space and between letters and punctuation, as
-    byte-level and word-level BPE do. Another kind is refused.
+    The tokenizer must be a BPE that splits texts at white space and between letters and
+    punctuation, as the byte-level and word-level kinds do. Another kind is refused.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     _require_word_splitting(definition)
 
     @F.arrow_udf("binary")
     def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = ChunkEncoder(_ChunkTokenizer(definition))
         for texts in batches:
             ids, offsets = ragged.from_lists(encoder.encode(texts))
@@ -58,6 +60,8 @@ class _ChunkTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
+        # The library's word cache is of no use for distinct chunks, and outlives its tokenizer.
+        self._library.model._resize_cache(0)
         model = json.loads(definition)["model"]
         self._rules = MergeRules.of_model(model) if self._only_lowers_and_merges(model) else None
         if self._rules:
