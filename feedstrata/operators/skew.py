@@ -14,9 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys beyond these hold under 0.4 % of the rows each; they are joined unsliced.
-MAX_SLICED_KEYS = 256
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -34,17 +31,18 @@ class HotKeys:
         """Count a table's keys, or add up its ``count`` column if it is counted already."""
         types = dict(rows.dtypes)
         key_hash = F.xxhash64(*[F.col(name).try_cast(types[name]) for name in key])
+        # No more keys than this can each fill half a partition; one more row has the total.
+        halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         largest = dict(
             rows.dropna(subset=list(key))
             .withColumn("_key", key_hash)
             .rollup("_key")
             .agg(F.sum(count or F.lit(1)).alias("rows"))
             .orderBy(F.desc("rows"), "_key")
-            .take(MAX_SLICED_KEYS + 1)
+            .take(halves + 1)
         )
         total = largest.pop(None, 0)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limit = max(total / (2 * partitions), 1)
+        limit = max(total / halves, 1)
         return cls(key_hash, {hot: math.ceil(n / limit) for hot, n in largest.items() if n > limit})
 
     def slice_count(self) -> Column:
@@ -54,6 +52,12 @@ class HotKeys:
         entries = ", ".join(f"{hot}L, {count}" for hot, count in self.slices.items())
         return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self.key_hash), F.lit(1))
 
+    def as_parameter(self) -> Column:
+        """The slices by the ``xxhash64`` of the key, as a map to pass to SQL text."""
+        # The first entry changes nothing, but gives even an empty map its type.
+        entries = {2**40: 1} | self.slices
+        return F.create_map(*[F.lit(number) for entry in entries.items() for number in entry])
+
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Put each row into one ``_slice`` of its key.
 

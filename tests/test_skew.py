@@ -62,6 +62,12 @@ def test_no_task_gets_the_whole_hot_key(facts, names):
     assert largest_task_share(join_skewed_right(names, facts, ["key"], ["id"])) < 0.3
 
 
+def test_any_number_of_hot_keys_is_sliced(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "true", "spark.sql.shuffle.partitions": "400"})
+    rows = spark.range(3000).select((F.col("id") % 300).alias("key"))
+    assert list(HotKeys.find(rows, ["key"]).slices.values()) == [3] * 300
+
+
 def test_exact_copies_are_spread_too(spark, names):
     copies = spark.range(ROWS, numPartitions=16).select((F.col("id") * 0).alias("key"))
     assert largest_task_share(join_skewed_left(copies, names, ["key"], ["key"])) < 0.4
