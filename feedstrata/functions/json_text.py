@@ -21,6 +21,12 @@ _MARK = "@"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 
+# Everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+# How a JSON document can begin, which spares most other files the parser.
+_OPENING = r'\A[ \t\r\n]*+(?:[\[{"0-9-]|true|false|null)'
+
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value."""
@@ -32,9 +38,13 @@ def is_json(text: Column) -> Column:
 def normal_form(text: Column) -> Column:
     """The document with one spelling of spacing and escapes; null if it is not valid JSON.
 
-    Key order, unknown fields and the difference between 1 and 1.0 are kept.
+    Key order and unknown fields are kept, and so is each number as it was written: it passes through
+    the parser as a string that starts with ``#``, because a double would round it.
     """
-    return F.when(is_json(text), _without_brackets(F.get_json_object(_as_array(text), "$")))
+    disguised = F.regexp_replace(mark(text), _UP_TO_NUMBER, '$1"#$2"')
+    respelled = _without_brackets(F.get_json_object(_as_array(disguised), "$"))
+    restored = F.regexp_replace(respelled, f'"#([^"]*+)"|("){_MARK}{_REST_OF_STRING}', "$1$2$3")
+    return F.when(text.rlike(_OPENING) & is_json(text), restored)
 
 
 def mark(text: Column) -> Column:

@@ -28,6 +28,12 @@ def test_normal_form_ignores_only_spacing_and_escapes(spark):
     assert evaluate(spark, json_text.normal_form, different) == different
 
 
+def test_normal_form_keeps_numbers_as_written(spark):
+    numbers = ["0.12345678901234567891", "1e400", "9007199254740993.0", "-0", "1E+2", "1.50"]
+    documents = [*numbers, f'{{"#1":[{",".join(numbers)}],"@":"#2 \\"3\\" -4 $1","e":false}}']
+    assert evaluate(spark, json_text.normal_form, documents) == documents
+
+
 def test_types_follow_how_a_value_is_written(spark):
     record = '{"a": "1", "b": 1, "c": 1.0, "d": 1e3, "e": null, "f": [], "g": "{}", "a": true}'
 
@@ -74,6 +80,13 @@ def test_any_value_survives_marking(spark, members, escaped):
     assert [json.dumps(json.loads(text or "null")) for text in found] == [*map(json.dumps, members)]
 
 
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(values, min_size=20, max_size=20))
+def test_any_value_survives_its_normal_form(spark, members):
+    found = evaluate(spark, json_text.normal_form, [json.dumps(one, indent=1) for one in members])
+    assert [json.dumps(json.loads(text)) for text in found] == [*map(json.dumps, members)]
+
+
 def test_no_truncation_of_a_document_is_valid(spark):
     document = '{"data": [{"a": "x\\"]}", "b": [1.5, null]}], "more": {"c": "\\u00e9"}}'
     cut_off = [document[:length] for length in range(len(document))]
