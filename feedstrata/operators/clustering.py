@@ -1,6 +1,7 @@
 """K-means over a table of vectors."""
 
 from functools import partial
+from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,18 +14,21 @@ from feedstrata.session import run_together
 from feedstrata.storage.tables import materialize
 
 RESTARTS = 3
-MAX_ITERATIONS = 50
 
-# Among fewer points than this, a seeding step may add only a single starting centre.
-FEW_POINTS = 100
+# The first attempt stops when no centre moves further than this, or after so many iterations.
+# Each further attempt is four times as strict and as patient.
+FIRST_TOLERANCE = 0.02
+FIRST_ITERATIONS = 50
 
+_ROUNDING = 1e-9
 
-def cluster_vectors(rows: DataFrame, clusters: int, tolerance: float = 0.02) -> DataFrame:
+
+def cluster_vectors(rows: DataFrame, clusters: int, settled_share: float = 0.97) -> DataFrame:
     """Add the ``cluster`` of each ``vector`` and its ``squared_distance`` to that cluster's mean.
 
     Copies of a vector are fitted as one weighted point, so that they cannot take up several
-    starting centres. Of a few runs the tightest is kept. A run ends when no centre moves by
-    more than ``tolerance``.
+    starting centres. Of a few runs the tightest is kept. Fitting goes on until ``settled_share``
+    of the rows have no other cluster's mean nearer than their own.
     """
     features = array_to_vector("vector").alias("features")
     stored = materialize(rows, "vectors")
@@ -32,24 +36,28 @@ def cluster_vectors(rows: DataFrame, clusters: int, tolerance: float = 0.02) ->
     distinct = points.count()
     if distinct < 2:
         return stored.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
+    # A seeding step may add as little as one starting centre, so there is one per cluster.
     kmeans = KMeans(
-        k=min(clusters, distinct),
-        weightCol="count",
-        predictionCol="cluster",
-        initSteps=clusters if distinct < FEW_POINTS else 3,
-        maxIter=MAX_ITERATIONS,
-        tol=tolerance,
+        k=min(clusters, distinct), weightCol="count", predictionCol="cluster", initSteps=clusters
     )
-    model = _best_fit(kmeans, points.select(features, "count"))
+    for attempt in count():
+        kmeans.setTol(FIRST_TOLERANCE / 4**attempt).setMaxIter(FIRST_ITERATIONS * 4**attempt)
+        model = _best_fit(kmeans, points.select(features, "count"))
+        measured = _with_distances(model.transform(stored.select("*", features)))
+        if measured.agg(F.avg(F.col("settled").cast("int"))).first()[0] >= settled_share:
+            return measured.select(*rows.columns, "cluster", "squared_distance")
 
-    assigned = model.transform(stored.select("*", features))
-    means = assigned.groupBy("cluster").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-    )
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """Add the ``squared_distance`` to the own mean, and ``settled`` if no other mean is nearer."""
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
     # There is one mean per cluster, however large the table.
-    return assigned.join(F.broadcast(means), "cluster").select(
-        *rows.columns, "cluster", squared_distance("vector", "mean").alias("squared_distance")
-    )
+    means = dict(assigned.groupBy("cluster").agg(mean).collect())
+    distances = F.array(*[squared_distance("vector", F.lit(one)) for one in means.values()])
+    own = F.element_at(F.map_from_arrays(F.lit(list(means)), "distances"), F.col("cluster"))
+    settled = own <= F.array_min("distances") + _ROUNDING
+    measured = assigned.withColumn("distances", distances)
+    return measured.withColumns({"squared_distance": own, "settled": settled})
 
 
 def _best_fit(kmeans: KMeans, points: DataFrame) -> KMeansModel:

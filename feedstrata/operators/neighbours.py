@@ -21,9 +21,8 @@ from feedstrata.storage.tables import materialize, no_rows
 
 send_with_tasks(__name__)
 
-# These two bound all that is collected or broadcast, whatever the size of the table.
-MAX_CELLS = 65_536
-TRIAL_QUERIES = 500
+# The trial is made large enough that this many standard errors fit into the margin of recall.
+STANDARD_ERRORS = 3
 
 # A cell with more queries or candidates than this is cut into tiles, which are all searched.
 TILE_ROWS = 20_000
@@ -35,24 +34,37 @@ _MATCHES = "id string, neighbour_id string, similarity double, cell int"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, tolerance: float, recall: float, tile_rows: int = TILE_ROWS
+    vectors: DataFrame,
+    count: int,
+    tolerance: float,
+    recall: float,
+    margin: float = 0.02,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each ``id`` and unit ``vector``, ``count`` others by ``place``, with true ``similarity``.
 
-    About ``recall`` of the matches are at most ``tolerance`` below the similarity of the query's
-    true last-placed neighbour.
+    A share ``recall`` of the matches, give or take ``margin``, is at most ``tolerance`` below the
+    similarity of the query's true last-placed neighbour. Only the trial queries and the 2 * sqrt(n)
+    pivots are collected or broadcast: about 50 MB for ten billion vectors of 32 numbers.
     """
     queries = materialize(vectors, "vectors")
     if queries.isEmpty():
         matches = no_rows(queries.sparkSession, _MATCHES)
     else:
         index = _Index.build(queries, count)
-        needed = index.probes_needed(_sample(queries, TRIAL_QUERIES), tolerance, recall)
+        trial = _sample(queries, trial_size(recall, margin))
+        needed = index.probes_needed(trial, tolerance, recall)
         # No cell is empty, so one more cell than neighbours always yields enough of them.
         matches = index.search(queries, max(needed, count + 1), tile_rows)
     return _best(matches, count).drop("cell")
 
 
+def trial_size(recall: float, margin: float) -> int:
+    """How many queries it takes to tell the wanted recall from one that is ``margin`` lower."""
+    lowest = recall - margin
+    return math.ceil(STANDARD_ERRORS**2 * lowest * (1 - lowest) / margin**2)
+
+
 @dataclass(frozen=True)
 class _Index:
     """Candidates ``filed`` by cell, and the pivot of each cell that is not empty."""
@@ -69,7 +81,7 @@ class _Index:
         candidates = materialize(numbered.where(F.col("copy_no") <= count + 1), "candidates")
 
         originals = candidates.where(F.col("copy_no") == 1)
-        pivots = _sample(originals, min(2 * math.isqrt(originals.count()), MAX_CELLS))["vector"]
+        pivots = _sample(originals, 2 * math.isqrt(originals.count()))["vector"]
         home = _nearest_cells(candidates, pivots, 1)[0]
         filed = materialize(candidates.select("id", "vector", home.alias("cell")), "cells")
         used = sorted(row.cell for row in filed.select("cell").distinct().collect())
@@ -138,7 +150,7 @@ def _tiles(queries: DataFrame, filed: DataFrame, tile_rows: int) -> tuple[Groupe
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    # One row per cell, of which there are at most MAX_CELLS.
+    # One row per cell, so no more than there are pivots.
     tiling = F.broadcast(parts(queries, "query_part").join(parts(filed, "filed_part"), "cell"))
 
     def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
