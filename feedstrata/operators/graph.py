@@ -9,27 +9,43 @@ from feedstrata.storage.batches import BatchTable
 from feedstrata.storage.folders import new_folder
 from feedstrata.storage.tables import materialize
 
+LEVELS_PER_STEP = 6
+
 
 def distances_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that the roots reach, with its ``depth`` and the least ``root`` that near.
 
     ``roots`` has a string column ``node``, and ``edges`` lead from ``node`` to ``target``. All
-    roots advance together, one level per step, until nothing new is found. Each level is written
-    once to shared storage, so plans stay small and a lost executor costs at most one step.
+    roots advance together until nothing new is found. A step covers several levels in one plan,
+    which shares one exchange of the edges, and is written to shared storage. Edges into the nodes
+    that it reached are then dropped, so no later step reads an earlier one.
     """
     spark = edges.sparkSession
-    edges = materialize(edges, "edges")
-    levels = BatchTable(spark, new_folder(spark, "levels"), "node string, root string, depth int")
-    found = roots.distinct().withColumn("root", F.col("node"))
-    for depth in count():
-        levels.append(found.withColumn("depth", F.lit(depth)), depth)
-        frontier = levels.read(depth)
+    steps = BatchTable(spark, new_folder(spark, "levels"), "node string, depth int, root string")
+    starts = roots.distinct().select("node", F.lit(0).alias("depth"), F.col("node").alias("root"))
+    steps.append(starts, 0)
+    for step in count():
+        reached, depth = steps.read(step), step * LEVELS_PER_STEP
+        frontier = reached.where(F.col("depth") == depth)
         if frontier.isEmpty():
-            break
-        found = (
-            frontier.join(edges, "node")
+            return steps.read()
+        done = reached.select(F.col("node").alias("target"))
+        edges = materialize(edges.join(done, "target", "anti"), "edges")
+        steps.append(_beyond(frontier, edges, depth), step + 1)
+
+
+def _beyond(frontier: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
+    """The nodes of the next levels. Each node also has an edge of length 0 that keeps it."""
+    onward = edges.select("node", "target", F.lit(1).alias("length"))
+    moves = onward.union(edges.select("target", "target", F.lit(0)).distinct())
+    reached = frontier
+    for level in range(depth, depth + LEVELS_PER_STEP):
+        nearest = F.min(F.struct((F.col("depth") + F.col("length")).alias("depth"), "root"))
+        reached = (
+            reached.join(moves, "node")
+            .where((F.col("length") == 0) | (F.col("depth") == level))
             .groupBy(F.col("target").alias("node"))
-            .agg(F.min("root").alias("root"))
-            .join(levels.read().select("node"), "node", "anti")
+            .agg(nearest.alias("nearest"))
+            .select("node", "nearest.*")
         )
-    return levels.read()
+    return reached

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from feedstrata.operators import graph
 from feedstrata.operators.cleaning import trim_text, with_types
 from feedstrata.operators.frequent import frequent_items
 from feedstrata.operators.graph import distances_from
@@ -132,6 +133,23 @@ def test_distances_agree_with_repeated_relaxation(spark):
     assert rows_of(reached, "node", "depth", "root") == sorted((n, *best[n]) for n in best)
 
 
+def test_a_long_chain_is_walked_in_few_stored_steps_over_shrinking_edges(spark, monkeypatch):
+    edge_counts, materialize = [], graph.materialize
+
+    def counting(rows, purpose):
+        stored = materialize(rows, purpose)
+        edge_counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    edges = [(str(n), str(target)) for n in range(39) for target in (n + 1, 0)]
+    reached = distances_from(
+        table(spark, "node string", [("0",)]), table(spark, "node string, target string", edges)
+    )
+    assert rows_of(reached, "depth", "node") == [(n, str(n)) for n in range(40)]
+    assert edge_counts == [39, 33, 27, 21, 15, 9, 3]
+
+
 def test_frequent_items_are_found_among_many_more_values_than_counters(spark):
     rows = 400_000
     shares = {"": 0.3, "at the limit": 0.01, "too rare": 0.0079, None: 0.2}
