@@ -13,6 +13,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstrata.jobs import JOBS
+from feedstrata.layers.catalog import SchemaNames
 from feedstrata.layers.clean import CleanLayer
 from feedstrata.layers.raw import RawLayer
 from feedstrata.layers.reports import ReportLayer, ReportSettings
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def land(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Download the sources and land what changed. Fails if a source is of an unknown type."""
+    """Download the sources and land what changed. If a source failed, so does this, in the end."""
     sources = _read_sources(spark, options.sources)
     if options.contact:
         client = WebClient(options.contact, tasks_per_host=options.tasks_per_host)
@@ -48,7 +49,7 @@ def land(spark: SparkSession, options: argparse.Namespace) -> int:
     tally = dict(outcomes.groupBy("outcome").count().collect())
     for outcome, count in sorted(tally.items()):
         print(f"{outcome}: {count}")
-    return 1 if "unknown_type" in tally else 0
+    return 0 if set(tally) <= {"ok"} else 1
 
 
 def mirror(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -71,13 +72,18 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         RawLayer(spark, options.raw),
         CleanLayer(spark, options.clean),
         ReportLayer(spark, options.reports, settings),
+        SchemaNames.with_prefix(options.register) if options.register else SchemaNames(),
     )
     layers.refresh(_existing_area(spark, options.landing))
-    if options.register:
-        layers.register(options.register)
     return 0
 
 
+def daily(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Land and then refresh. A failed source fails the run, once all the rest is done."""
+    landed = land(spark, options)
+    return refresh(spark, options) or landed
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one job on the tables of a data folder, and show or store its result."""
     job = JOBS[options.job]
@@ -103,26 +109,34 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", required=True, metavar="PATH", help=meaning)
         return sub
 
-    area = "folder of the landing area"
-    sub = add(land, sources="source list, CSV or Parquet", requests="request logs", landing=area)
-    mode = sub.add_mutually_exclusive_group(required=True)
+    area = {"landing": "folder of the landing area"}
+    inputs = {"sources": "source list, CSV or Parquet", "requests": "request logs"}
+    layers = {"raw": "raw layer", "clean": "clean layer", "reports": "report layer"}
+    _add_landing_options(add(land, **inputs, **area))
+    add(mirror, files="folder to read", **area)
+    add(export, **area, files="folder to create")
+    _add_report_options(add(refresh, **area, **layers))
+    both = add(daily, **inputs, **area, **layers)
+    _add_landing_options(both)
+    _add_report_options(both)
+    _add_jobs(add(run))
+    return parser
+
+
+def _add_landing_options(parser: argparse.ArgumentParser) -> None:
+    mode = parser.add_mutually_exclusive_group(required=True)
     mode.add_argument("--contact", metavar="E-MAIL", help="address to send with each request")
     mode.add_argument("--offline", action="store_true", help="land the requests logged so far")
-    sub.add_argument("--tasks", type=int, help="tasks that download at once")
-    sub.add_argument("--tasks-per-host", type=int, default=WebClient.tasks_per_host)
-
-    add(mirror, files="folder to read", landing=area)
-    add(export, landing=area, files="folder to create")
+    parser.add_argument("--tasks", type=int, help="tasks that download at once")
+    parser.add_argument("--tasks-per-host", type=int, default=WebClient.tasks_per_host)
 
-    sub = add(refresh, landing=area, raw="raw layer", clean="clean layer", reports="report layer")
-    sub.add_argument("--register", metavar="PREFIX", help="offer the layers as catalog databases")
-    sub.add_argument("--first-year", type=int, default=ReportSettings.first_year)
-    sub.add_argument("--last-year", type=int, default=ReportSettings.last_year)
-    sub.add_argument("--series", default=ReportSettings.series_id)
-    sub.add_argument("--period", default=ReportSettings.period)
 
-    _add_jobs(add(run))
-    return parser
+def _add_report_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--register", metavar="PREFIX", help="offer the layers as catalog schemas")
+    parser.add_argument("--first-year", type=int, default=ReportSettings.first_year)
+    parser.add_argument("--last-year", type=int, default=ReportSettings.last_year)
+    parser.add_argument("--series", default=ReportSettings.series_id)
+    parser.add_argument("--period", default=ReportSettings.period)
 
 
 def _add_jobs(parser: argparse.ArgumentParser) -> None:

@@ -40,12 +40,18 @@ def rounded(number: Column | str) -> Column:
     return F.round(number, REPORT_DECIMALS)
 
 
-def steady_sum(number: Column) -> Column:
-    """Aggregate: a sum that does not drift however many rows it has, or in what order.
+def steady_sum(number: str) -> Column:
+    """Aggregate: a sum of a column that does not drift however many rows it has, or in what order."""
+    return F.expr(steady_sum_sql(number))
+
+
+def steady_sum_sql(number: str) -> str:
+    """:func:`steady_sum` as Spark SQL.
 
     Over the millions of rows of a hot series, a plain sum is off by more than the report precision.
-    Here whole millionths are added, which is exact, and only what is left over as a double.
+    Here whole millionths are added as decimals, which is exact, and only the rest as a double.
     """
-    scale = 10.0**REPORT_DECIMALS
-    steps = F.when(F.abs(number) < 2**53 / scale, F.rint(number * scale)).otherwise(0.0)
-    return F.sum(steps) / scale + F.sum(number - steps / scale)
+    scale = 10**REPORT_DECIMALS
+    steps = f"if(abs({number}) < {2**53 // scale}, rint({number} * {scale}), 0D)"
+    exact = f"double(sum(CAST(bigint({steps}) AS DECIMAL(18, 0))) / {scale})"
+    return f"({exact} + sum({number} - {steps} / {scale}))"

@@ -47,7 +47,10 @@ _JOBS = (
     medallion.medallion_best_year_all_labels,
     medallion.medallion_population_stats,
     medallion.medallion_resume,
+    medallion.medallion_rule_history,
+    medallion.catalog_volume_overview,
     medallion.land_then_refresh,
+    medallion.land_api_then_refresh,
     file_checks.landed_file_manifest,
     file_checks.schema_drift_report,
     file_checks.landed_value_validation,

@@ -1,79 +1,108 @@
 """Making the layers known to the session's catalog, so that they can be queried in SQL.
 
-All tables are external: dropping one from the catalog leaves its files alone. Registering again
-after a refresh adds the tables and columns that have appeared since.
+All tables are external or views: dropping one from the catalog leaves its files alone. Registering
+again after a refresh shows the new rows, and the tables and columns that have appeared since.
+Names that start with an underscore are the stored tables behind the views.
 """
 
 import hashlib
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedstrata.functions.paths import file_name
-from feedstrata.functions.text import quoted
-from feedstrata.layers.clean import LINEAGE_SCHEMA, SUPERSEDED, CleanLayer
-from feedstrata.layers.columns import LINEAGE_COLUMNS
+from feedstrata.functions.text import literal
+from feedstrata.layers import clean as clean_tables
+from feedstrata.layers.clean import CleanLayer
+from feedstrata.layers.columns import LINEAGE_COLUMNS, LOAD_COLUMNS, column_expressions, layouts
 from feedstrata.layers.raw import RawLayer
 from feedstrata.layers.reports import REPORTS, ReportLayer
-from feedstrata.session import run_together
-from feedstrata.storage.folders import touch
+from feedstrata.storage.batches import BatchTable
+from feedstrata.storage.folders import make_folder, qualified
 
+_LAYER_PROPERTY = "feedstrata.layer"
 
-def register_raw_tables(raw: RawLayer, database: str) -> dict[str, str]:
-    """Register each raw table of lines, and return the catalog's name for each table name."""
-    catalog = _Database.create(raw.spark, database, raw.folder, "raw")
-    names = raw.table_names()
-    loaded = raw.log.read().where(F.col("table_name").isin(*names))
-    source_files = dict(loaded.groupBy("table_name").agg(F.max(file_name("source_file"))).collect())
 
-    def register(name: str) -> str:
-        table = raw.table(name)
-        comment = f"Lines of the landed files named {source_files[name]}, every value as text."
-        return catalog.add(_identifier(name), table.folder, table.schema(), comment, nested=True)
+@dataclass(frozen=True)
+class SchemaNames:
+    """The catalog schema of each layer. A layer without one is not registered."""
+
+    raw: str | None = None
+    clean: str | None = None
+    reports: str | None = None
+
+    @classmethod
+    def with_prefix(cls, prefix: str) -> "SchemaNames":
+        """``<prefix>_raw``, ``<prefix>_clean`` and ``<prefix>_reports``."""
+        return cls(f"{prefix}_raw", f"{prefix}_clean", f"{prefix}_reports")
 
-    identifiers = run_together(raw.spark, [partial(register, name) for name in names])
-    return dict(zip(names, identifiers, strict=True))
+
+def raw_table_comments(raw: RawLayer) -> DataFrame:
+    """The ``comment`` that each ``table_name`` gets in the catalog."""
+    text = "Lines of the landed files named %s, every value as text."
+    comment = F.format_string(text, F.max(file_name("source_file")))
+    return raw.log.read().groupBy("table_name").agg(comment.alias("comment"))
+
+
+def register_raw_tables(raw: RawLayer, database: str) -> str:
+    """Register a view for each file name, and return the name of the table of all their lines."""
+    catalog = _Database.create(raw.spark, database, raw.folder, "raw")
+    lines = catalog.add_batches("_lines", raw.lines, "The lines of all tab-separated files.")
+    catalog.add_batches("_documents", raw.documents, "The population documents, values as text.")
+    tables = layouts(raw.loaded_files()).join(raw_table_comments(raw), "table_name")
+    for table in tables.toLocalIterator():
+        columns = [*column_expressions(table.names, table.has_others), *LINEAGE_COLUMNS]
+        own = f"{lines} WHERE table_name = {literal(table.table_name)}"
+        catalog.add_view(identifier(table.table_name), [*columns, *LOAD_COLUMNS], own, table.comment)
+    return lines
 
 
 def register_clean_tables(clean: CleanLayer, database: str) -> None:
-    """Register each clean table as ``<name>_versions``, and its rows in force as a view."""
-    spark = clean.spark
-    catalog = _Database.create(spark, database, clean.folder, "clean")
-    # The views need this table's folder even while nothing has been superseded.
-    touch(spark, f"{clean.path(SUPERSEDED)}/_SUCCESS")
-    superseded = catalog.add(
-        SUPERSEDED,
-        clean.path(SUPERSEDED),
-        StructType.fromDDL(LINEAGE_SCHEMA),
-        "File versions that have been replaced or removed.",
-    )
-    for name in clean.table_names():
-        schema = spark.read.parquet(clean.path(name), mergeSchema=True).schema
-        comment = f"Clean {name} rows from every version of every file."
-        versions = catalog.add(f"{name}_versions", clean.path(name), schema, comment)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {database}.{name} COMMENT :comment AS "
-            f"SELECT * FROM {versions} ANTI JOIN {superseded} USING ({', '.join(LINEAGE_COLUMNS)})",
-            {"comment": f"Clean {name} rows from the files that are held now."},
-        )
+    """Register each clean table as a view of its rows in force, and the history of rule counts."""
+    catalog = _Database.create(clean.spark, database, clean.folder, "clean")
+    stored = {
+        name: catalog.add(f"_{name}", clean.path(name), schema, f"All stored {name} rows.")
+        for name, schema in clean_tables.STORED_TABLES.items()
+    }
+    catalog.add_batches("rule_history", clean.rule_history, "What each rule found in each run.")
+
+    def add(name: str, columns: Sequence[str], table: str, condition: str = "true") -> None:
+        in_force = f"{stored[table]} ANTI JOIN {stored[clean_tables.SUPERSEDED]}"
+        rows = f"{in_force} USING ({', '.join(LINEAGE_COLUMNS)}) WHERE {condition}"
+        catalog.add_view(name, columns, rows, f"Clean {name} rows from the files held now.")
+
+    for name in (*clean_tables.OBSERVATION_TABLES, clean_tables.POPULATION):
+        add(name, ["*"], name)
+    found = {row.table_name: row[1:] for row in layouts(clean.text_files()).collect()}
+    for name, table in clean_tables.TEXT_TABLES.items():
+        columns = column_expressions(*found.get(name, ([], False)))
+        add(name, [*LINEAGE_COLUMNS, *columns], table, f"table_name = {literal(name)}")
 
 
 def register_reports(reports: ReportLayer, database: str) -> None:
-    """Register each report under its own name."""
+    """Register the newest version of each report under the report's name."""
     catalog = _Database.create(reports.spark, database, reports.folder, "report")
     for name, comment in REPORTS.items():
-        catalog.add(name, reports.path(name), reports.read(name).schema, comment)
+        catalog.add(name, reports.path(name), reports.read(name).schema.toDDL(), comment)
+
+
+def identifier(table_name: str) -> str:
+    """Catalogs allow only letters, digits and underscores; a digest keeps other names apart."""
+    if re.fullmatch(r"[a-z][a-z0-9_]*", table_name):
+        return table_name
+    digest = hashlib.sha256(table_name.encode()).hexdigest()[:8]
+    return f"t_{re.sub(r'[^a-z0-9_]', '_', table_name)}_{digest}"
 
 
 @dataclass(frozen=True)
 class _Database:
     spark: SparkSession
     name: str
-    layer: str
+    properties: str
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, folder: str, layer: str) -> "_Database":
@@ -82,28 +111,25 @@ class _Database:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
             {"name": name, "folder": f"{folder}/catalog"},
         )
-        return cls(spark, name, layer)
-
-    def add(
-        self, table: str, path: str, schema: StructType, comment: str, nested: bool = False
-    ) -> str:
-        spark, identifier = self.spark, f"{self.name}.{table}"
-        if spark.catalog.tableExists(identifier):
-            known = spark.table(identifier).columns
-            for column in (field for field in schema if field.name not in known):
-                definition = f"{quoted(column.name)} {column.dataType.simpleString()}"
-                spark.sql(f"ALTER TABLE {identifier} ADD COLUMN {definition}")
+        return cls(spark, name, f"TBLPROPERTIES ({_LAYER_PROPERTY} = '{layer}')")
+
+    def add(self, table: str, path: str, schema: str, comment: str, nested: bool = False) -> str:
+        spark, name = self.spark, f"{self.name}.{table}"
+        make_folder(spark, path)
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(qualified(spark, path))}")
+            spark.catalog.refreshTable(name)
         else:
-            spark.catalog.createTable(
-                identifier, path, "parquet", schema, comment, recursiveFileLookup=str(nested)
-            )
-        spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES (feedstrata.layer = '{self.layer}')")
-        return identifier
+            columns, options = StructType.fromDDL(schema), {"recursiveFileLookup": str(nested)}
+            spark.catalog.createTable(name, path, "parquet", columns, comment, **options)
+            spark.sql(f"ALTER TABLE {name} SET {self.properties}")
+        return name
 
+    def add_batches(self, name: str, table: BatchTable, comment: str) -> str:
+        return self.add(name, table.folder, table.schema().toDDL(), comment, nested=True)
 
-def _identifier(name: str) -> str:
-    """Catalogs allow only letters, digits and underscores; a digest keeps other names apart."""
-    if re.fullmatch(r"[a-z][a-z0-9_]*", name):
-        return name
-    digest = hashlib.sha256(name.encode()).hexdigest()[:8]
-    return f"t_{re.sub(r'[^a-z0-9_]', '_', name)}_{digest}"
+    def add_view(self, view: str, columns: Sequence[str], rows: str, comment: str) -> None:
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name}.{view} COMMENT {literal(comment)} "
+            f"{self.properties} AS SELECT {', '.join(columns)} FROM {rows}"
+        )

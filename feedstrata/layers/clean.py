@@ -1,6 +1,6 @@
 """The clean layer: trimmed, typed and validated rows of the files that are held now."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,97 +10,149 @@ from pyspark.sql import functions as F
 from feedstrata import feed
 from feedstrata.functions import json_text
 from feedstrata.functions.paths import is_named, table_of
-from feedstrata.layers.columns import (
-    LINEAGE_COLUMNS,
-    LOAD_COLUMNS,
-    select_by_header,
-    with_header_column,
-)
+from feedstrata.layers.columns import LINEAGE_COLUMNS, select_by_header, with_named_columns
 from feedstrata.layers.raw import RawLayer
 from feedstrata.model.population import RECORD_SCHEMA, RECORDS_KEY, flatten_records
-from feedstrata.operators.cleaning import trim_text, with_types
-from feedstrata.operators.rules import enforce, keep_valid
+from feedstrata.operators.cleaning import with_types
+from feedstrata.operators.rules import enforce, keep_valid, rule_metrics
+from feedstrata.operators.stacking import stack_tables
 from feedstrata.session import run_together
-from feedstrata.storage.folders import exists, matching_paths
-from feedstrata.storage.tables import no_rows, read_stored, replace_table
+from feedstrata.storage.batches import BatchTable
+from feedstrata.storage.tables import publish, published_path, read_stored
 from feedstrata.streaming.runs import append_stream
 
-LINEAGE_SCHEMA = "source_file string, delivery bigint"
+OBSERVATION_TABLES = (table_of(feed.CURRENT_FILE), table_of(feed.HISTORY_FILE))
+SERIES = table_of(feed.SERIES_FILE)
+PASS_THROUGH = "pass_through"
+POPULATION = "population"
 SUPERSEDED = "superseded"
 
+_PASS_THROUGH_TABLES = [table_of(name) for name in feed.PASS_THROUGH_FILES]
+
+# The tables that keep whatever columns their files have, each with the table it is stored in.
+TEXT_TABLES = {SERIES: SERIES} | dict.fromkeys(_PASS_THROUGH_TABLES, PASS_THROUGH)
+
+_LINEAGE = "source_file string, delivery bigint"
 _OBSERVATIONS = ", ".join(f"{name} {kind}" for name, kind in feed.OBSERVATION_TYPES.items())
+_TEXT = "fields map<string,string>, table_name string"
+
+STORED_TABLES = {
+    **dict.fromkeys(OBSERVATION_TABLES, f"{_LINEAGE}, {_OBSERVATIONS}"),
+    **dict.fromkeys([SERIES, PASS_THROUGH], f"{_LINEAGE}, {_TEXT}"),
+    POPULATION: f"{_LINEAGE}, {RECORD_SCHEMA}",
+    SUPERSEDED: _LINEAGE,
+}
+
+_RULE_HISTORY = (
+    "run_no int, dataset string, rule string, total_rows bigint, failed_rows bigint, "
+    "dropped_rows bigint"
+)
 
 
 @dataclass(frozen=True)
 class CleanLayer:
-    """Observations, series, code lists and population, each fed by its raw table.
+    """Observations, series, code lists and population, each fed by the raw layer.
 
-    Rows are only ever appended, so a refresh costs what its new files cost. When a file is
-    replaced or removed, its old version is listed as superseded, and every reader here leaves
-    those rows out.
+    Except for the series, rows are only ever appended, so a refresh costs what its new files cost.
+    When a file is replaced or removed, its old version is listed as superseded, and every reader
+    here leaves those rows out.
     """
 
     spark: SparkSession
     folder: str
 
-    def load(self, raw: RawLayer) -> None:
-        """Bring all clean tables up to date with the raw layer, then stop."""
-        loaders: dict[str, Callable[[RawLayer, str], None]] = {
-            table_of(feed.CURRENT_FILE): self._append_observations,
-            table_of(feed.HISTORY_FILE): self._append_observations,
-            table_of(feed.SERIES_FILE): self._replace_series,
-            **{table_of(name): self._append_trimmed for name in feed.PASS_THROUGH_FILES},
-        }
-        steps = [partial(loaders[name], raw, name) for name in raw.table_names() if name in loaders]
-        steps += [partial(self._append_population, raw), partial(self._list_superseded, raw)]
-        run_together(self.spark, steps)
+    @property
+    def rule_history(self) -> BatchTable:
+        """For each run, file name and rule: how many rows were checked, failed and dropped."""
+        return BatchTable(self.spark, f"{self.folder}/rule_history", _RULE_HISTORY)
+
+    def load(self, raw: RawLayer, run: int | None = None) -> None:
+        """Bring all clean tables up to date with the raw layer, then stop.
+
+        A ``run`` is numbered by the deliveries that have been made so far. Repeating or resuming
+        one therefore gives it the same number, and its rule counts are stored once.
+        """
+        if run is None:
+            run = raw.log.read().agg(F.max("delivery") + 1).first()[0] or 0
+        steps = [partial(self._append_observations, raw, name) for name in OBSERVATION_TABLES]
+        others = (self.load_pass_through, self.load_population, self._replace_series)
+        steps += [partial(step, raw) for step in (*others, self._list_superseded)]
+        run_together(self.spark, [*steps, partial(self._count_failures, raw, run)])
+
+    def load_pass_through(self, raw: RawLayer) -> None:
+        """Append what is new to the code lists and free-text tables alone, one partition each."""
+        lines = _trimmed(raw.lines.only(*_PASS_THROUGH_TABLES).stream())
+        append_stream(lines, f"{self.folder}/{PASS_THROUGH}", partition_by=["table_name"])
+
+    def load_population(self, raw: RawLayer) -> None:
+        """Append what is new to the population records alone."""
+        records = enforce(_records(raw.documents.stream()), feed.POPULATION_RULES)
+        append_stream(records, f"{self.folder}/{POPULATION}")
 
     def path(self, table: str) -> str:
-        """Where a table's Parquet files lie, superseded rows included."""
-        return f"{self.folder}/{table}/data"
-
-    def table_names(self) -> list[str]:
-        """The names of the clean tables that have been written, sorted."""
-        names = [path.split("/")[-2] for path in matching_paths(self.spark, self.path("*"))]
-        return [name for name in names if name != SUPERSEDED]
+        """Where the files of one of the :data:`STORED_TABLES` lie, superseded rows included."""
+        folder = f"{self.folder}/{table}"
+        return published_path(self.spark, folder) or f"{folder}/data"
 
     def observations(self, name: str = feed.CURRENT_FILE) -> DataFrame:
         """The observations of the files with exactly this name."""
-        return self._typed(table_of(name), _OBSERVATIONS).where(is_named("source_file", name))
+        return self._in_force(table_of(name)).where(is_named("source_file", name))
 
     def population(self) -> DataFrame:
         """The yearly records of the population documents."""
-        return self._typed("population", RECORD_SCHEMA)
+        return self._in_force(POPULATION)
+
+    def pass_through_lines(self) -> DataFrame:
+        """The lines of all code lists and free-text files, with ``table_name`` and ``fields``."""
+        return self._in_force(PASS_THROUGH)
+
+    def text_files(self) -> DataFrame:
+        """The ``header`` of each file that has lines in one of the :data:`TEXT_TABLES`."""
+        lines = self.pass_through_lines().unionByName(self._in_force(SERIES))
+        header = F.map_keys("fields").alias("header")
+        return lines.select("table_name", *LINEAGE_COLUMNS, header).distinct()
 
     def text_table(self, table: str) -> DataFrame:
-        """The series table or a pass-through table, with all columns that its files have had."""
-        if not exists(self.spark, self.path(table)):
-            return no_rows(self.spark, LINEAGE_SCHEMA)
-        return self._in_force(self.spark.read.parquet(self.path(table), mergeSchema=True))
+        """One of the :data:`TEXT_TABLES`, with the columns of its files."""
+        own = F.col("table_name") == table
+        lines = self._in_force(TEXT_TABLES[table]).where(own)
+        return with_named_columns(lines, self.text_files().where(own))
 
     def text_columns(self, name: str, header_names: Sequence[str]) -> DataFrame:
         """Some columns of the series or pass-through files with exactly this name."""
-        rows = select_by_header(self.text_table(table_of(name)), header_names)
-        return rows.where(is_named("source_file", name))
+        table = table_of(name)
+        lines = self._in_force(TEXT_TABLES[table]).where(F.col("table_name") == table)
+        return select_by_header(lines.where(is_named("source_file", name)), header_names)
 
     def _append_observations(self, raw: RawLayer, table: str) -> None:
-        lines = select_by_header(raw.table(table).stream(), list(feed.OBSERVATION_TYPES))
-        typed = with_types(lines, feed.OBSERVATION_TYPES)
+        typed = _observations(raw.lines.only(table).stream())
         append_stream(enforce(typed, feed.OBSERVATION_RULES), f"{self.folder}/{table}")
 
-    def _append_trimmed(self, raw: RawLayer, table: str) -> None:
-        lines = raw.table(table).stream().drop(*LOAD_COLUMNS)
-        append_stream(trim_text(lines, LINEAGE_COLUMNS), f"{self.folder}/{table}")
+    def _replace_series(self, raw: RawLayer) -> None:
+        valid = keep_valid(_series(raw), feed.SERIES_RULES)
+        publish(valid.drop("series_id"), SERIES, self.folder)
 
-    def _replace_series(self, raw: RawLayer, table: str) -> None:
-        lines = with_header_column(raw.table(table).read(), "series_id")
-        trimmed = trim_text(lines, LINEAGE_COLUMNS)
-        replace_table(keep_valid(trimmed, feed.SERIES_RULES), self.path(table))
+    def _count_failures(self, raw: RawLayer, run: int) -> None:
+        """Count over what this run checks: the deliveries since the last run, and all series."""
+        last_run = self.rule_history.next_batch() - 1
+        if run <= last_run:
+            return
 
-    def _append_population(self, raw: RawLayer) -> None:
-        data = json_text.mark(F.try_element_at("fields", F.lit(RECORDS_KEY)))
-        records = flatten_records(raw.documents.stream(), data, *LINEAGE_COLUMNS)
-        append_stream(enforce(records, feed.POPULATION_RULES), f"{self.folder}/population")
+        def fresh(table: BatchTable) -> DataFrame:
+            return table.read().where(F.col("delivery").between(last_run, run - 1))
+
+        checked = {
+            name: (_observations(fresh(raw.lines.only(table_of(name)))), feed.OBSERVATION_RULES)
+            for name in (feed.CURRENT_FILE, feed.HISTORY_FILE)
+        }
+        checked[feed.SERIES_FILE] = (_series(raw), feed.SERIES_RULES)
+        checked[feed.POPULATION_FILE] = (_records(fresh(raw.documents)), feed.POPULATION_RULES)
+        counts = {
+            name: rule_metrics(rows.where(is_named("source_file", name)), rules)
+            for name, (rows, rules) in checked.items()
+        }
+        history = stack_tables(counts, "dataset").select(F.lit(run).alias("run_no"), "*")
+        self.rule_history.append(history, run)
 
     def _list_superseded(self, raw: RawLayer) -> None:
         versions = raw.log.read().select(*LINEAGE_COLUMNS)
@@ -108,12 +160,29 @@ class CleanLayer:
         superseded = versions.join(last, list(LINEAGE_COLUMNS), "anti")
         # The list only grows. As long as it does not exist, readers are spared a join.
         if not superseded.isEmpty():
-            replace_table(superseded, self.path(SUPERSEDED))
+            publish(superseded, SUPERSEDED, self.folder)
+
+    def _stored(self, table: str) -> DataFrame:
+        return read_stored(self.spark, self.path(table), STORED_TABLES[table])
+
+    def _in_force(self, table: str) -> DataFrame:
+        return self._stored(table).join(self._stored(SUPERSEDED), list(LINEAGE_COLUMNS), "anti")
+
+
+def _observations(lines: DataFrame) -> DataFrame:
+    return with_types(select_by_header(lines, list(feed.OBSERVATION_TYPES)), feed.OBSERVATION_TYPES)
+
+
+def _trimmed(lines: DataFrame) -> DataFrame:
+    fields = F.transform_values("fields", lambda _, value: F.trim(value))
+    return lines.select(*LINEAGE_COLUMNS, fields.alias("fields"), "table_name")
+
+
+def _series(raw: RawLayer) -> DataFrame:
+    series_id = F.try_element_at("fields", F.lit("series_id"))
+    return _trimmed(raw.lines.only(SERIES).read()).withColumn("series_id", series_id)
 
-    def _typed(self, table: str, columns: str) -> DataFrame:
-        schema = f"{LINEAGE_SCHEMA}, {columns}"
-        return self._in_force(read_stored(self.spark, self.path(table), schema))
 
-    def _in_force(self, rows: DataFrame) -> DataFrame:
-        superseded = read_stored(self.spark, self.path(SUPERSEDED), LINEAGE_SCHEMA)
-        return rows.join(superseded, list(LINEAGE_COLUMNS), "anti")
+def _records(documents: DataFrame) -> DataFrame:
+    data = json_text.mark(F.try_element_at("fields", F.lit(RECORDS_KEY)))
+    return flatten_records(documents, data, *LINEAGE_COLUMNS)

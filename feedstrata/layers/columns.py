@@ -1,17 +1,17 @@
 """How the names in a file's header become the columns of a table.
 
-A column is stored under its header name, dots and brackets included. Only a name that is empty,
-or that Spark could not tell from another column because it ignores case, gets underscores
-appended. Either way the header name is kept in the column's metadata, and is what readers ask for.
+Lines are stored with a map ``fields`` from header name to value, so files with any headers load
+in one write. A table's named columns are a projection of that map, under the header names, dots
+and brackets included. Only a name that is empty, or that Spark could not tell from another column
+because it ignores case, gets underscores appended.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from feedstrata.functions.text import column
+from feedstrata.functions.text import literal, quoted
 
 # Which version of which file a row came from. The clean layer keeps these.
 LINEAGE_COLUMNS = ("source_file", "delivery")
@@ -19,52 +19,71 @@ LINEAGE_COLUMNS = ("source_file", "delivery")
 # Surplus fields and load time, which only the raw layer keeps.
 LOAD_COLUMNS = ("rescued_data", "ingested_at")
 
-_HEADER_NAME = "header_name"
+# Free-text files bring a new header name each. Beyond a table's most used names, which become
+# columns, the rest of its fields appear in one map column.
+NAMED_COLUMNS = 1000
+OTHER_FIELDS = "other_fields"
 
 
-def stored_names(schema: StructType, adding: Iterable[str] = ()) -> dict[str, str]:
-    """The column of each header name in a table, and a free one for each name being added."""
-    names = {f.metadata[_HEADER_NAME]: f.name for f in schema if _HEADER_NAME in f.metadata}
-    taken = {"", *LINEAGE_COLUMNS, *LOAD_COLUMNS, *(name.casefold() for name in names.values())}
-    for header_name in adding:
-        if header_name not in names:
-            stored = header_name
-            while stored.casefold() in taken:
-                stored += "_"
-            taken.add(stored.casefold())
-            names[header_name] = stored
-    return names
+def select_by_header(lines: DataFrame, header_names: Sequence[str]) -> DataFrame:
+    """The lineage and the named fields of stored lines; null where a file lacks the name."""
+    fields = [F.try_element_at("fields", F.lit(name)).alias(name) for name in header_names]
+    return lines.select(*LINEAGE_COLUMNS, *fields)
 
 
-def stored_as(value: Column, header_name: str, stored_name: str) -> Column:
-    """A value as the table column of a header name."""
-    return value.alias(stored_name, metadata={_HEADER_NAME: header_name})
+def record_text() -> Column:
+    """A stored line's non-null fields as ``name=value``, sorted by name and joined by tabs."""
+    entries = F.sort_array(F.map_entries("fields"))
+    pairs = F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]))
+    return F.array_join(pairs, "\t")
 
 
-def select_by_header(rows: DataFrame, header_names: Sequence[str]) -> DataFrame:
-    """The lineage and the named columns of a table; null where no file ever had the name."""
-    stored = stored_names(rows.schema)
-    columns = [_column_of(stored, name).alias(name) for name in header_names]
-    return rows.select(*LINEAGE_COLUMNS, *columns)
+def layouts(files: DataFrame) -> DataFrame:
+    """For each ``table_name``, the ``names`` that become columns, and whether it ``has_others``.
 
-
-def with_header_column(rows: DataFrame, header_name: str) -> DataFrame:
-    """The table with this header name certain to be a column of that name, as rules need it."""
-    stored = stored_names(rows.schema)
-    renamed = stored_names(StructType(), adding=[header_name, *stored])
-    columns = [stored_as(_column_of(stored, name), name, renamed[name]) for name in renamed]
-    return rows.select(*columns, *LINEAGE_COLUMNS)
-
-
-def record_text(schema: StructType) -> Column:
-    """A row's non-null fields as ``name=value``, sorted by name and joined by tabs.
-
-    This puts tables with different columns into one shape, to list or compare them.
+    ``files`` has a ``delivery`` and a ``header`` for each file. Names are in their usual order,
+    those of later deliveries last.
     """
-    stored = stored_names(schema)
-    pairs = [F.concat(F.lit(f"{name}="), column(stored[name])) for name in sorted(stored)]
-    return F.concat_ws("\t", *pairs)
-
-
-def _column_of(stored: dict[str, str], header_name: str) -> Column:
-    return column(stored[header_name]) if header_name in stored else F.lit(None).cast("string")
+    uses = (
+        files.select("table_name", "delivery", F.posexplode("header").alias("position", "name"))
+        .groupBy("table_name", "name")
+        .agg(
+            F.count("*").alias("files"),
+            F.struct(F.min("delivery"), F.avg("position"), "name").alias("column"),
+        )
+    )
+    # SQL text cannot spell "${" in a name; Spark would take it for a variable.
+    spellable = uses.where(~F.col("name").contains("${"))
+    most_used = F.row_number().over(Window.partitionBy("table_name").orderBy(-uses["files"], "name"))
+    named = spellable.withColumn("rank", most_used).where(F.col("rank") <= NAMED_COLUMNS)
+    names = F.sort_array(F.collect_list("column"))["name"].alias("names")
+    return (
+        uses.groupBy("table_name")
+        .count()
+        .join(named.groupBy("table_name").agg(names), "table_name", "left")
+        .withColumn("names", F.coalesce("names", F.array()))
+        .select("table_name", "names", (F.col("count") > F.size("names")).alias("has_others"))
+    )
+
+
+def column_expressions(names: Sequence[str], has_others: bool) -> list[str]:
+    """SQL that projects ``fields`` into the columns of one of the :func:`layouts`."""
+    taken, expressions = {"", OTHER_FIELDS, *LINEAGE_COLUMNS, *LOAD_COLUMNS}, []
+    for name in names:
+        column_name = name
+        while column_name.casefold() in taken:
+            column_name += "_"
+        taken.add(column_name.casefold())
+        expressions.append(f"try_element_at(fields, {literal(name)}) AS {quoted(column_name)}")
+    if has_others:
+        named = f"CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>)"
+        others = f"map_filter(fields, (name, value) -> NOT array_contains({named}, name))"
+        expressions.append(f"{others} AS {OTHER_FIELDS}")
+    return expressions
+
+
+def with_named_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """One table's stored lines with columns in place of ``fields``, going by its ``files``."""
+    layout = layouts(files).first()
+    named = column_expressions(layout.names, layout.has_others) if layout else []
+    return lines.selectExpr(*[c for c in lines.columns if c not in ("table_name", "fields")], *named)

@@ -1,6 +1,5 @@
 """The raw layer: every version of every landed file, as text."""
 
-import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,28 +8,27 @@ from pyspark.sql import functions as F
 
 from feedstrata import feed
 from feedstrata.functions import json_text
-from feedstrata.functions.paths import file_name, in_folder_named, table_name
-from feedstrata.layers.columns import LINEAGE_COLUMNS, LOAD_COLUMNS, stored_as, stored_names
+from feedstrata.functions.paths import file_name, in_folder_named, table_name, table_of
+from feedstrata.layers.columns import LINEAGE_COLUMNS, with_named_columns
 from feedstrata.model.population import is_population_file
 from feedstrata.session import run_together
 from feedstrata.sources import delimited
 from feedstrata.storage.batches import BatchTable
-from feedstrata.storage.folders import matching_paths
 from feedstrata.streaming.runs import for_each_batch
 
-# More columns than this in one batch, over all tables, means that the files have no real headers.
-MAX_COLUMNS = 20_000
-
 _FEED_FILES = (feed.CURRENT_FILE, feed.HISTORY_FILE, feed.SERIES_FILE, *feed.PASS_THROUGH_FILES)
+_FEED_TABLES = [table_of(name) for name in _FEED_FILES]
+_OTHER_TABLES = "other"
 
 _PROVENANCE = "source_file string, delivery bigint, ingested_at timestamp"
+_LINES = f"{_PROVENANCE}, table_name string, fields map<string,string>, rescued_data string"
 _DOCUMENTS = f"{_PROVENANCE}, fields map<string,string>, rescued_data string"
 _LOG = f"{_PROVENANCE}, table_name string, header array<string>, outcome string, reason string"
 
 
 @dataclass(frozen=True)
 class RawLayer:
-    """Append-only text tables: one per name of a tab-separated file, and one of documents.
+    """Append-only text tables: the lines of tab-separated files by file name, and documents.
 
     Nothing is typed or trimmed here, so no value can fail a load. With ``strict_headers`` a
     file is also rejected for a column without a name, or for names that differ only in case.
@@ -53,17 +51,24 @@ class RawLayer:
         """One row per file version seen; ``outcome`` is loaded, rejected, removed or ignored."""
         return BatchTable(self.spark, f"{self.folder}/log", _LOG)
 
-    def table(self, name: str) -> BatchTable:
-        """The lines of the files with this table name, in the columns of all their headers."""
-        # Brackets and the like would be read as a pattern, so they are spelled by code point.
-        escaped = re.sub(r"[^a-z0-9_]", lambda match: f"-{ord(match[0])}-", name)
-        return BatchTable(self.spark, f"{self.folder}/table-{escaped}")
+    @property
+    def lines(self) -> BatchTable:
+        """One row per line below a header, with its ``table_name`` and its ``fields`` by name.
+
+        Each table of the feed has a partition of its own. All other tables share one, sorted by
+        name, so that stray file names cannot multiply the stored files.
+        """
+        return BatchTable(self.spark, f"{self.folder}/lines", _LINES, partition_by="shelf")
+
+    def loaded_files(self) -> DataFrame:
+        """The log's rows for the tab-separated files that were loaded."""
+        return self.log.read().where((F.col("outcome") == "loaded") & F.col("header").isNotNull())
 
-    def table_names(self) -> list[str]:
-        """The names of the tables that hold a finished batch, sorted."""
-        markers = matching_paths(self.spark, f"{self.folder}/table-*/*/_SUCCESS")
-        escaped = {marker.split("/")[-3].removeprefix("table-") for marker in markers}
-        return sorted(re.sub(r"-(\d+)-", lambda code: chr(int(code[1])), name) for name in escaped)
+    def table(self, name: str) -> DataFrame:
+        """The lines of the files with this table name, in the columns of all their headers."""
+        own = F.col("table_name") == name
+        lines = self.lines.only(name if name in _FEED_TABLES else _OTHER_TABLES).read()
+        return with_named_columns(lines.where(own), self.loaded_files().where(own))
 
     def load(self, files: DataFrame) -> None:
         """Load what is new in a stream of ``path``, ``delivery`` and ``content``, then stop."""
@@ -93,47 +98,33 @@ class RawLayer:
             .withColumn("outcome", outcome)
         )
 
-    def _load_batch(self, arrived: DataFrame, batch: int) -> None:
-        # Cached in table order, each table's write can skip the blocks of all the others.
-        files = arrived.sortWithinPartitions("table_name").persist()
+    def _load_batch(self, files: DataFrame, batch: int) -> None:
+        files.persist()
         try:
-            sound = files.where(F.col("header").isNotNull() & F.col("reason").isNull())
-            lines = delimited.data_lines(sound).withColumn("rescued_data", delimited.surplus_text())
-            writes = [
-                partial(self._append_lines, lines, name, header_names, batch)
-                for name, header_names in _header_names_by_table(sound).items()
-            ]
-            writes.append(partial(self.documents.append, _documents(files), batch))
-            writes.append(partial(self.log.append, files.select(*self.log.schema().names), batch))
-            run_together(self.spark, writes)
+            writes = {
+                self.lines: _lines(files),
+                self.documents: _documents(files),
+                self.log: files.select(*self.log.schema().names),
+            }
+            run_together(self.spark, [partial(t.append, rows, batch) for t, rows in writes.items()])
         finally:
             files.unpersist()
 
-    def _append_lines(self, lines: DataFrame, name: str, names: list[str], batch: int) -> None:
-        table = self.table(name)
-        fields = [
-            stored_as(delimited.field_named(header_name), header_name, stored_name)
-            for header_name, stored_name in stored_names(table.schema(), adding=names).items()
-        ]
-        own = lines.where(F.col("table_name") == name)
-        table.append(own.select(*fields, *LINEAGE_COLUMNS, *LOAD_COLUMNS), batch)
-
-
-def _header_names_by_table(files: DataFrame) -> dict[str, list[str]]:
-    """The distinct header names of each table, in their usual order."""
-    columns = (
-        files.select("table_name", F.posexplode("header").alias("position", "name"))
-        .groupBy("table_name", "name")
-        .agg(F.avg("position").alias("position"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
+
+def _lines(files: DataFrame) -> DataFrame:
+    name = F.col("table_name")
+    shelf = F.when(name.isin(*_FEED_TABLES), name).otherwise(_OTHER_TABLES)
+    sound = files.where(F.col("header").isNotNull() & F.col("reason").isNull())
+    # Sorting the files here spares the writer from sorting their lines.
+    shelved = sound.withColumn("shelf", shelf).sortWithinPartitions("shelf", "table_name")
+    return delimited.data_lines(shelved).select(
+        *LINEAGE_COLUMNS,
+        "ingested_at",
+        "table_name",
+        delimited.fields_by_name().alias("fields"),
+        delimited.surplus_text().alias("rescued_data"),
+        "shelf",
     )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The landed files name more than {MAX_COLUMNS} different columns.")
-    names: dict[str, list[str]] = {}
-    for found in columns:
-        names.setdefault(found.table_name, []).append(found.name)
-    return names
 
 
 def _documents(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The report layer: the standard reports, recomputed from the clean layer for every volume."""
+"""The report layer: the standard reports of every volume, computed from the clean layer."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,8 +14,10 @@ from feedstrata.layers.clean import CleanLayer
 from feedstrata.model.observations import best_years, yearly_sums
 from feedstrata.model.series import BEST_YEAR_LABELS
 from feedstrata.operators.lookups import Lookup, with_labels
+from feedstrata.operators.skew import join_skewed_left, join_skewed_right
 from feedstrata.session import run_together
-from feedstrata.storage.tables import publish
+from feedstrata.storage.folders import matching_paths, touch
+from feedstrata.storage.tables import materialize, publish, published_path, read_published
 
 REPORTS = {
     "population_stats": "Mean and sample standard deviation of each volume's yearly population.",
@@ -50,76 +53,117 @@ def population_stats(
 
 
 def yearly_population(
-    observations: DataFrame,
-    records: DataFrame,
-    series_id: str,
-    period: str,
-    within: Sequence[str] = (),
+    observations: DataFrame, records: DataFrame, series_id: str, period: str
 ) -> DataFrame:
-    """The values of one series and period, each beside the population records of its year."""
+    """The values of one series and period, each beside the records of its ``volume`` and year."""
+    on = ["volume", "year"]
     chosen = observations.where((F.col("series_id") == series_id) & (F.col("period") == period))
-    on = [*within, "year"]
     populations = records.select(*on, F.col("population").cast("string"))
-    paired = chosen.select(*on, "value").join(populations, on, "left")
+    paired = join_skewed_left(chosen.select(*on, "value"), populations, on, ["value"])
     return paired.fillna({"population": feed.NOT_AVAILABLE})
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """The ``source_file`` and ``delivery`` of all file versions, and the number of deliveries."""
+
+    versions: DataFrame
+    deliveries: int
+
+
+# Narrows clean rows to the files, folders or volumes that are being renewed, and adds that key.
+_Scope = Callable[[DataFrame], DataFrame]
+
+_KEYS = {"source_file": F.col, "folder": folder_of, "volume": volume_of}
+
+
 @dataclass(frozen=True)
 class ReportLayer:
-    """One Parquet table for each of the :data:`REPORTS`."""
+    """One published table for each of the :data:`REPORTS`."""
 
     spark: SparkSession
     folder: str
     settings: ReportSettings = ReportSettings()
 
-    def path(self, report: str) -> str:
-        """Where a report is stored."""
-        return f"{self.folder}/{report}"
+    def path(self, report: str) -> str | None:
+        """Where the newest version of a report is stored; None before the first."""
+        return published_path(self.spark, f"{self.folder}/{report}")
 
     def read(self, report: str) -> DataFrame:
-        """A stored report."""
-        return self.spark.read.parquet(self.path(report))
-
-    def build(self, clean: CleanLayer) -> None:
-        """Replace every report, reading nothing but the clean layer."""
-        steps = (self._population_stats, self._best_year, self._yearly_population)
-        run_together(self.spark, [partial(step, clean) for step in steps])
-
-    def _population_stats(self, clean: CleanLayer) -> None:
+        """The newest version of a report."""
+        return read_published(self.spark, f"{self.folder}/{report}")
+
+    def build(self, clean: CleanLayer, arrivals: Arrivals | None = None) -> None:
+        """Replace every report by what the clean layer gives. A failure leaves the old ones.
+
+        With ``arrivals``, only the rows of volumes, folders or files that later deliveries have
+        touched are computed again, unless the settings have changed.
+        """
+        renew = partial(self._renew, arrivals)
+
+        def rank_and_label() -> None:
+            renew("best_year", "source_file", partial(self._best_year, clean))
+            renew("best_year_labelled", "folder", partial(self._labelled, clean))
+
+        steps = [
+            partial(renew, "population_stats", "volume", partial(self._population_stats, clean)),
+            partial(renew, "yearly_population", "volume", partial(self._yearly_population, clean)),
+            rank_and_label,
+        ]
+        run_together(self.spark, steps)
+
+    def _renew(
+        self,
+        arrivals: Arrivals | None,
+        report: str,
+        key: str,
+        compute: Callable[[_Scope], DataFrame],
+    ) -> None:
+        """Publish a version, and mark it with its settings and the deliveries that it covers."""
+
+        def keyed(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(key, _KEYS[key]("source_file"))
+
+        marker = f"_covers-{hashlib.sha256(repr(self.settings).encode()).hexdigest()[:16]}-"
+        stored = arrivals and self.path(report)
+        markers = matching_paths(self.spark, f"{stored}/{marker}*") if stored else []
+        if not markers:
+            rows = compute(keyed)
+        elif (covered := int(markers[0].rpartition("-")[2])) == arrivals.deliveries:
+            return
+        else:
+            recent = keyed(arrivals.versions.where(F.col("delivery") >= covered))
+            touched = materialize(recent.select(key).distinct(), "touched")
+            rows = compute(lambda clean_rows: keyed(clean_rows).join(touched, key, "semi"))
+            rows = rows.unionByName(self.read(report).join(touched, key, "anti"))
+        publish(rows, report, self.folder)
+        if arrivals:
+            touch(self.spark, f"{self.path(report)}/{marker}{arrivals.deliveries}")
+
+    def _population_stats(self, clean: CleanLayer, scope: _Scope) -> DataFrame:
         years = (self.settings.first_year, self.settings.last_year)
-        stats = population_stats(_by_volume(clean.population()), *years, within=["volume"])
-        publish(stats, "population_stats", self.folder)
-
-    def _yearly_population(self, clean: CleanLayer) -> None:
-        report = yearly_population(
-            _by_volume(clean.observations()),
-            _by_volume(clean.population()),
-            self.settings.series_id,
-            self.settings.period,
-            within=["volume"],
-        )
-        publish(report, "yearly_population", self.folder)
+        return population_stats(scope(clean.population()), *years, within=["volume"])
+
+    def _yearly_population(self, clean: CleanLayer, scope: _Scope) -> DataFrame:
+        chosen = (self.settings.series_id, self.settings.period)
+        return yearly_population(scope(clean.observations()), scope(clean.population()), *chosen)
 
-    def _best_year(self, clean: CleanLayer) -> None:
-        """Rank the years of each file, then label them from the code lists of its own folder."""
+    def _best_year(self, clean: CleanLayer, scope: _Scope) -> DataFrame:
         by_file = ["source_file"]
-        folder = folder_of("source_file").alias("folder")
-        best = best_years(yearly_sums(clean.observations(), by_file), by_file)
-        best = publish(best, "best_year", self.folder)
+        return best_years(yearly_sums(scope(clean.observations()), by_file), by_file)
+
+    def _labelled(self, clean: CleanLayer, scope: _Scope) -> DataFrame:
+        """The best years, labelled from the code lists of their own folder."""
 
         def code_list(name: str) -> DataFrame:
             file, code, label = feed.CODE_LIST_FILES[name]
-            entries = clean.text_columns(file, [code, label])
-            return entries.select(folder, F.col(code).alias("code"), F.col(label).alias("label"))
+            entries = scope(clean.text_columns(file, [code, label]))
+            return entries.select("folder", F.col(code).alias("code"), F.col(label).alias("label"))
 
-        columns = ["series_id", *feed.SERIES_CODES]
-        series = clean.text_columns(feed.SERIES_FILE, columns).select(folder, *columns)
-        described = best.select(folder, "*").join(series, ["folder", "series_id"], "left")
+        on = ["folder", "series_id"]
+        series = scope(clean.text_columns(feed.SERIES_FILE, ["series_id", *feed.SERIES_CODES]))
+        codes = series.select(*on, *feed.SERIES_CODES)
+        described = join_skewed_right(scope(self.read("best_year")), codes, on, feed.SERIES_CODES)
         labelled = with_labels(described, self.settings.labels, code_list, within=["folder"])
         labels = [lookup.label_column for lookup in self.settings.labels]
-        report = labelled.select("folder", "series_id", "best_year", "value", *labels)
-        publish(report, "best_year_labelled", self.folder)
-
-
-def _by_volume(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("volume", volume_of("source_file"))
+        return labelled.select(*on, "best_year", "value", *labels)

@@ -85,7 +85,7 @@ def value_in(period: str) -> Column:
 def yearly_sums(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The sum ``value`` and the ``line_count`` of each series and year."""
     return rows.groupBy(*within, "series_id", "year").agg(
-        steady_sum(F.col("value")).alias("value"), F.count("*").alias("line_count")
+        steady_sum("value").alias("value"), F.count("*").alias("line_count")
     )
 
 

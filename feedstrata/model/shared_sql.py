@@ -68,7 +68,8 @@ best AS (
 )"""
 
 
-def _record_steps(prefix: str, documents: str, key: str, text: str) -> str:
+def record_steps(prefix: str, documents: str, key: str, text: str) -> str:
+    """``<prefix>_typed_records`` and the valid ``<prefix>_records`` of population documents."""
     return f"""
 {prefix}_elements AS (
     SELECT d.{key}, element.id AS element_no, if(type = 'OBJECT', value, NULL) AS object
@@ -154,12 +155,12 @@ LABELS = """
 entries AS (SELECT line_id, trim(COLUMNS('list_name|code|label'), ' ') FROM code_labels),
 labels AS (SELECT DISTINCT ON (list_name, code) * FROM entries ORDER BY line_id DESC)"""
 
-LANDED_RECORDS = _record_steps(
+LANDED_RECORDS = record_steps(
     "landed", "landed_files WHERE '/' || path LIKE '%/population.json'", "path", "content"
 )
 
 FETCHED_RECORDS = f"""
-{_record_steps("fetched", "api_responses WHERE status = 200", "fetch_id", "body")},
+{record_steps("fetched", "api_responses WHERE status = 200", "fetch_id", "body")},
 populations AS (
     SELECT DISTINCT ON (nation_id, year) *
     FROM fetched_records WHERE nation_id IS NOT NULL ORDER BY fetch_id DESC, population DESC

@@ -2,22 +2,19 @@
 
 import logging
 import uuid
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstrata.feed import FEED_FOLDER
 from feedstrata.functions.paths import in_folder_named
-from feedstrata.functions.text import column, strip_white_space
-from feedstrata.layers.catalog import register_raw_tables
-from feedstrata.layers.columns import record_text, stored_names
+from feedstrata.functions.text import strip_white_space
+from feedstrata.layers.catalog import raw_table_comments, register_raw_tables
+from feedstrata.layers.columns import record_text
 from feedstrata.layers.raw import RawLayer
 from feedstrata.model.population import RECORDS_KEY, is_population_file
 from feedstrata.plans.landing import restored_area
-from feedstrata.session import run_together
 from feedstrata.storage.folders import new_folder
-from feedstrata.storage.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -34,45 +31,17 @@ def load_feed_folders(files: DataFrame, raw_folder: str) -> RawLayer:
 
 def raw_records(raw: RawLayer) -> DataFrame:
     """The lines of all raw tables as ``table_name``, ``source_file`` and ``record``."""
+    return raw.lines.read().select("table_name", "source_file", record_text().alias("record"))
 
-    def records(name: str) -> DataFrame:
-        rows = raw.table(name).read()
-        return rows.select(F.lit(name), "source_file", record_text(rows.schema))
-
-    tables = run_together(raw.spark, [partial(records, name) for name in raw.table_names()])
-    none = no_rows(raw.spark, "table_name string, source_file string, record string")
-    return reduce(DataFrame.union, tables, none)
-
-
-def catalog_columns(raw: RawLayer, identifiers: dict[str, str]) -> DataFrame:
-    """For each registered table and column: the files that have it and the lines that fill it."""
-    spark = raw.spark
-
-    def filled(name: str) -> DataFrame:
-        counts = [
-            F.struct(F.lower(F.lit(header_name)), F.count(column(stored)))
-            for header_name, stored in stored_names(raw.table(name).schema()).items()
-        ]
-        comment = spark.catalog.getTable(identifiers[name]).description
-        totals = spark.table(identifiers[name]).agg(F.array(*counts).alias("counts"))
-        return totals.select(F.lit(name), F.inline("counts"), F.lit(comment))
-
-    key = ["table_name", "column_name"]
-    none = no_rows(spark, "table_name string, column_name string, lines bigint, comment string")
-    tables = run_together(spark, [partial(filled, name) for name in identifiers])
-    lines = (
-        reduce(DataFrame.union, tables, none)
-        .groupBy(*key, "comment")
-        .agg(F.sum("lines").alias("filled_count"))
-    )
-    files = (
-        raw.log.read()
-        .where(F.col("outcome") == "loaded")
-        .select("table_name", F.explode("header").alias("name"))
-        .groupBy("table_name", F.lower("name").alias("column_name"))
-        .agg(F.count("*").alias("file_count"))
-    )
-    return files.join(lines, key).select(*key, "file_count", "filled_count", "comment")
+
+def column_usage(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each raw table and column: the files that have it and the lines that fill it."""
+    key = ["table_name", F.lower("name").alias("column_name")]
+    names = files.select("table_name", F.explode("header").alias("name"))
+    cells = lines.select("table_name", F.explode("fields").alias("name", "value"))
+    having = names.groupBy(*key).agg(F.count("*").alias("file_count"))
+    filling = cells.groupBy(*key).agg(F.count("value").alias("filled_count"))
+    return having.join(filling, ["table_name", "column_name"], "left").fillna(0)
 
 
 def bronze_tsv_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -85,7 +54,8 @@ def bronze_table_catalog(
 ) -> DataFrame:
     """Register the raw tables in a catalog database and report how their columns are used."""
     raw = _loaded_feed_folders(spark, data_dir, folder)
-    return catalog_columns(raw, register_raw_tables(raw, database or f"raw_{uuid.uuid4().hex}"))
+    lines = spark.table(register_raw_tables(raw, database or f"raw_{uuid.uuid4().hex}"))
+    return column_usage(raw.loaded_files(), lines).join(raw_table_comments(raw), "table_name")
 
 
 def bronze_load_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -101,9 +71,9 @@ def bronze_population_documents(
 ) -> DataFrame:
     """Load new population documents, broken ones included, and summarise each stored row."""
     folder = folder or new_folder(spark, "bronze")
-    files = restored_area(spark, data_dir, f"{folder}/landing").stream()
+    area = restored_area(spark, data_dir, f"{folder}/landing", only=is_population_file("path"))
     raw = RawLayer(spark, f"{folder}/raw")
-    raw.load(files.where(is_population_file("path")))
+    raw.load(area.stream())
 
     filled = F.map_keys(F.map_filter("fields", lambda _, value: value.isNotNull()))
     names = F.sort_array(F.array_distinct(F.transform(filled, strip_white_space)))
@@ -119,5 +89,6 @@ def bronze_population_documents(
 
 def _loaded_feed_folders(spark: SparkSession, data_dir: str, folder: str | None) -> RawLayer:
     folder = folder or new_folder(spark, "bronze")
-    area = restored_area(spark, data_dir, f"{folder}/landing")
+    in_feed_folder = in_folder_named("path", FEED_FOLDER)
+    area = restored_area(spark, data_dir, f"{folder}/landing", only=in_feed_folder)
     return load_feed_folders(area.stream(), f"{folder}/raw")

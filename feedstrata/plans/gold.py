@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstrata import feed
+from feedstrata.functions.numbers import REPORT_DECIMALS, steady_sum_sql
+from feedstrata.functions.paths import volume_of
 from feedstrata.layers.reports import population_stats, yearly_population
 from feedstrata.model.observations import best_years, observations, yearly_sums
 from feedstrata.model.population import landed_records
 from feedstrata.model.series import BEST_YEAR_LABELS, all_entries, descriptions
 from feedstrata.operators.cleaning import trim_text
 from feedstrata.operators.lookups import with_labels
-from feedstrata.operators.skew import join_skewed_right
+from feedstrata.operators.skew import HotKeys, join_skewed_right
 from feedstrata.sources.tables import read_table
 from feedstrata.storage.tables import publish
 
@@ -20,42 +22,60 @@ FROM {records}
 WHERE year BETWEEN :first_year AND :last_year
 """
 
-BEST_YEAR_SPARK_SQL = """
-WITH best AS (
-    SELECT series_id, year, total
+# :slices has the number of slices for each hot series, whose descriptions are dealt over them.
+# Such a series is described in some slice, so its unmatched copies stand for nothing.
+BEST_YEAR_SPARK_SQL = f"""
+WITH sums AS (
+    SELECT series_id, year, round({steady_sum_sql("value")}, {REPORT_DECIMALS}) AS total
+    FROM {{observations}}
+    GROUP BY series_id, year
+),
+best AS (
+    SELECT *, explode(sequence(0, slices - 1)) AS slice
     FROM (
-        SELECT series_id, year, round(sum(value), 6) AS total,
-               rank() OVER (PARTITION BY series_id ORDER BY round(sum(value), 6) DESC) AS place
-        FROM {observations}
-        GROUP BY series_id, year
+        SELECT *, rank() OVER (PARTITION BY series_id ORDER BY total DESC) AS place,
+               nvl(try_element_at(:slices, xxhash64(series_id)), 1) AS slices
+        FROM sums
     )
     WHERE place = 1
+),
+described AS (
+    SELECT *, true AS is_described,
+           int(pmod(xxhash64(spark_partition_id(), line_id),
+                    nvl(try_element_at(:slices, xxhash64(series_id)), 1))) AS slice
+    FROM {{series}}
 )
 SELECT series_id, year AS best_year, total AS value,
        sector.label AS sector_name, measure.label AS measure_text,
        nvl(footnote.label, :unknown) AS footnote, class.label AS class_text,
        duration.label AS duration_text, nvl(seasonal.label, :unknown) AS seasonal
 FROM best
-LEFT JOIN {series} USING (series_id)
-LEFT JOIN {codes} sector ON sector.list_name = 'sector' AND sector.code = sector_code
-LEFT JOIN {codes} measure ON measure.list_name = 'measure' AND measure.code = measure_code
-LEFT JOIN {codes} footnote ON footnote.list_name = 'footnote' AND footnote.code = footnote_codes
-LEFT JOIN {codes} class ON class.list_name = 'class' AND class.code = class_code
-LEFT JOIN {codes} duration ON duration.list_name = 'duration' AND duration.code = duration_code
-LEFT JOIN {codes} seasonal ON seasonal.list_name = 'seasonal' AND seasonal.code = sector_code
+LEFT JOIN described USING (series_id, slice)
+LEFT JOIN {{codes}} sector ON sector.list_name = 'sector' AND sector.code = sector_code
+LEFT JOIN {{codes}} measure ON measure.list_name = 'measure' AND measure.code = measure_code
+LEFT JOIN {{codes}} footnote ON footnote.list_name = 'footnote' AND footnote.code = footnote_codes
+LEFT JOIN {{codes}} class ON class.list_name = 'class' AND class.code = class_code
+LEFT JOIN {{codes}} duration ON duration.list_name = 'duration' AND duration.code = duration_code
+LEFT JOIN {{codes}} seasonal ON seasonal.list_name = 'seasonal' AND seasonal.code = sector_code
+WHERE is_described OR slices = 1
 """
 
 YEARLY_POPULATION_SPARK_SQL = """
-WITH nation AS (
-    SELECT year, string(max(population)) AS figure
+WITH chosen AS (
+    SELECT volume, year, value,
+           int(pmod(xxhash64(spark_partition_id(), value),
+                    nvl(try_element_at(:slices, xxhash64(volume, year)), 1))) AS slice
+    FROM {observations}
+    WHERE series_id = :series_id AND period = :period
+),
+figures AS (
+    SELECT volume, year, string(population) AS figure,
+           explode(sequence(0, nvl(try_element_at(:slices, xxhash64(volume, year)), 1) - 1)) AS slice
     FROM {records}
-    WHERE nation_id = :nation_id
-    GROUP BY year
 )
 SELECT year, value, nvl(figure, :not_available) AS population
-FROM {observations}
-LEFT JOIN nation USING (year)
-WHERE series_id = :series_id AND period = :period
+FROM chosen
+LEFT JOIN figures USING (volume, year, slice)
 ORDER BY year, value
 """
 
@@ -102,20 +122,10 @@ def gold_series_yearly_population(
     folder: str | None = None,
     series_id: str = feed.HEADLINE_SERIES,
     period: str = feed.HEADLINE_PERIOD,
-    nation_id: str = feed.HOME_NATION,
 ) -> DataFrame:
-    """Report one series and period by year, beside one nation's greatest figure for that year."""
-    # One row per year. Adaptive execution sees that and broadcasts it, so no year becomes hot.
-    nation = (
-        landed_records(read_table(spark, data_dir, "landed_files"))
-        .where(F.col("nation_id") == nation_id)
-        .groupBy("year")
-        .agg(F.max("population").alias("population"))
-    )
-    # Equality after trimming cannot be pushed into the scan, but this weaker test can.
-    lines = read_table(spark, data_dir, "obs_current").where(F.col("series_id").contains(series_id))
-    report = yearly_population(observations(lines), nation, series_id, period)
-    stored = publish(report, "yearly_population", folder)
+    """Report one series and period by year, beside each population record of its volume and year."""
+    report = yearly_population(*_by_volume(spark, data_dir, series_id), series_id, period)
+    stored = publish(report.drop("volume"), "yearly_population", folder)
     # There are few years; the further sort keys let Spark spread each over many tasks.
     return stored.orderBy("year", "value", "_metadata.row_index")
 
@@ -136,11 +146,12 @@ def gold_population_stats_in_sql(
 
 def gold_best_year_labelled_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the labelled best-year report from its SQL text."""
+    series = descriptions(read_table(spark, data_dir, "series_raw"))
     return spark.sql(
         BEST_YEAR_SPARK_SQL,
-        {"unknown": feed.UNKNOWN},
+        {"unknown": feed.UNKNOWN, "slices": HotKeys.find(series, ["series_id"]).as_parameter()},
         observations=observations(read_table(spark, data_dir, "obs_current")),
-        series=descriptions(read_table(spark, data_dir, "series_raw")),
+        series=series,
         codes=trim_text(read_table(spark, data_dir, "code_labels")),
     )
 
@@ -150,17 +161,28 @@ def gold_series_yearly_population_in_sql(
     data_dir: str,
     series_id: str = feed.HEADLINE_SERIES,
     period: str = feed.HEADLINE_PERIOD,
-    nation_id: str = feed.HOME_NATION,
 ) -> DataFrame:
     """Compute the yearly-population report from its SQL text."""
+    lines, records = _by_volume(spark, data_dir, series_id)
     return spark.sql(
         YEARLY_POPULATION_SPARK_SQL,
         {
             "series_id": series_id,
             "period": period,
-            "nation_id": nation_id,
             "not_available": feed.NOT_AVAILABLE,
+            "slices": HotKeys.find(lines, ["volume", "year"]).as_parameter(),
         },
-        observations=observations(read_table(spark, data_dir, "obs_current")),
-        records=landed_records(read_table(spark, data_dir, "landed_files")),
+        observations=lines,
+        records=records,
+    )
+
+
+def _by_volume(spark: SparkSession, data_dir: str, series_id: str) -> tuple[DataFrame, DataFrame]:
+    """The observations that may be of one series, and all population records, with ``volume``."""
+    # Equality after trimming cannot be pushed into the scan, but this weaker test can.
+    lines = read_table(spark, data_dir, "obs_current").where(F.col("series_id").contains(series_id))
+    records = landed_records(read_table(spark, data_dir, "landed_files"))
+    return (
+        observations(lines).withColumn("volume", volume_of("source_file")),
+        records.withColumn("volume", volume_of("path")),
     )

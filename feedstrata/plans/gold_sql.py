@@ -25,8 +25,9 @@ LEFT JOIN entries f ON f.list_name = 'seasonal' AND f.code = sector_code
 
 YEARLY_POPULATION = f"""
 WITH {CURRENT}, {LANDED_RECORDS}
-SELECT year, value,
-       (SELECT ifnull(max(r.population)::VARCHAR, 'not available') FROM landed_records r
-        WHERE r.year = o.year AND nation_id = 'N000000000') AS population
-FROM current_observations o WHERE series_id = 'PRS30006032' AND period = 'Q01'
+SELECT o.year, value, ifnull(population::VARCHAR, 'not available') AS population
+FROM current_observations o
+LEFT JOIN landed_records r
+    ON r.year = o.year AND split_part(path, '/', 1) = split_part(source_file, '/', 1)
+WHERE series_id = 'PRS30006032' AND period = 'Q01'
 """

@@ -128,10 +128,12 @@ def mirror_files(area: LandingArea, files: DataFrame) -> None:
         area.deliver(gathered_by(changes, "path"))
 
 
-def restored_area(spark: SparkSession, data_dir: str, folder: str | None = None) -> LandingArea:
-    """The landing area in ``folder``. A new one starts with the files of ``landed_files``."""
+def restored_area(
+    spark: SparkSession, data_dir: str, folder: str | None = None, only: Column | str = "true"
+) -> LandingArea:
+    """The landing area in ``folder``. A new one starts with the ``landed_files`` that are wanted."""
     area = LandingArea(spark, folder or new_folder(spark, "landing"))
-    area.deliver(read_table(spark, data_dir, "landed_files"), delivery=0)
+    area.deliver(read_table(spark, data_dir, "landed_files").where(only), delivery=0)
     return area
 
 

@@ -31,7 +31,7 @@ website_files AS (
         ON d.url = file_url
 )"""
 
-_API_STEPS = f"""
+API_STEPS = f"""
 api_files AS (
     SELECT source_id, target_path AS path, fetch_id,
            CASE WHEN status IS DISTINCT FROM 200 OR offered IS NULL THEN 'failed'
@@ -52,10 +52,10 @@ WITH {WEBSITE_STEPS}
 SELECT source_id, path, action, strlen(content) AS size_bytes FROM website_files
 """
 
-API_ACTIONS = f"WITH {_API_STEPS} FROM api_files"
+API_ACTIONS = f"WITH {API_STEPS} FROM api_files"
 
 SOURCE_OUTCOMES = f"""
-WITH {WEBSITE_STEPS}, {_API_STEPS}
+WITH {WEBSITE_STEPS}, {API_STEPS}
 SELECT source_id, source_type,
        CASE WHEN source_type NOT IN ('website', 'api') THEN 'unknown_type'
             WHEN count(action) = 0 THEN 'no_listing'

@@ -1,21 +1,36 @@
 """The whole way from landed files to reports."""
 
+import logging
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstrata import feed
+from feedstrata.functions.paths import is_named, table_of, volume_of
 from feedstrata.layers import catalog
+from feedstrata.layers.catalog import SchemaNames
 from feedstrata.layers.clean import CleanLayer
 from feedstrata.layers.raw import RawLayer
-from feedstrata.layers.reports import ReportLayer, ReportSettings
+from feedstrata.layers.reports import Arrivals, ReportLayer, ReportSettings
+from feedstrata.model.population import is_population_file
 from feedstrata.model.series import MEASURE, SECTOR
-from feedstrata.plans.landing import RequestLogs, apply_actions, restored_area, website_actions
+from feedstrata.plans.landing import (
+    RequestLogs,
+    api_actions,
+    apply_actions,
+    restored_area,
+    website_actions,
+)
 from feedstrata.sources.landing_area import LandingArea
 from feedstrata.sources.tables import read_table
 from feedstrata.storage.folders import new_folder
 
+logger = logging.getLogger(__name__)
+
 SECOND_DELIVERY_FROM = datetime(2025, 4, 10, tzinfo=UTC)
 
 
@@ -26,29 +41,69 @@ class Medallion:
     raw: RawLayer
     clean: CleanLayer
     reports: ReportLayer
+    schemas: SchemaNames = SchemaNames()
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, folder: str, settings: ReportSettings | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        settings: ReportSettings | None = None,
+        schemas: SchemaNames | None = None,
     ) -> "Medallion":
         """The layers side by side in one folder."""
         return cls(
             RawLayer(spark, f"{folder}/raw"),
             CleanLayer(spark, f"{folder}/clean"),
             ReportLayer(spark, f"{folder}/reports", settings or ReportSettings()),
+            schemas or SchemaNames(),
         )
 
     def refresh(self, area: LandingArea) -> None:
-        """Load what is new in the landing area and replace the reports, one layer after another."""
+        """Take what is new through one layer after another, and bring the catalog up to date."""
+        deliveries = area.deliveries.next_batch()
         self.raw.load(area.stream())
-        self.clean.load(self.raw)
-        self.reports.build(self.clean)
-
-    def register(self, prefix: str) -> None:
-        """Offer the layers as the databases ``<prefix>_raw``, ``_clean`` and ``_reports``."""
-        catalog.register_raw_tables(self.raw, f"{prefix}_raw")
-        catalog.register_clean_tables(self.clean, f"{prefix}_clean")
-        catalog.register_reports(self.reports, f"{prefix}_reports")
+        self.clean.load(self.raw, run=deliveries)
+        self.reports.build(self.clean, Arrivals(self.raw.log.read(), deliveries))
+        if self.schemas.raw:
+            catalog.register_raw_tables(self.raw, self.schemas.raw)
+        if self.schemas.clean:
+            catalog.register_clean_tables(self.clean, self.schemas.clean)
+        if self.schemas.reports:
+            catalog.register_reports(self.reports, self.schemas.reports)
+
+
+def volume_overview(spark: SparkSession, schemas: SchemaNames) -> DataFrame:
+    """Sum up each volume for the dashboard, from nothing but the catalog's tables."""
+    observations = spark.table(f"{schemas.clean}.{table_of(feed.CURRENT_FILE)}")
+    records = spark.table(f"{schemas.clean}.population")
+    best, yearly, stats = (
+        spark.table(f"{schemas.reports}.{name}")
+        for name in ("best_year_labelled", "yearly_population", "population_stats")
+    )
+
+    def rows_by_volume(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(volume_of("source_file").alias("volume")).agg(F.count("*").alias(name))
+
+    current = observations.where(is_named("source_file", feed.CURRENT_FILE))
+    volumes = rows_by_volume(current, "observation_count").join(
+        rows_by_volume(records, "record_count"), "volume", "full"
+    )
+    best = best.withColumn("volume", volume_of(F.concat("folder", F.lit(feed.CURRENT_FILE))))
+    series = F.count_distinct("series_id").alias("series_count")
+    peak_year = F.max_by("best_year", F.struct("series_count", "best_year")).alias("peak_year")
+    unmatched_year = F.when(F.col("population") == feed.NOT_AVAILABLE, F.col("year"))
+    parts = [
+        best.groupBy("volume").agg(series),
+        best.groupBy("volume", "best_year").agg(series).groupBy("volume").agg(peak_year),
+        yearly.groupBy("volume").agg(
+            F.count_distinct("year").alias("headline_years"),
+            F.count_distinct(unmatched_year).alias("years_without_population"),
+        ),
+        stats,
+    ]
+    overview = reduce(lambda left, right: left.join(right, "volume", "left"), parts, volumes)
+    return overview.fillna(0, [name for name, kind in overview.dtypes if kind == "bigint"])
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -78,17 +133,37 @@ def medallion_resume(
     second_delivery_from: datetime = SECOND_DELIVERY_FROM,
 ) -> DataFrame:
     """Load the older landed files, stop, resume with the rest, and return yearly populations."""
-    folder = folder or new_folder(spark, "medallion")
-    files = read_table(spark, data_dir, "landed_files")
-    is_early = F.col("modified_at") < second_delivery_from
-    area = LandingArea(spark, f"{folder}/landing")
-    for number, delivery in enumerate([files.where(is_early), files.where(~is_early)]):
-        area.deliver(delivery, number)
-        layers = Medallion.in_folder(spark, folder)
-        layers.refresh(area)
+    layers = _refreshed_twice(spark, data_dir, folder, second_delivery_from)
     return layers.reports.read("yearly_population")
 
 
+def medallion_rule_history(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    second_delivery_from: datetime = SECOND_DELIVERY_FROM,
+) -> DataFrame:
+    """Load the landed files in two runs, and return what each quality rule found in each."""
+    return _refreshed_twice(spark, data_dir, folder, second_delivery_from).clean.rule_history.read()
+
+
+def catalog_volume_overview(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    raw_schema: str | None = None,
+    clean_schema: str | None = None,
+    report_schema: str | None = None,
+) -> DataFrame:
+    """Publish a layered run in the catalog, and build the overview of all volumes from there."""
+    folder = folder or new_folder(spark, "medallion")
+    spare = SchemaNames.with_prefix(f"feed_{uuid.uuid4().hex}")
+    schemas = SchemaNames(raw_schema, clean_schema or spare.clean, report_schema or spare.reports)
+    area = restored_area(spark, data_dir, f"{folder}/landing")
+    Medallion.in_folder(spark, folder, schemas=schemas).refresh(area)
+    return volume_overview(spark, schemas)
+
+
 def land_then_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the layers, land the websites' changes, refresh, and return each file's best years."""
     folder = folder or new_folder(spark, "medallion")
@@ -102,6 +177,56 @@ def land_then_refresh(spark: SparkSession, data_dir: str, folder: str | None = N
     return layers.reports.read("best_year").withColumnRenamed("source_file", "path")
 
 
+def land_api_then_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Build the layers, land the APIs' revisions, refresh, and return each volume's statistics."""
+    folder = folder or new_folder(spark, "medallion")
+    area = restored_area(spark, data_dir, f"{folder}/landing")
+    layers = Medallion.in_folder(spark, folder)
+    layers.refresh(area)
+
+    sources, logs = read_table(spark, data_dir, "source_list"), RequestLogs.read(spark, data_dir)
+    actions = apply_actions(area, api_actions(sources, logs, area.manifest()), logs)
+    layers.refresh(area)
+    if failed := actions.where(F.col("action") == "failed").count():
+        logger.error("%d API sources failed; %s says which.", failed, area.log.folder)
+
+    def volumes(files: DataFrame) -> DataFrame:
+        documents = files.where(is_population_file("path"))
+        return documents.select(volume_of("path").alias("volume")).distinct()
+
+    settings = layers.reports.settings
+    revised = volumes(area.log.read().where(F.col("action") == "changed"))
+    counts = (
+        layers.clean.population()
+        .where(F.col("year").between(settings.first_year, settings.last_year))
+        .groupBy(volume_of("source_file").alias("volume"))
+        .agg(F.count("*").alias("record_count"))
+    )
+    return (
+        volumes(area.manifest())
+        .join(revised.withColumn("revised", F.lit(True)), "volume", "left")
+        .join(counts, "volume", "left")
+        .fillna({"revised": False, "record_count": 0})
+        .join(layers.reports.read("population_stats"), "volume", "left")
+    )
+
+
+def _refreshed_twice(
+    spark: SparkSession, data_dir: str, folder: str | None, second_delivery_from: datetime
+) -> Medallion:
+    folder = folder or new_folder(spark, "medallion")
+    files = read_table(spark, data_dir, "landed_files")
+    is_early = F.col("modified_at") < second_delivery_from
+    area = LandingArea(spark, f"{folder}/landing")
+    for number, delivery in enumerate([files.where(is_early), files.where(~is_early)]):
+        area.deliver(delivery, number)
+        layers = Medallion.in_folder(spark, folder)
+        layers.refresh(area)
+    return layers
+
+
 def _refreshed_reports(
     spark: SparkSession, data_dir: str, folder: str | None, settings: ReportSettings | None = None
 ) -> ReportLayer:

@@ -5,11 +5,13 @@ from feedstrata.model.shared_sql import (
     FILE_OBSERVATIONS,
     LANDED_LINES,
     LANDED_RECORDS,
+    as_int,
     best_year_step,
     field,
     line_steps,
+    record_steps,
 )
-from feedstrata.plans.landing_sql import WEBSITE_STEPS
+from feedstrata.plans.landing_sql import API_STEPS, WEBSITE_STEPS
 
 
 def _file(name: str, *columns: str) -> str:
@@ -69,3 +71,80 @@ held_afterwards AS (
 {best_year_step("file_observations", "path, series_id")}
 FROM best
 """
+
+POPULATION_STATS_AFTER_LANDING = f"""
+WITH {API_STEPS},
+winners AS (
+    SELECT DISTINCT ON (path) path, action, body
+    FROM api_files JOIN api_responses USING (fetch_id)
+    WHERE action <> 'failed' ORDER BY fetch_id DESC
+),
+documents AS (
+    SELECT path, action, if(action IN ('added', 'changed'), body, content) AS content
+    FROM landed_files FULL JOIN winners USING (path)
+    WHERE '/' || path LIKE '%/population.json'
+),
+{record_steps("held", "documents", "path", "content")}
+SELECT split_part(d.path, '/', 1) AS volume,
+       bool_or(action IS NOT DISTINCT FROM 'changed') AS revised, count(year) AS record_count,
+       mean(population) AS mean_population, sqrt(var_samp(population)) AS stddev_population
+FROM documents d LEFT JOIN held_records r ON r.path = d.path AND year BETWEEN 2013 AND 2018
+GROUP BY ALL
+"""
+
+VOLUME_OVERVIEW = f"""
+WITH {LANDED_LINES}, {FILE_OBSERVATIONS}, {LANDED_RECORDS},
+{best_year_step("file_observations", "volume, folder, series_id")},
+records AS (SELECT *, split_part(path, '/', 1) AS volume FROM landed_records),
+headlines AS (
+    SELECT DISTINCT volume, year FROM file_observations
+    WHERE series_id = 'PRS30006032' AND period = 'Q01'
+),
+recent AS (FROM records WHERE year BETWEEN 2013 AND 2018)
+SELECT volume,
+       (SELECT count(*) FROM file_observations WHERE volume = v.volume) AS observation_count,
+       (SELECT count(*) FROM records WHERE volume = v.volume) AS record_count,
+       (SELECT count(DISTINCT series_id) FROM best WHERE volume = v.volume) AS series_count,
+       (SELECT best_year FROM best WHERE volume = v.volume GROUP BY best_year
+        ORDER BY count(DISTINCT series_id) DESC, best_year DESC LIMIT 1) AS peak_year,
+       (SELECT count(*) FROM headlines WHERE volume = v.volume) AS headline_years,
+       (SELECT count(*) FROM headlines ANTI JOIN records USING (volume, year)
+        WHERE volume = v.volume) AS years_without_population,
+       (SELECT mean(population) FROM recent WHERE volume = v.volume) AS mean_population,
+       (SELECT sqrt(var_samp(population)) FROM recent WHERE volume = v.volume) AS stddev_population
+FROM (SELECT volume FROM file_observations UNION SELECT volume FROM records) v
+"""
+
+_YEAR = f"trim({field(repr('year'))}, ' ')"
+
+RULE_HISTORY = f"""
+WITH {LANDED_LINES}, {LANDED_RECORDS},
+rules(dataset, names) AS (VALUES
+    ('pr.data.0.Current', ['series_id_not_null', 'year_not_null']),
+    ('pr.data.1.AllData', ['series_id_not_null', 'year_not_null']),
+    ('pr.series', ['series_id_not_null']),
+    ('population.json', ['year_not_null', 'population_not_null'])
+),
+checked AS (
+    SELECT file_name, modified_at, [
+        if({field("'series_id'")} IS NULL, 'series_id_not_null', ''),
+        if({as_int(_YEAR)} IS NULL, 'year_not_null', '')] AS failed
+    FROM sound_lines WHERE file_name <> 'population.json'
+    UNION ALL
+    SELECT 'population.json', modified_at, [
+        if(year IS NULL, 'year_not_null', ''), if(population IS NULL, 'population_not_null', '')]
+    FROM landed_typed_records JOIN landed_files USING (path)
+),
+checks AS (
+    SELECT file_name AS dataset, failed, unnest(
+        CASE WHEN modified_at >= TIMESTAMPTZ '2025-04-10 00:00:00+00' THEN [2]
+             WHEN file_name = 'pr.series' THEN [1, 2] ELSE [1] END) AS run_no
+    FROM checked
+)
+SELECT run_no, dataset, rule, count(failed) AS total_rows,
+       count(*) FILTER (list_contains(failed, rule)) AS failed_rows,
+       count(*) FILTER (list_has_any(failed, names)) AS dropped_rows
+FROM (SELECT *, unnest(names) AS rule FROM rules, (VALUES (1), (2)) runs(run_no))
+LEFT JOIN checks USING (run_no, dataset)
+GROUP BY ALL
+"""

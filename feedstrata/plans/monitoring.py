@@ -74,8 +74,9 @@ def load_run_metrics(spark: SparkSession, data_dir: str, folder: str | None = No
     """Update the monitoring table of daily loads. Days no longer in the raw tables stay in it."""
     lines = _stacked(spark, data_dir, LINE_TABLES, LINE_AUDIT_COLUMNS)
     key = ["dataset", "load_date"]
-    table = KeyedTable(spark, folder or new_folder(spark, "loads"), _DAILY_LOADS, key, buckets=1)
-    table.upsert(daily_loads(lines), key)
+    table = KeyedTable(spark, folder or new_folder(spark, "loads"), _DAILY_LOADS, key)
+    table.upsert(daily_loads(lines))
+    table.compact()
     return table.read()
 
 

@@ -12,7 +12,6 @@ from feedstrata.model.population import is_population_file
 from feedstrata.model.series import descriptions
 from feedstrata.operators.cleaning import with_types
 from feedstrata.operators.rules import enforce
-from feedstrata.operators.stacking import stack_tables
 from feedstrata.plans.landing import restored_area
 from feedstrata.sources.tables import LINE_AUDIT_COLUMNS, read_all_columns, stream_table
 from feedstrata.storage.folders import new_folder
@@ -53,7 +52,8 @@ def silver_series_snapshot(
 
 def silver_population(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream population documents through the raw layer into a table of yearly records."""
-    clean = _loaded_clean_layer(spark, data_dir, folder, is_population_file("path"))
+    raw, clean = _layers_with_raw(spark, data_dir, folder, is_population_file("path"))
+    clean.load_population(raw)
     return clean.population().drop(*LINEAGE_COLUMNS)
 
 
@@ -63,20 +63,17 @@ def silver_reference_tables(
     """Stream code lists and free-text files into nine trimmed tables, and list their lines."""
     tables = [table_of(name) for name in feed.PASS_THROUGH_FILES]
     wanted = in_folder_named("path", feed.FEED_FOLDER) & table_name("path").isin(*tables)
-    clean = _loaded_clean_layer(spark, data_dir, folder, wanted)
+    raw, clean = _layers_with_raw(spark, data_dir, folder, wanted)
+    clean.load_pass_through(raw)
+    lines = clean.pass_through_lines()
+    folder_name = folder_of("source_file").alias("folder")
+    return lines.select("table_name", folder_name, record_text().alias("record"))
 
-    def records(rows: DataFrame) -> DataFrame:
-        return rows.select("source_file", record_text(rows.schema).alias("record"))
 
-    lines = stack_tables({name: records(clean.text_table(name)) for name in tables}, "table_name")
-    return lines.select("table_name", folder_of(F.col("source_file")).alias("folder"), "record")
-
-
-def _loaded_clean_layer(
+def _layers_with_raw(
     spark: SparkSession, data_dir: str, folder: str | None, wanted: Column
-) -> CleanLayer:
+) -> tuple[RawLayer, CleanLayer]:
     folder = folder or new_folder(spark, "silver")
-    raw, clean = RawLayer(spark, f"{folder}/raw"), CleanLayer(spark, f"{folder}/clean")
-    raw.load(restored_area(spark, data_dir, f"{folder}/landing").stream().where(wanted))
-    clean.load(raw)
-    return clean
+    raw = RawLayer(spark, f"{folder}/raw")
+    raw.load(restored_area(spark, data_dir, f"{folder}/landing", only=wanted).stream())
+    return raw, CleanLayer(spark, f"{folder}/clean")

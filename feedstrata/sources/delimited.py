@@ -64,6 +64,12 @@ def field_named(name: Column | str) -> Column:
     return F.nullif(F.get("fields", at), F.lit(""))
 
 
+def fields_by_name() -> Column:
+    """A line's fields as a map from each header name, which must differ; empty ones are null."""
+    values = F.transform("header", lambda _, at: F.nullif(F.get("fields", at), F.lit("")))
+    return F.map_from_arrays("header", values)
+
+
 def surplus_text() -> Column:
     """What a line holds beyond the fields that ``header`` names; null if it has no more."""
     expected, found = F.size("header"), F.size("fields")

@@ -1,57 +1,65 @@
 """Exchanging landed files with a folder of ordinary files, such as another tool fills or reads.
 
-Spark does not see files that are empty or whose name starts with a dot or an underscore.
+Spark's own file sources pass over empty files and over names that start with a dot or an
+underscore. Here the executors list and read the folder themselves, so every file counts.
 """
 
+import math
 from collections.abc import Iterator
-from posixpath import dirname
+from itertools import count
+from posixpath import dirname, join
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstrata.storage.folders import exists, qualified, touch
-from feedstrata.storage.tables import ANY_FILE_AGE
+from feedstrata.storage.batches import BatchTable
+from feedstrata.storage.folders import exists, make_folder, new_folder, qualified
+from feedstrata.storage.tables import materialize
 
-# Spark 4.1 lists a whole batch again for each name in it that looks like a pattern, such as
-# "notes[1].txt". Small batches keep that from growing with the square of the folder.
-PLAIN_FILES_PER_BATCH = 5_000
+# What one task reads, and how much of it the task holds at a time.
+BYTES_PER_TASK = 128 << 20
+BYTES_AT_ONCE = 8 << 20
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = "path string, is_folder boolean, modified_us bigint, size bigint"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder: ``path`` relative to it, ``modified_at`` and ``content``."""
-    reader = _session_for_small_files(spark).read.format("binaryFile")
-    return reader.load(folder, recursiveFileLookup=True).select(
-        _relative_path(spark, folder),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+    """The files under a folder: ``path`` relative to it, ``modified_at`` and ``content``.
 
-
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as a stream for the raw layer.
-
-    Each path is read once, as its delivery 0. For a folder whose files are overwritten or
-    removed, mirror it into a landing area instead.
+    They are read once, into shared storage. Mirror them into a landing area to load them.
     """
-    reader = _session_for_small_files(spark).readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=PLAIN_FILES_PER_BATCH)
-    return reader.load(folder, recursiveFileLookup=True).select(
-        _relative_path(spark, folder),
-        F.lit(0).cast("bigint").alias("delivery"),
-        F.col("content").cast("string"),
-    )
+    source = _uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(source)
+        for batch in batches:
+            contents, held = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), 1):
+                with file_system.open_input_stream(join(root, path), compression=None) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= BYTES_AT_ONCE or done == len(batch):
+                    entries = batch[done - len(contents) : done]
+                    yield entries.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    files = _entries(spark, source).where("NOT is_folder")
+    total = files.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    tasks = max(math.ceil(total / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    whole = files.repartition(tasks, "path").mapInArrow(read, f"{_ENTRIES}, content binary")
+    modified_at = F.timestamp_micros("modified_us").alias("modified_at")
+    return materialize(whole.select("path", modified_at, F.col("content").cast("string")), "files")
 
 
 def export_files(files: DataFrame, folder: str) -> int:
     """Have the executors write each ``path`` and ``content`` into a new folder; count the files."""
     if exists(files.sparkSession, folder):
         raise FileExistsError(f"{folder} exists already.")
-    target = quote(qualified(files.sparkSession, folder), safe="/:@")
+    make_folder(files.sparkSession, folder)
+    target = _uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(target)
@@ -65,27 +73,37 @@ def export_files(files: DataFrame, folder: str) -> int:
             yield pa.record_batch({"files": [batch.num_rows]})
 
     contents = files.select("path", F.col("content").cast("binary"))
-    count = contents.mapInArrow(write, "files bigint").agg(F.zeroifnull(F.sum("files"))).first()[0]
-    touch(files.sparkSession, f"{folder}/_SUCCESS")
-    return count
-
-
-def _session_for_small_files(spark: SparkSession) -> SparkSession:
-    """A copy of the session that gives a task thousands of files to list or read.
-
-    By default a task lists one path and reads about thirty files, and a folder of small files
-    drowns in tasks.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    settings = spark.conf.getAll | {
-        "spark.sql.files.openCostInBytes": "32k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-    }
-    session = spark.newSession()
-    for name in filter(session.conf.isModifiable, settings):
-        session.conf.set(name, settings[name])
-    return session
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    return F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("path")
+    return contents.mapInArrow(write, "files bigint").agg(F.zeroifnull(F.sum("files"))).first()[0]
+
+
+def _entries(spark: SparkSession, source: str) -> DataFrame:
+    """All files and folders below a location. The folders of one depth are listed in parallel."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(source)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                {
+                    "path": join(folder, entry.base_name),
+                    "is_folder": not entry.is_file,
+                    "modified_us": (entry.mtime_ns or 0) // 1000,
+                    "size": entry.size or 0,
+                }
+                for entry in file_system.get_file_info(FileSelector(join(root, folder)))
+                if entry.type in (FileType.File, FileType.Directory)
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    listed = BatchTable(spark, new_folder(spark, "listing"), _ENTRIES)
+    folders = spark.sql("SELECT '' AS path")
+    for depth in count():
+        listed.append(folders.mapInArrow(list_folders, _ENTRIES), depth)
+        deeper = listed.read(depth).where("is_folder").select("path")
+        if deeper.isEmpty():
+            return listed.read()
+        folders = deeper.repartition(spark.sparkContext.defaultParallelism, "path")
+
+
+def _uri(spark: SparkSession, folder: str) -> str:
+    return quote(qualified(spark, folder), safe="/:@")

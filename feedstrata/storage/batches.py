@@ -1,13 +1,14 @@
 """Append-only tables that grow by numbered batches."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedstrata.storage.folders import exists, matching_paths
-from feedstrata.storage.tables import FILES_PER_BATCH, no_rows, stream_parquet
+from feedstrata.storage.folders import exists, last_finished, matching_paths, numbered
+from feedstrata.storage.tables import FILES_PER_BATCH, no_rows, replace_table, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -19,11 +20,20 @@ class BatchTable:
 
     Without ``declared_schema`` the table has the columns of its newest batch. It gains columns
     when a batch is appended that has more; older batches read as null in those.
+
+    ``partition_by`` names a further column of appended rows that only chooses their folder within
+    the batch, so that :meth:`only` can leave the other folders unopened.
     """
 
     spark: SparkSession
     folder: str
     declared_schema: str | None = None
+    partition_by: str | None = None
+    partitions: Sequence[str] = ("*",)
+
+    def only(self, *partitions: str) -> "BatchTable":
+        """The table as far as it lies in these partitions, whose names are plain words."""
+        return replace(self, partitions=partitions)
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -32,33 +42,44 @@ class BatchTable:
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
-        return max(self.batches(), default=-1) + 1
+        return last_finished(self.spark, f"{self.folder}/batch=") + 1
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether this batch is finished."""
+        return exists(self.spark, f"{self._path(batch)}/_SUCCESS")
 
     def schema(self) -> StructType:
         """The table's columns; none if nothing is declared or written."""
         if self.declared_schema:
             return StructType.fromDDL(self.declared_schema)
-        batches = self.batches()
-        return self.spark.read.parquet(self._path(batches[-1])).schema if batches else StructType()
+        last = self.next_batch() - 1
+        return self.spark.read.parquet(self._path(last)).schema if last >= 0 else StructType()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as this batch, unless the batch is finished already."""
-        if not exists(self.spark, f"{self._path(batch)}/_SUCCESS"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(self._path(batch))
+        if not self.has_batch(batch):
+            replace_table(rows, self._path(batch), self.partition_by)
 
     def read(self, *batches: int) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         paths = [self._path(batch) for batch in batches or self.batches()]
+        if self.partition_by:
+            paths = [one for path in paths for one in matching_paths(self.spark, self._parts(path))]
         if not paths:
             return no_rows(self.spark, self.schema())
         return self.spark.read.schema(self.schema()).parquet(*paths)
 
     def stream(self) -> DataFrame:
         """The table as a stream. Its writer must have finished, or rows could be read twice."""
-        if len(matching_paths(self.spark, f"{self.folder}/batch=*")) != len(self.batches()):
+        begun = matching_paths(self.spark, f"{self.folder}/batch=*")
+        if begun and not exists(self.spark, f"{begun[-1]}/_SUCCESS"):
             raise RuntimeError(f"{self.folder} has an unfinished batch; rerun its writer first.")
-        return stream_parquet(self.spark, f"{self.folder}/batch=*", self.schema(), FILES_PER_BATCH)
+        pattern = self._parts(f"{self.folder}/batch=*")
+        return stream_parquet(self.spark, pattern, self.schema(), FILES_PER_BATCH)
 
     def _path(self, batch: int) -> str:
-        return f"{self.folder}/batch={batch:09d}"
+        return numbered(f"{self.folder}/batch=", batch)
+
+    def _parts(self, batch_path: str) -> str:
+        chosen = ",".join(self.partitions)
+        return f"{batch_path}/{self.partition_by}={{{chosen}}}" if self.partition_by else batch_path

@@ -21,6 +21,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def numbered(prefix: str, number: int) -> str:
+    """One of a series of folders whose names sort by their numbers."""
+    return f"{prefix}{number:09d}"
+
+
+def last_finished(spark: SparkSession, prefix: str) -> int:
+    """The greatest number among such folders whose write has succeeded; -1 if there is none."""
+    begun = reversed(matching_paths(spark, f"{prefix}*"))
+    return next((int(path[-9:]) for path in begun if exists(spark, f"{path}/_SUCCESS")), -1)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at this location."""
     file_system, path = _open(spark, location)
@@ -39,6 +50,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and those above it, unless it is there already."""
+    file_system, path = _open(spark, location)
+    file_system.mkdirs(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, with its folders, unless it is there already."""
     file_system, path = _open(spark, location)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedstrata.storage.folders import exists, new_folder
+from feedstrata.storage.folders import exists, last_finished, new_folder, numbered
 
 # About a terabyte of ordinary Parquet files: the most work that a failed batch can lose.
 FILES_PER_BATCH = 10_000
@@ -30,13 +30,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def stream_parquet(
-    spark: SparkSession, pattern: str, schema: StructType | str, files_per_batch: int | None
+    spark: SparkSession, pattern: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """Every present and future Parquet file under a path or glob pattern, each read once."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schema).parquet(pattern)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -51,8 +49,28 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
 
 
 def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Replace the table ``name`` in ``folder``, or in a new folder, and return the stored table."""
-    return replace_table(rows, f"{folder or new_folder(rows.sparkSession, name)}/{name}")
+    """Replace the table ``name`` in ``folder``, or in a new folder, and return the stored table.
+
+    The rows become a new version beside the earlier ones, which stay as they are. Readers take the
+    newest finished version, so a failed or running write does not disturb them.
+    """
+    spark = rows.sparkSession
+    versions = f"{folder or new_folder(spark, name)}/{name}/version="
+    return replace_table(rows, numbered(versions, last_finished(spark, versions) + 1))
+
+
+def published_path(spark: SparkSession, table: str) -> str | None:
+    """Where the newest finished version of a published table lies; None if it has none."""
+    version = last_finished(spark, f"{table}/version=")
+    return numbered(f"{table}/version=", version) if version >= 0 else None
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The newest finished version of the table that was published at this path."""
+    path = published_path(spark, table)
+    if not path:
+        raise FileNotFoundError(f"Nothing has been published in {table}.")
+    return spark.read.parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -67,4 +85,6 @@ def gathered_by(rows: DataFrame, column: str) -> DataFrame:
 
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, mode: str) -> None:
     writer = rows.write.option("partitionOverwriteMode", mode)
+    # Readers tell a finished write by its marker, which a cluster may have turned off.
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)

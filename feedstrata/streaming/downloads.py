@@ -35,22 +35,23 @@ def archive_versions(fetches: DataFrame, folder: str, buckets: int | None = None
     """Archive the content of a stream of downloads, and return each URL's numbered versions."""
     spark = fetches.sparkSession
     contents = archived_contents(spark, folder)
-    log = BatchTable(spark, f"{folder}/downloads", f"url string, {_DOWNLOAD}")
-    versions = KeyedTable(
-        spark, f"{folder}/versions", f"url string, version_no int, {_DOWNLOAD}", ["url"], buckets
-    )
+
+    def by_url(name: str, columns: str, numbered_by: str) -> KeyedTable:
+        schema = f"url string, {columns}"
+        return KeyedTable(spark, f"{folder}/{name}", schema, ["url", numbered_by], ["url"], buckets)
+
+    log = by_url("downloads", _DOWNLOAD, "fetch_id")
+    versions = by_url("versions", f"version_no int, {_DOWNLOAD}", "version_no")
 
     def archive(arrived: DataFrame, batch: int) -> None:
         # Most downloads are repeats. Unlike dropDuplicates, distinct sheds them without a sort.
         distinct = arrived.select("sha256", "content").distinct()
         contents.append(distinct.join(contents.read(), "sha256", "anti"), batch)
-        log.append(arrived.drop("content"), batch)
 
-        history = versions.in_buckets(log.read(), versions.buckets_of(log.read(batch)))
-        order = ["fetched_at", "fetch_id"]
-        versions.replace_buckets(
-            numbered_changes(history, "url", order, "sha256", stretch=utc_hour("fetched_at"))
-        )
+        # A further download can add or shift a URL's versions, but never makes them fewer.
+        history = log.groups_of(log.upsert(arrived.drop("content"), batch))
+        order, hour = ["fetched_at", "fetch_id"], utc_hour("fetched_at")
+        versions.upsert(numbered_changes(history, "url", order, "sha256", stretch=hour), batch)
 
     downloads = fetches.where(succeeded()).select(
         "url",
@@ -61,6 +62,8 @@ def archive_versions(fetches: DataFrame, folder: str, buckets: int | None = None
         "content",
     )
     for_each_batch(downloads, folder, archive)
+    log.compact()
+    versions.compact()
     return versions.read()
 
 
@@ -103,7 +106,8 @@ def match_downloads(pages: DataFrame, fetches: DataFrame, folder: str) -> DataFr
     day = F.col("day")
 
     def match(arrived: DataFrame, batch: int) -> None:
-        log.append(arrived, batch)
+        # Sorted by day, so that reading a few days skips the pages of all others.
+        log.append(arrived.sortWithinPartitions("day"), batch)
         # A download just after midnight can belong to a listing of the day before.
         days = F.explode(F.array(day, utc_date(F.timestamp_add("HOUR", F.lit(-1), "at"))))
         touched = [row[0] for row in log.read(batch).select(days).distinct().collect()]
@@ -128,7 +132,7 @@ def stream_file_versions(
     spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Archive a numbered version of each file whenever a download shows that it changed."""
-    fetches = stream_table(spark, data_dir, "file_fetches", files_per_batch=None)
+    fetches = stream_table(spark, data_dir, "file_fetches")
     return archive_versions(fetches, folder or new_folder(spark, "versions"), buckets)
 
 

@@ -26,7 +26,7 @@ from feedstrata.streaming.runs import fold_stream, for_each_batch
 ALERT_ABOVE_PERCENT = 1
 
 _SUMS = "series_id string, year int, value double, line_count bigint"
-_BEST_YEARS = "series_id string, best_year int, value double, line_count bigint"
+_BEST_YEARS = "series_id string, best array<struct<best_year int, value double, line_count bigint>>"
 _LABELLED = (
     "line_id bigint, series_id string, year int, period string, value double, "
     "described_release int, sector_name string, measure_text string"
@@ -45,10 +45,10 @@ def append_unseen_lines(lines: DataFrame, folder: str) -> DataFrame:
     def append(arrived: DataFrame, batch: int) -> None:
         fresh = arrived.dropDuplicates(["line_id"])
         if table.batches():
-            # A repeat keeps its first load time, so only the batch's days need to be searched.
+            # A repeat keeps its first load time, so only the pages of the batch's days are read.
             days = [row.load_date for row in arrived.select("load_date").distinct().collect()]
             fresh = fresh.join(table.read().where(F.col("load_date").isin(days)), "line_id", "anti")
-        table.append(fresh, batch)
+        table.append(fresh.sortWithinPartitions("load_date"), batch)
 
     for_each_batch(lines.withColumn("load_date", utc_date("ingested_at")), folder, append)
     return table.read()
@@ -57,21 +57,22 @@ def append_unseen_lines(lines: DataFrame, folder: str) -> DataFrame:
 def track_best_years(lines: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
     """Add each batch to stored yearly sums, rank the touched series anew, and return the report."""
     spark = lines.sparkSession
-    sums = KeyedTable(spark, f"{folder}/sums", _SUMS, ["series_id"], buckets)
-    report = KeyedTable(spark, f"{folder}/report", _BEST_YEARS, ["series_id"], buckets)
+    sums = KeyedTable(spark, f"{folder}/sums", _SUMS, ["series_id", "year"], ["series_id"], buckets)
+    report = KeyedTable(spark, f"{folder}/report", _BEST_YEARS, ["series_id"], buckets=buckets)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("series_id", "year").agg(
-            steady_sum(F.col("value")).alias("value"), F.sum("line_count").alias("line_count")
+            steady_sum("value").alias("value"), F.sum("line_count").alias("line_count")
         )
 
-    fold_stream(
-        observations(lines).withColumn("line_count", F.lit(1)),
-        sums,
-        add_up,
-        after_merge=lambda touched: report.replace_buckets(best_years(touched)),
-    )
-    return report.read()
+    def rank_anew(changed: DataFrame, batch: int) -> None:
+        ties = F.sort_array(F.collect_list(F.struct("best_year", "value", "line_count")))
+        best = best_years(sums.groups_of(changed)).groupBy("series_id").agg(ties.alias("best"))
+        report.upsert(best, batch)
+
+    fold_stream(observations(lines).withColumn("line_count", F.lit(1)), sums, add_up, rank_anew)
+    report.compact()
+    return report.read().select("series_id", F.inline("best"))
 
 
 def label_periods(series_lines: DataFrame, code_labels: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def append_labelled(lines: DataFrame, periods: DataFrame, folder: str) -> DataFr
 
 def track_rule_failures(lines: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
     """Add each batch to stored counts of failures per file and day of release; return those."""
-    table = KeyedTable(lines.sparkSession, folder, _QUALITY, ["window_start"], buckets)
+    key = ["source_file", "window_start"]
+    table = KeyedTable(lines.sparkSession, folder, _QUALITY, key, ["window_start"], buckets)
     counted = {
         "total_rows": F.lit(True),
         "null_series_rows": ~meets(OBSERVATION_RULES["series_id_not_null"]),
@@ -119,7 +121,7 @@ def track_rule_failures(lines: DataFrame, folder: str, buckets: int | None = Non
     alert = 100 * F.col("dropped_rows") > ALERT_ABOVE_PERCENT * F.col("total_rows")
 
     def add_up(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy("source_file", "window_start")
+        days = rows.groupBy(*key)
         return days.agg(*[F.sum(name).alias(name) for name in counted]).withColumn("alert", alert)
 
     single_lines = with_types(lines, OBSERVATION_TYPES).select(
@@ -133,7 +135,7 @@ def track_rule_failures(lines: DataFrame, folder: str, buckets: int | None = Non
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn the redelivering stream of full-history lines into a table with each line once."""
-    lines = stream_table(spark, data_dir, "obs_alldata", files_per_batch=None)
+    lines = stream_table(spark, data_dir, "obs_alldata")
     stored = append_unseen_lines(lines, folder or new_folder(spark, "lines"))
     return stored.select("line_id", "source_file", "release_no", *OBSERVATION_TYPES)
 
@@ -142,7 +144,7 @@ def stream_best_year(
     spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Keep each series' best year current without reading earlier lines again."""
-    lines = stream_table(spark, data_dir, "obs_current", files_per_batch=None)
+    lines = stream_table(spark, data_dir, "obs_current")
     return track_best_years(lines, folder or new_folder(spark, "best-years"), buckets)
 
 

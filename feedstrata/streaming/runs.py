@@ -1,7 +1,7 @@
 """Running a stream until it has caught up. Its progress is kept in ``folder/checkpoint``."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,10 +12,11 @@ from feedstrata.storage.tables import column_names
 logger = logging.getLogger(__name__)
 
 
-def append_stream(rows: DataFrame, folder: str) -> str:
+def append_stream(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
     """Append each new row of a stream to a table exactly once, and return the table's path."""
     path = f"{folder}/data"
-    _catch_up(rows.writeStream.format("parquet").option("path", path), folder)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    _catch_up(writer.option("path", path), folder)
     return path
 
 
@@ -28,21 +29,23 @@ def fold_stream(
     rows: DataFrame,
     table: KeyedTable,
     fold: Callable[[DataFrame], DataFrame],
-    after_merge: Callable[[DataFrame], None] | None = None,
+    after_merge: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """Fold each new batch of a stream into a keyed table, exactly once.
 
     ``rows`` has the table's columns, and ``fold`` aggregates such rows to one per key. It is
     applied to the batch, and then to the result together with the stored rows. ``after_merge``
-    gets the rewritten buckets, to update what is derived from them.
+    gets the changed rows and the batch number, to update what is derived from them. Once the
+    stream has caught up, the table is compacted if that is due.
     """
 
     def merge(batch_rows: DataFrame, batch: int) -> None:
-        touched = table.merge(fold(batch_rows), lambda old, new: fold(old.unionByName(new)), batch)
+        changed = table.merge(fold(batch_rows), lambda old, new: fold(old.unionByName(new)), batch)
         if after_merge:
-            after_merge(table.read(touched))
+            after_merge(changed, batch)
 
     for_each_batch(rows.select(*column_names(table.schema)), table.folder, merge)
+    table.compact()
 
 
 def _catch_up(writer: DataStreamWriter, folder: str) -> None:

@@ -27,7 +27,7 @@ _POPULATIONS = (
 
 def upsert_figures(lines: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
     """Merge a stream of raw lines into a table of the newest figure per key, and return that."""
-    table = KeyedTable(lines.sparkSession, folder, _FIGURES, ["series_id"], buckets)
+    table = KeyedTable(lines.sparkSession, folder, _FIGURES, KEY, ["series_id"], buckets)
     winner = F.max_by(F.struct("value", "footnote_codes", *PRECEDENCE), F.struct(*PRECEDENCE))
 
     def fold(rows: DataFrame) -> DataFrame:
@@ -45,12 +45,13 @@ def upsert_populations(
     responses: DataFrame, folder: str, buckets: int | None = None
 ) -> DataFrame:
     """Merge a stream of API responses into a table by nation and year, and return that."""
-    table = KeyedTable(responses.sparkSession, folder, _POPULATIONS, ["nation_id"], buckets)
+    key = ["nation_id", "year"]
+    table = KeyedTable(responses.sparkSession, folder, _POPULATIONS, key, ["nation_id"], buckets)
     revised = F.bool_or("revised") | (F.min("population") < F.max("population"))
 
     def fold(rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy("nation_id", "year")
+            rows.groupBy(*key)
             .agg(
                 F.max(F.struct("fetch_id", "population")).alias("last"),
                 F.min(F.struct("first_fetch_id", "first_population")).alias("first"),
@@ -74,7 +75,7 @@ def observations_upsert(
     spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Keep a table of the newest figure per series, year and period from the raw stream."""
-    lines = stream_table(spark, data_dir, "obs_current", files_per_batch=None)
+    lines = stream_table(spark, data_dir, "obs_current")
     return upsert_figures(lines, folder or new_folder(spark, "figures"), buckets)
 
 
@@ -82,5 +83,5 @@ def population_upsert(
     spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Keep a table of the current population per nation and year from the API responses."""
-    responses = stream_table(spark, data_dir, "api_responses", files_per_batch=None)
+    responses = stream_table(spark, data_dir, "api_responses")
     return upsert_populations(responses, folder or new_folder(spark, "populations"), buckets)

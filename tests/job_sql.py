@@ -45,6 +45,9 @@ JOB_SQL = {
     "medallion_best_year_all_labels": medallion_sql.FULLY_LABELLED_BEST_YEARS_BY_FOLDER,
     "medallion_population_stats": medallion_sql.POPULATION_STATS_BY_VOLUME,
     "medallion_resume": medallion_sql.YEARLY_POPULATION_BY_VOLUME,
+    "medallion_rule_history": medallion_sql.RULE_HISTORY,
+    "catalog_volume_overview": medallion_sql.VOLUME_OVERVIEW,
+    "land_api_then_refresh": medallion_sql.POPULATION_STATS_AFTER_LANDING,
     "land_then_refresh": medallion_sql.BEST_YEARS_AFTER_LANDING,
     "landed_file_manifest": file_checks_sql.MANIFEST,
     "schema_drift_report": file_checks_sql.HEADER_DRIFT,

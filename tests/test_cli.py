@@ -4,6 +4,7 @@ import pytest
 
 from feedstrata.cli import main
 from feedstrata.jobs import JOBS
+from feedstrata.storage.tables import read_published
 from tests.comparing import rows_of
 from tests.feed_rows import DATA_HEADER, request, write_feed
 
@@ -21,7 +22,7 @@ def test_a_file_overwritten_in_a_plain_folder_reaches_the_reports(spark, tmp_pat
         current.write_text(f"{DATA_HEADER}A\t2020\tQ03\t{value}\n")
         assert main(["mirror", f"--files={tmp_path}/files", landing]) == 0
         assert main(["refresh", f"@{tmp_path}/dev.args", "--series=A", "--period=Q03"]) == 0
-    report = spark.read.parquet(f"{tmp_path}/reports/yearly_population")
+    report = read_published(spark, f"{tmp_path}/reports/yearly_population")
     assert rows_of(report) == [("v", 2020, 2.0, "not available")]
 
     assert main(["export", landing, f"--files={tmp_path}/copy"]) == 0
@@ -44,6 +45,21 @@ def test_landing_fails_for_an_unknown_source_type_after_landing_the_rest(tmp_pat
     assert capsys.readouterr().out == "ok: 1\nunknown_type: 1\n"
 
 
+def test_a_failed_source_fails_the_daily_run_once_the_rest_is_reported(spark, tmp_path):
+    document = '{"data": {"Year": 2015, "Population": 3}}'
+    answers = [request("u", document), request("v", "busy", status=503, source_id=2)]
+    feed = write_feed(tmp_path / "feed", api_responses=answers)
+    sources = tmp_path / "sources.csv"
+    header = "source_id,source_type,source_url,target_path"
+    sources.write_text(f"{header}\n1,api,u,a/population.json\n2,api,v,b/population.json\n")
+    arguments = [f"--sources={sources}", f"--requests={feed}", f"--landing={tmp_path}/landing"]
+    layers = [f"--{layer}={tmp_path}/{layer}" for layer in ("raw", "clean", "reports")]
+    assert main(["land", *arguments, "--offline"]) == 1
+    assert main(["daily", *arguments, *layers, "--offline"]) == 1
+    report = read_published(spark, f"{tmp_path}/reports/population_stats")
+    assert rows_of(report) == [("a", 3.0, None)]
+
+
 @pytest.mark.parametrize(
     ("job", "option"),
     [("top_series_by_sector", "--places=0"), ("observations_as_of", "--moment=2000-01-01")],

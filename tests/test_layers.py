@@ -1,17 +1,21 @@
 """Files on their way through the raw, clean and report layers, over several runs."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedstrata.layers.catalog import register_raw_tables
+from feedstrata.layers.catalog import SchemaNames, identifier, register_raw_tables
 from feedstrata.layers.clean import CleanLayer
+from feedstrata.layers.columns import NAMED_COLUMNS
 from feedstrata.layers.raw import RawLayer
 from feedstrata.layers.reports import REPORTS, ReportLayer, ReportSettings
 from feedstrata.plans.bronze import load_feed_folders, raw_records
-from feedstrata.plans.medallion import Medallion
+from feedstrata.plans.landing import mirror_files
+from feedstrata.plans.medallion import Medallion, volume_overview
 from feedstrata.sources.landing_area import LandingArea
-from feedstrata.sources.plain_folder import stream_folder
+from feedstrata.sources.plain_folder import read_folder
 from feedstrata.storage.batches import BatchTable
 from tests.comparing import file_states, rows_of, table
 from tests.feed_rows import DATA_HEADER, START
@@ -32,6 +36,10 @@ def report_rows(reports: ReportLayer) -> dict[str, list[tuple]]:
     return {name: rows_of(reports.read(name)) for name in REPORTS}
 
 
+def table_names(raw: RawLayer) -> list[str]:
+    return sorted({row.table_name for row in raw.loaded_files().collect()})
+
+
 @pytest.fixture
 def area(spark, tmp_path):
     return LandingArea(spark, str(tmp_path / "landing"))
@@ -43,18 +51,18 @@ def raw(spark, tmp_path):
 
 
 def test_raw_tables_load_each_file_once_and_gain_columns_in_the_catalog_too(spark, area, raw):
-    odd_name = "sort no. (new), {a=b}; `x`"
+    odd_name = "sort no. (new), {a=b}; `x` 'y' \\ $"
     deliver(area, {"a/pr/pr.class": " code \tText\n1\t one \tsurplus\n", "a/pr/x[1]": "n\n1\n"})
     raw.load(area.stream())
     register_raw_tables(raw, "evolving")
     deliver(area, {"b/pr/PR.Class": f"{odd_name}\tcode\n9\t2\n", "b/pr/x1": "n\n2\n"})
     raw.load(area.stream())
     raw.load(area.stream())
-    identifiers = register_raw_tables(raw, "evolving")
+    register_raw_tables(raw, "evolving")
 
-    assert raw.table_names() == ["pr_class", "x1", "x[1]"]
-    assert rows_of(spark.table(identifiers["x[1]"]), "n") == [("1",)]
-    for stored in [raw.table("pr_class").read(), spark.table("evolving.pr_class")]:
+    assert table_names(raw) == ["pr_class", "x1", "x[1]"]
+    assert rows_of(spark.table(f"evolving.{identifier('x[1]')}"), "n") == [("1",)]
+    for stored in [raw.table("pr_class"), spark.table("evolving.pr_class")]:
         assert stored.where("ingested_at IS NULL").isEmpty()
         names = ["code", "Text", odd_name, "rescued_data", "source_file"]
         assert [[row[name] for name in names] for row in stored.orderBy("code").collect()] == [
@@ -81,7 +89,7 @@ def test_rejected_files_are_reported_and_do_not_stop_the_load(area, raw, caplog)
     headers = {"good": "a\tb", "twice": "a\t A", "unnamed": "a\t\tb", "none": " \n"}
     deliver(area, {f"pr/{name}": f"{header}\n" for name, header in headers.items()})
     loaded = load_feed_folders(area.stream(), raw.folder)
-    assert loaded.table_names() == ["good"]
+    assert table_names(loaded) == ["good"]
     assert rows_of(loaded.log.read(), "source_file", "outcome", "reason") == [
         ("pr/good", "loaded", None),
         ("pr/none", "rejected", "no header"),
@@ -95,15 +103,15 @@ def test_a_batch_that_stopped_between_tables_is_completed_without_repeats(area,
     deliver(area, {"pr/first": "n\n1\n", "pr/second": "n\n2\n"})
     append = BatchTable.append
 
-    def fail_second(self, rows, batch):
-        if self.folder.endswith("second"):
+    def fail_the_log(self, rows, batch):
+        if self.folder.endswith("log"):
             raise ConnectionError("storage went away")
         append(self, rows, batch)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="storage went away"):
-        patch.setattr(BatchTable, "append", fail_second)
+        patch.setattr(BatchTable, "append", fail_the_log)
         raw.load(area.stream())
-    assert raw.table_names() == ["first"]
+    assert (raw.lines.read().count(), table_names(raw)) == (2, [])
 
     raw.load(area.stream())
     assert rows_of(raw_records(raw), "record") == [("n=1",), ("n=2",)]
@@ -119,18 +127,38 @@ def test_raw_documents_keep_values_as_text_and_rescue_broken_ones(area, raw):
     assert stored.collect() == [({"n": "1.0", "s": '"1"', "data": "[{}]"}, None), (None, "{")]
 
 
-def test_the_raw_layer_streams_from_a_plain_folder(spark, tmp_path, raw):
-    folder = tmp_path / "files" / "pr"
-    folder.mkdir(parents=True)
-    for name in ["x[1].txt", "x1.txt"]:
-        (folder / name).write_text(f"name\n{name}\n")
-        raw.load(stream_folder(spark, str(folder.parent)))
+def test_every_file_of_a_plain_folder_reaches_the_raw_layer(spark, tmp_path, area, raw):
+    folder = tmp_path / "files"
+    for paths in [["pr/x[1].txt", "pr/_notes"], ["pr/x1.txt", "pr/.hidden", "_b/pr/x1.txt"]]:
+        for path in paths:
+            (folder / path).parent.mkdir(parents=True, exist_ok=True)
+            (folder / path).write_text(f"name\n{path}\n")
+        mirror_files(area, read_folder(spark, str(folder)))
+        raw.load(area.stream())
     assert rows_of(raw_records(raw)) == [
-        ("x1_txt", "pr/x1.txt", "name=x1.txt"),
-        ("x[1]_txt", "pr/x[1].txt", "name=x[1].txt"),
+        ("_hidden", "pr/.hidden", "name=pr/.hidden"),
+        ("_notes", "pr/_notes", "name=pr/_notes"),
+        ("x1_txt", "_b/pr/x1.txt", "name=_b/pr/x1.txt"),
+        ("x1_txt", "pr/x1.txt", "name=pr/x1.txt"),
+        ("x[1]_txt", "pr/x[1].txt", "name=pr/x[1].txt"),
     ]
 
 
+def test_any_number_of_headers_and_file_names_loads_in_one_write(spark, tmp_path, area):
+    notes = {f"v{n}/pr/pr.txt": f"Note {n:05d}\ntext {n}\n" for n in range(20_001)}
+    strays = {f"v/pr/stray{n}": "a\n1\n" for n in range(500)}
+    deliver(area, notes | strays | {"v/pr/pr.data.0.Current": f"{DATA_HEADER}A\t2020\tQ01\t4\n"})
+    layers = Medallion.in_folder(spark, str(tmp_path), SETTINGS)
+    layers.refresh(area)
+    assert rows_of(layers.reports.read("best_year"), "series_id", "value") == [("A", 4.0)]
+    assert raw_records(layers.raw).count() == 20_502
+    assert len(list((tmp_path / "raw").rglob("*.parquet"))) < 100
+
+    last_note = layers.raw.table("pr_txt").where("source_file = 'v20000/pr/pr.txt'")
+    assert f"Note {NAMED_COLUMNS - 1:05d}" in last_note.columns
+    assert last_note.select("other_fields").first() == ({"Note 20000": "text 20000"},)
+
+
 def test_a_refresh_uses_all_six_code_lists_and_a_second_changes_nothing(spark, tmp_path, area):
     codes = "series_id\tsector_code\tclass_code\tmeasure_code\tduration_code\tfootnote_codes\n"
     lines = "A\t2013\tQ01\t1\nA\t2013\tQ02\t2\nA\t2020\tQ01\t3\nB\t2013\tQ01\t-\nB\tn/a\tQ01\t9\n"
@@ -187,11 +215,10 @@ def test_replaced_and_removed_files_leave_the_reports_but_stay_in_the_raw_layer(
         return f"{volume}/pr/pr.data.0.Current"
 
     original = f"{DATA_HEADER}A\t2013\tQ01\t9\n"
-    layers = Medallion.in_folder(spark, str(tmp_path), SETTINGS)
+    layers = Medallion.in_folder(spark, str(tmp_path), SETTINGS, SchemaNames.with_prefix("daily"))
     first = {current(volume): original for volume in ["kept", "edited", "gone", "spoilt", "back"]}
     deliver(area, first | {"edited/population.json": population({2014: 1})})
     layers.refresh(area)
-    layers.register("daily")
     assert spark.table("daily_clean.pr_data_0_current").count() == 5
     assert spark.table("daily_reports.best_year").count() == 5
 
@@ -213,9 +240,72 @@ def test_replaced_and_removed_files_leave_the_reports_but_stay_in_the_raw_layer(
         ("edited", 2014, 2.0, "7"),
         ("kept", 2013, 9.0, "not available"),
     ]
-    loads = layers.raw.table("pr_data_0_current").read().groupBy("delivery").count()
+    loads = layers.raw.table("pr_data_0_current").groupBy("delivery").count()
     assert rows_of(loads) == [(0, 5), (1, 1), (2, 1)]
 
-    layers.register("daily")
     assert rows_of(spark.table("daily_clean.pr_data_0_current"), "value") == [(2,), (9,), (9,)]
     assert rows_of(spark.table("daily_reports.best_year"), "value") == [(2,), (9,), (9,)]
+    assert rows_of(volume_overview(spark, layers.schemas)) == [
+        ("back", 1, 0, 1, 2013, 1, 1, None, None),
+        ("edited", 1, 1, 1, 2014, 1, 0, 7.0, None),
+        ("kept", 1, 0, 1, 2013, 1, 1, None, None),
+    ]
+
+
+def test_code_lists_and_series_are_in_the_catalog_with_their_own_columns(spark, tmp_path, area):
+    layers = Medallion.in_folder(spark, str(tmp_path), schemas=SchemaNames(clean="lists"))
+    deliver(area, {"a/pr/pr.series": "series_id\tunit\n A \t%\n\tno id\n"})
+    layers.refresh(area)
+    deliver(area, {"a/pr/pr.sector": "code\tname [x]\n1\t Works \n", "b/pr/pr.series": "series_id\nB"})
+    layers.refresh(area)
+    assert rows_of(spark.table("lists.pr_series"), "series_id", "unit") == [("A", "%"), ("B", None)]
+    assert rows_of(spark.table("lists.pr_sector")) == [("a/pr/pr.sector", 1, "1", "Works")]
+    assert all(entry.description for entry in spark.catalog.listTables("lists") if entry.namespace)
+
+
+def test_a_stopped_refresh_keeps_the_reports_and_its_rule_counts_come_once(
+    spark, tmp_path, area, monkeypatch
+):
+    layers = Medallion.in_folder(spark, str(tmp_path), SETTINGS)
+    lines = f"{DATA_HEADER}A\t2013\tQ01\t1\n\t2013.5\tQ01\t1\n \tn/a\tQ01\t1\n"
+    deliver(area, {"a/pr/pr.data.0.Current": lines, "a/pr/pr.series": "series_id\tx\n\t1\n"})
+    layers.refresh(area)
+    before = report_rows(layers.reports)
+
+    deliver(area, {"b/pr/pr.data.0.Current": f"{DATA_HEADER}A\t2014\tQ01\t2\n"})
+    for layer, step in [(CleanLayer, "_count_failures"), (CleanLayer, "load_population")]:
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(layer, step, Mock(side_effect=ConnectionError))
+            layers.refresh(area)
+        assert report_rows(layers.reports) == before
+    layers.refresh(area)
+
+    history = layers.clean.rule_history.read()
+    assert history.count() == 14
+    assert rows_of(history.where("total_rows > 0")) == [
+        (1, "pr.data.0.Current", "series_id_not_null", 3, 1, 2),
+        (1, "pr.data.0.Current", "year_not_null", 3, 2, 2),
+        (1, "pr.series", "series_id_not_null", 1, 1, 1),
+        (2, "pr.data.0.Current", "series_id_not_null", 1, 0, 0),
+        (2, "pr.data.0.Current", "year_not_null", 1, 0, 0),
+        (2, "pr.series", "series_id_not_null", 1, 1, 1),
+    ]
+
+
+def test_only_touched_volumes_are_computed_again_until_the_settings_change(
+    spark, tmp_path, area, monkeypatch
+):
+    def values_after(volume: str, settings: ReportSettings) -> list[tuple]:
+        deliver(area, {f"{volume}/pr/pr.data.0.Current": f"{DATA_HEADER}A\t2013\tQ01\t1\n"})
+        layers = Medallion.in_folder(spark, str(tmp_path), settings)
+        layers.refresh(area)
+        return rows_of(layers.reports.read("yearly_population"), "volume", "value")
+
+    assert values_after("a", SETTINGS) == [("a", 1)]
+    # From here on, whatever is computed again shows as 2.
+    observations = CleanLayer.observations
+    monkeypatch.setattr(
+        CleanLayer, "observations", lambda clean: observations(clean).withColumn("value", F.lit(2.0))
+    )
+    assert values_after("b", SETTINGS) == [("a", 1), ("b", 2)]
+    assert values_after("b", ReportSettings(2000, series_id="A")) == [("a", 2), ("b", 2)]

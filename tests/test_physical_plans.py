@@ -1,16 +1,17 @@
 """Properties of the plans that decide whether the jobs hold up on large tables."""
 
-import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedstrata.jobs import JOBS
 from feedstrata.model.observations import points
 from feedstrata.model.population import landed_records
 from feedstrata.plans.landing import restored_area
+from feedstrata.sources.landing_area import LandingArea
 from feedstrata.sources.tables import read_table
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, rows_of
 
 # Their linear algebra runs in NumPy on Arrow batches, or in MLlib.
 NUMERICAL_JOBS = {
@@ -20,11 +21,14 @@ NUMERICAL_JOBS = {
     "similar_series_search",
 }
 
-UNSTORED_JOBS = [
-    name
-    for name, job in JOBS.items()
-    if "folder" not in inspect.signature(job).parameters and name not in NUMERICAL_JOBS
-]
+# These run the same plans as another layered job and only return a different table.
+REPEATING_JOBS = {
+    "bronze_load_log",
+    "medallion_best_year_all_labels",
+    "medallion_population_stats",
+    "medallion_resume",
+    "medallion_rule_history",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -34,10 +38,46 @@ def as_if_all_tables_were_large(configure):
     )
 
 
-@pytest.mark.parametrize("name", UNSTORED_JOBS)
-def test_no_python_no_pairing_and_no_forced_broadcast(spark, awkward_feed, name):
-    plan = physical_plan(JOBS[name](spark, awkward_feed))
-    assert not re.findall("EvalPython|InPandas|InArrow|Cartesian|NestedLoop|Broadcast", plan)
+@pytest.fixture
+def plans_of(spark, awkward_feed, monkeypatch):
+    """Run a job, and return the plans of all that it writes and of its result."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        written.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    def run(name: str) -> str:
+        result = physical_plan(JOBS[name](spark, awkward_feed))
+        return "\n".join([*written, result])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return run
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - NUMERICAL_JOBS - REPEATING_JOBS))
+def test_no_python_no_pairing_and_no_forced_broadcast(plans_of, name):
+    unwanted = "EvalPython|InPandas|InArrow|Cartesian|NestedLoop|Broadcast"
+    assert not re.findall(unwanted, plans_of(name))
+
+
+@pytest.mark.parametrize("form", ["", "_in_sql"])
+def test_one_series_is_picked_in_the_scan(plans_of, form):
+    plans = plans_of(f"gold_series_yearly_population{form}")
+    assert re.search(r"PushedFilters: \[.*StringContains\(series_id,PRS30006032", plans)
+
+
+@pytest.mark.parametrize("form", ["", "_in_sql"])
+def test_the_descriptions_of_a_hot_series_are_sliced(plans_of, form):
+    plans = plans_of(f"gold_best_year_labelled{form}")
+    assert re.search(r"hashpartitioning\(series_id#\d+, _?slice#", plans)
+
+
+@pytest.mark.parametrize("name", ["silver_population", "bronze_population_documents"])
+def test_population_jobs_copy_only_population_files(spark, awkward_feed, tmp_path, name):
+    JOBS[name](spark, awkward_feed, str(tmp_path))
+    copied = rows_of(LandingArea(spark, f"{tmp_path}/landing").manifest(), "path")
+    assert copied and all(path.endswith("population.json") for (path,) in copied)
 
 
 @pytest.mark.parametrize(

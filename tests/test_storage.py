@@ -6,12 +6,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from feedstrata.storage import keyed
 from feedstrata.storage.batches import BatchTable
 from feedstrata.storage.folders import new_folder
 from feedstrata.storage.keyed import KeyedTable
-from feedstrata.storage.tables import publish
-from tests.comparing import file_states, rows_of, table
+from feedstrata.storage.tables import publish, read_published
+from tests.comparing import file_states, physical_plan, rows_of, table
 
 COUNTS = "key bigint, n bigint"
 
@@ -57,6 +56,20 @@ def test_publishing_replaces_the_table(tmp_path, ones):
     assert rows_of(publish(ones.where("key = 3"), "report", str(tmp_path))) == [(3, 1)]
 
 
+def failing(rows):
+    return rows.withColumn("n", F.when(F.col("key") < 19, 1).otherwise(F.raise_error("stop")))
+
+
+def test_a_failed_publication_leaves_the_last_good_table(spark, tmp_path, ones):
+    publish(ones, "report", str(tmp_path))
+    with pytest.raises(Exception, match="stop"):
+        publish(failing(ones.repartition(4)), "report", str(tmp_path))
+    assert rows_of(read_published(spark, f"{tmp_path}/report")) == rows_of(ones)
+
+    publish(ones.limit(0), "report", str(tmp_path))
+    assert read_published(spark, f"{tmp_path}/report").isEmpty()
+
+
 def test_a_finished_batch_is_not_written_again(spark, tmp_path, ones):
     batches = BatchTable(spark, str(tmp_path), COUNTS)
     batches.append(ones, 0)
@@ -90,37 +103,47 @@ def test_a_replayed_merge_does_not_add_twice(counts, ones):
     assert rows_of(counts.read()) == [(key, 2) for key in range(20)]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(tmp_path, counts, ones):
-    before = file_states(tmp_path / "data")
-    (bucket,) = counts.merge(ones.where("key = 3"), add, 1)
-    changed = before.items() ^ file_states(tmp_path / "data").items()
-    assert {path.parent.name for path, _ in changed if path.suffix == ".parquet"} == {
-        f"bucket={bucket}"
-    }
+def test_a_merge_stores_only_what_it_changes_and_rewrites_no_file(tmp_path, counts, ones):
+    before = file_states(tmp_path)
+    assert counts.upsert(ones).isEmpty()
+    assert rows_of(counts.merge(ones.where("key = 3"), add)) == [(3, 2)]
+    assert before.items() <= file_states(tmp_path).items()
     assert dict(rows_of(counts.read())) == dict.fromkeys(range(20), 1) | {3: 2}
 
 
-def test_merging_nothing_changes_nothing(counts, ones):
-    assert counts.merge(ones.limit(0), add, 1) == []
-    assert rows_of(counts.read()) == rows_of(ones)
+def test_a_lookup_asks_the_scan_for_its_own_buckets(counts, ones, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    found = counts.groups_of(ones.where("key = 3"))
+    assert "EqualTo(bucket," in physical_plan(found) and rows_of(found) == [(3, 1)]
 
 
-def test_a_merge_that_stopped_between_buckets_is_finished_by_the_replay(counts, ones, monkeypatch):
-    replace_partitions = keyed.replace_partitions
+def test_merging_nothing_changes_nothing(counts, ones):
+    assert counts.merge(ones.limit(0), add, 1).isEmpty()
+    assert rows_of(counts.read()) == rows_of(ones)
 
-    def stop_halfway(rows, path, partition_by):
-        replace_partitions(rows.where("bucket < 2"), path, partition_by)
-        raise ConnectionError
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(keyed, "replace_partitions", stop_halfway)
-        counts.merge(ones, add, 1)
-    assert {n for _, n in rows_of(counts.read())} == {1, 2}
+def test_a_merge_that_stopped_is_invisible_and_done_by_the_replay(counts, ones):
+    with pytest.raises(Exception, match="stop"):
+        counts.merge(ones, lambda stored, new: failing(add(stored, new)), 1)
+    assert rows_of(counts.read()) == rows_of(ones)
 
     counts.merge(ones, add, 1)
     assert rows_of(counts.read()) == [(key, 2) for key in range(20)]
 
 
+def test_compaction_waits_until_it_is_due_and_changes_no_row(counts, ones):
+    counts.merge(ones.where("key < 2"), add, 1)
+    counts.compact(after_batches=2)
+    assert not any("snapshots" in path for path in counts.read().inputFiles())
+
+    counts.merge(ones.where("key < 1"), add, 2)
+    counts.compact(after_batches=2)
+    assert all("snapshots" in path for path in counts.read().inputFiles())
+    for batch in (2, 3):
+        counts.merge(ones.where("key < 1"), add, batch)
+    assert dict(rows_of(counts.read())) == dict.fromkeys(range(20), 1) | {0: 4, 1: 2}
+
+
 def test_the_bucket_count_is_remembered_and_cannot_change(spark, counts):
     assert KeyedTable(spark, counts.folder, COUNTS, ["key"]).buckets == 4
     with pytest.raises(ValueError, match="4 buckets"):

@@ -1,16 +1,19 @@
 """What jobs leave in storage besides the rows they return, and what their parameters do."""
 
+import json
 from datetime import UTC, datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedstrata.jobs import JOBS
 from feedstrata.plans import gold, maintenance, monitoring, releases, silver, table_checks
 from feedstrata.sources.tables import read_table
-from feedstrata.storage import keyed
+from feedstrata.storage.batches import BatchTable
+from feedstrata.storage.tables import read_published
 from tests.comparing import assert_same_rows, file_states, rows_of, run_sql, table
-from tests.feed_rows import description, observation, write_feed
+from tests.feed_rows import description, landed, observation, write_feed
 from tests.job_sql import JOB_SQL
 
 
@@ -23,7 +26,9 @@ from tests.job_sql import JOB_SQL
         "gold_best_year_labelled",
         "gold_population_stats",
         "gold_series_yearly_population",
+        "land_api_then_refresh",
         "load_run_metrics",
+        "medallion_rule_history",
         "sector_measure_dashboard",
         "silver_population",
         "silver_series_snapshot",
@@ -41,17 +46,50 @@ def test_population_statistics_of_no_and_of_one_record(spark, awkward_feed, job)
     assert job(spark, awkward_feed, first_year=2013, last_year=2013).collect() == [(5.0, None)]
 
 
-def test_yearly_population_takes_parameters_and_is_sorted(spark, awkward_feed):
-    chosen = {"series_id": "FLAT", "period": "Q02", "nation_id": "N8"}
-    report = gold.gold_series_yearly_population(spark, awkward_feed, **chosen)
-    rows = report.collect()
-    assert [row.year for row in rows] == sorted(row.year for row in rows)
-    assert {row for row in rows if row.population != "not available"} == {
-        (2016, 100.0, "50"),
-        (2017, 100.0, "-1"),
-    }
-    from_sql = gold.gold_series_yearly_population_in_sql(spark, awkward_feed, **chosen)
-    assert_same_rows(report, from_sql)
+@pytest.mark.parametrize(
+    "job", [gold.gold_series_yearly_population, gold.gold_series_yearly_population_in_sql]
+)
+def test_yearly_population_pairs_within_each_volume_and_is_sorted(spark, tmp_path, job):
+    def document(*figures: tuple) -> str:
+        records = [{"Nation ID": nation, "Year": 2016, "Population": n} for nation, n in figures]
+        return json.dumps({"data": records})
+
+    feed = write_feed(
+        tmp_path,
+        obs_current=[
+            observation(" A ", "2017", "Q02", "-"),
+            observation("A", "2016", "Q02", "1"),
+            observation("A", "2016", "Q02", "2", source_file="v2/pr/pr.data.0.Current"),
+            observation("A", "2016", "Q01", "3"),
+            observation("AB", "2016", "Q02", "4"),
+        ],
+        landed_files=[
+            landed("v1/population.json", document(("N", 5), ("N", 5), (None, 7.9))),
+            landed("v3/population.json", document(("N", 9))),
+        ],
+    )
+    report = job(spark, feed, series_id="A", period="Q02")
+    assert [row.year for row in report.collect()] == [2016] * 4 + [2017]
+    assert rows_of(report) == [
+        (2016, 1.0, "5"),
+        (2016, 1.0, "5"),
+        (2016, 1.0, "7"),
+        (2016, 2.0, "not available"),
+        (2017, None, "not available"),
+    ]
+
+
+@pytest.mark.parametrize("job", [gold.gold_best_year_labelled, gold.gold_best_year_labelled_in_sql])
+def test_a_tie_between_two_very_long_years_is_kept(spark, tmp_path, job):
+    feed = write_feed(tmp_path)
+    value = F.when(F.col("id") < 500_000, "100.2").when(F.col("id") % 2 == 0, "100.1")
+    spark.range(1_000_000, numPartitions=1).select(
+        F.lit("A").alias("series_id"),
+        F.when(F.col("id") < 500_000, "2020").otherwise("2021").alias("year"),
+        value.otherwise("100.3").alias("value"),
+    ).write.parquet(f"{feed}/obs_current.parquet", mode="append")
+    best = rows_of(job(spark, feed), "best_year", "value")
+    assert best == [(2020, 50_100_000.0), (2021, 50_100_000.0)]
 
 
 def test_the_series_table_passes_new_source_columns_through(spark, tmp_path):
@@ -63,7 +101,7 @@ def test_the_series_table_passes_new_source_columns_through(spark, tmp_path):
 
 def test_accepted_and_quarantined_lines_are_exactly_the_input(spark, awkward_feed, tmp_path):
     quarantined = table_checks.observation_quarantine(spark, awkward_feed, str(tmp_path))
-    accepted = spark.read.parquet(str(tmp_path / "accepted"))
+    accepted = read_published(spark, str(tmp_path / "accepted"))
     assert dict(accepted.dtypes)["year"] == "int"
     assert_same_rows(
         accepted.select("line_id").union(quarantined.select("line_id")),
@@ -82,16 +120,18 @@ def test_merging_the_same_files_again_changes_no_value(spark, awkward_feed, tmp_
     assert_same_rows(stored.read(), before)
 
 
-def test_a_merge_is_judged_against_the_stopped_one_before_it(spark, tmp_path, monkeypatch):
+def test_a_merge_that_stopped_has_no_effect_on_the_next(spark, tmp_path, monkeypatch):
     stored = maintenance.figure_table(spark, str(tmp_path))
     one, two = (table(spark, stored.schema, [("A", 2020, "Q01", value)]) for value in (1.0, 2.0))
     maintenance.merge_figures(stored, one)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(keyed, "replace_partitions", Mock(side_effect=ConnectionError))
+        patch.setattr(BatchTable, "append", Mock(side_effect=ConnectionError))
         maintenance.merge_figures(stored, two)
 
-    assert rows_of(maintenance.merge_figures(stored, one), "action") == [("updated",)]
+    assert rows_of(maintenance.merge_figures(stored, one), "action") == [("unchanged",)]
     assert rows_of(stored.read(), "value") == [(1.0,)]
+    assert rows_of(maintenance.merge_figures(stored, two), "action") == [("updated",)]
+    assert rows_of(stored.read(), "value") == [(2.0,)]
 
 
 def test_a_backfill_replaces_its_years_whole_and_touches_no_other(spark, tmp_path):
@@ -110,6 +150,19 @@ def test_a_backfill_replaces_its_years_whole_and_touches_no_other(spark, tmp_pat
     assert before and file_states(untouched) == before
 
 
+def test_backfills_add_up_where_success_markers_are_turned_off(spark, tmp_path):
+    feed = write_feed(
+        tmp_path / "feed",
+        obs_current=[observation("A", year, "Q01", "1") for year in ["2000", "2001"]],
+        obs_alldata=[observation("B", year, "Q01", "2") for year in ["2000", "2001"]],
+    )
+    unmarked = spark.newSession()
+    unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    for year in (2000, 2001):
+        stored = maintenance.backfill_year_range(unmarked, feed, str(tmp_path / "job"), year, year)
+    assert rows_of(stored, "year", "series_id") == [(2000, "B"), (2001, "B")]
+
+
 def test_retention_stores_every_line_once_and_unchanged(spark, awkward_feed, tmp_path):
     maintenance.bronze_release_retention(spark, awkward_feed, str(tmp_path))
     lines = read_table(spark, awkward_feed, "obs_alldata").distinct()
@@ -124,8 +177,8 @@ def test_the_archive_keeps_lines_that_have_left_the_input(spark, tmp_path):
     for name, held in {"before": lines[:3], "after": lines[1:]}.items():
         feed = write_feed(tmp_path / name, obs_alldata=held)
         maintenance.bronze_release_retention(spark, feed, str(tmp_path))
-    for tier, releases_held in {"archive": [(1,), (2,)], "compact": [(3,), (4,)]}.items():
-        assert rows_of(spark.read.parquet(str(tmp_path / tier)), "release_no") == releases_held
+    assert rows_of(spark.read.parquet(f"{tmp_path}/archive"), "release_no") == [(1,), (2,)]
+    assert rows_of(read_published(spark, f"{tmp_path}/compact"), "release_no") == [(3,), (4,)]
 
 
 def test_monitoring_replaces_recounted_days_and_keeps_expired_ones(spark, tmp_path):

@@ -41,13 +41,20 @@ def test_finite_keeps_only_real_numbers(spark):
 
 def test_a_steady_sum_of_millions_of_rows_is_exact(spark):
     values = spark.range(3_000_000, numPartitions=2).select(F.lit(100.1).alias("value"))
-    plain, steady = values.agg(F.sum("value"), steady_sum(F.col("value"))).first()
+    plain, steady = values.agg(F.sum("value"), steady_sum("value")).first()
     assert round(plain, 6) != steady == 300_300_000
 
 
 def test_a_steady_sum_keeps_tiny_huge_and_missing_values(spark):
     for text, total in {"1e-9": 2e-9, "1e305": 2e305, "-Infinity": -math.inf, "-": None}.items():
-        assert evaluate(spark, lambda cell: steady_sum(to_double(cell)), [text] * 2) == [total]
+        twice = spark.range(2).select(to_double(F.lit(text)).alias("value"))
+        assert twice.agg(steady_sum("value")).first() == (total,)
+
+
+def test_a_steady_sum_is_exact_beyond_the_whole_numbers_of_a_double(spark):
+    value = F.when(F.col("id") < 1000, 8e9).when(F.col("id") < 2000, 1e-6).otherwise(-8e9)
+    values = spark.range(3000, numPartitions=1).select(value.alias("value"))
+    assert values.agg(steady_sum("value")).first() == (0.001,)
 
 
 def test_white_space_includes_tabs_and_no_break_spaces(spark):
