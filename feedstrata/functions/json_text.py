@@ -38,8 +38,8 @@ def is_json(text: Column) -> Column:
 def normal_form(text: Column) -> Column:
     """The document with one spelling of spacing and escapes; null if it is not valid JSON.
 
-    Key order and unknown fields are kept, and so is each number as it was written: it passes through
-    the parser as a string that starts with ``#``, because a double would round it.
+    Key order and unknown fields are kept, and so is each number as it was written: it passes
+    through the parser as a string that starts with ``#``, because a double would round it.
     """
     disguised = F.regexp_replace(mark(text), _UP_TO_NUMBER, '$1"#$2"')
     respelled = _without_brackets(F.get_json_object(_as_array(disguised), "$"))

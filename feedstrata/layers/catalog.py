@@ -55,9 +55,10 @@ def register_raw_tables(raw: RawLayer, database: str) -> str:
     catalog.add_batches("_documents", raw.documents, "The population documents, values as text.")
     tables = layouts(raw.loaded_files()).join(raw_table_comments(raw), "table_name")
     for table in tables.toLocalIterator():
-        columns = [*column_expressions(table.names, table.has_others), *LINEAGE_COLUMNS]
+        named = column_expressions(table.names, table.has_others)
+        columns = [*named, *LINEAGE_COLUMNS, *LOAD_COLUMNS]
         own = f"{lines} WHERE table_name = {literal(table.table_name)}"
-        catalog.add_view(identifier(table.table_name), [*columns, *LOAD_COLUMNS], own, table.comment)
+        catalog.add_view(identifier(table.table_name), columns, own, table.comment)
     return lines
 
 

@@ -54,8 +54,8 @@ def layouts(files: DataFrame) -> DataFrame:
     )
     # SQL text cannot spell "${" in a name; Spark would take it for a variable.
     spellable = uses.where(~F.col("name").contains("${"))
-    most_used = F.row_number().over(Window.partitionBy("table_name").orderBy(-uses["files"], "name"))
-    named = spellable.withColumn("rank", most_used).where(F.col("rank") <= NAMED_COLUMNS)
+    rank = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("files"), "name"))
+    named = spellable.withColumn("rank", rank).where(F.col("rank") <= NAMED_COLUMNS)
     names = F.sort_array(F.collect_list("column"))["name"].alias("names")
     return (
         uses.groupBy("table_name")
@@ -86,4 +86,4 @@ def with_named_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One table's stored lines with columns in place of ``fields``, going by its ``files``."""
     layout = layouts(files).first()
     named = column_expressions(layout.names, layout.has_others) if layout else []
-    return lines.selectExpr(*[c for c in lines.columns if c not in ("table_name", "fields")], *named)
+    return lines.selectExpr(*lines.drop("table_name", "fields").columns, *named)

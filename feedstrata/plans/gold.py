@@ -70,8 +70,8 @@ WITH chosen AS (
 ),
 figures AS (
     SELECT volume, year, string(population) AS figure,
-           explode(sequence(0, nvl(try_element_at(:slices, xxhash64(volume, year)), 1) - 1)) AS slice
-    FROM {records}
+           explode(sequence(0, nvl(slices, 1) - 1)) AS slice
+    FROM (SELECT *, try_element_at(:slices, xxhash64(volume, year)) AS slices FROM {records})
 )
 SELECT year, value, nvl(figure, :not_available) AS population
 FROM chosen
@@ -123,7 +123,7 @@ def gold_series_yearly_population(
     series_id: str = feed.HEADLINE_SERIES,
     period: str = feed.HEADLINE_PERIOD,
 ) -> DataFrame:
-    """Report one series and period by year, beside each population record of its volume and year."""
+    """Report one series and period by year, beside its volume's population records of that year."""
     report = yearly_population(*_by_volume(spark, data_dir, series_id), series_id, period)
     stored = publish(report.drop("volume"), "yearly_population", folder)
     # There are few years; the further sort keys let Spark spread each over many tasks.

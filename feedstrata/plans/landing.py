@@ -131,7 +131,7 @@ def mirror_files(area: LandingArea, files: DataFrame) -> None:
 def restored_area(
     spark: SparkSession, data_dir: str, folder: str | None = None, only: Column | str = "true"
 ) -> LandingArea:
-    """The landing area in ``folder``. A new one starts with the ``landed_files`` that are wanted."""
+    """The landing area in ``folder``. A new one starts with ``only`` these ``landed_files``."""
     area = LandingArea(spark, folder or new_folder(spark, "landing"))
     area.deliver(read_table(spark, data_dir, "landed_files").where(only), delivery=0)
     return area

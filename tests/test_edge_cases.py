@@ -270,6 +270,7 @@ def test_per_capita_adds_the_greatest_figure_of_each_named_nation(check):
 def test_the_catalog_uses_the_last_label_and_spells_footnotes_in_written_order(check):
     codes = {"sector_code": "1", "measure_code": "3", "seasonal_code": "S"}
     series = [description("A", 2, footnote_codes="R, P,?,R", **codes), description("A")]
+    series.append(description("B"))
     entries = [
         ("sector", "1", "Old"),
         ("sector", "1", "New"),
@@ -283,7 +284,7 @@ def test_the_catalog_uses_the_last_label_and_spells_footnotes_in_written_order(c
         ("B", None, None, None, None, "Unknown", "Unknown"),
     ]
     labels = [code_label(*entry) for entry in entries]
-    check("series_catalog_labelled", expected, series_raw=[*series, description("B")], code_labels=labels)
+    check("series_catalog_labelled", expected, series_raw=series, code_labels=labels)
 
 
 def test_the_corrected_best_year_skips_annual_means_and_revised_figures(check):

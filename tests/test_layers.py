@@ -256,7 +256,8 @@ def test_code_lists_and_series_are_in_the_catalog_with_their_own_columns(spark,
     layers = Medallion.in_folder(spark, str(tmp_path), schemas=SchemaNames(clean="lists"))
     deliver(area, {"a/pr/pr.series": "series_id\tunit\n A \t%\n\tno id\n"})
     layers.refresh(area)
-    deliver(area, {"a/pr/pr.sector": "code\tname [x]\n1\t Works \n", "b/pr/pr.series": "series_id\nB"})
+    sectors = "code\tname [x]\n1\t Works \n"
+    deliver(area, {"a/pr/pr.sector": sectors, "b/pr/pr.series": "series_id\nB"})
     layers.refresh(area)
     assert rows_of(spark.table("lists.pr_series"), "series_id", "unit") == [("A", "%"), ("B", None)]
     assert rows_of(spark.table("lists.pr_sector")) == [("a/pr/pr.sector", 1, "1", "Works")]
@@ -303,9 +304,7 @@ def test_only_touched_volumes_are_computed_again_until_the_settings_change(
 
     assert values_after("a", SETTINGS) == [("a", 1)]
     # From here on, whatever is computed again shows as 2.
-    observations = CleanLayer.observations
-    monkeypatch.setattr(
-        CleanLayer, "observations", lambda clean: observations(clean).withColumn("value", F.lit(2.0))
-    )
+    stored, two = CleanLayer.observations, {"value": F.lit(2.0)}
+    monkeypatch.setattr(CleanLayer, "observations", lambda clean: stored(clean).withColumns(two))
     assert values_after("b", SETTINGS) == [("a", 1), ("b", 2)]
     assert values_after("b", ReportSettings(2000, series_id="A")) == [("a", 2), ("b", 2)]
