@@ -32,6 +32,9 @@ TILE_SIZE = 512
 _PAIRS_AT_ONCE = 1 << 19
 _HASHES_AT_ONCE = 1 << 18
 
+# Two tiles with more pairs than this are compared faster in NumPy than in the join's condition.
+_PAIRS_IN_JOIN = 64
+
 
 def near_duplicate_classes(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
@@ -44,7 +47,7 @@ def near_duplicate_classes(
     class; ``component_id`` is null only where a class has no other id.
     """
     classes = _classes(simhashes(documents, F.col("doc_id"), shingle_words), max_distance)
-    return classes.select("key", "fingerprint", "first").toDF("doc_id", "fingerprint", "component_id")
+    return classes.selectExpr("key AS doc_id", "fingerprint", "first AS component_id")
 
 
 def drop_near_duplicates(
@@ -94,21 +97,22 @@ def close_links(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
-    signature = ["variant", "bits"]
-    variants = _variants(fingerprints, max_distance)
-    sizes = variants.groupBy(*signature).agg(
-        F.ceil(F.count_if("left") / tile_size).alias("left_tiles"),
-        F.ceil(F.count_if("right") / tile_size).alias("right_tiles"),
-        F.count("*").alias("members"),
-    )
-    shared = sizes.where("members > 1 AND left_tiles > 0 AND right_tiles > 0")
-    shared = materialize(shared, "shared-signatures")
-    crowded = HotKeys.find(shared, signature, "members")
-    members = join_skewed_left(variants, shared, signature, ["fingerprint"], "inner", hot=crowded)
-    members = materialize(members.drop("members"), "signature-members")
-    meetings = _tiles(members, "left", "right").join(
-        _tiles(members, "right", "left"), [*signature, "left_tile", "right_tile"]
-    )
+    tiles = materialize(_tiles(fingerprints, max_distance, tile_size), "segment-tiles")
+    several = tiles.where("tiles > 1").drop("tile", "members").distinct()
+    crowded = materialize(_variants(several, max_distance), "crowded-signatures")
+    # Stated outright, because Spark would size these tasks before each tile has its variants.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = _variants(tiles.repartition(tasks, "segment", "value", "tile"), max_distance)
+
+    def is_link(one: Column, other: Column) -> Column:
+        return F.bit_count(one.bitwiseXOR(other)).between(1, max_distance)
+
+    # Most meetings are of two unrelated fingerprints, and the join itself sheds those.
+    is_large = F.size("left") * F.size("right") > _PAIRS_IN_JOIN
+    has_link = F.exists("left", lambda one: F.exists("right", lambda other: is_link(one, other)))
+    left = _side(variants, crowded, "left", "right")
+    right = _side(variants, crowded, "right", "left")
+    meetings = left.join(right, "meeting").where(is_large | has_link)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,36 +151,55 @@ def _majority_bits(shingle_hashes: pa.Array) -> pa.Array:
     return pa.array(fingerprints)
 
 
-def _variants(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint's signatures, and the sides of the join on which it stands under them.
+def _segments(max_distance: int) -> list[list[int]]:
+    """The bits of each segment, as signed masks."""
+    bits = np.int64(1) << np.arange(BITS)
+    return [segment.tolist() for segment in np.array_split(bits, max_distance // 2 + 1)]
+
+
+def _tiles(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """The ``members`` with one ``value`` of a ``segment``, as so many ``tiles`` of bounded size."""
+    masks = map(sum, _segments(max_distance))
+    values = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in masks])
+    segmented = fingerprints.select("fingerprint", F.posexplode(values).alias("segment", "value"))
+    key = ["segment", "value"]
+    crowded = segmented.groupBy(*key).count().where(F.col("count") > tile_size)
+    crowded = materialize(crowded, "crowded-segments")
+    counted = join_skewed_left(segmented, crowded, key, ["fingerprint"])
+    tiles = F.ceil(F.coalesce("count", F.lit(1)) / tile_size)
+    tile = F.pmod(F.xxhash64("fingerprint"), tiles)
+    grouped = counted.groupBy(*key, tiles.alias("tiles"), tile.alias("tile"))
+    return grouped.agg(F.collect_list("fingerprint").alias("members"))
+
+
+def _variants(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Each tile under each ``signature`` of its segment, with the sides of the join that it takes.
 
     Under a wildcard, those with a 0 there meet those with a 1. Pairs that agree there already meet
-    under the whole segment, where every fingerprint stands on both sides.
+    under the whole segment, where every tile stands on both sides.
     """
-    masks, wildcards = [], []
-    for segment in np.array_split(np.int64(1) << np.arange(BITS), max_distance // 2 + 1):
-        wildcards += [0, *segment.tolist()]
-        masks += [int(segment.sum()) ^ wildcard for wildcard in [0, *segment.tolist()]]
-    fingerprint = F.col("fingerprint")
-    wildcard = F.lit(wildcards).cast("array<long>")[F.col("variant")]
-    spread = fingerprints.repartition("fingerprint")
-    masked = spread.select("*", F.posexplode(F.lit(masks).cast("array<long>")).alias("variant", "mask"))
-    return masked.select(
-        "fingerprint",
-        "variant",
-        fingerprint.bitwiseAND(F.col("mask")).alias("bits"),
-        (fingerprint.bitwiseAND(wildcard) == 0).alias("left"),
-        (fingerprint.bitwiseAND(wildcard) == wildcard).alias("right"),
+    choices = F.array(*[F.lit([0, *bits]).cast("array<long>") for bits in _segments(max_distance)])
+    value, wildcard = F.col("value"), F.col("wildcard")
+    return (
+        tiles.withColumn("wildcard", F.explode(choices[F.col("segment")]))
+        .withColumn("signature", F.xxhash64("segment", wildcard, value.bitwiseOR(wildcard)))
+        .withColumn("is_left", value.bitwiseAND(wildcard) == 0)
+        .withColumn("is_right", value.bitwiseAND(wildcard) == wildcard)
     )
 
 
-def _tiles(members: DataFrame, side: str, opposite: str) -> DataFrame:
-    """One side's fingerprints in lists of about a tile, each once for every opposite tile."""
-    tile = F.pmod(F.xxhash64("fingerprint"), F.col(f"{side}_tiles")).alias(f"{side}_tile")
-    grouped = members.where(F.col(side)).groupBy("variant", "bits", f"{opposite}_tiles", tile)
-    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{opposite}_tiles") - 1))
-    tiles = grouped.agg(F.collect_list("fingerprint").alias(side))
-    return tiles.select("variant", "bits", f"{side}_tile", facing.alias(f"{opposite}_tile"), side)
+def _side(variants: DataFrame, crowded: DataFrame, side: str, opposite: str) -> DataFrame:
+    """One side's tiles, each once for every ``meeting`` with a tile of the opposite side."""
+    facing = crowded.where(f"is_{opposite}").select("signature", F.col("tiles").alias("facing"))
+    partners = F.sequence(F.lit(0).cast("long"), F.coalesce("facing", F.lit(1)) - 1)
+    numbers = {side: "tile", opposite: "partner"}
+    meeting = F.xxhash64("signature", numbers["left"], numbers["right"])
+    return (
+        variants.where(f"is_{side}")
+        .join(facing, "signature", "left")
+        .withColumn("partner", F.explode(partners))
+        .select(meeting.alias("meeting"), F.col("members").alias(side))
+    )
 
 
 def _verified_forest(
