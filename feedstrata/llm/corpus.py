@@ -10,8 +10,8 @@ from feedstrata.operators.skew import HotKeys
 # A row's weight beyond its text, so that a byte budget also bounds a number of empty rows.
 ROW_BYTES = 64
 
-# Hash slots of the filter in ``possibly_among``: at most 32 MB of numbers are broadcast.
-FILTER_SLOTS = 2**22
+# Hash slots of the filter in ``among``, which bound its broadcast to 48 MB of numbers.
+FILTER_SLOTS = 2**21
 
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -46,14 +46,22 @@ def bounded_sample(texts: DataFrame, max_bytes: int) -> DataFrame:
     return spent.where(F.col("_spent") <= max_bytes).drop("_spent")
 
 
-def possibly_among(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """All documents whose id is in ``chosen``, and some others, without shuffling a text.
+def among(documents: DataFrame, chosen: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``chosen``, with as few texts shuffled as possible.
 
-    This is a one-hash Bloom filter to put before an exact join.
+    The least and the greatest chosen id of each hash slot are broadcast. That settles all documents
+    but those with an id strictly between the two, and only these go through an ordinary join.
     """
-    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_SLOTS))
-    taken = chosen.select(slot.alias("_taken")).distinct()
-    return documents.join(F.broadcast(taken), slot == taken["_taken"], "semi")
+    doc_id = F.col("doc_id").cast("long")
+    slot = F.pmod(F.xxhash64(doc_id), F.lit(slots))
+    ends = chosen.groupBy(slot.alias("slot")).agg(F.min(doc_id), F.max(doc_id))
+    rows = documents.select("doc_id", slot.alias("slot"), F.struct("*").alias("row"))
+    rows = rows.join(F.broadcast(ends.toDF("slot", "least", "greatest")), "slot")
+    certain = rows.where("doc_id IN (least, greatest)").select("row.*")
+    doubtful = rows.where("least < doc_id AND doc_id < greatest")
+    # Not a semi join, which Spark would move below the filter.
+    confirmed = doubtful.join(chosen.select("doc_id").distinct(), "doc_id")
+    return certain.union(confirmed.select("row.*"))
 
 
 def in_blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedstrata.llm import ragged
 from feedstrata.llm.bpe import CorpusEncoder
 from feedstrata.llm.byte_codec import ByteCodec
-from feedstrata.llm.corpus import possibly_among, read_corpus_table
+from feedstrata.llm.corpus import among, read_corpus_table
 from feedstrata.llm.cross_entropy import cross_entropy_difference
 from feedstrata.llm.licence_templates import FAMILY_PHRASES
 from feedstrata.llm.licences import scan_licences
@@ -44,8 +44,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document by how much it reads like those labelled as good; lower is more alike."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    target = possibly_among(documents, good).join(good, "doc_id", "semi")
-    return cross_entropy_difference(documents, target)
+    return cross_entropy_difference(documents, among(documents, good))
 
 
 def packed_sequences(

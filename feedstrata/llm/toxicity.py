@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstrata.llm.convnet import ConvNet
-from feedstrata.llm.corpus import bounded_sample, possibly_among, use_small_batches, whole_text
+from feedstrata.llm.corpus import among, bounded_sample, use_small_batches, whole_text
 from feedstrata.llm.expressions import matches_of
 from feedstrata.llm.learning import sigmoid
 from feedstrata.storage.tables import materialize
@@ -73,7 +73,7 @@ def fit_toxicity(
     network = _train(materialize(hashed, "toxicity-examples"), widths, steps, seed)
 
     score = toxicity_score(network, F.col("text")).alias("score")
-    scored = possibly_among(texts, known).select("doc_id", "lang", score).join(known, "doc_id")
+    scored = among(texts, known).select("doc_id", "lang", score).join(known, "doc_id")
     return ToxicityModel(network, materialize(calibrate(scored), "toxicity-thresholds"))
 
 
