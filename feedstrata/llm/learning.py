@@ -3,6 +3,15 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text that is the same in every process."""
+    coded = texts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pd.util.hash_array(distinct, categorize=False).view(np.int64)[coded.indices.to_numpy()]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 from feedstrata.llm import ragged
 from feedstrata.llm.label_model import ABSTAIN, GOOD, JUNK
+from feedstrata.llm.learning import hash_texts
 
 FEATURE_BITS = 18
 
@@ -54,14 +55,13 @@ class Words:
             return values.to_numpy(zero_copy_only=False)[codes]
 
         lowered = pc.utf8_lower(distinct)
-        spelling = pd.util.hash_array(lowered.to_numpy(zero_copy_only=False), categorize=False)
         length = each(pc.utf8_length(distinct))
         in_text = text * (len(distinct) + 1) + codes
         pairs = in_text * (len(distinct) + 1) + _earlier(codes + 1, text, 1)
         return cls(
             counts=np.bincount(text, minlength=len(texts)),
             text=text,
-            spelling=spelling.view(np.int64)[codes],
+            spelling=hash_texts(lowered)[codes],
             length=length,
             plain=each(pc.match_substring_regex(distinct, _PLAIN_WORD)),
             cased=each(pc.utf8_is_lower(lowered)),

@@ -1,8 +1,8 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
-Spark splits and hashes the words and draws a bounded sample of labelled texts, on which the
-network is trained in NumPy. Thresholds are then calibrated on all labelled documents. Scoring reads
-each whole text where it lies, without a shuffle.
+Spark draws a bounded sample of labelled texts and counts their hashed words, and the network is
+trained on it in NumPy. Thresholds are then calibrated on all labelled documents. Scoring reads each
+whole text where it lies, without a shuffle.
 """
 
 import math
@@ -11,13 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedstrata.llm import ragged
 from feedstrata.llm.convnet import ConvNet
 from feedstrata.llm.corpus import among, bounded_sample, use_small_batches, whole_text
 from feedstrata.llm.expressions import matches_of
-from feedstrata.llm.learning import sigmoid
+from feedstrata.llm.learning import hash_texts, sigmoid
 from feedstrata.storage.tables import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -55,7 +57,7 @@ def fit_toxicity(
     steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from ``documents`` (``doc_id``, ``text``, ``lang``) and ``labels`` (``doc_id``, ``toxic``).
+    """Learn from ``documents``, which also need ``lang``, and ``labels`` of ``toxic`` by id.
 
     The network sees at most ``max_examples`` labelled ids and ``max_example_bytes`` of their whole
     texts, copies once. Labels with a null are ignored, and an id that is labelled both ways counts
@@ -105,12 +107,7 @@ def toxicity_score(network: ConvNet, text: Column) -> Column:
 
 def word_hashes(text: Column) -> Column:
     """For each word in lower case, a 32-bit hash of the word and of each of its stems."""
-
-    def hashes(word: Column) -> Column:
-        stems = [F.hash(F.lit(length), F.substring(word, 1, length)) for length in STEM_LENGTHS]
-        return F.array(F.hash(word), *stems)
-
-    return F.flatten(F.transform(matches_of(F.lower(text), WORD), hashes))
+    return F.arrow_udf(_hash_words, "array<int>")(matches_of(F.lower(text), WORD))
 
 
 def calibrate(scored: DataFrame) -> DataFrame:
@@ -135,6 +132,15 @@ def calibrate(scored: DataFrame) -> DataFrame:
     return supported.groupBy("lang").agg((F.max_by(cut, merit) / 100).alias("threshold"))
 
 
+def _hash_words(texts: pa.Array) -> pa.Array:
+    coded = texts.flatten().dictionary_encode()
+    words = coded.dictionary
+    forms = [words, *(pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)]
+    hashes = np.stack([hash_texts(form) + kind for kind, form in enumerate(forms)], axis=1)
+    offsets = ragged.offsets_of(pc.list_value_length(texts).to_numpy()) * len(forms)
+    return ragged.to_lists(hashes.astype(np.int32)[coded.indices.to_numpy()].ravel(), offsets)
+
+
 def _train(examples: DataFrame, widths: Sequence[int], steps: int, seed: int) -> ConvNet:
     network = ConvNet.initial(1 + len(STEM_LENGTHS), *_evidence(examples), widths, seed)
     table = examples.orderBy(F.xxhash64("hashes"), "toxic").toArrow()

@@ -46,7 +46,8 @@ def test_gradients_are_those_of_the_loss():
     def loss() -> float:
         return -np.log(np.abs(network.predict(texts) - 1 + targets)).mean()
 
-    for value, gradient in zip(network.parameters(), network.gradients(texts, targets), strict=True):
+    gradients = network.gradients(texts, targets)
+    for value, gradient in zip(network.parameters(), gradients, strict=True):
         steepest = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         before = loss()
         value[steepest] += 1e-3
