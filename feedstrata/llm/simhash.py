@@ -46,7 +46,11 @@ def near_duplicate_classes(
     like any other. Repeated rows stay and share their class. A null id links too, but names no
     class; ``component_id`` is null only where a class has no other id.
     """
-    classes = _classes(simhashes(documents, F.col("doc_id"), shingle_words), max_distance)
+    hashed = materialize(simhashes(documents, F.col("doc_id"), shingle_words), "simhashes")
+    rooted = materialize(_distinct_with_roots(hashed, max_distance), "simhash-roots")
+    named = join_skewed_left(rooted.drop("first"), _firsts(rooted), ["root"], ["fingerprint"])
+    copied_most = HotKeys.find(rooted, ["fingerprint"], "copies")
+    classes = join_skewed_left(hashed, named, ["fingerprint"], ["key"], hot=copied_most)
     return classes.selectExpr("key AS doc_id", "fingerprint", "first AS component_id")
 
 
@@ -63,8 +67,8 @@ def drop_near_duplicates(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
         F.xxhash64("text").alias("content"),
     )
-    classes = _classes(simhashes(documents, identity, shingle_words), max_distance)
-    firsts = classes.where(F.col("key") == F.col("first")).select("key").distinct()
+    rooted = _distinct_with_roots(simhashes(documents, identity, shingle_words), max_distance)
+    firsts = _firsts(rooted).select(F.col("first").alias("key"))
     rows = documents.select(identity.alias("key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(firsts, "key").select("row.*")
 
@@ -122,20 +126,19 @@ def close_links(
     return meetings.select("left", "right").mapInArrow(verify, "node long, other long")
 
 
-def _classes(hashed: DataFrame, max_distance: int) -> DataFrame:
-    """Add ``first``, the least ``key`` in the class of each ``fingerprint``."""
-    hashed = materialize(hashed, "simhashes")
-    copies = hashed.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("n"))
-    copies = materialize(copies, "distinct-simhashes")
-    roots = connected_components(close_links(copies.select("fingerprint"), max_distance))
-    rooted = copies.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+def _distinct_with_roots(hashed: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` with its ``copies``, their ``first`` key, and its class's ``root``."""
+    distinct = hashed.groupBy("fingerprint").agg(
+        F.count("*").alias("copies"), F.min("key").alias("first")
     )
-    rooted = materialize(rooted, "simhash-roots")
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    named = join_skewed_left(rooted.drop("first"), firsts, ["root"], ["fingerprint"]).drop("root")
-    copied_most = HotKeys.find(copies, ["fingerprint"], "n")
-    return join_skewed_left(hashed, named, ["fingerprint"], hashed.columns, hot=copied_most)
+    distinct = materialize(distinct, "distinct-simhashes")
+    roots = connected_components(close_links(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _firsts(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("first").alias("first"))
 
 
 def _majority_bits(shingle_hashes: pa.Array) -> pa.Array:
