@@ -95,7 +95,7 @@ def _vocabulary(target: DataFrame) -> pd.Index:
 
 
 def _encoded(vocabulary: pd.Index) -> list[Column]:
-    """The ``ids`` of ``text`` between its start and end marks, and the ``key`` of the whole text."""
+    """The ``ids`` of ``text`` between a start and an end mark, and the whole text's ``key``."""
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
@@ -183,7 +183,7 @@ class _Steps:
         yield texts["key"].to_numpy()
 
     def _by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order in which ascending keys are sent and answered, and their shards in that order."""
+        """The order in which ascending keys are sent and answered, and their shards in it."""
         shards = (pd.util.hash_array(keys) % self.shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shards, kind="stable")
         return order, shards[order].astype(np.int64)

@@ -21,6 +21,7 @@ from feedstrata.llm.simhash import near_duplicate_classes
 from feedstrata.llm.token_ids import ID_TYPE
 from feedstrata.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel, fit_toxicity, flag_toxic
 from feedstrata.llm.url_filter import judge_urls
+from feedstrata.llm.winnowing import fingerprint_documents
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -47,6 +48,12 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_entropy_difference(documents, among(documents, good))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the positions and hashes by which shared passages can be found."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return fingerprint_documents(documents).select("doc_id", "fingerprint")
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -98,7 +105,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each document for toxicity, and judge it by the default and by its language's threshold."""
+    """Score each document for toxicity; judge it by the default and its language's threshold."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return flag_toxic(documents, toxicity_model(spark, data_dir)).select(
         "doc_id",
@@ -134,7 +141,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode and decode each document; report its tokens' number and the digests of both results."""
+    """Encode and decode each document; report its number of tokens and digests of both results."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     codec = ByteCodec.from_file(_tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
 
@@ -158,6 +165,22 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors)
 
 
+_JOBS = (
+    target_likeness,
+    document_fingerprints,
+    packed_sequences,
+    licence_report,
+    toxicity_scores,
+    near_duplicates,
+    url_verdicts,
+    quality_scores,
+    token_round_trip,
+    similar_embeddings,
+)
+
+JOBS = {job.__name__: job for job in _JOBS}
+
+
 def _held_out() -> Column:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     return fold.eqNullSafe(2)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstrata.llm.kdtree import KdTree
@@ -21,7 +21,9 @@ from feedstrata.storage.tables import materialize
 QUERY_BLOCK = 2048
 
 _SAMPLES_PER_CELL = 32
-_QUERY = ("query_id", "query_key")
+
+# What identifies a query among the results, and among the queries.
+_QUERY, _ASKER = ("query_id", "query_key"), ("vec_id", "query_key")
 
 
 def nearest_neighbours(
@@ -34,7 +36,7 @@ def nearest_neighbours(
     max_sample: int = 1 << 20,
     seed: int = 0,
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score`` of the k nearest found.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score`` of the k best found.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Every vector
     is indexed; only the top of the tree is fitted to a sample, of at most ``max_sample`` projected
@@ -52,7 +54,8 @@ def nearest_neighbours(
     queries = materialize(queries, "neighbour-queries")
     vectors = materialize(_first_copies(_usable(vectors), k + 1), "neighbour-vectors")
     lengths = vectors.select(F.size("embedding")).union(queries.select(F.size("embedding")))
-    projection = Projection.draw(lengths.groupBy().max().first()[0] or 1, projected, confidence, seed)
+    dimensions = lengths.groupBy().max().first()[0] or 1
+    projection = Projection.draw(dimensions, projected, confidence, seed)
     tree = _top_of_tree(vectors, projection, cell_rows, max_sample)
 
     @F.arrow_udf("long")
@@ -64,8 +67,8 @@ def nearest_neighbours(
     at_home = materialize(at_home, "neighbour-homes")
     first = materialize(_search(at_home, index, projection, k, cell_rows), "neighbours-at-home")
 
-    kth = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "query_key", "score")
-    bounded = at_home.join(kth, ["vec_id", "query_key"], "left")
+    kth = first.where(F.col("rank") == k).select(*_QUERY, "score")
+    bounded = at_home.join(kth.toDF(*_ASKER, "score"), list(_ASKER), "left")
     bounded = bounded.withColumn("floor", F.coalesce("score", "floor")).drop("score")
 
     def visit_other_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +140,13 @@ def _search(
         return pa.table(columns, [*_QUERY, "vec_id", "score"])
 
     task = ["cell", "block", "part"]
-    asking = dealt(visits, "block", "part", "vec_id", "query_key", "embedding", "floor")
+    asking = dealt(visits, "block", "part", *_ASKER, "embedding", "floor")
     indexed = dealt(index, "part", "block", "vec_id", "embedding")
     schema = "query_id long, query_key long, vec_id long, score double"
-    return _best(asking.groupBy(*task).cogroup(indexed.groupBy(*task)).applyInArrow(search, schema), k)
+    together = asking.groupBy(*task).cogroup(indexed.groupBy(*task))
+    return _best(together.applyInArrow(search, schema), k)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    return found.withColumn("rank", _rank()).where(F.col("rank") <= k)
-
-
-def _rank() -> Column:
-    return F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -14,14 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstrata.llm.expressions import let
+from feedstrata.llm.ranges import range_bounds, range_of
 from feedstrata.storage.tables import materialize
 
 # Two bytes that UTF-8 never uses: one parts a key from its salt, the other closes an interval.
 _SALTED, _CLOSING = b"\xfe", b"\xff"
 
-# The sample that the ranges are cut by steers only the balance, never the result.
-SAMPLES_PER_RANGE = 32
+# Any byte string can part two ranges, so the start of a long key serves as well as all of it.
 MAX_BOUND_BYTES = 1024
 
 
@@ -35,14 +34,17 @@ def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> D
     probes = points.select(F.struct("*").alias("row"), salted.alias("position"))
     intervals = prefixes.select("prefix", F.col("prefix").cast("binary").alias("position"))
     intervals = intervals.distinct()
-    bounds = _range_bounds(probes.select("position").union(intervals.select("position")))
+    positions = probes.select("position").union(intervals.select("position"))
+    ranges = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = range_bounds(positions, F.substring("position", 1, MAX_BOUND_BYTES), ranges)
 
     edges = materialize(_edges(intervals, bounds), "interval-edges")
-    swept = Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("range").orderBy("position")
+    swept = in_order.rowsBetween(Window.unboundedPreceding, 0)
     height = F.sum("step").over(swept).cast("int")
     deepest = edges.select(height.alias("height")).agg(F.max("height")).first()[0] or 1
 
-    probes = probes.withColumns({"range": _range_of(F.col("position"), bounds), "step": F.lit(0)})
+    probes = probes.withColumns({"range": range_of(F.col("position"), bounds), "step": F.lit(0)})
     events = probes.unionByName(edges, allowMissingColumns=True).withColumn("height", height)
     levels = [
         F.last(F.when((F.col("step") == 1) & (F.col("height") == level), F.col("prefix")), True)
@@ -55,35 +57,9 @@ def enclosing_prefixes(points: DataFrame, key: Column, prefixes: DataFrame) -> D
 def _edges(intervals: DataFrame, bounds: Sequence[bytes]) -> DataFrame:
     """A push (``step`` 1) and a pop (-1) for each interval in each range that it touches."""
     start, end = F.col("position"), F.concat("position", F.lit(_CLOSING))
-    touched = F.explode(F.sequence(_range_of(start, bounds), _range_of(end, bounds)))
+    touched = F.explode(F.sequence(range_of(start, bounds), range_of(end, bounds)))
     push = F.struct(start.alias("position"), F.lit(1).alias("step"))
     pop = F.struct(end.alias("position"), F.lit(-1).alias("step"))
     return intervals.withColumn("range", touched).select(
         "prefix", "range", F.inline(F.array(push, pop))
     )
-
-
-def _range_bounds(positions: DataFrame) -> list[bytes]:
-    """Ascending cut points, about one for each shuffle partition."""
-    ranges = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_in = positions.count() // (ranges * SAMPLES_PER_RANGE) + 1
-    drawn = positions.where(F.pmod(F.xxhash64("position"), F.lit(one_in)) == 0)
-    sample = drawn.select(F.substring("position", 1, MAX_BOUND_BYTES)).distinct().collect()
-    return sorted(bytes(row[0]) for row in sample)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-
-
-def _range_of(position: Column, bounds: Sequence[bytes]) -> Column:
-    """The number of bounds up to the position, by binary search."""
-    if not bounds:
-        return F.lit(0)
-    table = F.expr("array(" + ", ".join(f"X'{bound.hex()}'" for bound in bounds) + ")")
-    strides = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-
-    def search(sought: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            within = F.get(table, passed + stride - 1) <= sought
-            return F.when(within, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    return let(position, search)

@@ -57,7 +57,7 @@ class Projection:
 
 
 def search_cell(queries: pa.Table, cell: pa.Table, projection: Projection, k: int) -> pa.Table:
-    """Up to ``k`` rows of the cell for each query, as ``query`` (its row), ``vec_id`` and ``score``.
+    """Up to ``k`` rows of the cell per query, as ``query`` (its row), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. A query's ``floor`` is the k-th best cosine that
     it has found elsewhere. All queries advance together, each to its own next-nearest leaf.

@@ -19,7 +19,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with its own. The rule with the longest host plus path wins, then the one with

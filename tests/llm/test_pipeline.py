@@ -11,7 +11,8 @@ LABELS = "doc_id long, toxic int"
 # The insult and the junk are made up for the test.
 CLEAN = [(n, prose(n)) for n in range(100)] + [(100, prose(100, 30_000)), (None, prose(101))]
 TOXIC = [(n, f"{prose(n)} zorblax") for n in range(200, 230)]
-JUNK = [(n, prose(n).upper().replace(" ", "!! ")) for n in range(300, 320)] + [(320, None), (321, "")]
+JUNK = [(n, prose(n).upper().replace(" ", "!! ")) for n in range(300, 320)]
+JUNK += [(320, None), (321, "")]
 COPIES = [(400, prose(7)), (401, f"{prose(100, 30_000)} More."), (8, prose(8))]
 
 

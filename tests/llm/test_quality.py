@@ -21,7 +21,7 @@ SPOILERS = [
 
 
 def mixed(numbers: range) -> list[tuple]:
-    return [(n, SPOILERS[n // 6 % 4](prose(n).split()) if n % 6 == 0 else prose(n)) for n in numbers]
+    return [(n, prose(n) if n % 6 else SPOILERS[n // 6 % 4](prose(n).split())) for n in numbers]
 
 
 def test_accuracies_are_recovered_without_any_label():

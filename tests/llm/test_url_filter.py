@@ -66,7 +66,7 @@ def test_the_crawl_policy_on_odd_urls(spark, tmp_path):
     expected = {
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
-        "https://WWW.Example.com/en/#x": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://WWW.Example.com/en/#x": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "https://m.example.com/en/1?a=://b": ("m.example.com", "/en/1", "example.com/en/", "block"),
         "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "https://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),

@@ -8,9 +8,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from feedstrata.llm.__main__ import main
 from feedstrata.llm.winnowing import BASE, MODULUS, WORD, fingerprint_documents, likeness, winnow
 from tests.comparing import evaluate, physical_plan, table
-from tests.llm.corpora import ODD_TEXTS, odd_rows, prose
+from tests.llm.corpora import ODD_TEXTS, odd_rows, prose, write_tables
 
 
 def selected_positions(text: str | None, k: int, window: int) -> list[int]:
@@ -40,7 +41,8 @@ def test_marks_are_the_rightmost_minima_of_a_rolling_hash(spark, k, window):
 def test_a_shared_passage_of_the_guaranteed_length_is_found_and_located(spark):
     passages = [prose(n, 12) for n in range(60)]
     one = evaluate(spark, winnow, [f"{prose(100, 30)} {p} {prose(101)}" for p in passages])
-    other = evaluate(spark, winnow, [f"{prose(102, 7)}\n{p.lower()} {prose(103)}" for p in passages])
+    moved = [f"{prose(102, 7)}\n{passage.lower()} {prose(103)}" for passage in passages]
+    other = evaluate(spark, winnow, moved)
     for marks, other_marks in zip(one, other, strict=True):
         shared = [(a, b) for a, h in marks for b, other_hash in other_marks if h == other_hash]
         assert shared and all(a - 30 == b - 7 and 30 <= a < 42 for a, b in shared)
@@ -62,3 +64,9 @@ def test_odd_rows_all_stay_without_python_or_a_shuffle(spark, odd_documents, no_
     assert fingerprint_documents(no_documents).collect() == []
     generated = spark.range(9).select(F.col("id").cast("string").alias("text"))
     assert not re.findall("Python|Arrow|Exchange", physical_plan(fingerprint_documents(generated)))
+
+
+def test_the_job_runs_from_the_command_line(spark, odd_documents, tmp_path):
+    folder = write_tables(tmp_path, documents=odd_documents.toArrow())
+    main(["document_fingerprints", f"--data={folder}", f"--output={tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(odd_rows())
