@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences: remove toxic, junk and duplicate ones, then pack.
+"""From raw documents to training sequences: remove toxic, junk and duplicate ones, then pack.
 
 Each stage takes the session, what the stage before it kept, and the data folder. The three filters
 return rows unchanged, whatever further columns they have. An empty table stays empty.
@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from these documents takes for junk, and texts without words."""
+    """Drop blank texts, and what a classifier learned from these documents takes for junk."""
     rows = docs.select("text", F.struct("*").alias("document"))
     return score_quality(rows, fit_quality(docs)).where("keep").select("document.*")
 
