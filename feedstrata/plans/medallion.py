@@ -197,7 +197,8 @@ def land_api_then_refresh(
         return documents.select(volume_of("path").alias("volume")).distinct()
 
     settings = layers.reports.settings
-    revised = volumes(area.log.read().where(F.col("action") == "changed"))
+    versions = area.deliveries.read().groupBy("path").agg(F.count("sha256").alias("versions"))
+    revised = volumes(versions.where("versions > 1"))
     counts = (
         layers.clean.population()
         .where(F.col("year").between(settings.first_year, settings.last_year))

@@ -372,3 +372,25 @@ def test_only_an_equal_line_id_makes_a_repeat_and_text_stays_raw(check):
     one, twin = (observation(" A", "n/a", None, "") for _ in range(2))
     expected = [(x["line_id"], CURRENT_FILE, 1, " A", "n/a", None, "", None) for x in (one, twin)]
     check("stream_dedup_lines", expected, obs_alldata=[one, twin, one])
+
+
+def test_only_the_newest_good_answer_for_a_path_can_revise_it(check):
+    old, new = document(("N", 2015, 1)), document(("N", 2013, 2), ("M", 2018, 2), ("N", 2019, 9))
+    volumes = ["revised", "shared", "shared", "shared", "added", "down"]
+    answers = [(new, 200), (new, 200), (old, 200), (new, 503), (new, 200), ("{", 200)]
+    files = [landed(f"{volume}/population.json", old) for volume in ("revised", "shared", "down")]
+    expected = [
+        ("revised", True, 2, 2.0, 0.0),
+        ("shared", False, 1, 1.0, None),
+        ("added", False, 2, 2.0, 0.0),
+        ("down", False, 1, 1.0, None),
+        ("broken", False, 0, None, None),
+    ]
+    # The documents "{" are cut off on purpose.
+    check(
+        "land_api_then_refresh",
+        expected,
+        source_list=[source(n, "api", "u", f"{v}/population.json") for n, v in enumerate(volumes)],
+        api_responses=[request("u", *answer, source_id=n) for n, answer in enumerate(answers)],
+        landed_files=[*files, landed("broken/population.json", "{")],
+    )
