@@ -12,14 +12,11 @@ import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
 from feedstrata.llm import ragged
+from feedstrata.llm.chunks import stays_whole
 from feedstrata.llm.lexicon import Lexicon
-from feedstrata.llm.merges import MergeRules
+from feedstrata.llm.merges import BYTE_SYMBOLS, MergeRules
 
-# The bytes that tokenizer files spell as themselves. The others take the code points from 256 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
-}
+_BYTE_OF = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
 # How byte-level tokenizers split a text into words; L is letters, N digits and S white space.
 _WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -54,7 +51,7 @@ class ByteCodec:
             word_pattern=_word_pattern(),
             special_pattern=re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"),
             special_ids=special,
-            byte_ids=np.array([vocabulary[c] for c in sorted(_BYTE_OF, key=_BYTE_OF.get)]),
+            byte_ids=np.array([vocabulary[symbol] for symbol in BYTE_SYMBOLS]),
             joinable=joinable,
             rules=MergeRules.of_model(spec["model"]),
             token_bytes=pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)]),
@@ -88,9 +85,8 @@ class ByteCodec:
         """The ids of each chunk. The lexicon must hold the special tokens."""
         words, offsets = self.split(chunks)
         known, listed = lexicon.look_up(words)
-        both = pa.concat_arrays([listed, self.merge(words.filter(~known))])
-        rows = np.where(known, np.cumsum(known), len(listed) + np.cumsum(~known)) - 1
-        return ragged.joined_lists(both.take(rows), offsets)
+        by_word = ragged.interleaved(known, listed, self.merge(words.filter(~known)))
+        return ragged.joined_lists(by_word, offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list. Null and unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
@@ -109,8 +105,8 @@ class ByteCodec:
         return "|".join(rf"\Q{token}\E" for token in self.special_ids) or r"\A\z"
 
     def _split_around_special(self, chunk: str) -> list[str]:
-        parts = self.special_pattern.split(chunk)
-        split = ([part] if n % 2 else self.word_pattern.findall(part) for n, part in enumerate(parts))
+        parts = enumerate(self.special_pattern.split(chunk))
+        split = ([part] if n % 2 else self.word_pattern.findall(part) for n, part in parts)
         return list(chain.from_iterable(split))
 
 
@@ -132,7 +128,8 @@ def _word_pattern() -> re.Pattern:
 
 
 def _require_plain_byte_level(spec: dict) -> None:
-    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
+    splitter, model, special = spec["pre_tokenizer"] or {}, spec["model"], spec["added_tokens"]
+    matching_rules = ("lstrip", "rstrip", "single_word")
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     plain = (
         model["type"] == "BPE"
@@ -141,11 +138,8 @@ def _require_plain_byte_level(spec: dict) -> None:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"]
-            or re.search(r"[\s.,]", token["content"])
-            for token in spec["added_tokens"]
-        )
+        and not any(token[rule] for token in special for rule in matching_rules)
+        and all(stays_whole(token["content"]) for token in special)
     )
     if not plain:
         raise ValueError("Only plain byte-level BPE without a normalizer is supported.")

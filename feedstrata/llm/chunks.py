@@ -14,23 +14,44 @@ REMEMBERED_CHUNKS = 1 << 20
 
 _WHITE_SPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
 _MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
-_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_BLANK = np.isin(np.arange(256), list(b" \n"))
+
+_PUNCTUATION = '.,;:!?")#$%&*'
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+
+# Latin, Greek and Cyrillic letters that stay letters in lower case. Each takes one or two bytes,
+# and Unicode normalisation never joins one to another.
+LETTERS = [chr(point) for point in range(0x530) if chr(point).lower().isalpha()]
+
+
+def _letter_endings() -> np.ndarray:
+    """For each two bytes, whether they end in one of the letters."""
+    endings = np.zeros((256, 256), bool)
+    for *lead, last in map(str.encode, LETTERS):
+        endings[lead or slice(None), last] = True
+    return endings
+
+
+_ENDS_IN_LETTER = _letter_endings()
+
+
+def stays_whole(token: str) -> bool:
+    """Whether no cut can fall inside this text, as special tokens require."""
+    return set(token).isdisjoint([*_WHITE_SPACE, *_PUNCTUATION])
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """Texts cut into chunks of about a word, and the offsets of each text's chunks.
 
-    A cut goes before a blank or line feed that follows a word, and between an ASCII letter and a
-    full stop or comma. Tokenizers that split at white space and between letters and punctuation
-    never join across such a place.
+    A cut goes before a blank or line feed that follows a word, and between a letter and common
+    punctuation. Tokenizers that split at white space and between letters and punctuation never
+    join across such a place.
     """
     data, offsets = ragged.from_bytes(texts)
-    before, after = data[:-1], data[1:]
-    blanks = np.flatnonzero((after == ord(" ")) | (after == ord("\n")))
-    stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
+    at = np.flatnonzero((_IS_BLANK | _IS_PUNCTUATION)[data[2:]]) + 2
+    after_word = _IS_BLANK[data[at]] & ~_MAY_END_SPACE[data[at - 1]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[~_MAY_END_SPACE[before[blanks]]] + 1] = True
-    is_cut[stops[_ASCII_LETTER[before[stops]]] + 1] = True
+    is_cut[at] = after_word | _ENDS_IN_LETTER[data[at - 2], data[at - 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return ragged.to_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)

@@ -8,6 +8,11 @@ import pyarrow as pa
 
 from feedstrata.llm import ragged
 
+# How tokenizer files spell each byte: printable ones as themselves, the others from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_SYMBOLS = [chr(b if b in _PRINTABLE else 256 + _OTHERS.index(b)) for b in range(256)]
+
 
 @dataclass(frozen=True)
 class MergeRules:

@@ -55,6 +55,12 @@ def joined_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return to_lists(values, inner[offsets])
 
 
+def interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The items of ``first`` where the mask is true and those of ``second`` elsewhere, in order."""
+    rows = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(rows)
+
+
 def from_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of Arrow texts or binary values."""
     strings = strings.cast(pa.large_binary())

@@ -2,10 +2,8 @@
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
-from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +13,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedstrata.llm import ragged
-from feedstrata.llm.chunks import ChunkEncoder
-from feedstrata.llm.merges import MergeRules
+from feedstrata.llm.chunks import LETTERS, ChunkEncoder, stays_whole
+from feedstrata.llm.merges import BYTE_SYMBOLS, MergeRules
 
 ID_TYPE = np.dtype("<u4")
 
 # A text with each kind of place at which chunks are cut.
 _PROBE = "It's one, two  and\n\n3 more.\nÉtés... (a.b), c "
 
+# The library merges a longer word in less time than passes over whole arrays would take.
+_MAX_PLAIN_BYTES = 256
+
 _CHUNKS_PER_CALL = 10_000
 
 
@@ -51,9 +52,9 @@ def packed_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
 class _ChunkTokenizer:
     """The library's ids for chunks.
 
-    Most distinct chunks are rare words of ASCII letters, and the library spends most of its time
+    Most distinct chunks are rare words of plain letters, and the library spends most of its time
     on their bookkeeping. A word-level BPE does nothing to such a word but lower its case and merge
-    it, so that is done here for all of them at once.
+    its bytes, so that is done here for all of them at once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -63,20 +64,22 @@ class _ChunkTokenizer:
         # The library's word cache is of no use for distinct chunks, and outlives its tokenizer.
         self._library.model._resize_cache(0)
         model = json.loads(definition)["model"]
-        self._rules = MergeRules.of_model(model) if self._only_lowers_and_merges(model) else None
-        if self._rules:
+        self._plain_letters = self._letters_only_lowered(model)
+        if self._plain_letters:
             ids, suffix = model["vocab"], model["end_of_word_suffix"]
-            self._inner = np.array([ids[letter] for letter in ascii_lowercase])
-            self._final = np.array([ids[letter + suffix] for letter in ascii_lowercase])
+            self._rules = MergeRules.of_model(model)
+            self._inner = np.array([ids[symbol] for symbol in BYTE_SYMBOLS])
+            self._final = np.array([ids[symbol + suffix] for symbol in BYTE_SYMBOLS])
 
     def __call__(self, chunks: pa.StringArray) -> pa.ListArray:
-        if not self._rules:
+        if not self._plain_letters:
             return self.by_library(chunks)
         words = pc.ascii_ltrim(chunks, " \n")
-        plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
-        merged = self._by_rules(pc.ascii_lower(words.filter(plain)))
-        both = pa.concat_arrays([merged, self.by_library(chunks.filter(~plain))])
-        return both.take(np.where(plain, np.cumsum(plain), len(merged) + np.cumsum(~plain)) - 1)
+        plain = pc.match_substring_regex(words, rf"\A[{self._plain_letters}]+\z")
+        plain = pc.and_(plain, pc.less_equal(pc.binary_length(words), _MAX_PLAIN_BYTES))
+        merged = self._by_rules(pc.utf8_lower(words.filter(plain)))
+        others = self.by_library(chunks.filter(pc.invert(plain)))
+        return ragged.interleaved(plain.to_numpy(zero_copy_only=False), merged, others)
 
     def by_library(self, chunks: pa.StringArray) -> pa.ListArray:
         ids = []
@@ -88,25 +91,31 @@ class _ChunkTokenizer:
 
     def _by_rules(self, words: pa.StringArray) -> pa.ListArray:
         data, offsets = ragged.from_bytes(words)
-        letters, last = data - ord("a"), offsets[1:] - 1
-        symbols = self._inner[letters]
-        symbols[last] = self._final[letters[last]]
+        symbols, last = self._inner[data], offsets[1:] - 1
+        symbols[last] = self._final[data[last]]
         return self._rules.apply(symbols, offsets)
 
-    def _only_lowers_and_merges(self, model: dict) -> bool:
+    def _letters_only_lowered(self, model: dict) -> str:
+        """The letters that the library is seen to lower, keep within a word and spell as bytes."""
         normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
         variants = ("dropout", "continuing_subword_prefix", "ignore_merges")
-        if normalizer is None or splitter is None or any(model.get(name) for name in variants):
-            return False
-        words = splitter.pre_tokenize_str(normalizer.normalize_str(f" {ascii_letters}\nb"))
-        lowered = [word for word, _ in words] == [ascii_letters.lower(), "b"]
-        return lowered and bool(model.get("end_of_word_suffix"))
+        word_level = model.get("end_of_word_suffix") and not any(map(model.get, variants))
+        if normalizer is None or splitter is None or not word_level:
+            return ""
+
+        def is_plain(letter: str, lowered: str) -> bool:
+            words = splitter.pre_tokenize_str(normalizer.normalize_str(f" a{letter}a\nb"))
+            spelled = "".join(BYTE_SYMBOLS[byte] for byte in lowered.encode())
+            return [word for word, _ in words] == [f"a{spelled}a", "b"]
+
+        pairs = zip(LETTERS, pc.utf8_lower(pa.array(LETTERS)).to_pylist(), strict=True)
+        return "".join(letter for letter, lowered in pairs if is_plain(letter, lowered))
 
 
 def _require_word_splitting(definition: str) -> None:
     tokenizer, probe = _ChunkTokenizer(definition), pa.array([_PROBE])
     special_spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
+        token["lstrip"] or token["rstrip"] or not stays_whole(token["content"])
         for token in json.loads(definition)["added_tokens"]
     )
     if special_spans_a_cut or ChunkEncoder(tokenizer).encode(probe) != tokenizer.by_library(probe):

@@ -31,6 +31,9 @@ def library_ids(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
 def test_ids_by_distinct_words_are_those_of_whole_texts(spark, tokenizer_dir, name):
     fragments = [*" \n\t.,'aZ1éΣ́ ", "'S", "'re", "hello", "aaa", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(random.Random(n).choices(fragments, k=30)) for n in range(2000)]
+    letters = [chr(point) for point in range(0x41, 0x530)]
+    texts += ["".join(random.Random(n).choices(letters, k=3)) for n in range(5000)]
+    texts += [f"{letter}!! x{letter}." for letter in letters]
     found = evaluate(spark, lambda text: packed_ids(text, f"{tokenizer_dir}/{name}", 1), texts)
     assert found == library_ids(f"{tokenizer_dir}/{name}", texts)
 
@@ -89,7 +92,8 @@ def test_pieces_rebuild_the_documents_and_fill_their_sequences(spark, tokenizer_
 
 def test_odd_rows_lose_no_id(tokenizer_file, odd_documents, no_documents):
     doc_ids, texts = zip(*odd_rows(), strict=True)
-    keyed = [((n, len(ids) // 4), ids) for n, ids in zip(doc_ids, library_ids(tokenizer_file, texts))]
+    encoded = zip(doc_ids, library_ids(tokenizer_file, texts), strict=True)
+    keyed = [((doc_id, len(ids) // 4), ids) for doc_id, ids in encoded]
     uses = Counter()
     for piece in packing_manifest(odd_documents).collect():
         key, stop = (piece.doc_id, piece.doc_tokens), piece.start + piece.length
