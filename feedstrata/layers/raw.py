@@ -14,6 +14,7 @@ from feedstrata.model.population import is_population_file
 from feedstrata.session import run_together
 from feedstrata.sources import delimited
 from feedstrata.storage.batches import BatchTable
+from feedstrata.storage.tables import spread_over_cores
 from feedstrata.streaming.runs import for_each_batch
 
 _FEED_FILES = (feed.CURRENT_FILE, feed.HISTORY_FILE, feed.SERIES_FILE, *feed.PASS_THROUGH_FILES)
@@ -98,8 +99,8 @@ class RawLayer:
             .withColumn("outcome", outcome)
         )
 
-    def _load_batch(self, files: DataFrame, batch: int) -> None:
-        files.persist()
+    def _load_batch(self, arrived: DataFrame, batch: int) -> None:
+        files = spread_over_cores(arrived, "source_file").persist()
         try:
             writes = {
                 self.lines: _lines(files),

@@ -83,6 +83,12 @@ def gathered_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def spread_over_cores(rows: DataFrame, column: str) -> DataFrame:
+    """Costly rows dealt over all cores, if their scan is too small to be sure to keep them busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, column) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, mode: str) -> None:
     writer = rows.write.option("partitionOverwriteMode", mode)
     # Readers tell a finished write by its marker, which a cluster may have turned off.
