@@ -41,7 +41,7 @@ def rounded(number: Column | str) -> Column:
 
 
 def steady_sum(number: str) -> Column:
-    """Aggregate: a column's sum, which does not drift however many rows it has, or in what order."""
+    """Aggregate: a column's sum, which drifts neither with the number nor the order of rows."""
     return F.expr(steady_sum_sql(number))
 
 

@@ -1,7 +1,6 @@
 """Turning raw text into trimmed, typed and validated tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedstrata import feed
 from feedstrata.functions.paths import folder_of, in_folder_named, table_name, table_of

@@ -202,6 +202,15 @@ def test_clusters_are_settled_and_tight(spark, feed):
         assert own.sum() <= 1.15 * min(converged_cost(shapes.values, seed) for seed in range(10))
 
 
+def test_a_fit_that_stops_too_early_is_repeated_until_it_has_settled(spark, monkeypatch):
+    monkeypatch.setattr("feedstrata.operators.clustering.FIRST_ITERATIONS", 1)
+    vectors = np.random.default_rng(2).uniform(size=(400, 6))
+    found = cluster_vectors(table(spark, "vector array<double>", zip(vectors)), 8).toPandas()
+    vectors = np.stack(found["vector"])
+    means = pd.DataFrame(vectors).groupby(found["cluster"]).mean().values
+    assert (squared_distances(vectors, means).argmin(axis=1) == found["cluster"]).mean() >= 0.97
+
+
 def test_rare_vectors_get_their_own_clusters_beside_a_mass_of_copies(spark):
     vectors = [[0.0, 0.0]] * 2000 + [[float(n), 1e-3] for n in range(7)]
     found = cluster_vectors(table(spark, "vector array<double>", zip(vectors)), 8)
