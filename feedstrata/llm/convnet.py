@@ -81,14 +81,19 @@ class ConvNet:
         """The probability of the positive class for each text."""
         scores = np.empty(len(texts))
         for run in ragged.portions(pc.list_value_length(texts).to_numpy(), _PORTION):
-            rows, spans = self._lay_out(texts[run])
+            rows, spans = self._lay_out(*self._rows(texts[run]))
             peaks = np.maximum.reduceat(self._convolve(self._embed(rows)), spans, axis=1)[:, ::2]
             pooled = np.maximum(peaks.T + self.filter_bias, 0).astype(np.float64)
             scores[run] = sigmoid(pooled @ self.head + self.head_bias)
         return scores
 
-    def train(self, texts: pa.ListArray, targets: np.ndarray, steps: int, seed: int) -> None:
-        """Lower the cross-entropy on the examples by back-propagation, at a falling pace.
+    def pack(self, texts: pa.ListArray) -> pa.BinaryArray:
+        """Texts in the compact form that training takes: their embedding rows."""
+        rows, offsets = self._rows(texts)
+        return ragged.to_varints(rows + 1, offsets)
+
+    def train(self, texts: pa.BinaryArray, targets: np.ndarray, steps: int, seed: int) -> None:
+        """Lower the cross-entropy on packed texts by back-propagation, at a falling pace.
 
         Embeddings take plain gradient steps, so a hash moves in proportion to how often it matters
         and rare ones cannot memorise their texts. Their first channel, the evidence, stays fixed.
@@ -104,10 +109,11 @@ class ConvNet:
             optimiser.step(others, pace)
 
     def gradients(
-        self, texts: pa.ListArray, targets: np.ndarray, kept: np.ndarray | float = 1.0
+        self, texts: pa.BinaryArray, targets: np.ndarray, kept: np.ndarray | float = 1.0
     ) -> list[np.ndarray]:
         """The gradients of the mean cross-entropy; ``kept`` is the dropout mask on the maxima."""
-        rows, spans = self._lay_out(texts)
+        numbers, offsets = ragged.from_varints(texts)
+        rows, spans = self._lay_out(numbers - 1, offsets)
         words = self._embed(rows)
         responses = self._convolve(words)
         peaks_at = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in spans.reshape(-1, 2)])
@@ -128,17 +134,19 @@ class ConvNet:
         by_head_bias = errors.sum(keepdims=True)
         return [by_embedding, *by_filter, by_peak.sum(axis=0), errors @ pooled, by_head_bias]
 
-    def _lay_out(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    def _rows(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, offsets = ragged.from_lists(texts)
+        return self.buckets.get_indexer(hashes), offsets
+
+    def _lay_out(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of all words, padded after each text, and each text's start and end.
 
         No window reaches into the next text. An empty text has one window, all padding.
         """
-        hashes, offsets = ragged.from_lists(texts)
-        offsets //= self.hashes_per_word
+        rows, offsets = rows.reshape(-1, self.hashes_per_word), offsets // self.hashes_per_word
         padding = max(map(len, self.filters)) + 1
-        rows = self.buckets.get_indexer(hashes).reshape(-1, self.hashes_per_word)
         rows = np.insert(rows, np.repeat(offsets[1:], padding), -1, axis=0)
-        starts = offsets[:-1] + padding * np.arange(len(texts))
+        starts = offsets[:-1] + padding * np.arange(len(offsets) - 1)
         return rows, np.stack([starts, starts + np.maximum(np.diff(offsets), 1)], axis=1).ravel()
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:

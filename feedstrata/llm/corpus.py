@@ -1,6 +1,7 @@
 """The corpus tables, and ways to sample, narrow down and divide them."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def once_per_row(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """The function, marked so that a filter on its result does not run it a second time."""
+    return udf.asNondeterministic()
+
+
 def whole_text() -> Column:
     """The column ``text``, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

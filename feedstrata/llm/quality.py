@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedstrata.llm import quality_signals as signals
 from feedstrata.llm import ragged
-from feedstrata.llm.corpus import bounded_sample, use_small_batches, whole_text
+from feedstrata.llm.corpus import bounded_sample, once_per_row, use_small_batches, whole_text
 from feedstrata.llm.label_model import LabelModel
 from feedstrata.llm.learning import Adam, minibatches, sigmoid
 
@@ -75,7 +75,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
         return pa.array(np.concatenate(scores))
 
     use_small_batches(documents.sparkSession)
-    scored = documents.withColumn("score", score(whole_text()))
+    scored = documents.withColumn("score", once_per_row(score)(whole_text()))
     return scored.withColumn("keep", F.col("score") >= threshold)
 
 

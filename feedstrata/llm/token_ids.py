@@ -45,6 +45,9 @@ def packed_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
             ended = np.insert(ids.astype(ID_TYPE), offsets[1:], end_id)
             offsets += np.arange(len(offsets))
             yield ragged.to_bytes(ended.view(np.uint8), offsets * ID_TYPE.itemsize)
+        # The worker lives on, and would keep the memory of its remembered chunks.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     return tokenise(F.coalesce(text, F.lit("")))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedstrata.llm import ragged
 from feedstrata.llm.convnet import ConvNet
-from feedstrata.llm.corpus import among, bounded_sample, use_small_batches, whole_text
+from feedstrata.llm.corpus import among, bounded_sample, once_per_row, use_small_batches, whole_text
 from feedstrata.llm.expressions import matches_of
 from feedstrata.llm.learning import hash_texts, sigmoid
 from feedstrata.storage.tables import materialize
@@ -102,7 +102,7 @@ def toxicity_score(network: ConvNet, text: Column) -> Column:
     def predict(hashes: pa.Array) -> pa.Array:
         return pa.array(network.predict(hashes))
 
-    return predict(word_hashes(text))
+    return once_per_row(predict)(word_hashes(text))
 
 
 def word_hashes(text: Column) -> Column:
@@ -143,8 +143,15 @@ def _hash_words(texts: pa.Array) -> pa.Array:
 
 def _train(examples: DataFrame, widths: Sequence[int], steps: int, seed: int) -> ConvNet:
     network = ConvNet.initial(1 + len(STEM_LENGTHS), *_evidence(examples), widths, seed)
-    table = examples.orderBy(F.xxhash64("hashes"), "toxic").toArrow()
-    network.train(table["hashes"].combine_chunks(), table["toxic"].to_numpy(), steps, seed)
+
+    @F.arrow_udf("binary")
+    def pack(hashes: pa.Array) -> pa.Array:
+        return network.pack(hashes)
+
+    packed = examples.select(F.xxhash64("hashes"), "toxic", pack("hashes"))
+    table = packed.toDF("order", "toxic", "rows").toArrow()
+    table = table.sort_by([("order", "ascending"), ("toxic", "ascending")])
+    network.train(table["rows"], table["toxic"].to_numpy(), steps, seed)
     return network
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedstrata.llm.convnet import ConvNet
 from feedstrata.llm.jobs import toxicity_scores
 from feedstrata.llm.toxicity import calibrate, fit_toxicity, flag_toxic
-from tests.comparing import rows_of, table
+from tests.comparing import physical_plan, rows_of, table
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, write_tables
 
 LABELS = "doc_id long, toxic int"
@@ -46,7 +46,7 @@ def test_gradients_are_those_of_the_loss():
     def loss() -> float:
         return -np.log(np.abs(network.predict(texts) - 1 + targets)).mean()
 
-    gradients = network.gradients(texts, targets)
+    gradients = network.gradients(network.pack(texts), targets)
     for value, gradient in zip(network.parameters(), gradients, strict=True):
         steepest = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         before = loss()
@@ -59,7 +59,7 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless():
     chance = np.random.default_rng(0)
     texts = [[*chance.integers(2, 20, 6), n % 2, 1 - n % 2, 7] for n in range(400)]
     network = ConvNet.initial(1, np.arange(20), np.zeros(20), (1, 2, 3), seed=0)
-    network.train(pa.array(texts[:300]), np.arange(300) % 2, steps=400, seed=0)
+    network.train(network.pack(pa.array(texts[:300])), np.arange(300) % 2, steps=400, seed=0)
     assert ((network.predict(pa.array(texts[300:])) > 0.5) == np.arange(100) % 2).all()
 
 
@@ -69,6 +69,11 @@ def test_unlabelled_texts_are_judged_rightly_also_at_the_far_end(spark, corpus,
     assert rows_of(flagged.where("rejected"), "doc_id") == [*zip(range(300, 500, 5)), (1000,)]
 
 
+def test_filtering_on_the_verdict_scores_each_text_once(corpus, model):
+    kept = flag_toxic(corpus, model).where("NOT rejected")
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_get_low_scores_and_keep_their_columns(model, odd_documents, no_documents):
     flagged = flag_toxic(odd_documents.withColumn("lang", F.lit(None).cast("string")), model)
     rows = flagged.collect()
