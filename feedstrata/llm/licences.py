@@ -2,9 +2,10 @@
 
 Each template is indexed by those of its words that are rarest in the corpus, with their offsets.
 A document's occurrence of such a word votes for a template starting at ``position - offset``.
-Where enough postings agree on one start, the place is verified word by word: all key phrases must
-be there, and most of the other words. A template is indexed by two words more than it may lose,
-so the index misses no match, whatever the corpus is like.
+Where enough postings agree on a start, give or take the edits that the template allows, the place
+is verified word by word: all key phrases must be intact, and few other words replaced, inserted or
+left out. A template is indexed by two words more than it may lose, so the index misses no match,
+whatever the corpus is like.
 
 The index is as small as the templates and sits in the plan. No text is shuffled and no Python runs.
 """
@@ -30,6 +31,12 @@ AGREEING_POSTINGS = 2
 # A match of fewer words may be a mere mention, and scores in proportion.
 CONCLUSIVE_WORDS = 6
 
+# An alignment's cost is one long of three fields, the weightiest first: its edits, those of them
+# that shift the words after them, and the lane in which it began.
+_FIELD = 1 << 20
+_EDIT = _FIELD**2
+_SHIFTING_EDIT = _EDIT + _FIELD
+
 
 @dataclass(frozen=True)
 class Template:
@@ -46,12 +53,24 @@ class Template:
         marked = [(w, n % 2 == 1) for n, part in enumerate(parts) for w in re.findall(WORD, part)]
         if len(marked) < AGREEING_POSTINGS:
             raise ValueError(f"The template for {label} needs at least {AGREEING_POSTINGS} words.")
+        if not any(is_key for _, is_key in marked):
+            raise ValueError(f"The template for {label} needs a key phrase.")
         return cls(label, *zip(*marked, strict=True))
 
-    def words_needed(self, min_coverage: float) -> int:
-        """How many of its words a match must have in their places."""
+    def edits_allowed(self, min_coverage: float) -> int:
+        """How many words a match may replace, insert or leave out."""
         share = math.ceil(min_coverage * len(self.words))
-        return max(share, sum(self.mandatory), AGREEING_POSTINGS)
+        return len(self.words) - max(share, sum(self.mandatory), AGREEING_POSTINGS)
+
+    def as_column(self, min_coverage: float) -> Column:
+        """The template as a constant struct. ``anchor`` is the offset of its first key word."""
+        return F.struct(
+            F.lit(self.label).alias("label"),
+            F.split(F.lit(" ".join(self.words)), " ").alias("words"),
+            F.expr(f"array{self.mandatory}").alias("mandatory"),
+            F.lit(self.mandatory.index(True)).alias("anchor"),
+            F.lit(self.edits_allowed(min_coverage)).alias("edits"),
+        )
 
 
 def scan_licences(
@@ -62,10 +81,11 @@ def scan_licences(
     """Add ``n_words`` and ``licences``, every place where ``text`` matches a (label, wording).
 
     A match has ``template`` (its number in ``templates``), ``label``, ``start`` and ``length`` in
-    words, and a ``score`` up to 1. Words outside key phrases may be replaced as long as
-    ``min_coverage`` of all words stand in their places; an inserted word shifts the rest out of
-    place. Overlapping matches are all listed, ordered by template and start. A null or empty text
-    has no words and no match, texts of any length are read whole, and repeated rows stay.
+    words, and a ``score`` up to 1. Outside key phrases, words may be replaced, inserted or left
+    out. Each such edit costs one word, and ``min_coverage`` of the template's words must remain.
+    Matches may overlap: each place of a template's first key phrase gives the one with the fewest
+    edits, a replacement being preferred on a tie. They are ordered by template and place. A null or
+    empty text has no words and no match, long texts are read whole, and repeated rows stay.
     """
     if not templates or not 0 < min_coverage <= 1:
         raise ValueError("Give at least one template, and a coverage above 0 and up to 1.")
@@ -73,9 +93,11 @@ def scan_licences(
     words = matches_of(ascii_lower(F.col("text")), WORD)
     idf = inverse_document_frequencies(documents, words, {w for t in parsed for w in t.words})
     index = rare_word_index(parsed, idf, min_coverage)
+    catalogue = F.array(*[template.as_column(min_coverage) for template in parsed])
 
     def scan(found: Column) -> Column:
-        matches = _verified(found, _candidates(found, index), parsed, min_coverage)
+        agreed = _agreed(_votes(found, index), catalogue)
+        matches = _verified(found, _anchored(found, agreed, catalogue), catalogue)
         return F.struct(F.size(found).cast("long").alias("n_words"), matches.alias("licences"))
 
     return documents.drop("n_words", "licences").select("*", F.inline(F.array(let(words, scan))))
@@ -99,15 +121,15 @@ def rare_word_index(
     """For each indexed word, its postings as (template number, offset in the template)."""
     postings = defaultdict(list)
     for number, template in enumerate(templates):
-        may_lose = len(template.words) - template.words_needed(min_coverage)
+        may_lose = template.edits_allowed(min_coverage)
         rarest_first = sorted(enumerate(template.words), key=lambda entry: -idf[entry[1]])
         for offset, word in rarest_first[: may_lose + AGREEING_POSTINGS]:
             postings[word].append((number, offset))
     return dict(postings)
 
 
-def _candidates(words: Column, index: Mapping[str, list[tuple[int, int]]]) -> Column:
-    """The distinct (``template``, ``start``) on which enough postings agree."""
+def _votes(words: Column, index: Mapping[str, list[tuple[int, int]]]) -> Column:
+    """The (``template``, ``start``) that each posting of each word speaks for, sorted."""
     entries = (
         f"'{word}', array({', '.join(f'array({number}, {offset})' for number, offset in found)})"
         for word, found in index.items()
@@ -121,11 +143,33 @@ def _candidates(words: Column, index: Mapping[str, list[tuple[int, int]]]) -> Co
         )
         return F.when(word.isin(list(index)), votes)
 
-    def agreed(votes: Column) -> Column:
-        return zip_ahead(votes, AGREEING_POSTINGS - 1, lambda a, b: F.when(a == b, a))
+    return F.sort_array(F.flatten(F.array_compact(F.transform(words, votes_of))))
+
+
+def _agreed(votes: Column, catalogue: Column) -> Column:
+    """The distinct votes that enough others follow, within the edits that their template allows."""
+
+    def seconded(vote: Column, later: Column) -> Column:
+        near = later["start"] - vote["start"] <= catalogue[vote["template"]]["edits"]
+        return F.when((vote["template"] == later["template"]) & near, vote)
+
+    kept = let(votes, lambda ordered: zip_ahead(ordered, AGREEING_POSTINGS - 1, seconded))
+    return let(F.array_compact(kept), _without_repeats)
 
-    all_votes = F.sort_array(F.flatten(F.array_compact(F.transform(words, votes_of))))
-    return let(F.array_compact(let(all_votes, agreed)), _without_repeats)
+
+def _anchored(words: Column, votes: Column, catalogue: Column) -> Column:
+    """The distinct places near these votes that put a template's first key word on that word."""
+
+    def places(vote: Column) -> Column:
+        template = catalogue[vote["template"]]
+        anchor, edits = template["anchor"], template["edits"]
+        starts = F.filter(
+            F.sequence(vote["start"] - edits, vote["start"] + edits),
+            lambda start: F.get(words, start + anchor) == template["words"][anchor],
+        )
+        return F.transform(starts, lambda start: vote.withField("start", start))
+
+    return let(F.sort_array(F.flatten(F.transform(votes, places))), _without_repeats)
 
 
 def _without_repeats(ordered: Column) -> Column:
@@ -133,32 +177,54 @@ def _without_repeats(ordered: Column) -> Column:
     return F.filter(ordered, lambda value, at: ~value.eqNullSafe(F.get(ordered, at - 1)))
 
 
-def _verified(
-    words: Column, candidates: Column, templates: Sequence[Template], min_coverage: float
-) -> Column:
-    wordings = F.array(*[F.split(F.lit(" ".join(t.words)), " ") for t in templates])
-    mandatory = F.array(*[F.expr(f"array{t.mandatory}") for t in templates])
-    labels = F.lit([t.label for t in templates])
-    needed = F.lit([t.words_needed(min_coverage) for t in templates])
+def _verified(words: Column, places: Column, catalogue: Column) -> Column:
+    """The matches at those places where the template can be aligned within its edits."""
 
     def match(place: Column) -> Column:
-        number, start = place["template"], place["start"]
-        in_place = F.transform(
-            wordings[number], lambda word, offset: word.eqNullSafe(F.get(words, start + offset))
-        )
-        key_word_lost = F.zip_with(mandatory[number], in_place, lambda key, there: key & ~there)
-        found, length = F.size(F.array_remove(in_place, False)), F.size(wordings[number])
-        return F.when(
-            ~F.array_contains(key_word_lost, True) & (found >= needed[number]),
-            F.struct(
-                number.alias("template"),
-                labels[number].alias("label"),
-                F.greatest(start, F.lit(0)).alias("start"),
-                (F.least(start + length, F.size(words)) - F.greatest(start, F.lit(0))).alias(
-                    "length"
-                ),
-                (found / F.greatest(length, F.lit(CONCLUSIVE_WORDS))).alias("score"),
-            ),
-        )
+        template = catalogue[place["template"]]
+        origin, length = place["start"] - template["edits"], F.size(template["words"])
+
+        def cheapest(lanes: Column) -> Column:
+            cost = F.array_min(lanes)
+            edits = F.floor(cost / _EDIT)
+            start = F.greatest(origin + cost % _FIELD, F.lit(0))
+            end = F.least(origin + F.array_position(lanes, cost) - 1 + length, F.size(words))
+            found = F.struct(
+                place["template"].alias("template"),
+                template["label"].alias("label"),
+                start.cast("int").alias("start"),
+                (end - start).cast("int").alias("length"),
+                ((length - edits) / F.greatest(length, F.lit(CONCLUSIVE_WORDS))).alias("score"),
+            )
+            return F.when(edits <= template["edits"], found)
+
+        return let(_alignment_costs(words, template, origin), cheapest)
+
+    return F.array_compact(F.transform(places, match))
+
+
+def _alignment_costs(words: Column, template: Column, origin: Column) -> Column:
+    """A banded edit distance: the least cost of ending in each lane, null where that cannot be.
+
+    In lane n, the template's word at an offset faces the text's word at ``origin + n + offset``.
+    An inserted word moves up a lane, and one left out moves down. The anchor is in the middle lane.
+    """
+
+    def advance(lanes: Column, offset: Column) -> Column:
+        is_key = template["mandatory"][offset]
+        inside_phrase = is_key & F.get(template["mandatory"], offset - 1)
+
+        def cost_in(straight_on: Column, lane: Column) -> Column:
+            after_insertions = F.transform(
+                F.slice(lanes, 1, lane + 1), lambda cost, n: cost + (lane - n) * _SHIFTING_EDIT
+            )
+            reached = F.when(inside_phrase, straight_on).otherwise(F.array_min(after_insertions))
+            fits = F.get(words, origin + lane + offset) == template["words"][offset]
+            fits &= (offset != template["anchor"]) | (lane == template["edits"])
+            edited = F.least(reached + _EDIT, F.get(lanes, lane + 1) + _SHIFTING_EDIT)
+            return F.least(F.when(fits, reached), F.when(~is_key, edited))
+
+        return F.transform(lanes, cost_in)
 
-    return F.array_compact(F.transform(candidates, match))
+    beginnings = F.sequence(F.lit(0), 2 * template["edits"]).cast("array<long>")
+    return F.aggregate(F.sequence(F.lit(0), F.size(template["words"]) - 1), beginnings, advance)

@@ -1,7 +1,9 @@
 """The licence index against trying every template at every word."""
 
+import math
 import random
 import re
+from functools import cache
 
 import pytest
 
@@ -18,7 +20,7 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(WORD, (text or "").encode().lower().decode())
 
 
-def every_match(text: str) -> list[tuple[int, int]]:
+def every_match_in_place(text: str) -> list[tuple[int, int]]:
     words, found = dict(enumerate(words_of(text))), []
     for number, template in enumerate(TEMPLATES):
         for start in range(-len(template.words), len(words)):
@@ -29,21 +31,75 @@ def every_match(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def fewest_edits(wanted: list[tuple[str, bool]], words: list[str]) -> float:
+    """The edits that turn (word, is key) pairs into some start of the words."""
+
+    @cache
+    def rest(n: int, at: int) -> float:
+        if n == len(wanted):
+            return 0
+        word, key = wanted[n]
+        ways = [math.inf if key else 1 + rest(n + 1, at)]
+        if at < len(words):
+            if words[at] == word or not key:
+                ways.append((words[at] != word) + rest(n + 1, at + 1))
+            if not key or (n and not wanted[n - 1][1]):
+                ways.append(1 + rest(n, at + 1))
+        return min(ways)
+
+    return rest(0, 0)
+
+
+def every_edited_match(text: str) -> list[tuple[int, float]]:
+    words, found = words_of(text), []
+    for number, template in enumerate(TEMPLATES):
+        wanted = list(zip(template.words, template.mandatory, strict=True))
+        anchor, length = template.mandatory.index(True), len(wanted)
+        for at in (at for at, word in enumerate(words) if word == template.words[anchor]):
+            kept = length - fewest_edits(wanted[anchor:], words[at:])
+            kept -= fewest_edits(wanted[:anchor][::-1], words[:at][::-1])
+            if kept >= max(0.8 * length, sum(template.mandatory)):
+                found.append((number, kept / max(length, 6)))
+    return found
+
+
 def test_the_index_misses_no_damaged_notice(spark):
     chance = random.Random(0)
 
-    # Notices with words replaced or cut off on purpose.
-    def damaged() -> str:
+    # Notices with words replaced, cut off, left out or added on purpose.
+    def damaged(*edits: str) -> str:
         words = chance.choice(TEMPLATES).words[chance.choice([0, 0, 1]) :]
-        return " ".join("the" if chance.random() < 0.12 else word for word in words)
+        return " ".join(
+            chance.choice(edits).format(word) if chance.random() < 0.12 else word for word in words
+        )
 
-    texts = [" ".join(damaged() for _ in range(3)) for _ in range(200)]
+    kinds = [("the",), ("the", "", "{0} the", "{0} {0}", "of this {0}")]
+    texts = [" ".join(damaged(*edits) for _ in range(3)) for edits in kinds for _ in range(200)]
     scanned = scan_licences(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    found = [[(match.template, match.start) for match in row.licences] for row in scanned]
-    assert found == [[(n, max(start, 0)) for n, start in every_match(text)] for text in texts]
+    for text, row in zip(texts, scanned, strict=True):
+        assert [(match.template, match.score) for match in row.licences] == every_edited_match(text)
+    for text, row in zip(texts[:200], scanned, strict=False):
+        in_place = {(n, max(start, 0)) for n, start in every_match_in_place(text)}
+        assert in_place <= {(match.template, match.start) for match in row.licences}
     assert any(match.score < 1 and match.length > 6 for row in scanned for match in row.licences)
 
 
+def test_words_may_be_added_or_left_out_but_not_in_a_key_phrase(spark):
+    template = [("x", "one two {{red fox}} three four five {{blue owl}} six")]
+    texts = {
+        "so one two red fox three and also four five blue owl six": [(1, 12, 0.8)],
+        # On a tie, "and" replaces "one" rather than being inserted after it.
+        "one and two red fox three five blue owl six too": [(1, 9, 0.8)],
+        "one two red fox three five blue owl six": [(0, 9, 0.9)],
+        "one two red fox three and also the four five blue owl six": [],
+        "one two red old fox three four five blue owl six": [],
+        "one two red fox three four five owl six": [],
+    }
+    scanned = scan_licences(documents(spark, enumerate(texts)), template).orderBy("doc_id")
+    found = [[(m.start, m.length, m.score) for m in row.licences] for row in scanned.collect()]
+    assert found == list(texts.values())
+
+
 def test_templates_are_indexed_by_their_rarest_words():
     template = Template.parse("x", "the {{rare key}} of the odd text")
     idf = {"the": 0, "of": 0.1, "text": 1, "key": 2, "odd": 3, "rare": 4}
@@ -51,6 +107,8 @@ def test_templates_are_indexed_by_their_rarest_words():
     assert set(rare_word_index([template], idf, 0.8)) == {"rare", "odd", "key"}
     with pytest.raises(ValueError, match="at least 2 words"):
         Template.parse("x", "{{lonely}}")
+    with pytest.raises(ValueError, match="needs a key phrase"):
+        Template.parse("x", "nothing is mandatory")
 
 
 def test_the_report_counts_places_and_names_versions(spark, tmp_path):
