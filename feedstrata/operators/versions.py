@@ -17,6 +17,15 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.groupBy(*key).agg(winner).select(*key, "_winner.*").select(*rows.columns)
 
 
+def newest_by_id(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Per non-null key, the row with the greatest of the unique ids. Suits rows with large values.
+
+    The winners are found on these two columns alone, so no other goes through the aggregation.
+    """
+    winners = rows.groupBy(key).agg(F.max(row_id).alias(row_id))
+    return rows.join(winners, [key, row_id], "semi").select(*rows.columns)
+
+
 def numbered_changes(
     rows: DataFrame, key: str, order: Sequence[str], value: str, stretch: Column
 ) -> DataFrame:

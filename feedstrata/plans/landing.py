@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from feedstrata.functions.json_text import normal_form
 from feedstrata.functions.text import fingerprint
 from feedstrata.operators.skew import join_skewed_left
-from feedstrata.operators.versions import newest
+from feedstrata.operators.versions import newest, newest_by_id
 from feedstrata.sources.landing_area import LandingArea
 from feedstrata.sources.listings import listed_files, succeeded
 from feedstrata.sources.tables import REQUEST_TABLES, read_table
 from feedstrata.storage.folders import new_folder
-from feedstrata.storage.tables import gathered_by
+from feedstrata.storage.tables import gathered_by, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,10 @@ def website_actions(sources: DataFrame, logs: RequestLogs, manifest: DataFrame)
     look like a directory that was emptied.
     """
     websites = sources.where(F.col("source_type") == WEBSITE)
-    listed = _listed_paths(websites, logs.listings)
+    downloads = logs.downloads.withColumnRenamed("url", "file_url")
+    last_downloads = downloads.groupBy("file_url").agg(F.max("fetch_id").alias("fetch_id"))
+    listed = _listed_paths(websites, logs.listings).join(last_downloads, "file_url", "left")
+    listed = materialize(listed, "listed-files")
     landed = join_skewed_left(
         _by_target_path(manifest, websites),
         listed.select("source_id", "target_path").distinct(),
@@ -55,11 +58,13 @@ def website_actions(sources: DataFrame, logs: RequestLogs, manifest: DataFrame)
         spread_by=["path"],
         how="inner",
     )
-    offers = logs.downloads.select(
-        F.col("url").alias("file_url"), "fetch_id", *_offer(F.when(succeeded(), F.col("content")))
+    # The scan skips the runs that no listed file needs. The rest is hashed before it is shuffled.
+    oldest_needed = listed.agg(F.min("fetch_id")).first()[0]
+    offers = downloads.where(succeeded() & (F.col("fetch_id") >= oldest_needed)).select(
+        "file_url", "fetch_id", *_offer(F.col("content"))
     )
-    downloads = newest(offers, ["file_url"], ["fetch_id"])
-    files = listed.join(downloads, "file_url", "left").join(landed, ["source_id", "path"], "full")
+    offered = listed.join(offers, ["file_url", "fetch_id"], "left")
+    files = offered.join(landed, ["source_id", "path"], "full")
     return _decide(files, WEBSITE, F.col("sha256"), is_gone=F.col("file_url").isNull())
 
 
@@ -69,7 +74,7 @@ def api_actions(sources: DataFrame, logs: RequestLogs, manifest: DataFrame) -> D
         "source_id", "fetch_id", F.when(succeeded(), F.col("body")).alias("body")
     )
     offers = (
-        newest(answers, ["source_id"], ["fetch_id"])
+        newest_by_id(answers, "source_id", "fetch_id")
         .withColumn("document", normal_form(F.col("body")))
         .select("source_id", "fetch_id", *_offer(F.col("document")))
     )
@@ -161,7 +166,7 @@ def land_all_sources(spark: SparkSession, data_dir: str, folder: str | None = No
 
 
 def _listed_paths(websites: DataFrame, listings: DataFrame) -> DataFrame:
-    pages = newest(listings.select("url", "fetch_id", "status", "html"), ["url"], ["fetch_id"])
+    pages = newest_by_id(listings.select("url", "fetch_id", "status", "html"), "url", "fetch_id")
     own_pages = websites.join(pages.where(succeeded()), F.col("source_url") == F.col("url"))
     return listed_files(own_pages).select(
         "source_id", "target_path", F.concat("target_path", "file_name").alias("path"), "file_url"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedstrata.functions.links import anchor_hrefs
 from feedstrata.operators.graph import distances_from
-from feedstrata.operators.versions import newest
+from feedstrata.operators.versions import newest_by_id
 from feedstrata.plans.landing import WEBSITE
 from feedstrata.sources.listings import linked_folders, listed_files, succeeded
 from feedstrata.sources.tables import read_table
@@ -43,7 +43,7 @@ def offered_files(pages: DataFrame) -> DataFrame:
 
 def crawl_depths(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """Each URL's distance from the nearest website source, by the links of its newest page."""
-    last_pages = newest(pages.select("url", "fetch_id", "html"), ["url"], ["fetch_id"])
+    last_pages = newest_by_id(pages.select("url", "fetch_id", "html"), "url", "fetch_id")
     roots = sources.where(F.col("source_type") == WEBSITE).select(F.col("source_url").alias("node"))
     # A root or link without a page leads nowhere, and drops out in the last join.
     reached = distances_from(roots, linked_folders(last_pages).toDF("node", "target"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from feedstrata.jobs import JOBS
 from feedstrata.model.observations import points
 from feedstrata.model.population import landed_records
-from feedstrata.plans.landing import restored_area
+from feedstrata.plans.landing import RequestLogs, restored_area, website_actions
 from feedstrata.sources.landing_area import LandingArea
 from feedstrata.sources.tables import read_table
 from tests.comparing import physical_plan, rows_of
@@ -120,5 +120,18 @@ def test_files_are_picked_by_name_in_the_scan(spark, awkward_feed):
     assert re.search(r"PushedFilters: \[.*StringEndsWith\(path,/population.json", plan)
 
 
+@pytest.mark.parametrize("name", ["land_all_sources", "listing_crawl_depth"])
+def test_the_newest_request_is_found_without_its_body(plans_of, name):
+    assert not re.findall(r"max\(struct\(.*\b(?:html|body)#", plans_of(name))
+
+
+def test_outdated_downloads_are_skipped_in_the_scan(spark, awkward_feed):
+    sources = read_table(spark, awkward_feed, "source_list")
+    manifest = restored_area(spark, awkward_feed).manifest()
+    plan = physical_plan(website_actions(sources, RequestLogs.read(spark, awkward_feed), manifest))
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "content#" in line]
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(fetch_id", scan)
+
+
 def test_the_manifest_does_not_read_file_contents(spark, awkward_feed):
     assert "content" not in physical_plan(restored_area(spark, awkward_feed).manifest())
