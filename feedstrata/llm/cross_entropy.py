@@ -4,9 +4,10 @@ One n-gram model is estimated from a target corpus and one from all documents. T
 the same vocabulary, order and smoothing, and counts scaled to the same corpus size. A document's
 score is its mean loss per token under the target model less that under the background model.
 
-The n-gram counts are exact and never leave the cluster. Documents are dealt into blocks. Each
-block sends its distinct n-grams with their counts to the shards that own them, the shards add them
-up with the target's and answer with both totals, and the block scores its documents. An n-gram
+The vocabulary and the n-gram counts are complete and stay on the cluster. Texts are dealt into
+blocks. A block first asks the shards which of its less common tokens are in the vocabulary. It then
+sends its distinct n-grams with their counts to the shards that own them, the shards add them up
+with the target's and answer with both totals, and the block scores its documents. A token or n-gram
 travels once per block however frequent it is, so common words and copies make no hot key.
 """
 
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedstrata.llm import ragged
@@ -27,17 +28,20 @@ from feedstrata.storage.tables import materialize
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 
-# A vocabulary word is at least this share of the target. There are thus at most a million, which
-# is what every task is sent, and an id fits in twenty bits.
-MIN_WORD_SHARE = 1e-6
-_ID_BITS = 20
+# The most common words are written as short ids, which only makes the shuffles smaller. All other
+# words of the vocabulary go by their hashes and are counted just the same.
+_ID_BITS = 18
 _START, _END, _UNKNOWN = 1, 2, 3
+SHORT_IDS = (1 << _ID_BITS) - _UNKNOWN - 1
 
-# An n-gram's key is its ids side by side. Keys with this bit count whole texts instead.
-_WHOLE_TEXT = 1 << 62
+# An n-gram of short ids has them side by side as its key. Any other, and a whole text, has this bit
+# and 62 bits of hash.
+_HASHED = 1 << 62
 MAX_ORDER = 3
 
 _TARGET_BLOCK = -1
+_ASKED = "shard long, block long, tokens binary"
+_KNOWN = "block long, shard long, known binary"
 _COUNTS = "shard long, block long, gaps binary, counts binary"
 _TOTALS = "block long, shard long, target binary, background binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
@@ -54,8 +58,8 @@ def cross_entropy_difference(
 
     Returns ``doc_id``, ``n_tokens``, and in bits per token ``target_loss``, ``background_loss`` and
     their difference ``score``. Tokens are words and runs of punctuation in lower case. Those that
-    the target holds less than twice, or less than once in a million, are one unknown token. Each
-    order is smoothed with ``prior_weight`` tokens' worth of the order below.
+    the target holds less than twice are one unknown token, whatever its size. Each order is
+    smoothed with ``prior_weight`` tokens' worth of the order below.
 
     A document is scored as if held out: its own counts are taken off the background, and off the
     target if that has the same text. The end of a text is predicted too, so null and empty texts
@@ -64,19 +68,27 @@ def cross_entropy_difference(
     if not 1 <= order <= MAX_ORDER or prior_weight <= 0:
         raise ValueError(f"The order must be 1 to {MAX_ORDER}, and the prior weight positive.")
     use_small_batches(documents.sparkSession)
-    target = materialize(target.select(whole_text().alias("text")), "target-texts")
+    numbered = [F.monotonically_increasing_id().alias("doc_id"), whole_text().alias("text")]
+    target = materialize(target.select(numbered), "target-texts")
     vocabulary = _vocabulary(target)
+    common = _most_common(vocabulary)
     dealt, blocks = in_blocks(documents, block_bytes)
-    target_bytes = target.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = blocks + target_bytes // block_bytes
-    steps = _Steps(order, prior_weight, len(vocabulary) + _UNKNOWN, shards, block_bytes)
-
-    background = dealt.select("block", F.col("doc_id").cast("long"), *_encoded(vocabulary))
-    by_block = background.groupBy("block")
-    background_counts = by_block.applyInArrow(lambda texts: steps.count_block(texts), _COUNTS)
-    target_counts = target.select(*_encoded(vocabulary)).mapInArrow(steps.count_target, _COUNTS)
+    target_dealt, target_blocks = in_blocks(target, block_bytes)
+    steps = _Steps(order, prior_weight, vocabulary.count() + _UNKNOWN, blocks + target_blocks)
+
+    by_block = _encoded(dealt, common).groupBy("block")
+    target_by_block = _encoded(target_dealt, common).groupBy("block")
+    known = _known_tokens(by_block, vocabulary, steps)
+    target_known = _known_tokens(target_by_block, vocabulary, steps)
+    background_counts = by_block.cogroup(known.groupBy("block")).applyInArrow(
+        lambda texts, answers: steps.count_block(texts, answers), _COUNTS
+    )
+    target_counts = target_by_block.cogroup(target_known.groupBy("block")).applyInArrow(
+        lambda texts, answers: steps.count_target(texts, answers), _COUNTS
+    )
     totals = background_counts.union(target_counts).groupBy("shard").applyInArrow(_add_up, _TOTALS)
-    answered = by_block.cogroup(totals.groupBy("block"))
+    replies = totals.unionByName(known, allowMissingColumns=True)
+    answered = by_block.cogroup(replies.groupBy("block"))
     return answered.applyInArrow(lambda texts, answers: steps.score_block(texts, answers), _SCORES)
 
 
@@ -84,34 +96,50 @@ def _token_hashes() -> Column:
     return F.transform(matches_of(F.lower("text"), TOKEN), lambda token: F.xxhash64(token))
 
 
-def _vocabulary(target: DataFrame) -> pd.Index:
-    """The hashes of the vocabulary, the most frequent first so that their ids are short."""
+def _vocabulary(target: DataFrame) -> DataFrame:
+    """The hash and ``count`` of every ``token`` that the target holds at least twice."""
     counts = target.select(F.explode(_token_hashes()).alias("token")).groupBy("token").count()
-    counts = materialize(counts, "target-tokens")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(MIN_WORD_SHARE * total, 2)).toArrow()
-    ranked = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    return pd.Index(ranked["token"].to_numpy())
+    return materialize(counts.where(F.col("count") >= 2), "target-tokens")
 
 
-def _encoded(vocabulary: pd.Index) -> list[Column]:
-    """The ``ids`` of ``text`` between a start and an end mark, and the whole text's ``key``."""
+def _most_common(vocabulary: DataFrame) -> pd.Index:
+    """The hashes of the words that get short ids, the most frequent first."""
+    common = vocabulary.orderBy(F.desc("count"), "token").limit(SHORT_IDS)
+    return pd.Index(common.toArrow()["token"].to_numpy())
 
-    @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
+
+def _encoded(dealt: DataFrame, common: pd.Index) -> DataFrame:
+    """Each text as its ``ids`` between a start and an end mark, and the whole text's ``key``.
+
+    Tokens without a short id stand as unknown for now, and ``rare`` has their hashes in order.
+    """
+
+    @F.arrow_udf("ids binary, rare binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, rare = [pa.array([], pa.binary())], [pa.array([], pa.binary())]
         for run in ragged.portions(pc.list_value_length(texts).to_numpy(), 1 << 19):
             tokens, offsets = ragged.from_lists(texts[run])
             marked = offsets + 2 * np.arange(len(offsets))
             values = np.full(marked[-1], _END)
             values[marked[:-1]] = _START
             inner = np.arange(len(tokens)) + 2 * ragged.owners(offsets) + 1
-            values[inner] = _UNKNOWN + 1 + vocabulary.get_indexer(tokens)
-            parts.append(ragged.to_varints(values, marked))
-        return pa.concat_arrays(parts)
+            ranks = common.get_indexer(tokens)
+            values[inner] = _UNKNOWN + 1 + ranks
+            ids.append(ragged.to_varints(values, marked))
+            rare.append(_pack_hashes(tokens[ranks < 0], ragged.offsets_of(ranks < 0)[offsets]))
+        columns = [pa.concat_arrays(ids), pa.concat_arrays(rare)]
+        return pa.StructArray.from_arrays(columns, ["ids", "rare"])
+
+    key = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(_HASHED)
+    rows = dealt.withColumns({"tokens": encode(_token_hashes()), "key": key})
+    return rows.select("block", F.col("doc_id").cast("long"), "tokens.*", "key")
 
-    key = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(_WHOLE_TEXT)
-    return [ids(_token_hashes()).alias("ids"), key.alias("key")]
+
+def _known_tokens(by_block: GroupedData, vocabulary: DataFrame, steps: "_Steps") -> DataFrame:
+    """For each block and shard, which of the block's rare tokens are in the vocabulary."""
+    asked = by_block.applyInArrow(lambda texts: steps.ask_block(texts), _ASKED)
+    owned = vocabulary.select(F.pmod("token", F.lit(steps.shards)).alias("shard"), "token")
+    return asked.groupBy("shard").cogroup(owned.groupBy("shard")).applyInArrow(_look_up, _KNOWN)
 
 
 @dataclass(frozen=True)
@@ -122,20 +150,22 @@ class _Steps:
     prior_weight: float
     distinct_ids: int
     shards: int
-    block_bytes: int
 
-    def count_block(self, texts: pa.Table) -> pa.Table:
-        return self._counts(texts, texts["block"][0].as_py())
+    def ask_block(self, texts: pa.Table) -> pa.Table:
+        tokens = np.unique(_unpack_hashes(texts["rare"])[0])
+        order, shards, offsets = self._by_shard(tokens, tokens)
+        block = np.full(len(shards), texts["block"][0].as_py())
+        columns = [shards, block, _pack_hashes(tokens[order], offsets)]
+        return pa.table(columns, ["shard", "block", "tokens"])
+
+    def count_block(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return self._counts(texts, answers, texts["block"][0].as_py())
 
-    def count_target(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["ids"]).to_numpy()
-            # Ids take about a quarter of the bytes of their text.
-            for run in ragged.portions(sizes, self.block_bytes // 4):
-                yield from self._counts(batch[run], _TARGET_BLOCK).to_batches()
+    def count_target(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return self._counts(texts, answers, _TARGET_BLOCK)
 
     def score_block(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, offsets = ragged.from_varints(texts["ids"])
+        ids, offsets = self._ids(texts, answers.filter(answers["known"].is_valid()))
         text = ragged.owners(offsets)
         keys, slots = [], []
         for kind in self._keys(ids, offsets, texts):
@@ -144,9 +174,10 @@ class _Steps:
             keys.append(distinct)
         *gram_slots, text_slots = slots
         own_counts = [_multiplicities(text << 32 | slot) for slot in gram_slots]
-        as_sent, _ = self._by_shard(np.concatenate(keys))
+        keys = np.concatenate(keys)
+        as_sent, _, _ = self._by_shard(keys, pd.util.hash_array(keys))
 
-        answers = answers.sort_by("shard")
+        answers = answers.filter(answers["known"].is_null()).sort_by("shard")
         totals = np.empty((2, len(as_sent)))
         totals[0, as_sent] = ragged.from_varints(answers["target"])[0]
         totals[1, as_sent] = ragged.from_varints(answers["background"])[0]
@@ -171,41 +202,60 @@ class _Steps:
             probabilities, shorter = (counts + self.prior_weight * probabilities) / context, counts
         return probabilities
 
-    def _keys(
-        self, ids: np.ndarray, offsets: np.ndarray, texts: pa.Table | pa.RecordBatch
-    ) -> Iterator[np.ndarray]:
-        """For n from 0 up, the n-gram that ends at each token; then the texts. Kinds ascend."""
+    def _ids(self, texts: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of the texts, with a hashed id for each rare word that is known."""
+        ids, offsets = ragged.from_varints(texts["ids"])
+        codes, tokens = pd.factorize(_unpack_hashes(texts["rare"])[0], sort=True)
+        as_sent, _, _ = self._by_shard(tokens, tokens)
+        known = np.empty(len(tokens), bool)
+        known[as_sent] = ragged.from_bytes(answers.sort_by("shard")["known"])[0]
+        ids[ids == _UNKNOWN] = np.where(known, _hashed(tokens), _UNKNOWN)[codes]
+        return ids, offsets
+
+    def _keys(self, ids: np.ndarray, offsets: np.ndarray, texts: pa.Table) -> Iterator[np.ndarray]:
+        """For n from 0 up, the n-gram that ends at each token; then the texts."""
         grams, place = np.zeros_like(ids), ragged.places(offsets)
         yield grams
         for back in range(self.order):
-            grams = grams | np.where(place >= back, np.roll(ids, back), _START) << _ID_BITS * back
+            shorter, first = grams, np.where(place >= back, np.roll(ids, back), _START)
+            grams = shorter | first << _ID_BITS * back
+            rare = np.flatnonzero((shorter | first) >= _HASHED)
+            grams[rare] = _hashed(pd.util.hash_array(shorter[rare]).view(np.int64) ^ first[rare])
             yield grams
         yield texts["key"].to_numpy()
 
-    def _by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order in which ascending keys are sent and answered, and their shards in it."""
-        shards = (pd.util.hash_array(keys) % self.shards).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        return order, shards[order].astype(np.int64)
+    def _by_shard(self, keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The order in which keys are sent and answered, the shards, and their offsets in it."""
+        shards = (hashes % self.shards).astype(np.min_scalar_type(self.shards))
+        order = np.lexsort((keys, shards))
+        shards = shards[order].astype(np.int64)
+        starts = np.flatnonzero(np.diff(shards, prepend=-1))
+        return order, shards[starts], np.append(starts, len(keys))
 
-    def _counts(self, texts: pa.Table | pa.RecordBatch, block: int) -> pa.Table:
+    def _counts(self, texts: pa.Table, answers: pa.Table, block: int) -> pa.Table:
         """One row per shard with the gaps between its ascending keys, and their counts."""
-        kinds = self._keys(*ragged.from_varints(texts["ids"]), texts)
+        kinds = self._keys(*self._ids(texts, answers), texts)
         keys, counts = np.concatenate([np.unique(k, return_counts=True) for k in kinds], axis=1)
-        order, shards = self._by_shard(keys)
-        starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        gaps, offsets = np.diff(keys[order], prepend=0), np.append(starts, len(keys))
+        order, shards, offsets = self._by_shard(keys, pd.util.hash_array(keys))
+        gaps, starts = np.diff(keys[order], prepend=0), offsets[:-1]
         gaps[starts] = keys[order[starts]]
         return pa.table(
             {
-                "shard": shards[starts],
-                "block": np.full(len(starts), block),
+                "shard": shards,
+                "block": np.full(len(shards), block),
                 "gaps": ragged.to_varints(gaps, offsets),
                 "counts": ragged.to_varints(counts[order], offsets),
             }
         )
 
 
+def _look_up(asked: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """Answer each block with a byte for each token that it sent to this shard: 1 if it is known."""
+    tokens, offsets = _unpack_hashes(asked["tokens"])
+    known = pd.Index(tokens).isin(vocabulary["token"].to_numpy()).astype(np.uint8)
+    return asked.select(["block", "shard"]).append_column("known", ragged.to_bytes(known, offsets))
+
+
 def _add_up(rows: pa.Table) -> pa.Table:
     """Answer each block with the totals of the keys that it sent to this shard, in their order."""
     gaps, offsets = ragged.from_varints(rows["gaps"])
@@ -222,6 +272,19 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return answers
 
 
+def _hashed(values: np.ndarray) -> np.ndarray:
+    return (pd.util.hash_array(values) >> 2).astype(np.int64) | _HASHED
+
+
+def _pack_hashes(hashes: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return ragged.to_bytes(hashes.view(np.uint8), 8 * offsets)
+
+
+def _unpack_hashes(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = ragged.from_bytes(packed)
+    return data.view(np.int64), offsets // 8
+
+
 def _multiplicities(values: np.ndarray) -> np.ndarray:
     """For each value, how often it occurs."""
     codes, _ = pd.factorize(values)

@@ -58,6 +58,24 @@ def test_sharded_counts_give_the_scores_of_whole_models(spark, order, block_byte
     assert_same_rows(scores, table(spark, SCORES, expected_scores(rows, target, order)))
 
 
+def test_every_word_seen_twice_counts_in_a_target_of_over_a_million_words(spark):
+    lines = [" ".join(f"w{n}" for n in range(at, at + 1000)) for at in range(0, 1_100_000, 1000)]
+    target = [*lines, *lines, "once"]
+    rows = list(enumerate([*lines[::100], "w7 w8 w9", "w9 w8 w7", "once never nowhere"]))
+    scores = cross_entropy_difference(documents(spark, rows), documents(spark, enumerate(target)))
+    assert_same_rows(scores, table(spark, SCORES, expected_scores(rows, target, 2)))
+
+
+@pytest.mark.parametrize(("order", "short_ids"), [(1, 5), (2, 0), (3, 20)])
+def test_words_score_the_same_without_a_short_id(spark, monkeypatch, order, short_ids):
+    monkeypatch.setattr("feedstrata.llm.cross_entropy.SHORT_IDS", short_ids)
+    rows = odd_rows() + [(n, prose(min(n, 40))) for n in range(10, 70)]
+    target = [prose(n) for n in range(30, 50)] + ["", "ab ab ab"]
+    wanted = documents(spark, enumerate(target)).select("text")
+    scores = cross_entropy_difference(documents(spark, rows), wanted, order, block_bytes=5_000)
+    assert_same_rows(scores, table(spark, SCORES, expected_scores(rows, target, order)))
+
+
 def test_unlabelled_prose_scores_lower_than_junk(spark, tmp_path):
     # Every fourth text is turned into a menu on purpose.
     rows = [(n, prose(n).replace(" ", " | ") if n % 4 == 0 else prose(n)) for n in range(200)]
