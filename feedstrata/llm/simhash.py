@@ -70,7 +70,8 @@ def drop_near_duplicates(
     rooted = _distinct_with_roots(simhashes(documents, identity, shingle_words), max_distance)
     firsts = _firsts(rooted).select(F.col("first").alias("key"))
     rows = documents.select(identity.alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(firsts, "key").select("row.*")
+    # A semi join, so that the texts are never broadcast, however small their files are.
+    return rows.dropDuplicates(["key"]).join(firsts, "key", "semi").select("row.*")
 
 
 def simhashes(documents: DataFrame, key: Column, shingle_words: int = 4) -> DataFrame:
@@ -116,7 +117,8 @@ def close_links(
     has_link = F.exists("left", lambda one: F.exists("right", lambda other: is_link(one, other)))
     left = _side(variants, crowded, "left", "right")
     right = _side(variants, crowded, "right", "left")
-    meetings = left.join(right, "meeting").where(is_large | has_link)
+    # Spark takes a side for as small as the stored tiles, and would build it on the driver.
+    meetings = left.join(right.hint("merge"), "meeting").where(is_large | has_link)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

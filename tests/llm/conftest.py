@@ -1,9 +1,11 @@
-"""The odd documents and the tokenizer files that the corpus tests share."""
+"""The odd documents, tokenizer files and plan recorder that the corpus tests share."""
 
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.comparing import physical_plan
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
 
@@ -22,3 +24,17 @@ def tokenizer_dir() -> str:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of each table that the test writes, as adaptive execution leaves it."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        writer._df.collect()
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

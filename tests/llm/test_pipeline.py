@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline removes what it should, and only that."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -37,6 +39,16 @@ def test_each_filter_takes_out_its_own_kind_and_the_rest_is_packed(spark, folder
     assert rows_of(starts, "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_removing_near_duplicates_broadcasts_no_signatures_and_no_texts(
+    spark, folder, tmp_path, written_plans
+):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.remove_near_duplicates(spark, docs, folder).write.parquet(f"{tmp_path}/kept")
+    plans = "\n".join(written_plans)
+    assert set(re.findall(r"(\w+Join) \[meeting#", plans)) == {"SortMergeJoin"}
+    assert not re.findall(r"BroadcastHashJoin \[key#.*BuildLeft", plans)
+
+
 def test_an_empty_corpus_runs_through(spark, no_documents, tmp_path):
     labels = table(spark, LABELS, []).toArrow()
     empty = write_tables(tmp_path, documents=no_documents.toArrow(), labels=labels)
