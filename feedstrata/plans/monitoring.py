@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstrata.functions.periods import SECONDS_PER_DAY, utc_date
+from feedstrata.operators.distinct import distinct_rows
 from feedstrata.operators.skew import HotKeys, join_skewed_left
 from feedstrata.operators.stacking import stack_tables
 from feedstrata.sources.listings import succeeded
@@ -29,13 +30,15 @@ def daily_loads(lines: DataFrame) -> DataFrame:
     load_date = utc_date("ingested_at").alias("load_date")
     by_file = lines.groupBy("dataset", load_date, "source_file").agg(
         F.count("*").alias("rows"),
-        F.count_distinct("line_id").alias("lines"),
         F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
         F.sum(delay).alias("total_delay"),
         F.max(delay).alias("max_delay"),
     )
-    return by_file.groupBy("dataset", "load_date").agg(
-        F.count("*").alias("file_count"),
+    ids = distinct_rows(lines.select("dataset", load_date, "line_id"), "line_id")
+    by_day = ids.groupBy("dataset", "load_date").agg(F.count("line_id").alias("lines"))
+    counts = by_file.unionByName(by_day, allowMissingColumns=True)
+    return counts.groupBy("dataset", "load_date").agg(
+        F.count("rows").alias("file_count"),
         F.sum("rows").alias("row_count"),
         (F.sum("rows") - F.sum("lines")).alias("redelivered_rows"),
         F.sum("late").alias("late_rows"),
