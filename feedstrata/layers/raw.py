@@ -21,6 +21,9 @@ _FEED_FILES = (feed.CURRENT_FILE, feed.HISTORY_FILE, feed.SERIES_FILE, *feed.PAS
 _FEED_TABLES = [table_of(name) for name in _FEED_FILES]
 _OTHER_TABLES = "other"
 
+# More than there are partitions: a writer that reaches this number sorts the rest of its lines.
+_OPEN_FILES = len(_FEED_TABLES) + 2
+
 _PROVENANCE = "source_file string, delivery bigint, ingested_at timestamp"
 _LINES = f"{_PROVENANCE}, table_name string, fields map<string,string>, rescued_data string"
 _DOCUMENTS = f"{_PROVENANCE}, fields map<string,string>, rescued_data string"
@@ -100,6 +103,8 @@ class RawLayer:
         )
 
     def _load_batch(self, arrived: DataFrame, batch: int) -> None:
+        # A batch comes in the stream's own session, so the caller's settings stay as they are.
+        arrived.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
         files = spread_over_cores(arrived, "source_file").persist()
         try:
             writes = {
@@ -116,7 +121,7 @@ def _lines(files: DataFrame) -> DataFrame:
     name = F.col("table_name")
     shelf = F.when(name.isin(*_FEED_TABLES), name).otherwise(_OTHER_TABLES)
     sound = files.where(F.col("header").isNotNull() & F.col("reason").isNull())
-    # Sorting the files here spares the writer from sorting their lines.
+    # The files are sorted and not their lines, which take many times the room.
     shelved = sound.withColumn("shelf", shelf).sortWithinPartitions("shelf", "table_name")
     return delimited.data_lines(shelved).select(
         *LINEAGE_COLUMNS,
