@@ -105,7 +105,7 @@ class RawLayer:
     def _load_batch(self, arrived: DataFrame, batch: int) -> None:
         # A batch comes in the stream's own session, so the caller's settings stay as they are.
         arrived.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
-        files = spread_over_cores(arrived, "source_file").persist()
+        files = spread_over_cores(arrived, "source_file", F.octet_length("content")).persist()
         try:
             writes = {
                 self.lines: _lines(files),

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedstrata import feed
-from feedstrata.plans.bronze import bronze_load_log
+from feedstrata.plans.bronze import bronze_load_log, load_feed_folders, raw_records
+from feedstrata.plans.landing import mirror_files
+from feedstrata.sources.landing_area import LandingArea
+from feedstrata.sources.plain_folder import read_folder
 from feedstrata.storage.batches import BatchTable
 from tests.comparing import rows_of
 from tests.feed_rows import landed, write_feed
@@ -43,3 +47,19 @@ def test_files_are_sorted_but_not_their_lines(spark, tmp_path, steps_of_writing_
     assert rows_of(log, "source_file", "outcome") == [(path, "loaded") for path in paths]
     assert steps_of_writing_lines == ["Generate", "Sort"]
     assert spark.conf.get(OPEN_FILES) == setting
+
+
+def test_a_large_folder_is_loaded_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    count, line = 60 * spark.sparkContext.defaultParallelism, "x" * 997
+    monkeypatch.setattr("feedstrata.storage.tables.BYTES_PER_TASK", 10_000)
+    (tmp_path / "files" / "pr").mkdir(parents=True)
+    for number in range(count):
+        (tmp_path / "files" / "pr" / f"n{number}").write_text(f"n\n{line}\n")
+    area = LandingArea(spark, f"{tmp_path}/landing")
+    mirror_files(area, read_folder(spark, f"{tmp_path}/files"))
+    raw = load_feed_folders(area.stream(), f"{tmp_path}/raw")
+
+    expected = sorted((f"n{number}", f"pr/n{number}", f"n={line}") for number in range(count))
+    assert rows_of(raw_records(raw)) == expected
+    by_task = raw.lines.read().groupBy(F.input_file_name()).count()
+    assert max(lines for _, lines in by_task.collect()) <= 30
