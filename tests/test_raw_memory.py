@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedstrata import feed
-from feedstrata.plans.bronze import bronze_load_log, load_feed_folders, raw_records
+from feedstrata.plans.bronze import (
+    bronze_load_log,
+    bronze_table_catalog,
+    load_feed_folders,
+    raw_records,
+)
 from feedstrata.plans.landing import mirror_files
 from feedstrata.sources.landing_area import LandingArea
 from feedstrata.sources.plain_folder import read_folder
@@ -63,3 +68,14 @@ def test_a_large_folder_is_loaded_in_tasks_of_bounded_size(spark, tmp_path, monk
     assert rows_of(raw_records(raw)) == expected
     by_task = raw.lines.read().groupBy(F.input_file_name()).count()
     assert max(lines for _, lines in by_task.collect()) <= 30
+
+
+def test_the_catalog_covers_every_partition_without_a_sort_of_lines(
+    spark, tmp_path, steps_of_writing_lines
+):
+    names = [*FEED_FILES, "stray.a", "stray.b"]
+    files = [landed(f"v{n}/pr/{name}", "N\n1\n2\n") for n in range(20) for name in names]
+    usage = bronze_table_catalog(spark, write_feed(tmp_path / "data", landed_files=files))
+    expected = sorted((name.lower().replace(".", "_"), "n", 20, 40) for name in names)
+    assert rows_of(usage, "table_name", "column_name", "file_count", "filled_count") == expected
+    assert steps_of_writing_lines == ["Generate", "Sort"]
