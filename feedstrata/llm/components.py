@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has a ``node`` and a smaller ``other``. Large-star and small-star steps alternate
     until every component is a star (Kiveris et al., 2014). That takes a number of steps about
     logarithmic in the size of a component, and no step adds links. Each step is written to shared
-    storage.
+    storage, and joins by sorting, so that the graph never passes through the driver.
     """
     links = materialize(links.select("node", "other").distinct(), "links")
     while True:
@@ -47,13 +47,14 @@ def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     lower = nodes.select(F.col("node").alias("other"), "least", "degree")
     hubs = HotKeys.find(lower, ["other"], "degree")
-    moved = join_skewed_left(links, lower.drop("degree"), ["other"], ["node"], "inner", hot=hubs)
+    smallest = lower.drop("degree").hint("merge")
+    moved = join_skewed_left(links, smallest, ["other"], ["node"], "inner", hot=hubs)
     return materialize(moved.select("node", F.col("least").alias("other")).distinct(), "links")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("other").alias("least"))
+    smallest = links.groupBy("node").agg(F.min("other").alias("least")).hint("merge")
     joined = join_skewed_left(links, smallest, ["node"], ["other"], "inner")
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return joined.select(moved.alias("node"), F.col("least").alias("other")).distinct()

@@ -8,6 +8,9 @@ far fewer pairs meet by chance.
 
 Copies are reduced to one fingerprint first. A crowded signature is cut into tiles that are
 compared in different tasks, and tasks emit a spanning forest of the links they find, not the pairs.
+
+Tables with a row per fingerprint or class are joined by sorting, which can spill. Left to itself,
+Spark would go by their small files and build them on the driver, at many times that size.
 """
 
 from collections.abc import Iterator
@@ -48,7 +51,8 @@ def near_duplicate_classes(
     """
     hashed = materialize(simhashes(documents, F.col("doc_id"), shingle_words), "simhashes")
     rooted = materialize(_distinct_with_roots(hashed, max_distance), "simhash-roots")
-    named = join_skewed_left(rooted.drop("first"), _firsts(rooted), ["root"], ["fingerprint"])
+    firsts = _firsts(rooted).hint("merge")
+    named = join_skewed_left(rooted.drop("first"), firsts, ["root"], ["fingerprint"]).hint("merge")
     copied_most = HotKeys.find(rooted, ["fingerprint"], "copies")
     classes = join_skewed_left(hashed, named, ["fingerprint"], ["key"], hot=copied_most)
     return classes.selectExpr("key AS doc_id", "fingerprint", "first AS component_id")
@@ -68,7 +72,7 @@ def drop_near_duplicates(
         F.xxhash64("text").alias("content"),
     )
     rooted = _distinct_with_roots(simhashes(documents, identity, shingle_words), max_distance)
-    firsts = _firsts(rooted).select(F.col("first").alias("key"))
+    firsts = _firsts(rooted).select(F.col("first").alias("key")).hint("merge")
     rows = documents.select(identity.alias("key"), F.struct("*").alias("row"))
     # A semi join, so that the texts are never broadcast, however small their files are.
     return rows.dropDuplicates(["key"]).join(firsts, "key", "semi").select("row.*")
@@ -135,7 +139,8 @@ def _distinct_with_roots(hashed: DataFrame, max_distance: int) -> DataFrame:
     )
     distinct = materialize(distinct, "distinct-simhashes")
     roots = connected_components(close_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    roots = roots.withColumnRenamed("node", "fingerprint").hint("merge")
+    rooted = distinct.join(roots, "fingerprint", "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
