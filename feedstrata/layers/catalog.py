@@ -21,6 +21,7 @@ from feedstrata.layers.clean import CleanLayer
 from feedstrata.layers.columns import LINEAGE_COLUMNS, LOAD_COLUMNS, column_expressions, layouts
 from feedstrata.layers.raw import RawLayer
 from feedstrata.layers.reports import REPORTS, ReportLayer
+from feedstrata.operators.ranking import leaders
 from feedstrata.storage.batches import BatchTable
 from feedstrata.storage.folders import make_folder, qualified
 
@@ -44,8 +45,10 @@ class SchemaNames:
 def raw_table_comments(raw: RawLayer) -> DataFrame:
     """The ``comment`` that each ``table_name`` gets in the catalog."""
     text = "Lines of the landed files named %s, every value as text."
-    comment = F.format_string(text, F.max(file_name("source_file")))
-    return raw.log.read().groupBy("table_name").agg(comment.alias("comment"))
+    # Not a plain maximum: for text, Spark would find that by sorting a row for every file.
+    names = raw.log.read().select("table_name", file_name("source_file").alias("name")).distinct()
+    greatest = leaders(names, ["table_name"], "name")
+    return greatest.select("table_name", F.format_string(text, "name").alias("comment"))
 
 
 def register_raw_tables(raw: RawLayer, database: str) -> str:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedstrata import feed
+from feedstrata.layers.catalog import raw_table_comments
+from feedstrata.layers.raw import RawLayer
 from feedstrata.plans.bronze import (
     bronze_load_log,
     bronze_table_catalog,
@@ -16,7 +18,7 @@ from feedstrata.plans.landing import mirror_files
 from feedstrata.sources.landing_area import LandingArea
 from feedstrata.sources.plain_folder import read_folder
 from feedstrata.storage.batches import BatchTable
-from tests.comparing import rows_of
+from tests.comparing import physical_plan, rows_of
 from tests.feed_rows import landed, write_feed
 
 FEED_FILES = [feed.CURRENT_FILE, feed.HISTORY_FILE, feed.SERIES_FILE, *feed.PASS_THROUGH_FILES]
@@ -79,3 +81,14 @@ def test_the_catalog_covers_every_partition_without_a_sort_of_lines(
     expected = sorted((name.lower().replace(".", "_"), "n", 20, 40) for name in names)
     assert rows_of(usage, "table_name", "column_name", "file_count", "filled_count") == expected
     assert steps_of_writing_lines == ["Generate", "Sort"]
+
+
+def test_table_comments_sort_the_file_names_but_not_every_file(spark, tmp_path):
+    raw = RawLayer(spark, f"{tmp_path}/raw")
+    path = "concat('v', id, if(id = 7, '/pr/pr.class', '/pr/PR.Class')) AS source_file"
+    raw.log.append(spark.range(100).selectExpr(path, "'pr_class' AS table_name"), 0)
+    comments = raw_table_comments(raw)
+    steps = re.findall(r"\b(Sort|HashAggregate|FileScan)\b", physical_plan(comments))
+    comment = "Lines of the landed files named pr.class, every value as text."
+    assert rows_of(comments) == [("pr_class", comment)]
+    assert steps[-2:] == ["HashAggregate", "FileScan"]
